@@ -1,0 +1,6 @@
+"""Ready-made runs of every job and report over a folder of exported tables.
+
+Each public function in the modules here takes `(spark, data_dir)` and returns a DataFrame. The
+folder holds `<table>.parquet` for landing_files, landing_lines, load_history, raw_trips,
+staged_trips and core_trips. It is never changed: a job that writes does so in a trial warehouse.
+"""

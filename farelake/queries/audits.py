@@ -1,0 +1,68 @@
+"""Checks on the clean tables, and previews of the merges between them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.models.fact import fact_trips
+from farelake.models.star import star_schema
+from farelake.plans.mart import QUALITY_REPORT
+from farelake.quality import merge_audit, near_duplicates, suite
+from farelake.queries.dataset import read_table, trial_warehouse
+from farelake.sources.catalog import CORE, STAGING
+
+
+def _staged_and_core(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, STAGING), read_table(spark, data_dir, CORE)
+
+
+def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all declared checks on every model, and store and return the failures of each."""
+    staged, core = _staged_and_core(spark, data_dir)
+    report = suite.suite_report(staged, core, star_schema(core))
+    return trial_warehouse(spark, data_dir).save(QUALITY_REPORT, report)
+
+
+def check_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the core trips that fail a row-level check, each with the checks it fails."""
+    failing = suite.failing_trips(read_table(spark, data_dir, CORE))
+    return trial_warehouse(spark, data_dir).save("failing_trips", failing)
+
+
+def check_repeated_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip keys that core has more than once, and whether their rows are copies."""
+    return suite.repeated_trip_keys(read_table(spark, data_dir, CORE))
+
+
+def check_pickup_before_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core trips that do not end after they start."""
+    return suite.trips_out_of_order(read_table(spark, data_dir, CORE))
+
+
+def check_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that staging's facts use and core's dimensions lack, as after half a refresh."""
+    staged, core = _staged_and_core(spark, data_dir)
+    return suite.orphan_facts(star_schema(core)._replace(fact_trips=fact_trips(staged)))
+
+
+def rows_behind_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging rows that core lacks although its mark has passed them."""
+    return merge_audit.rows_behind_mark(*_staged_and_core(spark, data_dir))
+
+
+def core_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next core merge would do to each trip, and to revenue."""
+    return merge_audit.change_feed(*_staged_and_core(spark, data_dir))
+
+
+def dimension_rows_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small dimensions with a row per id and load, and how they would multiply facts."""
+    return merge_audit.dimension_rows_per_load(read_table(spark, data_dir, CORE))
+
+
+def dimension_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension ids that several waiting loads would hit in one merge."""
+    return merge_audit.dimension_merge_conflicts(*_staged_and_core(spark, data_dir))
+
+
+def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of core trips that were sent again with a slightly different clock."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, CORE))

@@ -1,0 +1,101 @@
+"""From the raw table to staging, and audits of that step."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.models import parsing, repair
+from farelake.models.staging import version_history
+from farelake.plans import staging
+from farelake.quality import raw_audit
+from farelake.queries.dataset import read_table, trial_warehouse
+from farelake.session import run_together
+from farelake.sources.catalog import RAW, STAGING
+
+
+def trips_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The raw rows with their numbers read. Unreadable rows are quarantined, or fail if strict."""
+    raw = read_table(spark, data_dir, RAW)
+    typed = parsing.type_trips(raw, strict=strict)
+    staging.quarantine_unreadable(trial_warehouse(spark, data_dir), raw, mark=None)
+    return typed
+
+
+def trips_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed trips with vendor, times, distance and passenger count repaired."""
+    fill, typed = run_together(
+        spark,
+        lambda: repair.passenger_fill(read_table(spark, data_dir, STAGING)),
+        lambda: parsing.type_trips(read_table(spark, data_dir, RAW)),
+    )
+    return repair.repair_trips(typed, fill)
+
+
+def trips_invalid_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and return the trips that are dropped for lack of a pickup or drop-off point."""
+    dropped = repair.invalid_location_trips(parsing.type_trips(read_table(spark, data_dir, RAW)))
+    return trial_warehouse(spark, data_dir).save("invalid_location_trips", dropped)
+
+
+def staging_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the staging table from all raw rows: the latest clean version of each trip."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    staging.build_staging(warehouse)
+    return warehouse[STAGING].read()
+
+
+def staging_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw rows loaded since the last run into staging, and return that table."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, STAGING)
+    staging.merge_staging(warehouse)
+    return warehouse[STAGING].read()
+
+
+def staging_month_backfill(
+    spark: SparkSession, data_dir: str, month: date = date(2016, 2, 1)
+) -> DataFrame:
+    """Recover one pickup month's skipped trips into staging, and return that table."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, STAGING)
+    staging.backfill_month(warehouse, month)
+    return warehouse[STAGING].read()
+
+
+def staging_replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the waiting loads into staging one by one, and return what each of them changed."""
+    return staging.replay_loads(trial_warehouse(spark, data_dir, RAW, STAGING))
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each trip's successive contents, which the upserts overwrite."""
+    history = version_history(read_table(spark, data_dir, RAW))
+    return trial_warehouse(spark, data_dir).save("trip_versions", history)
+
+
+def raw_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values that would fail strict typing, by column and cause."""
+    return raw_audit.cast_failures(read_table(spark, data_dir, RAW))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every raw text column per load, to spot drift and skew before cleaning."""
+    return raw_audit.column_profile(read_table(spark, data_dir, RAW))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each load's rows: unreadable, without location, repeated, replaced or kept."""
+    return raw_audit.load_reconciliation(read_table(spark, data_dir, RAW))
+
+
+def repair_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, how often each repair rule has to step in."""
+    return raw_audit.repair_impact(read_table(spark, data_dir, RAW))
+
+
+def repair_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fixed-speed and great-circle estimates do on trips whose true values are known."""
+    return raw_audit.repair_backtest(read_table(spark, data_dir, RAW))
+
+
+def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late trips revise each week's count from load to load."""
+    return raw_audit.weekly_restatements(read_table(spark, data_dir, RAW))

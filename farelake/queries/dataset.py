@@ -1,0 +1,52 @@
+"""Access to a folder of exported tables, and the default parameters of runs over it."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.functions.geo import Area
+from farelake.session import scratch_folder
+from farelake.sources.catalog import LANDING_FILES, LANDING_LINES
+from farelake.sources.filesystem import escape_glob
+from farelake.sources.landing import restore_landing_folder
+from farelake.sources.table import TableSpec
+from farelake.sources.warehouse import Warehouse
+from farelake.streaming.runner import parquet_stream
+
+RUN_TIME = datetime(2016, 9, 5, 3)
+SERVICE_AREA = Area(west=-69, east=-68, south=38, north=39)
+
+
+def _path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{spec.name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An exported table, with its declared schema."""
+    return spark.read.schema(spec.schema).parquet(escape_glob(_path(data_dir, spec)))
+
+
+def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """An exported table as a stream of its files, with its declared schema."""
+    return parquet_stream(spark, _path(data_dir, spec), spec.schema)
+
+
+def read_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The archived landing files and their lines."""
+    return read_table(spark, data_dir, LANDING_FILES), read_table(spark, data_dir, LANDING_LINES)
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
+    """A new warehouse in scratch space that starts with some exported tables, uncopied."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    for spec in tables:
+        warehouse[spec].adopt(_path(data_dir, spec))
+    return warehouse
+
+
+def trial_landing(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """A new landing folder that holds the archived files, and the inventory of their checksums."""
+    folder = scratch_folder(spark, "landing")
+    files, lines = read_landing(spark, data_dir)
+    restore_landing_folder(files, lines, folder)
+    return folder, files

@@ -1,0 +1,99 @@
+"""From the landing folder to the raw table."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.functions.times import time_literal
+from farelake.plans import ingest
+from farelake.quality import landing_audit
+from farelake.queries.dataset import RUN_TIME, read_landing, read_table, trial_landing, trial_warehouse
+from farelake.schemas import LOAD_TIME
+from farelake.session import scratch_folder
+from farelake.sources import csv_lines
+from farelake.sources.catalog import LANDING_FILES, LOAD_HISTORY, RAW
+from farelake.sources.landing import list_landing, restore_landing_folder
+from farelake.sources.warehouse import Warehouse
+
+
+def landing_csv_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files in the landing folder with their sizes, and which the load would pass over."""
+    return landing_audit.csv_listing(*read_landing(spark, data_dir))
+
+
+def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landing file's header departs from the raw schema, and how many lines it has."""
+    return landing_audit.header_drift(*read_landing(spark, data_dir))
+
+
+def recent_load_history(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The attempts to load a file into the raw table in the week before the run."""
+    return ingest.recent_loads(read_table(spark, data_dir, LOAD_HISTORY), run_time)
+
+
+def landing_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that still need loading: new, changed, or failed before."""
+    files, history = (read_table(spark, data_dir, spec) for spec in (LANDING_FILES, LOAD_HISTORY))
+    return ingest.pending_files(files, history).drop("checksum")
+
+
+def landing_decoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines of all landing files, bound to the raw columns by header name."""
+    decoded = csv_lines.decode_lines(*read_landing(spark, data_dir))
+    return csv_lines.accepted_rows(decoded, "file_id", "line_no")
+
+
+def landing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine and return every line that a load would skip, with the reason."""
+    rejects = csv_lines.rejected_lines(csv_lines.decode_lines(*read_landing(spark, data_dir)))
+    return trial_warehouse(spark, data_dir).save("landing_quarantine", rejects)
+
+
+def ingest_landing_files(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the pending CSV files into the raw table, and return the rows that it gained."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, LOAD_HISTORY)
+    landing, inventory = trial_landing(spark, data_dir)
+    batch_id = ingest.ingest(warehouse, landing, run_time, inventory).batch_id
+    return ingest.ingested_rows(warehouse, [batch_id] if batch_id else [])
+
+
+def ingest_resume_after_stop(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = RUN_TIME - timedelta(days=2),
+    second_run: datetime = RUN_TIME,
+) -> DataFrame:
+    """A recovery drill: per file, the rows and rejects stored after a stop, a restart and a run.
+
+    The first run sees the files uploaded by then, and stops before it writes the load history.
+    """
+    warehouse = trial_warehouse(spark, data_dir, RAW, LOAD_HISTORY)
+    landing = scratch_folder(spark, "landing")
+    files, lines = read_landing(spark, data_dir)
+    is_early = F.col("modified_at") <= time_literal(first_run)
+
+    restore_landing_folder(files.where(is_early), lines, landing)
+    listing = list_landing(spark, landing, files)
+    stopped_batch = ingest.copy_pending_files(warehouse, landing, listing, first_run)
+
+    restarted = Warehouse(spark, warehouse.root)
+    restart = ingest.ingest(restarted, landing, first_run, files)
+
+    restore_landing_folder(files.where(~is_early), lines, landing)
+    later = ingest.ingest(restarted, landing, second_run, files)
+
+    batches = [batch for batch in (stopped_batch, restart.batch_id, later.batch_id) if batch]
+    loaded = restarted[LOAD_HISTORY].read().where(F.col("batch_id").isin(batches))
+    return ingest.with_stored_counts(restarted, loaded.select("filename", "load_time"), batches)
+
+
+def raw_stamp_load_time(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Stamp the raw rows that have no load time, and count the stored table's rows by load."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    stamped = ingest.stamp_load_time(warehouse, run_time)
+    stamped_rows = F.when(F.col(LOAD_TIME) == time_literal(run_time), stamped).otherwise(0)
+    loads = warehouse[RAW].read().groupBy(LOAD_TIME).agg(F.count("*").alias("row_count"))
+    return loads.withColumns(
+        {"stamped_rows": stamped_rows.cast("long"), "table_rows": F.expr("sum(row_count) OVER ()")}
+    )

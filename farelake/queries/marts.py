@@ -1,0 +1,141 @@
+"""From staging to the core table, the star schema and the growth report."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.models import dimensions, fact, growth
+from farelake.models.star import star_schema, trip_details
+from farelake.operators.frames import union_labelled
+from farelake.plans import core, mart, star
+from farelake.queries.dataset import RUN_TIME, read_table, trial_landing, trial_warehouse
+from farelake.session import run_together
+from farelake.sources import catalog
+from farelake.sources.catalog import CORE, LOAD_HISTORY, RAW, STAGING
+from farelake.sources.table import TableSpec
+
+
+def _built(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, CORE)
+    star.build_star_table(warehouse, spec)
+    return warehouse[spec].read()
+
+
+def _refreshed(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[star.Refresh]:
+    """Build tables from core, then refresh them with staging standing for core's later rows."""
+    warehouse = trial_warehouse(spark, data_dir, CORE, STAGING)
+    star.refresh_star(warehouse, CORE, tables)
+    return star.refresh_star(warehouse, STAGING, tables)
+
+
+def core_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert staging's newer rows into the core table, and return that table."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING, CORE)
+    core.merge_core(warehouse)
+    return warehouse[CORE].read()
+
+
+def core_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge staging into core with null key parts matching, and return one row per trip."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING, CORE)
+    core.merge_core_null_safe(warehouse)
+    return warehouse[CORE].read()
+
+
+def load_and_clean_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run the load job from landing folder to core table, and return that table."""
+    warehouse = trial_warehouse(spark, data_dir, LOAD_HISTORY, RAW, STAGING, CORE)
+    landing, inventory = trial_landing(spark, data_dir)
+    mart.load_and_clean(warehouse, landing, run_time, inventory)
+    return warehouse[CORE].read()
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the date dimension: one row per pickup date, with its ISO week."""
+    return _built(spark, data_dir, catalog.DIM_DATE)
+
+
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the location dimension: one row per pair of points."""
+    return _built(spark, data_dir, catalog.DIM_LOCATION)
+
+
+def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the payment type dimension."""
+    return _built(spark, data_dir, catalog.DIM_PAYMENT_TYPE)
+
+
+def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the vendor dimension."""
+    return _built(spark, data_dir, catalog.DIM_VENDOR)
+
+
+def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the trip fact, with hashed ids, date key, duration and speed."""
+    return _built(spark, data_dir, catalog.FACT)
+
+
+def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all five tables of the star schema, and return the rows and ids of each."""
+    warehouse = trial_warehouse(spark, data_dir, CORE)
+    star.refresh_star(warehouse)
+    return star.star_summary(warehouse)
+
+
+def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge newer trips into all five stored tables, and return what changed in each."""
+    refreshes = _refreshed(spark, data_dir, *catalog.STAR)
+    return union_labelled({one.spec.name: one.counts() for one in refreshes}, "table_name")
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert newer trips into the stored fact by trip id, and return that table."""
+    return _refreshed(spark, data_dir, catalog.FACT)[0].after
+
+
+def dim_location_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the routes of newer trips into the stored location dimension, and return it."""
+    return _refreshed(spark, data_dir, catalog.DIM_LOCATION)[0].after
+
+
+def small_dimensions_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert newer trips' dates, payment types and vendors, and return each row's fate."""
+    members = {}
+    for refresh in _refreshed(spark, data_dir, *catalog.SMALL_DIMENSIONS):
+        id_column, label_column = refresh.spec.schema.names[:2]
+        members[refresh.spec.name] = refresh.actions().selectExpr(
+            f"{id_column} AS id", f"string({label_column}) AS label", "updated_ts", "action"
+        )
+    return union_labelled(members, "dimension")
+
+
+def trip_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one wide table of the facts with all their dimensions' attributes."""
+    details = trip_details(star_schema(read_table(spark, data_dir, CORE)))
+    return trial_warehouse(spark, data_dir).save("trip_details", details)
+
+
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the view of trips per week and their week-over-week growth."""
+    trips = read_table(spark, data_dir, CORE)
+    return growth.publish_weekly_growth(fact.fact_trips(trips), dimensions.dim_date(trips))
+
+
+def whole_week_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week growth by whole ISO weeks, not split where a month ends."""
+    trips = read_table(spark, data_dir, CORE)
+    return growth.whole_week_growth(fact.fact_trips(trips), dimensions.dim_date(trips))
+
+
+def mart_full_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Rebuild every model from the raw table alone, and return the weekly growth view."""
+    return mart.rebuild(trial_warehouse(spark, data_dir, RAW), run_time)
+
+
+def mart_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Run one whole cycle from CSV drop to checked star schema, and return weekly growth."""
+    warehouse = trial_warehouse(spark, data_dir, LOAD_HISTORY, RAW, STAGING, CORE)
+    (landing, inventory), _ = run_together(
+        spark, lambda: trial_landing(spark, data_dir), lambda: star.refresh_star(warehouse)
+    )
+    return mart.run_cycle(warehouse, landing, run_time, inventory)

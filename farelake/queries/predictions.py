@@ -1,0 +1,70 @@
+"""Models learned from the core table, each tried on trips that it has not seen where it can be."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.functions.times import time_literal
+from farelake.learning import anomalies, cash, duration, forecast, tariff, zones
+from farelake.learning.linear import LinearModel
+from farelake.queries.dataset import SERVICE_AREA, read_table, trial_warehouse
+from farelake.schemas import PICKUP, TRIP_KEY
+from farelake.sources.catalog import CORE
+
+HELD_OUT_FROM = datetime(2015, 12, 21)
+FORECAST_FROM = date(2016, 1, 4)
+
+
+def learn_trip_duration(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
+    """Learn and store a model of trip duration, and return its predictions for later trips."""
+    trips = read_table(spark, data_dir, CORE)
+    is_later = F.col(PICKUP) >= time_literal(held_out_from)
+    learned = duration.fit_duration_model(trips.where(~is_later), SERVICE_AREA)
+    stored = trial_warehouse(spark, data_dir).save("duration_model", learned.to_table(spark))
+    return duration.plausible_trips(trips.where(is_later)).select(
+        *TRIP_KEY,
+        "trip_distance",
+        F.col("minutes").alias("actual_minutes"),
+        duration.predicted_minutes(LinearModel.from_table(stored)).alias("predicted_minutes"),
+    )
+
+
+def learn_cash_payment(
+    spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
+) -> DataFrame:
+    """The learned probability of cash, for later trips and for those of unknown payment type."""
+    trips = read_table(spark, data_dir, CORE)
+    is_later = F.col(PICKUP) >= time_literal(held_out_from)
+    model = cash.fit_cash_model(trips.where(~is_later), SERVICE_AREA)
+    held_out = is_later & F.col("payment_type").isin(cash.CARD, cash.CASH)
+    unknown = F.expr(f"payment_type IS NULL OR payment_type = {cash.UNKNOWN}")
+    return trips.where(held_out | unknown).select(
+        *TRIP_KEY, "payment_type", cash.cash_probability(model).alias("cash_probability")
+    )
+
+
+def learn_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's base fare, price per mile and price per minute, recovered from its trips."""
+    return tariff.fit_tariffs(read_table(spark, data_dir, CORE))
+
+
+def learn_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn twelve pickup zones, and store and return them as a dimension."""
+    learned = zones.learn_zones(read_table(spark, data_dir, CORE), SERVICE_AREA)
+    return trial_warehouse(spark, data_dir).save("dim_pickup_zone", learned)
+
+
+def forecast_daily_trips(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
+    """Two weeks of forecast daily volume, beside what happened."""
+    return forecast.forecast_daily_trips(read_table(spark, data_dir, CORE), start)
+
+
+def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and store what normal trips look like, and score every trip by how unlike it is."""
+    trips = read_table(spark, data_dir, CORE)
+    learned = anomalies.fit_anomaly_model(trips, SERVICE_AREA)
+    model = trial_warehouse(spark, data_dir).save("anomaly_model", learned)
+    return anomalies.score_trips(trips, model, SERVICE_AREA)

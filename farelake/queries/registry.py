@@ -1,0 +1,38 @@
+"""The queries by name, and the SQL that says what they must return.
+
+The statements in the `sql` folder are DuckDB SQL over the exported tables. They spell each result
+out in the plainest way, and the tests hold the Spark code to them. In a statement, `$name` stands
+for the statement `name.sql` as a subquery.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import resources
+from string import Template
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.queries import audits, cleaning, landing, marts, predictions, reports, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERIES: dict[str, Query] = {
+    name: function
+    for module in (landing, cleaning, marts, audits, reports, predictions, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_STATEMENTS = resources.files(__package__) / "sql"
+
+
+def has_sql(name: str) -> bool:
+    """Whether SQL can state the query's result. Estimates and learned models have none."""
+    return (_STATEMENTS / f"{name}.sql").is_file()
+
+
+def equivalent_sql(name: str) -> str:
+    """The statement of that name, with the statements it builds on filled in."""
+    statement = Template((_STATEMENTS / f"{name}.sql").read_text(encoding="utf-8"))
+    parts = {part: f"(\n{equivalent_sql(part)})" for part in statement.get_identifiers()}
+    return statement.substitute(parts)

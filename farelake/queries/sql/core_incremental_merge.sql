@@ -1,0 +1,2 @@
+WITH existing AS (FROM core_trips), incoming AS $core_merge_source
+FROM $merged_trips

@@ -1,0 +1 @@
+SELECT file_id, line_no, filename, line, reason FROM $decoded_lines WHERE reason IS NOT NULL

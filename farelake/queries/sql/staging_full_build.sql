@@ -1,0 +1,2 @@
+WITH versions AS $deliveries_without_history
+FROM $latest_versions

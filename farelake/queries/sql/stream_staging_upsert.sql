@@ -1,0 +1 @@
+FROM $staging_full_build

@@ -1,0 +1 @@
+FROM $mart_full_refresh

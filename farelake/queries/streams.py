@@ -1,0 +1,65 @@
+"""The streaming jobs, each run until it has worked off all files of its input."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.plans.ingest import ingested_rows
+from farelake.queries.dataset import stream_table, trial_landing, trial_warehouse
+from farelake.sources.catalog import CORE, FACT, RAW, STAGING
+from farelake.streaming import reports, tables
+
+
+def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the landing folder, load each CSV file into a new raw table once, and return it."""
+    warehouse = trial_warehouse(spark, data_dir)
+    landing, _ = trial_landing(spark, data_dir)
+    tables.watch_landing(warehouse, landing).awaitTermination()
+    return ingested_rows(warehouse)
+
+
+def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean streaming raw trips into a staging table of latest versions, and return it."""
+    warehouse = trial_warehouse(spark, data_dir)
+    tables.upsert_staging(warehouse, stream_table(spark, data_dir, RAW)).awaitTermination()
+    return warehouse[STAGING].read()
+
+
+def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the whole star schema current from streaming core trips, and return the fact."""
+    warehouse = trial_warehouse(spark, data_dir)
+    tables.upsert_star(warehouse, stream_table(spark, data_dir, CORE)).awaitTermination()
+    return warehouse[FACT].read()
+
+
+def stream_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly growth report straight from streaming raw trips, counting each trip once."""
+    warehouse = trial_warehouse(spark, data_dir)
+    reports.track_weekly_growth(warehouse, stream_table(spark, data_dir, RAW)).awaitTermination()
+    return warehouse[reports.LIVE_GROWTH].read()
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of missing, reversed, late and future-dated trips per load."""
+    warehouse = trial_warehouse(spark, data_dir)
+    reports.monitor_loads(warehouse, stream_table(spark, data_dir, RAW)).awaitTermination()
+    return warehouse[reports.LOAD_METRICS].read()
+
+
+def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and revenue per grid cell, in one-hour windows that advance every half hour."""
+    warehouse = trial_warehouse(spark, data_dir)
+    reports.track_demand(warehouse, stream_table(spark, data_dir, CORE)).awaitTermination()
+    return warehouse[reports.DEMAND].read()
+
+
+def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy spells at taxi stands: runs of pickups at one point without a long pause."""
+    warehouse = trial_warehouse(spark, data_dir)
+    reports.track_spells(warehouse, stream_table(spark, data_dir, CORE)).awaitTermination()
+    return reports.busy_spells(warehouse)
+
+
+def stream_vendor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps of over six hours in each vendor's trips, after late trips have filled them."""
+    warehouse = trial_warehouse(spark, data_dir)
+    reports.track_outages(warehouse, stream_table(spark, data_dir, CORE)).awaitTermination()
+    return reports.vendor_outages(warehouse)

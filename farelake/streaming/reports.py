@@ -1,0 +1,220 @@
+"""Streams that keep a report current. No row is dropped for being late."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, StructType
+
+from farelake.functions.columns import all_non_zero, all_present
+from farelake.functions.geo import grid_index
+from farelake.functions.numbers import exact_sum
+from farelake.functions.times import elapsed_seconds, is_known
+from farelake.models.growth import WEEK_COLUMNS, week_of, with_growth
+from farelake.models.staging import clean_trips
+from farelake.operators.materialize import cached
+from farelake.operators.spans import events_to_spans, unite_spans
+from farelake.schemas import (
+    CLEAN_TRIP,
+    DATE,
+    DEGREES,
+    DOUBLE,
+    DROPOFF,
+    INT,
+    LOAD_TIME,
+    LONG,
+    PICKUP,
+    PICKUP_POINT,
+    TIME,
+    TRIP_KEY,
+    schema,
+)
+from farelake.sources.catalog import month_of
+from farelake.sources.table import TableSpec
+from farelake.sources.warehouse import Warehouse
+from farelake.streaming.runner import Batch, start_stream
+
+LATE_AFTER_DAYS = 15
+DEMAND_CELLS_PER_DEGREE = 100
+SPELL_PAUSE_MINUTES = 30
+OUTAGE = timedelta(hours=6)
+
+_REVENUE = DecimalType(20, 2)
+
+_LOAD_PROBLEMS = {
+    "null_vendor": "vendorid IS NULL",
+    "missing_time": f"{PICKUP} IS NULL OR {DROPOFF} IS NULL",
+    "reversed_time": f"{PICKUP} > {DROPOFF}",
+    "late_trips": f"{LOAD_TIME} - {PICKUP} > INTERVAL {LATE_AFTER_DAYS} DAYS",
+    "future_trips": f"{PICKUP} > {LOAD_TIME}",
+}
+
+# A spell is stored with its month unless a pickup of another month could join it. Those few share
+# one partition, so a batch needs only that one and its own months, however long spells grow.
+_MONTH_ENDS = 0
+_SPELL_REACH = [
+    month_of(f"first_time - INTERVAL {SPELL_PAUSE_MINUTES} MINUTES"),
+    month_of(f"last_time + INTERVAL {SPELL_PAUSE_MINUTES} MINUTES"),
+]
+
+SEEN_TRIPS = TableSpec(
+    "seen_trip_keys", StructType([CLEAN_TRIP[name] for name in TRIP_KEY]), partition=month_of(PICKUP)
+)
+LIVE_GROWTH = TableSpec(
+    "live_weekly_growth",
+    schema(
+        **dict(zip(WEEK_COLUMNS, (INT, INT, INT, DATE, DATE))), total_trips=LONG, wow_growth_rate=DOUBLE
+    ),
+)
+LOAD_METRICS = TableSpec(
+    "load_metrics",
+    schema(created_timestamp=TIME, **dict.fromkeys(("row_count", *_LOAD_PROBLEMS), LONG)),
+)
+DEMAND = TableSpec(
+    "demand_windows",
+    schema(window_start=TIME, cell_x=INT, cell_y=INT, trips=LONG, revenue=_REVENUE),
+    partition=month_of("window_start"),
+)
+SPELLS = TableSpec(
+    "pickup_spells",
+    schema(
+        **dict.fromkeys(PICKUP_POINT, DEGREES),
+        first_time=TIME,
+        last_time=TIME,
+        trips=LONG,
+        revenue=_REVENUE,
+    ),
+    partition=f"IF({' = '.join(_SPELL_REACH)}, {month_of('first_time')}, {_MONTH_ENDS})",
+)
+VENDOR_ACTIVITY = TableSpec(
+    "vendor_activity", schema(vendor_id=INT, first_time=TIME, last_time=TIME, next_time=TIME)
+)
+
+
+def track_weekly_growth(
+    warehouse: Warehouse, raw: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Keep LIVE_GROWTH current from raw rows, counting each trip once however often it comes."""
+    seen, report = warehouse[SEEN_TRIPS], warehouse[LIVE_GROWTH]
+
+    def totals(weeks: DataFrame) -> DataFrame:
+        return with_growth(weeks.groupBy(*WEEK_COLUMNS).agg(F.sum("total_trips").alias("total_trips")))
+
+    def count_new_trips(batch: Batch) -> None:
+        with cached(clean_trips(batch.rows).select(*TRIP_KEY).distinct()) as keys:
+            new = keys.join(seen.read(seen.partitions_of(keys)), list(TRIP_KEY), "left_anti")
+            days = new.groupBy(F.expr(f"date({PICKUP}) AS day")).agg(
+                F.count_if(all_present(*TRIP_KEY)).alias("total_trips")
+            )
+            weeks = days.select(*week_of("day"), "total_trips", F.expr("NULL AS wow_growth_rate"))
+            # The report goes first: once the keys are stored, a repeated batch finds none new.
+            batch.fold(report, weeks, totals)
+            batch.append(seen, new.where(all_present(*TRIP_KEY)))
+
+    return start_stream(warehouse, "weekly_growth", raw, count_new_trips, interval)
+
+
+def monitor_loads(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep LOAD_METRICS current: per load, its rows and those missing, reversed, late or early.
+
+    The state is one row per load, so a streaming aggregation can hold it for good.
+    """
+    metrics = raw.groupBy(LOAD_TIME).agg(
+        F.expr("count(*) AS row_count"),
+        *(F.expr(f"count_if({problem}) AS {name}") for name, problem in _LOAD_PROBLEMS.items()),
+    )
+
+    def publish(batch: Batch) -> None:
+        warehouse[LOAD_METRICS].replace(batch.rows.repartition(1))
+
+    return start_stream(warehouse, "load_metrics", metrics, publish, interval, "complete")
+
+
+def track_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep DEMAND current: pickups and revenue per grid cell and hour, every half hour."""
+    x, y = (grid_index(axis, DEMAND_CELLS_PER_DEGREE) for axis in PICKUP_POINT)
+    windows = _pickups(trips).select(
+        F.window(PICKUP, "60 minutes", "30 minutes")["start"].alias("window_start"),
+        x.alias("cell_x"),
+        y.alias("cell_y"),
+        "trips",
+        "revenue",
+    )
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "cell_x", "cell_y").agg(
+            F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue")
+        )
+
+    def add(batch: Batch) -> None:
+        batch.fold(warehouse[DEMAND], batch.rows, totals)
+
+    return start_stream(warehouse, "demand", windows, add, interval)
+
+
+def track_spells(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep SPELLS current: runs of pickups at one exact point. A late pickup may unite two."""
+    spells = warehouse[SPELLS]
+    pause, sums = timedelta(minutes=SPELL_PAUSE_MINUTES), ("trips", "revenue")
+
+    def extend(batch: Batch) -> None:
+        if not batch.is_due(spells):
+            return
+        months = {row[0] for row in batch.rows.selectExpr(month_of(PICKUP)).distinct().collect()}
+        new = events_to_spans(batch.rows, PICKUP_POINT, PICKUP, pause, sums)
+        spells.rewrite(
+            {_MONTH_ENDS, *months},
+            lambda stored: unite_spans(stored.unionByName(new), PICKUP_POINT, pause, sums),
+            notes=batch.receipt,
+        )
+
+    return start_stream(warehouse, "spells", _pickups(trips), extend, interval)
+
+
+def busy_spells(warehouse: Warehouse) -> DataFrame:
+    """The stored spells with at least two pickups."""
+    busy = warehouse[SPELLS].read().where("trips >= 2")
+    return busy.withColumnsRenamed({"first_time": "first_pickup", "last_time": "last_pickup"})
+
+
+def track_outages(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep VENDOR_ACTIVITY current: each vendor's runs of pickups, and when the next run begins.
+
+    A vendor has at most one run per OUTAGE of calendar time, so the table is written whole.
+    """
+    pause = OUTAGE + timedelta(microseconds=1)
+    next_time = F.lead("first_time").over(Window.partitionBy("vendor_id").orderBy("first_time"))
+
+    def runs(spans: DataFrame) -> DataFrame:
+        return unite_spans(spans, ["vendor_id"], pause).withColumn("next_time", next_time)
+
+    def extend(batch: Batch) -> None:
+        new = events_to_spans(batch.rows, ["vendor_id"], PICKUP, pause)
+        batch.fold(warehouse[VENDOR_ACTIVITY], new.withColumn("next_time", F.lit(None)), runs)
+
+    pickups = trips.where(is_known(PICKUP)).select("vendor_id", PICKUP)
+    return start_stream(warehouse, "outages", pickups, extend, interval)
+
+
+def vendor_outages(warehouse: Warehouse) -> DataFrame:
+    """The stored gaps between each vendor's runs of pickups."""
+    minutes = elapsed_seconds("last_time", "next_time").cast("long") / 60
+    return (
+        warehouse[VENDOR_ACTIVITY]
+        .read()
+        .where("next_time IS NOT NULL")
+        .select(
+            "vendor_id",
+            F.col("last_time").alias("gap_start"),
+            F.col("next_time").alias("gap_end"),
+            F.floor(minutes).alias("gap_minutes"),
+        )
+    )
+
+
+def _pickups(trips: DataFrame) -> DataFrame:
+    """The pickups with a known time and place, each as one trip and its revenue."""
+    return trips.where(all_non_zero(*PICKUP_POINT) & is_known(PICKUP)).selectExpr(
+        *PICKUP_POINT, PICKUP, "1L AS trips", "coalesce(total_amount, 0) AS revenue"
+    )
