@@ -19,3 +19,12 @@ def all_present(*names: str) -> Column:
 def all_non_zero(*names: str) -> Column:
     """True where none of the named columns is null or zero."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` != 0" for name in names))
+
+
+def computed_once(value: Column) -> Column:
+    """The value itself, to be selected as a column that later filters cannot be pushed through.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it. If
+    those parse text, every row is then parsed several times. It never moves one below a generator.
+    """
+    return F.explode(F.array(value))

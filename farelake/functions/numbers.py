@@ -8,39 +8,33 @@ from farelake.functions.columns import ColumnOrName, as_column
 
 NumberType = DecimalType | IntegerType
 
-# Spark's casts also take tabs, full-width digits and the like, so the form is tested apart.
-NUMBER_PATTERN = r"^ *+[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+ *+\z"
-
-_INT_DIGITS = 10
+# A number: optional sign, ASCII digits with at most one point, optional exponent, spaces around.
+NUMBER_PATTERN = r"^ *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+\z"
 
+# Spellings of zero that a decimal cast cannot take: it refuses '0e99' as too large, and it works
+# for minutes on '1e-99999999'.
+_EXTREME_ZERO = (
+    r"^ *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d+|\d{0,9000}(?:\.\d*)?[eE]-0*[1-9]\d{4,}) *\z"
+)
 
-def _conversion(name: str, kind: NumberType) -> str:
-    # A decimal cast fails on '0e99' and takes minutes over '1e-99999999'; both mean zero.
-    text = (
-        f"IF((contains(`{name}`, 'E') OR contains(`{name}`, 'e'))"
-        f" AND abs(try_cast(`{name}` AS DOUBLE)) < 1e-40, '0', `{name}`)"
-    )
-    if isinstance(kind, IntegerType):
-        text = f"try_cast({text} AS DECIMAL({_INT_DIGITS}, 0))"
-    return f"try_cast({text} AS {kind.simpleString()})"
+_INT_DIGITS = 10
 
 
-def to_number(name: str, kind: NumberType) -> Column:
-    """The value of a text column that passes `is_readable`, rounded half away from zero."""
-    return F.expr(_conversion(name, kind))
+def to_number(name: str, kind: NumberType, has_exponent: str = "true") -> Column:
+    """A text column as a number, rounded half away from zero; null if it is none or too large.
 
+    The cast overlooks tabs and takes the digits of any script, so pair it with `is_plain_ascii`.
+    Where the SQL condition `has_exponent` is false, the test for extreme exponents is skipped.
+    """
+    value = f"IF({has_exponent} AND `{name}` RLIKE r'{_EXTREME_ZERO}', '0', `{name}`)"
+    if isinstance(kind, IntegerType):
+        value = f"try_cast({value} AS DECIMAL({_INT_DIGITS}, 0))"
+    return F.expr(f"try_cast({value} AS {kind.simpleString()})")
 
-def is_readable(name: str, kind: NumberType) -> Column:
-    """True where a text column is null, or is a number that fits `kind` after rounding.
 
-    Nearly all values are plain and too short to overflow; those pass without being converted.
-    """
-    whole_digits = _INT_DIGITS if isinstance(kind, IntegerType) else kind.precision - kind.scale
-    surely_fits = rf"^-?+[0-9]{{1,{whole_digits - 1}}}+(?:\.[0-9]*+)?+\z"
-    return F.expr(
-        f"`{name}` IS NULL OR `{name}` RLIKE r'{surely_fits}'"
-        f" OR `{name}` RLIKE r'{NUMBER_PATTERN}' AND {_conversion(name, kind)} IS NOT NULL"
-    )
+def is_plain_ascii(text: ColumnOrName) -> Column:
+    """True for texts of printable ASCII characters only."""
+    return as_column(text).rlike(r"^[ -~]*\z")
 
 
 def round_half_away(value: ColumnOrName, decimals: int) -> Column:

@@ -1,12 +1,10 @@
 """From the raw table's text to typed trips."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import NumberType, is_readable, to_number
+from farelake.functions.columns import computed_once
+from farelake.functions.numbers import NumberType, is_plain_ascii, to_number
 from farelake.schemas import AMOUNTS, CENTS, CLEAN_TRIP, COORDINATES, DEGREES, INT
 
 # The raw text columns that hold numbers, with the type each is read as.
@@ -23,26 +21,39 @@ class UnreadableValueError(ValueError):
     """A raw row has a number that cannot be read."""
 
 
-def row_is_readable() -> Column:
-    """True for raw rows whose numeric texts are all null or readable."""
-    return reduce(operator.and_, (is_readable(*column) for column in NUMBER_COLUMNS.items()))
+def value_of(name: str) -> str:
+    """The column in which `read_numbers` puts the value of a raw column."""
+    return f"{name}_value" if name in NUMBER_COLUMNS else name
+
 
+def read_numbers(raw: DataFrame) -> DataFrame:
+    """Every raw row with the `value_of` each numeric text, and whether it is `readable`.
 
-def typed_columns() -> list[Column]:
-    """The typed trip's columns, to be selected from readable raw rows."""
+    It is if each of those texts is null, or a number that fits its type after rounding. What the
+    casts cannot tell is tested on the row's texts strung together, which takes one pattern match
+    instead of sixteen.
+    """
+    values = [
+        to_number(name, kind, "has_exponent").alias(value_of(name))
+        for name, kind in NUMBER_COLUMNS.items()
+    ]
+    converted = " AND ".join(f"({n} IS NULL) = ({value_of(n)} IS NULL)" for n in NUMBER_COLUMNS)
+    return (
+        raw.selectExpr("*", f"concat_ws('', {', '.join(NUMBER_COLUMNS)}) AS texts")
+        .selectExpr("*", "contains(texts, 'E') OR contains(texts, 'e') AS has_exponent")
+        .select("*", *values)
+        .withColumn("readable", computed_once(is_plain_ascii("texts") & F.expr(converted)))
+    )
 
-    def typed(name: str) -> Column:
-        source = _RAW_NAMES.get(name, name)
-        if source not in NUMBER_COLUMNS:
-            return F.col(name)
-        return to_number(source, NUMBER_COLUMNS[source]).alias(name)
 
-    return [typed(name) for name in CLEAN_TRIP.names]
+def typed_columns() -> list[str]:
+    """SQL for the columns of a typed trip, to be selected from `read_numbers`."""
+    return [f"{value_of(_RAW_NAMES.get(name, name))} AS {name}" for name in CLEAN_TRIP.names]
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that typing leaves out, unchanged."""
-    return raw.where(~row_is_readable())
+    return read_numbers(raw).where("NOT readable").selectExpr(*raw.columns)
 
 
 def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -54,4 +65,4 @@ def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     if strict and (row := unreadable_rows(raw).first()):
         raise UnreadableValueError(f"raw row with an unreadable number: {row.asDict()}")
-    return raw.where(row_is_readable()).select(*typed_columns())
+    return read_numbers(raw).where("readable").selectExpr(*typed_columns())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import great_circle_km, is_blank
 from farelake.functions.numbers import round_half_away
 from farelake.functions.times import PLACEHOLDER
+from farelake.operators.frames import filter_in_place
 from farelake.schemas import COORDINATES, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 
 DEFAULT_VENDOR = 1
@@ -100,4 +101,4 @@ def has_location() -> Column:
 
 def invalid_location_trips(typed: DataFrame) -> DataFrame:
     """The trips that the location filter drops, with the `reason`."""
-    return typed.where(~has_location()).withColumn("reason", location_problem())
+    return filter_in_place(typed, ~has_location()).withColumn("reason", location_problem())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.models.parsing import type_trips
 from farelake.models.repair import has_location, repair_trips
+from farelake.operators.frames import filter_in_place
 from farelake.operators.versions import latest_per_key
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME, TRIP_KEY
 
@@ -14,7 +15,7 @@ TRIP_CONTENT = [name for name in CLEAN_TRIP.names if name not in (*TRIP_KEY, LOA
 
 def clean_trips(raw: DataFrame, fill: float | None = None, *, strict: bool = False) -> DataFrame:
     """Every delivery that is readable and has a location, repaired."""
-    return repair_trips(type_trips(raw, strict=strict).where(has_location()), fill)
+    return repair_trips(filter_in_place(type_trips(raw, strict=strict), has_location()), fill)
 
 
 def latest_trips(trips: DataFrame) -> DataFrame:

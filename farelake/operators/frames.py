@@ -1,14 +1,19 @@
-"""Making and stacking DataFrames."""
+"""Making, stacking, filtering and repeating rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.functions.columns import computed_once
+from farelake.session import shuffle_partitions
+
+COPIES_PER_RUN = 10_000
+
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few records, such as file names. Arrow saves starting Python workers."""
@@ -24,3 +29,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of several DataFrames, led by a column that names the one each came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, for conditions on columns that are too costly to be computed a second time."""
+    return rows.withColumn("passes", computed_once(condition)).where("passes").drop("passes")
+
+
+def repeat_rows(rows: DataFrame, copies: str, run_length: int = COPIES_PER_RUN) -> DataFrame:
+    """Each row as often as its column `copies` says, which must be at least 1, without that column.
+
+    The copies are made in runs that are spread over all tasks, so one row may have billions.
+    """
+    runs = rows.withColumn("done", F.expr(f"explode(sequence(0L, {copies} - 1, {run_length}))"))
+    return (
+        runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+        .withColumn("copy", F.expr(f"explode(sequence(1L, least({copies} - done, {run_length})))"))
+        .drop(copies, "done", "copy")
+    )

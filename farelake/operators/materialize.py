@@ -2,24 +2,46 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.session import checkpoint_root
 
-# Meant for rows of a few fixed-width columns, where this is some tens of megabytes.
+# Meant for rows of a few short columns, where this is some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
+class Measured(NamedTuple):
+    """Checkpointed rows, their number, and the other aggregates that were asked for."""
+
+    rows: DataFrame
+    size: int
+    metrics: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are few enough to send to every executor."""
+        return self.size <= BROADCAST_ROWS
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast only if they are few.
+
+        Otherwise the join shuffles, and adaptive execution splits its hot keys.
+        """
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the length of a block. Lost blocks are computed again."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep DataFrames cached for the length of a block. Lost blocks are computed again."""
+    ours = [rows.persist() for rows in frames if not rows.is_cached]
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for rows in reversed(ours):
+            rows.unpersist()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -28,10 +50,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a join side, and mark it for broadcast only if it proves small.
+def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Checkpoint rows, counting them and working out some aggregates in the same pass."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows = checkpoint(rows.observe(seen, F.count("*").alias("size"), *named))
+    metrics = seen.get
+    return Measured(rows, metrics.pop("size"), metrics)
+
 
-    Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
-    """
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and count a join side, and mark it for broadcast only if it proves small."""
+    return measure(rows).for_join()

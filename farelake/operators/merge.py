@@ -1,10 +1,16 @@
-"""Upserts between DataFrames, with the semantics of SQL's MERGE."""
+"""Upserts between DataFrames, with the semantics of SQL's MERGE.
+
+A source row overwrites each target row with its key, or else is inserted. A key with a null
+matches nothing, and no target row is removed, even if it is repeated.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import all_present
+
 
 class AmbiguousMergeError(ValueError):
     """Several source rows would update the same target row."""
@@ -18,24 +24,34 @@ def same_key(
     return F.expr(" AND ".join(f"{left}.`{name}` {equals} {right}.`{name}`" for name in key))
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target after an upsert from a source that has at most one row per null-free key.
+def key_counts(
+    target: DataFrame, source: DataFrame, key: Sequence[str], **of_target: Column
+) -> DataFrame:
+    """Per key of either side, nulls equal, its `target_rows` and `source_rows`.
 
-    A source row overwrites each target row with its key, or else is inserted. A key with a null
-    matches nothing, and no target row is removed, even if it is repeated.
-
-    A full outer join would say this in one step, but Spark can neither broadcast one nor split
-    its hot keys. Here the repeated keys are on the outer side of a left join, where adaptive
-    execution splits them, and are reduced on the map side for the anti join.
+    Each further argument gives a column with the greatest such value among the target's rows.
+    Only keys are shuffled, and a hot key is counted on the map side, which a join could not do.
     """
-    new = source.selectExpr("*", "true AS is_match").alias("new")
-    kept_or_updated = (
-        target.alias("old")
-        .join(new, same_key(key), "left")
-        .selectExpr(*(f"IF(is_match, new.`{c}`, old.`{c}`) AS `{c}`" for c in target.columns))
+    values = (value.alias(name) for name, value in of_target.items())
+    old = target.select(*key, F.lit(True).alias("is_target"), *values)
+    new = source.select(*key, F.lit(False).alias("is_target"))
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(is_target) AS target_rows"),
+            F.expr("count_if(NOT is_target) AS source_rows"),
+            *(F.max(name).alias(name) for name in of_target),
+        )
     )
-    inserted = source.join(target.select(*key).distinct(), list(key), "left_anti")
-    return kept_or_updated.unionByName(inserted)
+
+
+def matched_keys(
+    target: DataFrame, source: DataFrame, key: Sequence[str], **of_target: Column
+) -> DataFrame:
+    """The `key_counts` of the keys on which a merge updates the target."""
+    counts = key_counts(target, source, key, **of_target)
+    return counts.where(all_present(*key)).where("target_rows > 0 AND source_rows > 0")
 
 
 def merge_conflicts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,18 +59,10 @@ def merge_conflicts(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
 
     `outcome` is 'ambiguous_update' if the key matches the target, else 'repeated_insert'.
     """
-    repeated = source.groupBy(*key).agg(F.count("*").alias("source_rows")).where("source_rows > 1")
-    known = target.select(*key).distinct().selectExpr("*", "true AS is_match")
-    return repeated.join(known, list(key), "left").selectExpr(
-        *key, "source_rows", "IF(is_match, 'ambiguous_update', 'repeated_insert') AS outcome"
-    )
-
-
-def reject_ambiguous_updates(target: DataFrame, source: DataFrame, key: Sequence[str]) -> None:
-    """Raise AmbiguousMergeError if two source rows match the same target row."""
-    conflict = merge_conflicts(target, source, key).where("outcome = 'ambiguous_update'").first()
-    if conflict:
-        raise AmbiguousMergeError(f"several source rows match one target row: {conflict}")
+    matches = all_present(*key) & (F.col("target_rows") > 0)
+    outcome = F.when(matches, "ambiguous_update").otherwise("repeated_insert")
+    repeated = key_counts(target, source, key).where("source_rows > 1")
+    return repeated.select(*key, "source_rows", outcome.alias("outcome"))
 
 
 def newer_than(rows: DataFrame, target: DataFrame, load_time: str) -> DataFrame:

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_non_zero, all_present
 from farelake.functions.geo import great_circle_km
-from farelake.functions.numbers import NUMBER_PATTERN, is_readable
+from farelake.functions.numbers import NUMBER_PATTERN
 from farelake.functions.times import elapsed_minutes, has_plausible_duration, is_known, week_start
 from farelake.models.parsing import (
     NUMBER_COLUMNS,
-    row_is_readable,
+    read_numbers,
     type_trips,
     typed_columns,
-    unreadable_rows,
+    value_of,
 )
 from farelake.models.repair import REPAIRS, estimated_minutes, has_location, repair_trips
 from farelake.models.staging import clean_trips
+from farelake.operators.frames import filter_in_place
 from farelake.operators.materialize import checkpoint
 from farelake.operators.percentiles import exact_percentiles
 from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP, RAW_TRIP, TEXT, TRIP_KEY
@@ -25,22 +26,18 @@ LONGEST_MILE_BAND = 20
 
 def cast_failures(raw: DataFrame) -> DataFrame:
     """Each unreadable text by column, with its `reason`, its rows and the loads it came in."""
-    values = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(name).alias("raw_value"),
-                is_readable(name, kind).alias("readable"),
-            )
-            for name, kind in NUMBER_COLUMNS.items()
-        )
-    )
-    reason = f"IF(raw_value RLIKE r'{NUMBER_PATTERN}', 'overflow', 'not_a_number') AS reason"
+    texts = ", ".join(f"'{name}', {name}, {value_of(name)} IS NULL" for name in NUMBER_COLUMNS)
+    is_number = F.col("raw_value").rlike(NUMBER_PATTERN)
+    reason = F.when(~is_number, "not_a_number").when(is_number & F.col("is_lost"), "overflow")
     return (
-        unreadable_rows(raw)
-        .select(LOAD_TIME, F.inline(values))
+        read_numbers(raw)
         .where("NOT readable")
-        .groupBy("column_name", "raw_value", F.expr(reason))
+        .selectExpr(
+            LOAD_TIME, f"stack({len(NUMBER_COLUMNS)}, {texts}) AS (column_name, raw_value, is_lost)"
+        )
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .groupBy("column_name", "raw_value", "reason")
         .agg(
             F.count("*").alias("row_count"),
             F.min(LOAD_TIME).alias("first_load"),
@@ -70,7 +67,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:
     """Per load, how many rows are unreadable, without location, duplicate, superseded or kept."""
-    trips = repair_trips(raw.select(row_is_readable().alias("readable"), *typed_columns()))
+    trips = repair_trips(read_numbers(raw).selectExpr("readable", *typed_columns()))
     trips = trips.withColumn("remains", F.col("readable") & has_location())
     # Dropped rows lose their key, so that the map side folds them into two rows per load.
     key = [F.expr(f"IF(remains, {name}, NULL) AS {name}") for name in TRIP_KEY]
@@ -112,9 +109,7 @@ def repair_backtest(raw: DataFrame) -> DataFrame:
     """
     sound = F.expr("trip_distance > 0") & has_plausible_duration() & all_non_zero(*COORDINATES)
     trials = checkpoint(
-        type_trips(raw)
-        .where(sound)
-        .select(
+        filter_in_place(type_trips(raw), sound).select(
             F.expr(f"int(least(floor(trip_distance), {LONGEST_MILE_BAND})) AS mile_band"),
             (estimated_minutes() - elapsed_minutes()).alias("error"),
             (great_circle_km() / F.col("trip_distance")).alias("ratio"),
@@ -132,11 +127,11 @@ def repair_backtest(raw: DataFrame) -> DataFrame:
 def weekly_restatements(raw: DataFrame) -> DataFrame:
     """Per pickup week and load, the trips first seen in that load and the week's count so far."""
     week = Window.partitionBy("week_start_date")
+    deliveries = clean_trips(raw.where(f"{LOAD_TIME} IS NOT NULL"))
     return (
-        clean_trips(raw.where(f"{LOAD_TIME} IS NOT NULL"))
+        filter_in_place(deliveries, all_present(*TRIP_KEY) & is_known(PICKUP))
         .groupBy(*TRIP_KEY)
         .agg(F.min(LOAD_TIME).alias("load_time"))
-        .where(all_present(*TRIP_KEY) & is_known(PICKUP))
         .groupBy(week_start(PICKUP).alias("week_start_date"), "load_time")
         .agg(F.count("*").alias("new_trips"))
         .withColumn("trips_so_far", F.sum("new_trips").over(week.orderBy("load_time")))

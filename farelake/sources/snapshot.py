@@ -1,0 +1,74 @@
+"""The list of folders that make up a table at one moment, kept as a small numbered JSON file."""
+
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
+
+from farelake.sources.filesystem import Folder
+
+_SUBFOLDER = "versions"
+
+
+@dataclass(frozen=True)
+class Segment:
+    """The folder of one partition from one write, with the greatest load time of that write."""
+
+    folder: str
+    partition: int
+    newest_load: str | None
+
+    @property
+    def mark(self) -> datetime:
+        """The time after which none of its rows was loaded."""
+        return datetime.fromisoformat(self.newest_load)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The content of a table.
+
+    Attributes:
+        number: counts the table's changes; 0 for a table that was never written.
+        schema: the columns last written, for a table that declares none.
+        segments: the table's own data.
+        adopted: the path of outside data that the table started from.
+        outdated: the partitions of the adopted data that have been replaced since.
+        notes: small values that jobs commit together with their rows.
+    """
+
+    number: int = 0
+    schema: dict | None = None
+    segments: list[Segment] = field(default_factory=list)
+    adopted: str | None = None
+    outdated: list[int] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def has_files(self) -> bool:
+        """Whether there is any data to read."""
+        return bool(self.segments or self.adopted)
+
+    def without(self, partitions: Collection[int]) -> "Snapshot":
+        """The same content less some partitions."""
+        return replace(
+            self,
+            segments=[one for one in self.segments if one.partition not in partitions],
+            outdated=sorted({*self.outdated, *partitions}) if self.adopted else [],
+        )
+
+    def refreshed(self, folder: Folder) -> "Snapshot":
+        """The newest snapshot in a table's folder, which is this one unless another followed."""
+        if not folder.exists(_file_name(self.number + 1)):
+            return self
+        newest = max(folder.list_names(_SUBFOLDER))
+        fields = json.loads(folder.read_text(f"{_SUBFOLDER}/{newest}"))
+        return Snapshot(**fields | {"segments": [Segment(**one) for one in fields["segments"]]})
+
+    def publish(self, folder: Folder) -> None:
+        """Make this the table's content. Raises FileExistsError if another writer came first."""
+        folder.publish_text(_file_name(self.number), json.dumps(asdict(self)))
+
+
+def _file_name(number: int) -> str:
+    return f"{_SUBFOLDER}/{number:010d}.json"

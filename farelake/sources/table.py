@@ -1,28 +1,33 @@
 """Parquet tables that change all at once or not at all.
 
 Plain Parquet folders cannot be overwritten while they are read, and a stop during an overwrite
-leaves a mix. So every write goes to a new folder, and a small numbered JSON file then names the
-folders that make up the table. Only the partitions a change touches are written again, and
-nothing is ever deleted or overwritten. A table takes one writer at a time.
+leaves a mix. So every write goes to a new folder, and a snapshot then names the folders that make
+up the table. Only the partitions that a change touches are written again, and nothing is ever
+deleted or overwritten. A table takes one writer at a time.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import time_literal
-from farelake.operators.materialize import cached
-from farelake.operators.merge import merge_rows, reject_ambiguous_updates, same_key
+from farelake.operators.frames import repeat_rows, union_all
+from farelake.operators.materialize import Measured, cached, measure
+from farelake.operators.merge import AmbiguousMergeError, matched_keys, same_key
+from farelake.session import shuffle_partitions
 from farelake.sources.filesystem import Folder, escape_glob
+from farelake.sources.snapshot import Segment, Snapshot
 
-_VERSIONS = "versions"
+# A write may leave this many files in a partition before a shuffle to gather them pays off.
+FILES_PER_PARTITION = 32
+
+_DATA = "data"
 _PART = "part"
 
 
@@ -35,7 +40,8 @@ class TableSpec:
         key: the columns that merges match on.
         partition: SQL giving each row a non-null integer partition, from a small set such as
             calendar months; None for tables that are always written whole.
-        key_fixes_partition: whether rows with equal keys always share a partition.
+        key_fixes_partition: whether rows with equal keys always share a partition. If they need
+            not, the table must hold no null-free key twice.
         load_time: the column whose greatest value is the table's mark.
         bookkeeping: further stored columns, which readers see only if they ask.
     """
@@ -49,32 +55,14 @@ class TableSpec:
     bookkeeping: StructType = field(default_factory=StructType)
 
 
-@dataclass(frozen=True)
-class _Segment:
-    """One partition of one write, with the greatest load time of that write."""
-
-    folder: str
-    partition: int
-    newest_load: str | None
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The content of a table: its segments, and outside files less their `outdated` partitions."""
-
-    number: int = 0
-    schema: dict | None = None
-    segments: list[_Segment] = field(default_factory=list)
-    adopted: str | None = None
-    outdated: list[int] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
-
-
 class Table:
-    """A stored table. DataFrames read from it keep showing the version they were read at.
+    """A stored table. DataFrames read from it keep showing the content they were read at.
 
-    Every write takes `notes`, small JSON values that are committed together with the rows.
-    Jobs use them to know after a restart how far they had got.
+    Writes take `notes`, small JSON values that are committed together with the rows; jobs use
+    them to know after a restart how far they had got. They also take `regroup`, which says
+    whether to shuffle the rows by partition first: False if each task already holds only a few
+    partitions, True if very many tasks hold a few rows each. By default the rows are taken to
+    come from a shuffle, and are regrouped if that has more than FILES_PER_PARTITION tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -82,7 +70,8 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._partition = spec.partition or "0"
-        self._seen = _Version()
+        self._published = Snapshot()
+        self._draft: Snapshot | None = None
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even with no rows."""
@@ -106,46 +95,62 @@ class Table:
         """
         if mark is None:
             return self.read()
-        version = self._current()
-        segments = [
-            segment
-            for segment in version.segments
-            if datetime.fromisoformat(segment.newest_load) > mark
-            or segment.partition == or_partition
-        ]
+        snapshot = self._current()
+        recent = [s for s in snapshot.segments if s.mark > mark or s.partition == or_partition]
         wanted = F.col(self.spec.load_time) > time_literal(mark)
         if or_partition is not None:
-            wanted |= F.expr(self._partition_among({or_partition}))
-        return self._declared(self._scan(replace(version, segments=segments)).where(wanted))
+            wanted |= self._among({or_partition})
+        return self._declared(self._scan(replace(snapshot, segments=recent)).where(wanted))
 
     def mark(self) -> datetime | None:
         """The greatest load time: None if there are no rows, `datetime.min` if none is stamped."""
-        version = self._current()
-        marks = [datetime.fromisoformat(segment.newest_load) for segment in version.segments]
-        if version.adopted:
-            adopted = self._scan(replace(version, segments=[]))
+        snapshot = self._current()
+        marks = [segment.mark for segment in snapshot.segments]
+        if snapshot.adopted:
+            adopted = self._scan(replace(snapshot, segments=[]))
             marks.append(adopted.agg(self._newest_load()).first()[0])
         return max(filter(None, marks), default=None)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that some rows belong to."""
-        if self.spec.partition is None:
-            return {0}
-        return {row[0] for row in rows.selectExpr(self._partition).distinct().collect()}
+        return set(rows.selectExpr(f"collect_set({self._partition})").first()[0])
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that only earlier snapshots or stopped writes have a use for."""
+        used = {segment.folder for segment in self._current().segments}
+        written = (
+            folder
+            for write in self._folder.list_names(_DATA)
+            for folder in self._partition_folders(f"{_DATA}/{write}").values()
+        )
+        return sorted(self._folder.path_of(folder) for folder in written if folder not in used)
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Hold back the changes made in a block, and commit them only if all of it succeeds."""
+        base = self._draft = self._current()
+        try:
+            yield
+            draft = self._draft
+        finally:
+            self._draft = None
+        if draft is not base:
+            self._commit(replace(draft, number=base.number), [])
 
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._commit(_Version(number=1, adopted=Folder(self.spark, path).path))
-
-    def replace(self, rows: DataFrame, *, notes: dict | None = None, regroup: bool = True) -> None:
-        """Make `rows` the whole table.
+        self._commit(Snapshot(adopted=Folder(self.spark, path).path), [])
 
-        `regroup=False` saves the shuffle by partition if each task already holds only a few.
-        """
+    def replace(
+        self, rows: DataFrame, *, notes: dict | None = None, regroup: bool | None = None
+    ) -> None:
+        """Make `rows` the whole table."""
         base = self._current()
-        self._write(_Version(base.number, notes=base.notes), rows, notes, regroup)
+        self._write(Snapshot(base.number, notes=base.notes), rows, notes, regroup)
 
-    def append(self, rows: DataFrame, *, notes: dict | None = None, regroup: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, *, notes: dict | None = None, regroup: bool | None = None
+    ) -> None:
         """Add rows, creating the table if it is absent."""
         self._write(self._current(), rows, notes, regroup)
 
@@ -155,139 +160,169 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         *,
         notes: dict | None = None,
-        regroup: bool = True,
+        regroup: bool | None = None,
     ) -> None:
         """Replace the rows of some partitions by `change(those rows)` and leave the rest alone.
 
         Resulting rows that belong to other partitions are added to those.
         """
         base = self._current()
-        rest = replace(
-            base,
-            segments=[s for s in base.segments if s.partition not in partitions],
-            outdated=sorted({*base.outdated, *partitions}) if base.adopted else [],
-        )
-        self._write(rest, change(self._scan(base, partitions)), notes, regroup)
+        self._write(base.without(partitions), change(self._scan(base, partitions)), notes, regroup)
+
+    def compact(self, max_segments: int = 1) -> None:
+        """Write each partition anew that is spread over more than `max_segments` folders."""
+        partitions = [segment.partition for segment in self._current().segments]
+        if scattered := {one for one in set(partitions) if partitions.count(one) > max_segments}:
+            self.rewrite(scattered, lambda rows: rows, regroup=True)
 
     def fold(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        reduce: Callable[[DataFrame], DataFrame],
         *,
         notes: dict | None = None,
     ) -> None:
-        """Store `combine(stored, rows)` for just the partitions in which their keys can meet."""
-        version = self._current()
-        if self.spec.partition is None or not (version.segments or version.adopted):
-            self.rewrite({0}, lambda stored: combine(stored, rows), notes=notes)
-            return
-        with cached(rows):
-            meeting = rows
-            if not self.spec.key_fixes_partition:
-                keys = rows.select(*self.spec.key).alias("new")
-                meeting = self._scan(version).alias("old")
-                meeting = meeting.join(keys, same_key(self.spec.key, null_safe=True), "left_semi")
-            partitions = self.partitions_of(meeting)
-            self.rewrite(partitions, lambda stored: combine(stored, rows), notes=notes)
-
-    def upsert(self, source: DataFrame, *, strict: bool = False) -> None:
-        """Merge a source with one row per key into the table, as `merge_rows` does.
-
-        With `strict`, first make sure that no stored row is hit by two source rows.
-        """
-
-        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            if strict:
-                reject_ambiguous_updates(stored, new, self.spec.key)
-            return merge_rows(stored, self._conform(new), self.spec.key)
-
-        self.fold(source, merge)
+        """Store `reduce` of the rows together with the partitions in which their keys can lie."""
 
-    def _current(self) -> _Version:
-        if self._folder.exists(_version_file(self._seen.number + 1)):
-            newest = max(self._folder.list_names(_VERSIONS))
-            fields = json.loads(self._folder.read_text(f"{_VERSIONS}/{newest}"))
-            fields["segments"] = [_Segment(**segment) for segment in fields["segments"]]
-            self._seen = _Version(**fields)
-        return self._seen
+        def combined(stored: DataFrame) -> DataFrame:
+            return reduce(stored.unionByName(rows))
 
-    def _commit(self, version: _Version) -> None:
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._seen = version
-
-    def _scan(self, version: _Version, partitions: Collection[int] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema(version))
+        base = self._current()
+        if not base.has_files:
+            self.append(reduce(rows), notes=notes)
+        elif self.spec.partition is None:
+            self.rewrite({0}, combined, notes=notes)
+        else:
+            with cached(rows):
+                meeting = rows
+                if not self.spec.key_fixes_partition:
+                    on_key = same_key(self.spec.key, null_safe=True)
+                    meeting = self._scan(base).alias("old").join(rows.alias("new"), on_key, "semi")
+                self.rewrite(self.partitions_of(meeting), combined, notes=notes)
+
+    def upsert(self, source: DataFrame) -> None:
+        """Merge rows into the table by its key, as SQL's MERGE does, creating it if it is absent.
+
+        Every source row ends up in the table, so the source is written first and computed only
+        once. Keys alone then show which stored rows it replaces, and just their partitions are
+        written again. Raises AmbiguousMergeError if two source rows match one stored row.
+        """
+        base = self._current()
+        incoming = self._write_segments(source, regroup=None)
+        if not (incoming and base.has_files):
+            self._commit(base, incoming)
+            return
+        new = self._scan(Snapshot(segments=incoming))
+        reachable = {one.partition for one in incoming} if self.spec.key_fixes_partition else None
+        matches = self._matches(self._scan(base, reachable), new)
+        touched = set(matches.metrics["partitions"])
+        if touched:
+            key, matched = list(self.spec.key), matches.for_join()
+            kept = self._scan(base, touched).join(matched, key, "left_anti")
+            if matches.metrics["repeated_in_target"]:
+                # Each row of a repeated key is overwritten; the source has given the first.
+                more = matched.selectExpr(*key, "target_rows - 1 AS copies").where("copies > 0")
+                kept = kept.unionByName(repeat_rows(new.join(more, key), "copies"))
+            incoming += self._write_segments(kept, regroup=False if matches.is_small else None)
+        self._commit(base.without(touched), incoming)
+
+    def _matches(self, stored: DataFrame, new: DataFrame) -> Measured:
+        matches = measure(
+            matched_keys(stored, new, self.spec.key, **{_PART: F.expr(self._partition)}),
+            partitions=F.collect_set(_PART),
+            repeated_in_target=F.expr("max(target_rows) > 1"),
+            repeated_in_source=F.expr("max(source_rows) > 1"),
+        )
+        if matches.metrics["repeated_in_source"]:
+            key = matches.rows.where("source_rows > 1").select(*self.spec.key).first().asDict()
+            raise AmbiguousMergeError(f"several source rows match {key} in {self.spec.name}")
+        return matches
+
+    def _current(self) -> Snapshot:
+        if self._draft is None:
+            self._published = self._published.refreshed(self._folder)
+        return self._draft or self._published
+
+    def _commit(self, rest: Snapshot, written: list[Segment], notes: dict | None = None) -> None:
+        snapshot = replace(
+            rest,
+            number=rest.number + 1,
+            segments=rest.segments + written,
+            notes=rest.notes | (notes or {}),
+        )
+        if self._draft is None:
+            snapshot.publish(self._folder)
+            self._published = snapshot
+        else:
+            self._draft = snapshot
+
+    def _scan(self, snapshot: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema(snapshot))
         folders = [
             escape_glob(self._folder.path_of(segment.folder))
-            for segment in version.segments
+            for segment in snapshot.segments
             if partitions is None or segment.partition in partitions
         ]
         pieces = [reader.parquet(*folders)] if folders else []
-        wanted = None if partitions is None else set(partitions) - set(version.outdated)
-        if version.adopted and wanted != set():
-            adopted = reader.parquet(escape_glob(version.adopted))
+        wanted = None if partitions is None else set(partitions) - set(snapshot.outdated)
+        if snapshot.adopted and wanted != set():
+            adopted = reader.parquet(escape_glob(snapshot.adopted))
             if wanted:
-                adopted = adopted.where(self._partition_among(wanted))
-            elif version.outdated:
-                adopted = adopted.where(f"NOT {self._partition_among(version.outdated)}")
+                adopted = adopted.where(self._among(wanted))
+            elif snapshot.outdated:
+                adopted = adopted.where(~self._among(snapshot.outdated))
             pieces.append(adopted)
-        return reduce(DataFrame.unionByName, pieces) if pieces else reader.parquet().limit(0)
-
-    def _write(self, rest: _Version, rows: DataFrame, notes: dict | None, regroup: bool) -> None:
-        rows = self._conform(rows)
-        written = self._write_segments(rows, regroup)
-        self._commit(
-            replace(
-                rest,
-                number=rest.number + 1,
-                schema=None if self.spec.schema else rows.schema.jsonValue(),
-                segments=rest.segments + written,
-                notes=rest.notes | (notes or {}),
-            )
-        )
+        return union_all(pieces) if pieces else reader.parquet().limit(0)
 
-    def _write_segments(self, rows: DataFrame, regroup: bool) -> list[_Segment]:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows = rows.selectExpr("*", f"{self._partition} AS {_PART}")
-        if regroup and self.spec.partition:
+    def _write(
+        self, rest: Snapshot, rows: DataFrame, notes: dict | None, regroup: bool | None
+    ) -> None:
+        if self.spec.schema is None:
+            rest = replace(rest, schema=rows.schema.jsonValue())
+        self._commit(rest, self._write_segments(rows, regroup), notes)
+
+    def _write_segments(self, rows: DataFrame, regroup: bool | None) -> list[Segment]:
+        rows = rows.selectExpr(*self._stored_columns(rows), f"{self._partition} AS {_PART}")
+        if regroup is None:
+            regroup = self.spec.partition and shuffle_partitions(self.spark) > FILES_PER_PARTITION
+        if regroup:
             # Unlike repartition, rebalance splits a hot partition over as many tasks as it needs.
             rows = rows.hint("rebalance", _PART)
         seen = Observation()
         if self.spec.load_time:
             rows = rows.observe(seen, self._newest_load())
-        rows.write.partitionBy(_PART).parquet(self._folder.path_of(folder))
-        names = [name for name in self._folder.list_names(folder) if name.startswith(f"{_PART}=")]
-        newest = seen.get["newest"].isoformat() if names and self.spec.load_time else None
-        return [_Segment(f"{folder}/{name}", int(name.split("=")[1]), newest) for name in names]
+        write = f"{_DATA}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(_PART).parquet(self._folder.path_of(write))
+        folders = self._partition_folders(write)
+        newest = seen.get["newest"].isoformat() if folders and self.spec.load_time else None
+        return [Segment(folder, partition, newest) for partition, folder in folders.items()]
+
+    def _partition_folders(self, write: str) -> dict[int, str]:
+        names = (name for name in self._folder.list_names(write) if name.startswith(f"{_PART}="))
+        return {int(name.partition("=")[2]): f"{write}/{name}" for name in sorted(names)}
 
-    def _stored_schema(self, version: _Version) -> StructType:
+    def _stored_schema(self, snapshot: Snapshot) -> StructType:
         if self.spec.schema:
             return StructType([*self.spec.schema, *self.spec.bookkeeping])
-        if version.schema is None:
+        if snapshot.schema is None:
             raise FileNotFoundError(f"no table at {self._folder.path}")
-        return StructType.fromJson(version.schema)
+        return StructType.fromJson(snapshot.schema)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _stored_columns(self, rows: DataFrame) -> list[str]:
         if self.spec.schema is None:
-            return rows
+            return ["*"]
         absent = set(self.spec.bookkeeping.names) - set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({'NULL' if column.name in absent else f'`{column.name}`'}"
-                f" AS {column.dataType.simpleString()}) AS `{column.name}`"
-                for column in (*self.spec.schema, *self.spec.bookkeeping)
-            )
-        )
+        return [
+            f"CAST({'NULL' if column.name in absent else f'`{column.name}`'}"
+            f" AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in (*self.spec.schema, *self.spec.bookkeeping)
+        ]
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.drop(*self.spec.bookkeeping.names) if self.spec.bookkeeping else rows
 
-    def _partition_among(self, partitions: Collection[int]) -> str:
-        return f"({self._partition}) IN ({', '.join(map(str, sorted(partitions)))})"
+    def _among(self, partitions: Collection[int]) -> Column:
+        return F.expr(f"({self._partition}) IN ({', '.join(map(str, sorted(partitions)))})")
 
-    def _newest_load(self):
+    def _newest_load(self) -> Column:
         return F.max(F.coalesce(self.spec.load_time, time_literal(datetime.min))).alias("newest")
-
-
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:010d}.json"
