@@ -34,14 +34,12 @@ class Measured(NamedTuple):
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep DataFrames cached for the length of a block. Lost blocks are computed again."""
-    ours = [rows.persist() for rows in frames if not rows.is_cached]
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached for the length of a block. Lost blocks are computed again."""
     try:
-        yield
+        yield rows.persist()
     finally:
-        for rows in reversed(ours):
-            rows.unpersist()
+        rows.unpersist()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
