@@ -7,48 +7,42 @@ side. What follows grows with the area served, not with the number of trips.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_non_zero
-from farelake.functions.geo import cell_id, cell_indices, grid_index
-from farelake.functions.numbers import exact_sum
+from farelake.functions.columns import all_non_zero, named
+from farelake.functions.geo import cell_columns, cell_id, grid_cell
+from farelake.functions.numbers import money_sum, sum_or_zero
 from farelake.functions.times import elapsed_seconds, has_plausible_duration
 from farelake.operators.graphs import connected_components, flow_rank, shortest_paths
 from farelake.operators.materialize import checkpoint
 from farelake.operators.percentiles import FEW_VALUES, exact_percentiles
-from farelake.schemas import COORDINATES, PICKUP_POINT
+from farelake.schemas import COORDINATES, DROPOFF_POINT, PICKUP_POINT
 
 CELLS_PER_DEGREE = 100
 
-_LEG = ("from_x", "from_y", "to_x", "to_y")
+# Steps to four of the cells that touch one; the other four step to it.
+_STEPS = ((1, -1), (1, 0), (1, 1), (0, 1))
 
-# A path's cost is its seconds times this plus its legs, so that fewer legs break ties.
-_COST_PER_SECOND = 2**24
+# A path's cost holds its seconds above this many bits and its legs below, so fewer legs break ties.
+_LEG_BITS = 24
 
 
-def _between_cells(trips: DataFrame, cells_per_degree: int) -> DataFrame:
-    """The trips with two good points, with their cells as indices and as ids `src` and `dst`."""
-    cells = {name: grid_index(axis, cells_per_degree) for name, axis in zip(_LEG, COORDINATES)}
-    located = trips.where(all_non_zero(*COORDINATES)).withColumns(cells)
-    return located.withColumns({"src": cell_id(*_LEG[:2]), "dst": cell_id(*_LEG[2:])})
-
-
-def _cell_columns(name: str, prefix: str = "cell") -> list:
-    return [index.alias(f"{prefix}_{axis}") for index, axis in zip(cell_indices(name), "xy")]
-
-
-def origin_destination_flows(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+def origin_destination_flows(
+    trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
+) -> DataFrame:
     """Per pair of cells: trips, revenue, share of the origin's trips, and the trips back."""
-    both_ways = "sum(trips) OVER (PARTITION BY least(src, dst), greatest(src, dst))"
+    count = F.col("trips")
+    of_origin = F.sum(count).over(Window.partitionBy("src"))
+    of_pair = F.sum(count).over(Window.partitionBy(F.least("src", "dst"), F.greatest("src", "dst")))
+    back = F.when(F.col("src") == F.col("dst"), count).otherwise(of_pair - count)
     return (
         _between_cells(trips, cells_per_degree)
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
+        .agg(*named(trips=F.count("*"), revenue=money_sum("total_amount")))
         .select(
-            *_cell_columns("src", "from"),
-            *_cell_columns("dst", "to"),
+            *cell_columns("src", "from"),
+            *cell_columns("dst", "to"),
             "trips",
             "revenue",
-            F.expr("trips / sum(trips) OVER (PARTITION BY src) AS origin_share"),
-            F.expr(f"{both_ways} - IF(src = dst, 0, trips) AS reverse_trips"),
+            *named(origin_share=count / of_origin, reverse_trips=back),
         )
     )
 
@@ -59,21 +53,18 @@ def hotspot_regions(trips: DataFrame, cells_per_degree: int = 500, one_in: int =
     A cell is busy with two pickups and at least one in `one_in` of all, so there are never more
     than `one_in` of them.
     """
-    x, y = (grid_index(axis, cells_per_degree) for axis in PICKUP_POINT)
+    x, y = grid_cell(PICKUP_POINT, cells_per_degree)
     used = trips.where(all_non_zero(*PICKUP_POINT))
+    all_pickups = used.agg(F.count("*")).scalar()
     busy = checkpoint(
-        used.groupBy(x.alias("cell_x"), y.alias("cell_y"))
+        used.groupBy(*named(cell_x=x, cell_y=y))
         .agg(F.count("*").alias("trips"))
-        .where("trips >= 2")
-        .where(F.col("trips") * one_in >= used.agg(F.count("*")).scalar())
+        .where((F.col("trips") >= 2) & (F.col("trips") * one_in >= all_pickups))
         .withColumn("node", cell_id("cell_x", "cell_y"))
     )
-    steps = "stack(4, 1, -1, 1, 0, 1, 1, 0, 1) AS (dx, dy)"
-    touching = (
-        busy.selectExpr("*", steps)
-        .select(F.col("node").alias("src"), cell_id("cell_x + dx", "cell_y + dy").alias("dst"))
-        .join(busy.selectExpr("node AS dst"), "dst", "left_semi")
-    )
+    beside = F.array(*(cell_id(F.col("cell_x") + dx, F.col("cell_y") + dy) for dx, dy in _STEPS))
+    steps = busy.select(F.col("node").alias("src"), F.explode(beside).alias("dst"))
+    touching = steps.join(busy.select(F.col("node").alias("dst")), "dst", "semi")
     region = Window.partitionBy("region")
     return (
         busy.join(connected_components(touching), "node", "left")
@@ -82,7 +73,7 @@ def hotspot_regions(trips: DataFrame, cells_per_degree: int = 500, one_in: int =
             "cell_x",
             "cell_y",
             "trips",
-            *_cell_columns("region", "region"),
+            *cell_columns("region", "region"),
             F.count("*").over(region).alias("region_cells"),
             F.sum("trips").over(region).alias("region_trips"),
         )
@@ -91,22 +82,25 @@ def hotspot_regions(trips: DataFrame, cells_per_degree: int = 500, one_in: int =
 
 def cell_flow_rank(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Per cell, its departures, arrivals and the `score` of where trips leave vehicles in time."""
-    legs = checkpoint(
-        _between_cells(trips, cells_per_degree).groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
-    )
+    pairs = _between_cells(trips, cells_per_degree).groupBy("src", "dst")
+    legs = checkpoint(pairs.agg(F.count("*").alias("weight")))
     traffic = (
-        legs.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, leaving, arriving)")
+        legs.unpivot("weight", ["src", "dst"], "end", "node")
         .groupBy("node")
-        .agg(F.expr("sum(leaving) AS departures"), F.expr("sum(arriving) AS arrivals"))
+        .agg(
+            sum_or_zero(F.when(F.col("end") == "src", F.col("weight"))).alias("departures"),
+            sum_or_zero(F.when(F.col("end") == "dst", F.col("weight"))).alias("arrivals"),
+        )
     )
     ranked = traffic.join(flow_rank(legs), "node")
-    return ranked.select(*_cell_columns("node"), "departures", "arrivals", "score")
+    return ranked.select(*cell_columns("node"), "departures", "arrivals", "score")
 
 
 def cell_travel_times(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
-    """The least `travel_seconds` from the busiest pickup cell to each cell, and over how few `legs`.
+    """The least `travel_seconds` from the busiest pickup cell to each cell, and in how few `legs`.
 
-    A leg between two cells takes the median time of the trips that drove it.
+    A leg between two cells takes the median time of the trips that drove it. Those are whole
+    seconds up to three hours, so even the busiest leg has only some thousands of values.
     """
     timed = _between_cells(trips.where(has_plausible_duration()), cells_per_degree)
     timed = timed.withColumn("seconds", elapsed_seconds().cast("long"))
@@ -117,9 +111,16 @@ def cell_travel_times(trips: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE
         .orderBy(F.desc("pickups"), "node")
         .limit(1)
     )
-    edges = legs.where("src != dst").withColumn("weight", F.expr(f"p50 * {_COST_PER_SECOND} + 1"))
+    edges = legs.withColumn("weight", F.shiftleft("p50", _LEG_BITS) + 1)
     return shortest_paths(edges, busiest).select(
-        *_cell_columns("node"),
-        F.expr(f"cost DIV {_COST_PER_SECOND} AS travel_seconds"),
-        F.expr(f"int(cost % {_COST_PER_SECOND}) AS legs"),
+        *cell_columns("node"),
+        F.shiftright("cost", _LEG_BITS).alias("travel_seconds"),
+        (F.col("cost") % 2**_LEG_BITS).cast("int").alias("legs"),
     )
+
+
+def _between_cells(trips: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The trips with two good points, with the ids of their cells as `src` and `dst`."""
+    ends = {"src": PICKUP_POINT, "dst": DROPOFF_POINT}
+    cells = {name: cell_id(*grid_cell(point, cells_per_degree)) for name, point in ends.items()}
+    return trips.where(all_non_zero(*COORDINATES)).withColumns(cells)

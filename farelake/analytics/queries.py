@@ -1,95 +1,95 @@
-"""Reports over the core table."""
+"""Each report, over the core table in a folder of exported tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import network, revenue, sketches, traffic, volume
-from farelake.queries.dataset import read_table, trial_warehouse
 from farelake.sources.catalog import CORE, STAGING
+from farelake.sources.exports import read_export, save_trial, trial_warehouse
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month, vendor and payment type, with subtotals and a grand total."""
-    return revenue.revenue_rollup(read_table(spark, data_dir, CORE))
+    return revenue.revenue_rollup(read_export(spark, data_dir, CORE))
 
 
 def payment_mix_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment type's weekly share of trips, and how its riders tip."""
-    return revenue.payment_mix(read_table(spark, data_dir, CORE))
+    return revenue.payment_mix(read_export(spark, data_dir, CORE))
 
 
 def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether billed totals equal the sum of their charges, by vendor and month."""
-    return revenue.total_reconciliation(read_table(spark, data_dir, CORE))
+    return revenue.total_reconciliation(read_export(spark, data_dir, CORE))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose fare is far from that of trips with the same tariff and distance."""
-    return revenue.fare_outliers(read_table(spark, data_dir, CORE))
+    return revenue.fare_outliers(read_export(spark, data_dir, CORE))
 
 
 def vendor_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's weekly trips, market share and growth over the week before."""
-    return volume.vendor_weekly_growth(read_table(spark, data_dir, CORE))
+    return volume.vendor_weekly_growth(read_export(spark, data_dir, CORE))
 
 
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and revenue, with a seven-day average, month-to-date revenue and empty days."""
-    return volume.daily_trend(read_table(spark, data_dir, CORE))
+    return volume.daily_trend(read_export(spark, data_dir, CORE))
 
 
 def top_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest routes of each month."""
-    return volume.top_routes(read_table(spark, data_dir, CORE))
+    return volume.top_routes(read_export(spark, data_dir, CORE))
 
 
 def speed_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of speed and duration for each weekday and hour."""
-    return traffic.speed_by_hour_of_week(read_table(spark, data_dir, CORE))
+    return traffic.speed_by_hour_of_week(read_export(spark, data_dir, CORE))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips that each vendor has under way at once, day by day."""
-    return traffic.peak_concurrent_trips(read_table(spark, data_dir, CORE))
+    return traffic.peak_concurrent_trips(read_export(spark, data_dir, CORE))
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue between grid cells, with each flow's share and its return flow."""
-    return network.origin_destination_flows(read_table(spark, data_dir, CORE))
+    return network.origin_destination_flows(read_export(spark, data_dir, CORE))
 
 
 def pickup_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy pickup cells, merged into hotspots of any shape."""
-    return network.hotspot_regions(read_table(spark, data_dir, CORE))
+    return network.hotspot_regions(read_export(spark, data_dir, CORE))
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid cells scored by where the flow of trips leaves vehicles in the long run."""
-    return network.cell_flow_rank(read_table(spark, data_dir, CORE))
+    return network.cell_flow_rank(read_export(spark, data_dir, CORE))
 
 
 def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times from the busiest pickup cell, over chains of observed trips."""
-    return network.cell_travel_times(read_table(spark, data_dir, CORE))
+    return network.cell_travel_times(read_export(spark, data_dir, CORE))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each load's routes, and estimate how the location dimension grows."""
-    per_load = sketches.route_sketches(read_table(spark, data_dir, CORE))
-    return sketches.route_growth(trial_warehouse(spark, data_dir).save("route_sketches", per_load))
+    per_load = sketches.route_sketches(read_export(spark, data_dir, CORE))
+    return sketches.route_growth(save_trial("route_sketches", per_load))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of distance, duration and billed amount per vendor."""
-    return sketches.trip_quantiles(read_table(spark, data_dir, CORE))
+    return sketches.trip_quantiles(read_export(spark, data_dir, CORE))
 
 
 def approx_hot_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few exact pickup points that carry a large share of all trips."""
-    return sketches.hot_pickup_points(read_table(spark, data_dir, CORE))
+    return sketches.hot_pickup_points(read_export(spark, data_dir, CORE))
 
 
 def approx_known_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact filter of core's trip keys, and tell which staging keys are surely new."""
     warehouse = trial_warehouse(spark, data_dir)
-    sketches.store_key_filter(warehouse, read_table(spark, data_dir, CORE))
-    return sketches.screen_trip_keys(warehouse, read_table(spark, data_dir, STAGING))
+    sketches.store_key_filter(warehouse, read_export(spark, data_dir, CORE))
+    return sketches.screen_trip_keys(warehouse, read_export(spark, data_dir, STAGING))

@@ -1,13 +1,13 @@
 """What trips earn, and whether they were billed right."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named, sum_of
 from farelake.functions.labels import payment_type_name, vendor_name
-from farelake.functions.numbers import exact_sum
+from farelake.functions.numbers import money_sum
 from farelake.functions.times import is_known, month_start, month_text, week_start
-from farelake.operators.materialize import broadcast_if_small
-from farelake.operators.merge import same_key
+from farelake.operators.joins import Lookup, join_lookup
 from farelake.operators.percentiles import FIXED_POINT, exact_percentiles
 from farelake.schemas import CHARGES, PICKUP, TRIP_KEY
 
@@ -26,7 +26,7 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
     """
     totals = trips.groupBy(month_start(PICKUP).alias("month"), "vendor_id", "payment_type").agg(
         F.count("*").alias("trips"),
-        *(exact_sum(amount).alias(name) for name, amount in _REVENUE_PARTS.items()),
+        *(money_sum(amount).alias(name) for name, amount in _REVENUE_PARTS.items()),
     )
     levels = {
         "pickup_month": month_text("month"),
@@ -37,9 +37,9 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
         totals.withColumns(levels)
         .rollup(*levels)
         .agg(
-            F.expr(f"{len(levels)} - bit_count(grouping_id()) AS detail_level"),
+            (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
             F.sum("trips").alias("trips"),
-            *(exact_sum(name).alias(name) for name in _REVENUE_PARTS),
+            *(money_sum(name).alias(name) for name in _REVENUE_PARTS),
         )
         .select("detail_level", *levels, "trips", *_REVENUE_PARTS)
     )
@@ -47,43 +47,40 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
 
 def payment_mix(trips: DataFrame) -> DataFrame:
     """Per week and payment type, its share of trips and how its riders tip."""
-    tippable = "fare_amount > 0 AND tip_amount >= 0"
-    weeks = (
+
+    def over_tippable(amount: Column) -> Column:
+        return F.sum(F.when(tippable, amount)).cast("double")
+
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    tippable = (fare > 0) & (tip >= 0)
+    group = {"week_start_date": week_start(PICKUP), "payment_type_name": payment_type_name()}
+    week = Window.partitionBy("week_start_date")
+    return (
         trips.where(is_known(PICKUP))
-        .groupBy(
-            week_start(PICKUP).alias("week_start_date"),
-            payment_type_name().alias("payment_type_name"),
-        )
+        .groupBy(*named(**group))
         .agg(
-            F.expr("count(*) AS trips"),
-            F.expr(f"count_if({tippable} AND tip_amount > 0) AS tipped_trips"),
-            F.expr(f"sum(tip_amount) FILTER (WHERE {tippable}) AS tips"),
-            F.expr(f"sum(fare_amount) FILTER (WHERE {tippable}) AS fares"),
+            F.count("*").alias("trips"),
+            F.count_if(tippable & (tip > 0)).alias("tipped_trips"),
+            (over_tippable(tip) / over_tippable(fare)).alias("tip_rate"),
         )
-    )
-    return weeks.select(
-        "week_start_date",
-        "payment_type_name",
-        "trips",
-        (F.col("trips") / F.sum("trips").over(Window.partitionBy("week_start_date"))).alias("share"),
-        "tipped_trips",
-        F.expr("double(tips) / double(fares) AS tip_rate"),
+        .withColumn("share", F.col("trips") / F.sum("trips").over(week))
+        .select(*group, "trips", "share", "tipped_trips", "tip_rate")
     )
 
 
 def total_reconciliation(trips: DataFrame) -> DataFrame:
     """Per vendor and month, how billed totals depart from the sum of their charges."""
+    difference = F.col("difference")
     return (
-        trips.withColumn("difference", F.expr(f"total_amount - ({' + '.join(CHARGES)})"))
-        .withColumn("distance_from_zero", F.abs("difference"))
+        trips.withColumn("difference", F.col("total_amount") - sum_of(CHARGES))
         .groupBy("vendor_id", month_start(PICKUP).alias("pickup_month"))
         .agg(
-            F.expr("count(*) AS trips"),
-            F.expr("count_if(difference IS NULL) AS incomplete"),
-            F.expr("count_if(difference > 0) AS overbilled"),
-            F.expr("count_if(difference < 0) AS underbilled"),
-            exact_sum("difference").alias("net_difference"),
-            exact_sum("distance_from_zero").alias("abs_difference"),
+            F.count("*").alias("trips"),
+            F.count_if(difference.isNull()).alias("incomplete"),
+            F.count_if(difference > 0).alias("overbilled"),
+            F.count_if(difference < 0).alias("underbilled"),
+            money_sum(difference).alias("net_difference"),
+            money_sum(F.abs(difference)).alias("abs_difference"),
         )
         .withColumn("pickup_month", month_text("pickup_month"))
     )
@@ -92,20 +89,20 @@ def total_reconciliation(trips: DataFrame) -> DataFrame:
 def fare_outliers(trips: DataFrame, min_peers: int = 20, fence: int = 3) -> DataFrame:
     """Trips whose fare lies over `fence` interquartile ranges outside their peers' quartiles.
 
-    Peers share a tariff and a distance in whole miles.
+    Peers share a tariff, null being one, and a distance in whole miles.
     """
-    peers = ("ratecode_id", "miles")
-    priced = trips.where("trip_distance > 0 AND fare_amount IS NOT NULL").withColumn(
-        "miles", F.expr("trip_distance - trip_distance % 1")
-    )
-    quartiles = broadcast_if_small(
-        exact_percentiles(priced, peers, "fare_amount", [25, 75], FIXED_POINT)
-        .where(f"value_count >= {min_peers}")
-        .selectExpr(*peers, "p25 AS q1", "p75 AS q3")
+    distance, fare, q1, q3 = map(F.col, ("trip_distance", "fare_amount", "q1", "q3"))
+    priced = trips.where((distance > 0) & fare.isNotNull())
+    priced = priced.withColumn("miles", distance - distance % 1)
+    peers = F.struct("ratecode_id", "miles").alias("peers")
+    quartiles = Lookup.of(
+        exact_percentiles(priced, ["ratecode_id", "miles"], "fare_amount", [25, 75], FIXED_POINT)
+        .where(F.col("value_count") >= min_peers)
+        .select(peers, *named(q1=F.col("p25"), q3=F.col("p75")))
     )
+    reach = (q3 - q1) * fence
     return (
-        priced.alias("trip")
-        .join(quartiles.alias("peers"), same_key(peers, "trip", "peers", null_safe=True))
-        .where(f"fare_amount NOT BETWEEN q1 - {fence} * (q3 - q1) AND q3 + {fence} * (q3 - q1)")
-        .select(*TRIP_KEY, "trip.ratecode_id", "trip_distance", "fare_amount", "q1", "q3")
+        join_lookup(priced.select("*", peers), quartiles, ["peers"], "inner")
+        .where(~fare.between(q1 - reach, q3 + reach))
+        .select(*TRIP_KEY, "ratecode_id", distance, fare, q1, q3)
     )

@@ -1,4 +1,4 @@
-"""Approximate answers from one scan that shuffles only small summaries."""
+"""Approximate answers from small summaries that can be stored and combined."""
 
 import math
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present
+from farelake.functions.columns import all_present, named
 from farelake.functions.times import is_known, minutes_crossed
 from farelake.operators.bloom import BloomFilter, build_filter, might_contain
 from farelake.schemas import (
@@ -14,14 +14,16 @@ from farelake.schemas import (
     DEGREES,
     DROPOFF,
     LOAD_TIME,
+    LONG,
     PICKUP,
     PICKUP_POINT,
     TRIP_KEY,
+    schema,
 )
 from farelake.sources.table import TableSpec
 from farelake.sources.warehouse import Warehouse
 
-KEY_FILTER = TableSpec("trip_key_filter")
+KEY_FILTER = TableSpec("trip_key_filter", schema(word=LONG, bits=LONG))
 
 # 2^14 registers: 8 kB to 16 kB per sketch, with a standard error of 0.8%.
 _HLL_LOG_SIZE = 14
@@ -55,25 +57,22 @@ def trip_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Per vendor, estimated percentiles of distance, duration and billed amount."""
-    minutes = F.when(is_known(PICKUP, DROPOFF), minutes_crossed())
-    measures = {
-        "trip_distance": "IF(trip_distance >= 0, trip_distance, NULL)",
-        "trip_duration_minutes": "IF(minutes > 0, double(minutes), NULL)",
-        "total_amount": "double(total_amount)",
-    }
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, count({value}) AS value_count,"
-        f" percentile_approx({value}, array({shares}), {math.ceil(1 / rank_error)}) AS estimate)"
-        for name, value in measures.items()
+    distance, minutes = F.col("trip_distance"), minutes_crossed()
+    measures = named(
+        trip_distance=F.when(distance >= 0, distance),
+        trip_duration_minutes=F.when(is_known(PICKUP, DROPOFF) & (minutes > 0), minutes),
+        total_amount=F.col("total_amount"),
     )
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx("value", shares, accuracy=math.ceil(1 / rank_error))
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        trips.withColumn("minutes", minutes)
-        .groupBy("vendor_id")
-        .agg(F.expr(f"inline(array({summaries}))"))
-        .where("value_count > 0")
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("vendor_id", "measure", "value_count", F.inline(F.arrays_zip("percentile", "estimate")))
+        trips.select("vendor_id", *measures)
+        .unpivot("vendor_id", None, "measure", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("vendor_id", "measure")
+        .agg(*named(value_count=F.count("*"), estimates=estimates))
+        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select("vendor_id", "measure", "percentile", "value_count", "estimate")
     )
 
@@ -84,39 +83,35 @@ def hot_pickup_points(trips: DataFrame, share: float = 0.005) -> DataFrame:
     A frequent-items sketch of m counters is off by at most 3.5/m of the rows, in any row order.
     It is sized to keep that below a quarter of `share`, and cut off midway between the bounds.
     """
-    counters, most_points = math.ceil(16 / share), math.ceil(2 / share)
-    longitude, latitude = (
-        f"CAST(split_part(item, ' ', {part}) AS {DEGREES.simpleString()}) AS {name}"
-        for part, name in enumerate(PICKUP_POINT, start=1)
+    counters, most_points = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(" ", *PICKUP_POINT), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_points)
+    point = (
+        F.split("item", " ")[index].cast(DEGREES).alias(name)
+        for index, name in enumerate(PICKUP_POINT)
     )
     return (
         trips.where(all_present(*PICKUP_POINT))
-        .select(
-            F.concat_ws(" ", *PICKUP_POINT).alias("point"),
-            (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"),
-        )
+        .select(*PICKUP_POINT, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.expr(f"approx_top_k_accumulate(point, {counters}) AS sketch"),
-        )
-        .selectExpr("sum(trips) AS trips", f"approx_top_k_combine(sketch, {counters}) AS sketch")
-        .where("trips > 0")
-        .selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {most_points}))")
-        .where(f"count >= {0.75 * share} * trips")
-        .selectExpr(longitude, latitude, "count AS estimated_trips")
+        .agg(*named(trips=F.count("*"), sketch=sketch))
+        .agg(*named(trips=F.sum("trips"), sketch=merged))
+        .where(F.col("trips") > 0)
+        .select("trips", F.inline(frequent))
+        .where(F.col("count") >= F.col("trips") * (0.75 * share))
+        .select(*point, F.col("count").alias("estimated_trips"))
     )
 
 
 def store_key_filter(warehouse: Warehouse, trips: DataFrame) -> None:
     """Store a Bloom filter of the trips' null-free keys, which takes a few bytes per trip."""
-    complete = trips.where(all_present(*TRIP_KEY))
-    bloom = build_filter(complete, TRIP_KEY, capacity=trips.count())
-    warehouse[KEY_FILTER].replace(bloom.words, notes={"word_count": bloom.word_count})
+    bloom = build_filter(trips.where(all_present(*TRIP_KEY)), TRIP_KEY, capacity=trips.count())
+    warehouse.open(KEY_FILTER).replace(bloom.words, notes={"word_count": bloom.word_count})
 
 
 def screen_trip_keys(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """The trips' null-free keys; by the stored filter, those not `maybe_known` are surely new."""
-    bloom = BloomFilter(warehouse[KEY_FILTER].read(), warehouse[KEY_FILTER].note("word_count"))
-    keys = trips.where(all_present(*TRIP_KEY)).select(*TRIP_KEY).distinct()
-    return might_contain(bloom, keys, TRIP_KEY, "maybe_known")
+    stored = warehouse.existing(KEY_FILTER)
+    bloom = BloomFilter(stored.read(), stored.note("word_count"))
+    return might_contain(bloom, trips.where(all_present(*TRIP_KEY)), TRIP_KEY, "maybe_known")

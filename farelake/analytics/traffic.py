@@ -1,40 +1,40 @@
 """How fast trips go, and how many are under way at once."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import computed_once, named
 from farelake.functions.times import clock_slot, is_known, minutes_crossed
 from farelake.models.fact import speed_mph
 from farelake.operators.percentiles import FIXED_POINT, exact_percentiles
 from farelake.schemas import DROPOFF, PICKUP
 
-# Running counts restart every slot. The length must divide a day.
-_SLOT_SECONDS = 600
+_MINUTES_PER_DAY = 24 * 60
 
 
 def speed_by_hour_of_week(trips: DataFrame) -> DataFrame:
     """Exact percentiles of speed and duration per weekday and hour of pickup, for moving trips."""
-    hour = ["iso_weekday", "pickup_hour"]
+
+    def percentile(measure: str, percent: int) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(f"p{percent}")))
+
+    hour, percents = ["iso_weekday", "pickup_hour"], [10, 50, 90]
     measures = (
         trips.where(is_known(PICKUP, DROPOFF))
-        .withColumn("minutes", minutes_crossed())
         .groupBy(
-            F.expr(f"weekday({PICKUP}) + 1 AS iso_weekday"),
-            F.expr(f"hour({PICKUP}) AS pickup_hour"),
-            "minutes",
+            *named(iso_weekday=F.weekday(PICKUP) + 1, pickup_hour=F.hour(PICKUP)),
+            minutes_crossed().alias("minutes"),
             "trip_distance",
         )
         .agg(F.count("*").alias("trips"))
-        .withColumn("speed", speed_mph("trip_distance", "minutes"))
-        .where("speed > 0")
+        .withColumn("speed", computed_once(speed_mph("trip_distance", "minutes")))
+        .where(F.col("speed") > 0)
         .unpivot([*hour, "trips"], ["speed", "minutes"], "measure", "value")
     )
-    percentiles = exact_percentiles(
-        measures, [*hour, "measure"], "value", [10, 50, 90], FIXED_POINT, weight="trips"
-    )
-    return percentiles.groupBy(*hour, F.col("value_count").alias("trips")).agg(
-        *(F.expr(f"max(IF(measure = 'speed', p{p}, NULL)) AS speed_p{p}") for p in (10, 50, 90)),
-        F.expr("bigint(max(IF(measure = 'minutes', p50, NULL))) AS minutes_p50"),
+    found = exact_percentiles(measures, [*hour, "measure"], "value", percents, FIXED_POINT, "trips")
+    return found.groupBy(*hour, F.col("value_count").alias("trips")).agg(
+        *(percentile("speed", percent).alias(f"speed_p{percent}") for percent in percents),
+        percentile("minutes", 50).cast("long").alias("minutes_p50"),
     )
 
 
@@ -42,34 +42,49 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Per vendor and day, the most trips under way at any pickup, and when that first happens.
 
     Pickups count +1 and drop-offs -1, so a trip costs two rows however many days it spans. One
-    running sum per vendor would put half the table in one task. It runs within short time slots
-    instead, and a second one over the slots' totals adds what each slot starts with.
+    running sum per vendor would put half the table in one task. It runs over the instants of a
+    minute instead, then over the minutes of a day, and then over the days.
     """
+    started = F.count_if(F.col("end") == PICKUP)
     instants = (
-        trips.where(is_known(PICKUP, DROPOFF) & F.expr(f"{PICKUP} < {DROPOFF}"))
-        .selectExpr("vendor_id", f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (instant, change)")
-        .groupBy("vendor_id", "instant")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS started"))
-        .withColumn("slot", clock_slot("instant", _SLOT_SECONDS))
+        trips.where(is_known(PICKUP, DROPOFF) & (F.col(PICKUP) < F.col(DROPOFF)))
+        .unpivot("vendor_id", [PICKUP, DROPOFF], "end", "peak_time")
+        .groupBy("vendor_id", "peak_time")
+        .agg(*named(change=started - F.count_if(F.col("end") == DROPOFF), started=started))
+        .withColumns({"peak": F.col("change"), "minute": clock_slot("peak_time", 60)})
     )
-    in_slot = Window.partitionBy("slot", "vendor_id").orderBy("instant")
-    slots = (
-        instants.withColumn("rise", F.sum("change").over(in_slot))
-        .groupBy("slot", "vendor_id")
-        .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("sum(started) AS started"),
-            F.expr("min(IF(started > 0, struct(-rise AS fall, instant), NULL)) AS best"),
+    minutes = _joined_up(instants, whole="minute", part="peak_time")
+    minutes = minutes.withColumn("day", F.floor(F.col("minute") / _MINUTES_PER_DAY))
+    return (
+        _joined_up(minutes, whole="day", part="minute")
+        .withColumn("peak", _peak_since_start(Window.partitionBy("vendor_id").orderBy("day")))
+        .where(F.col("started") > 0)
+        .select(
+            "vendor_id",
+            F.to_date("peak_time").alias("pickup_date"),
+            *named(trips_started=F.col("started"), peak_trips=F.col("peak")),
+            "peak_time",
         )
     )
-    through_slot = F.sum("change").over(Window.partitionBy("vendor_id").orderBy("slot"))
+
+
+def _joined_up(periods: DataFrame, whole: str, part: str) -> DataFrame:
+    """Short periods joined into longer ones.
+
+    A period has its net `change` in trips under way, the trips `started`, and its `peak` at a
+    pickup, counted from the level that it began with and first reached at `peak_time`.
+    """
+    peak = _peak_since_start(Window.partitionBy(whole, "vendor_id").orderBy(part))
+    best = F.min(F.when(F.col("started") > 0, F.struct("below_zero", "peak_time")))
     return (
-        slots.withColumn("level", through_slot - F.expr("change + best.fall"))
-        .where("started > 0")
-        .groupBy("vendor_id", F.expr("date(best.instant) AS pickup_date"))
+        periods.withColumn("below_zero", -peak)
+        .groupBy(whole, "vendor_id")
         .agg(
-            F.expr("sum(started) AS trips_started"),
-            F.expr("max(level) AS peak_trips"),
-            F.expr("min_by(best.instant, struct(-level, best.instant)) AS peak_time"),
+            *named(change=F.sum("change"), started=F.sum("started")),
+            *named(peak=-best["below_zero"], peak_time=best["peak_time"]),
         )
     )
+
+
+def _peak_since_start(in_order: WindowSpec) -> Column:
+    return F.sum("change").over(in_order) - F.col("change") + F.col("peak")

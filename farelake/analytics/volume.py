@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present
+from farelake.functions.columns import all_present, named
 from farelake.functions.keys import location_id
-from farelake.functions.numbers import exact_sum
+from farelake.functions.numbers import money_sum
 from farelake.functions.times import is_known, month_start, month_text, week_start
 from farelake.operators.materialize import checkpoint
-from farelake.schemas import COORDINATES, PICKUP, PICKUP_POINT
+from farelake.schemas import COORDINATES, MONEY_SUM, PICKUP, PICKUP_POINT
 
 
 def vendor_weekly_growth(trips: DataFrame) -> DataFrame:
@@ -28,21 +28,22 @@ def vendor_weekly_growth(trips: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("week_start_date", "all_trips")))
     )
     in_order = Window.partitionBy("vendor_id").orderBy(F.unix_date("week_start_date"))
+    current, previous = F.col("trips"), F.col("prev_week_trips")
     return (
         counts.select("vendor_id")
         .distinct()
         .withColumn("weeks", weeks.scalar())
         .select("vendor_id", F.inline("weeks"))
         .join(counts, ["vendor_id", "week_start_date"], "left")
-        .withColumn("prev_week_trips", F.sum("trips").over(in_order.rangeBetween(-7, -7)))
+        .withColumn("prev_week_trips", F.sum(current).over(in_order.rangeBetween(-7, -7)))
         .fillna(0, ["trips", "prev_week_trips"])
-        .selectExpr(
+        .select(
             "vendor_id",
             "week_start_date",
-            "trips",
-            "trips / all_trips AS market_share",
-            "prev_week_trips",
-            "try_divide(100 * (trips - prev_week_trips), prev_week_trips) AS growth_pct",
+            current,
+            (current / F.col("all_trips")).alias("market_share"),
+            previous,
+            F.try_divide((current - previous) * 100, previous).alias("growth_pct"),
         )
     )
 
@@ -50,19 +51,21 @@ def vendor_weekly_growth(trips: DataFrame) -> DataFrame:
 def daily_trend(trips: DataFrame) -> DataFrame:
     """Per day with trips: volume, a seven-day average, month-to-date revenue and the gap before.
 
-    The windows have no partition; they run on one row per day.
+    The windows run on one row per day, so the calendar bounds their size.
     """
-    in_order = "ORDER BY pickup_date"
+    day = F.unix_date("pickup_date")
+    in_order = Window.orderBy(day)
+    in_month = Window.partitionBy(month_start("pickup_date")).orderBy(day)
     return (
         trips.where(is_known(PICKUP))
-        .groupBy(F.expr(f"date({PICKUP}) AS pickup_date"))
-        .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
-        .selectExpr(
-            "*",
-            f"sum(trips) OVER ({in_order} RANGE 6 PRECEDING) / 7 AS trips_7d_avg",
-            f"CAST(sum(revenue) OVER (PARTITION BY trunc(pickup_date, 'month') {in_order})"
-            " AS DECIMAL(20, 2)) AS revenue_month_to_date",
-            f"datediff(pickup_date, lag(pickup_date) OVER ({in_order})) - 1 AS empty_days_before",
+        .groupBy(F.to_date(PICKUP).alias("pickup_date"))
+        .agg(*named(trips=F.count("*"), revenue=money_sum("total_amount")))
+        .withColumns(
+            {
+                "trips_7d_avg": F.sum("trips").over(in_order.rangeBetween(-6, 0)) / 7,
+                "revenue_month_to_date": F.sum("revenue").over(in_month).cast(MONEY_SUM),
+                "empty_days_before": day - F.lag(day).over(in_order) - 1,
+            }
         )
     )
 
@@ -76,10 +79,10 @@ def top_routes(trips: DataFrame, per_month: int = 10) -> DataFrame:
     return (
         trips.where(all_present(*COORDINATES) & is_known(PICKUP))
         .groupBy(month_start(PICKUP).alias("month"), *COORDINATES)
-        .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
+        .agg(*named(trips=F.count("*"), revenue=money_sum("total_amount")))
         .withColumn("location_id", location_id())
         .withColumn("route_rank", F.row_number().over(ranking))
-        .where(f"route_rank <= {per_month}")
+        .where(F.col("route_rank") <= per_month)
         .select(
             month_text("month").alias("pickup_month"),
             "route_rank",

@@ -1,5 +1,9 @@
 """Small helpers over columns and column names."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +15,34 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """One or more conditions joined by AND."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """One or more conditions joined by OR."""
+    return reduce(operator.or_, conditions)
+
+
+def sum_of(terms: Iterable[ColumnOrName]) -> Column:
+    """One or more columns added up within each row; null if any is."""
+    return reduce(operator.add, map(as_column, terms))
+
+
 def all_present(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+    return all_of(map(F.isnotnull, names))
 
 
 def all_non_zero(*names: str) -> Column:
     """True where none of the named columns is null or zero."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` != 0" for name in names))
+    return all_present(*names) & all_of(F.col(name) != 0 for name in names)
+
+
+def named(**columns: Column) -> list[Column]:
+    """The columns under the names of their arguments, for `select`, `groupBy` or `agg`."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def computed_once(value: Column) -> Column:
@@ -28,3 +52,8 @@ def computed_once(value: Column) -> Column:
     those parse text, every row is then parsed several times. It never moves one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """An array literal of doubles, handed to Spark in one piece rather than value by value."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import ColumnOrName, all_of, all_present, as_column
 from farelake.schemas import DROPOFF_POINT, PICKUP_POINT
 
+# The names of a longitude column and a latitude column.
 Point = tuple[str, str]
 
 EARTH_DIAMETER_KM = 12742
@@ -20,54 +22,55 @@ class Area(NamedTuple):
     south: float
     north: float
 
-    def covers(self, point: Point) -> str:
-        """SQL condition that a (longitude, latitude) column pair lies in the box."""
-        longitude, latitude = point
-        return (
-            f"{longitude} BETWEEN {self.west} AND {self.east}"
-            f" AND {latitude} BETWEEN {self.south} AND {self.north}"
-        )
-
-    def position(self, point: Point) -> tuple[str, str]:
-        """SQL for how far east and north a point lies in the box, from 0 to 1; null outside."""
-        longitude, latitude = point
-        east = f"(double({longitude}) - ({self.west})) / {self.east - self.west}"
-        north = f"(double({latitude}) - ({self.south})) / {self.north - self.south}"
+    def covers(self, point: Point) -> Column:
+        """True where a point lies in the box."""
+        longitude, latitude = map(F.col, point)
+        return longitude.between(self.west, self.east) & latitude.between(self.south, self.north)
+
+    def strips(self, point: Point, count: int) -> tuple[Column, Column]:
+        """In which of `count` strips a point lies, from the west and the south; null outside."""
+
+        def strip(coordinate: str, low: float, high: float) -> Column:
+            share = (F.col(coordinate).cast("double") - low) / (high - low)
+            return F.when(inside, F.least((share * count).cast("int"), F.lit(count - 1)))
+
         inside = self.covers(point)
-        return f"IF({inside}, {east}, NULL)", f"IF({inside}, {north}, NULL)"
+        return strip(point[0], self.west, self.east), strip(point[1], self.south, self.north)
 
 
 def great_circle_km(start: Point = PICKUP_POINT, end: Point = DROPOFF_POINT) -> Column:
-    """Haversine distance between two (longitude, latitude) column pairs; null if a part is."""
-    (lon_a, lat_a), (lon_b, lat_b) = start, end
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    # Rounding can leave the haversine just outside [0, 1], where the arc is undefined.
-    arc = f"asin(sqrt(least(1, abs({haversine}))))"
-    present = " AND ".join(f"{name} IS NOT NULL" for name in (*start, *end))
-    return F.expr(f"IF({present}, {EARTH_DIAMETER_KM} * {arc}, NULL)")
+    """The haversine distance between two points; null if any coordinate is."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    (lon_a, lat_a), (lon_b, lat_b) = map(F.col, start), map(F.col, end)
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    of_arc = haversine(lat_b - lat_a) + narrowing * haversine(lon_b - lon_a)
+    # Rounding can leave the value just outside [0, 1], where the arc is undefined.
+    half_arc = F.asin(F.sqrt(F.least(F.abs(of_arc), F.lit(1.0))))
+    return F.when(all_present(*start, *end), half_arc * EARTH_DIAMETER_KM)
 
 
 def is_blank(point: Point) -> Column:
     """True where a point has no usable half: longitude and latitude are each null or zero."""
-    return F.expr(" AND ".join(f"coalesce({name}, 0) = 0" for name in point))
+    return all_of(F.isnull(name) | (F.col(name) == 0) for name in point)
 
 
-def grid_index(coordinate: str, cells_per_degree: int) -> Column:
-    """The grid column or row that an exact coordinate falls in."""
-    return F.expr(f"CAST(floor({coordinate} * {cells_per_degree}) AS INT)")
+def grid_cell(point: Point, cells_per_degree: int) -> tuple[Column, Column]:
+    """The x and y of the grid cell that a point falls in, by exact decimal arithmetic."""
+    x, y = (F.floor(F.col(name) * cells_per_degree).cast("int") for name in point)
+    return x, y
 
 
-def cell_id(x: str, y: str) -> Column:
+def cell_id(x: ColumnOrName, y: ColumnOrName) -> Column:
     """One number per grid cell, which sorts as (x, y) does."""
-    return F.expr(f"shiftleft(bigint({x}), 32) + ({y}) + {2**31}L")
+    return F.shiftleft(as_column(x).cast("long"), 32) + as_column(y) + 2**31
 
 
-def cell_indices(name: str) -> tuple[Column, Column]:
-    """The x and y of a `cell_id` column."""
-    return (
-        F.expr(f"CAST(shiftright({name}, 32) AS INT)"),
-        F.expr(f"CAST(pmod({name}, {2**32}L) - {2**31}L AS INT)"),
-    )
+def cell_columns(cell: ColumnOrName, prefix: str = "cell") -> list[Column]:
+    """The x and y of a `cell_id`, named `<prefix>_x` and `<prefix>_y`."""
+    return [
+        F.shiftright(cell, 32).cast("int").alias(f"{prefix}_x"),
+        (F.pmod(cell, F.lit(2**32)) - 2**31).cast("int").alias(f"{prefix}_y"),
+    ]

@@ -8,15 +8,6 @@ from farelake.functions.times import millisecond_text
 from farelake.schemas import COORDINATES, PICKUP, TRIP_KEY
 
 
-def _hashed_id(names: tuple[str, ...]) -> Column:
-    # Unlike a plain cast, try_cast never writes a decimal with an exponent, even with ANSI off.
-    parts = [
-        millisecond_text(name) if name == PICKUP else F.expr(f"try_cast({name} AS STRING)")
-        for name in names
-    ]
-    return F.when(all_present(*names), F.md5(F.concat_ws("|", *parts)))
-
-
 def trip_id() -> Column:
     """MD5 of the trip key with the pickup cut to milliseconds; null if any part is."""
     return _hashed_id(TRIP_KEY)
@@ -25,3 +16,12 @@ def trip_id() -> Column:
 def location_id() -> Column:
     """MD5 of the pickup and drop-off coordinates; null if any of the four is."""
     return _hashed_id(COORDINATES)
+
+
+def _hashed_id(names: tuple[str, ...]) -> Column:
+    # Unlike a plain cast, try_cast never writes a decimal with an exponent, even with ANSI off.
+    parts = [
+        millisecond_text(name) if name == PICKUP else F.col(name).try_cast("string")
+        for name in names
+    ]
+    return F.when(all_present(*names), F.md5(F.concat_ws("|", *parts)))

@@ -1,23 +1,30 @@
 """Names of the codes that meters send."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import ColumnOrName, as_column
+
 # Meter vendors and payment types by code, as in the public taxi trip record layout.
 VENDORS = {1: "Creative Mobile Technologies", 2: "VeriFone Inc."}
 PAYMENT_TYPES = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute", 5: "Unknown"}
 
-
-def _label(name: str, labels: dict[int, str], fallback: str) -> Column:
-    branches = " ".join(f"WHEN {code} THEN '{label}'" for code, label in labels.items())
-    return F.expr(f"CASE `{name}` {branches} ELSE '{fallback}' END")
+CARD, CASH, UNKNOWN_PAYMENT = 1, 2, 5
+METERED_FARE, FLAT_FARE = 1, 2
 
 
-def vendor_name(name: str = "vendor_id") -> Column:
+def vendor_name(code: ColumnOrName = "vendor_id") -> Column:
     """The vendor's name, or 'Unknown'."""
-    return _label(name, VENDORS, "Unknown")
+    return _label(as_column(code), VENDORS, "Unknown")
 
 
-def payment_type_name(name: str = "payment_type") -> Column:
+def payment_type_name(code: ColumnOrName = "payment_type") -> Column:
     """The payment type's name; 'Other' for unlisted codes and for null."""
-    return _label(name, PAYMENT_TYPES, "Other")
+    return _label(as_column(code), PAYMENT_TYPES, "Other")
+
+
+def _label(code: Column, labels: Mapping[int, str], fallback: str) -> Column:
+    matches = (F.when(code == known, label) for known, label in labels.items())
+    return F.coalesce(*matches, F.lit(fallback))

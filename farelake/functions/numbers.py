@@ -2,12 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
 
 from farelake.functions.columns import ColumnOrName, as_column
 
-NumberType = DecimalType | IntegerType
-
 # A number: optional sign, ASCII digits with at most one point, optional exponent, spaces around.
 NUMBER_PATTERN = r"^ *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+\z"
 
@@ -17,19 +14,18 @@ _EXTREME_ZERO = (
     r"^ *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d+|\d{0,9000}(?:\.\d*)?[eE]-0*[1-9]\d{4,}) *\z"
 )
 
-_INT_DIGITS = 10
-
 
-def to_number(name: str, kind: NumberType, has_exponent: str = "true") -> Column:
-    """A text column as a number, rounded half away from zero; null if it is none or too large.
+def to_number(text: ColumnOrName, kind: str, may_have_exponent: Column) -> Column:
+    """A text as an 'int' or a decimal type, rounded half away from zero; null if it doesn't fit.
 
     The cast overlooks tabs and takes the digits of any script, so pair it with `is_plain_ascii`.
-    Where the SQL condition `has_exponent` is false, the test for extreme exponents is skipped.
+    The pattern match for extreme exponents is skipped where `may_have_exponent` is false.
     """
-    value = f"IF({has_exponent} AND `{name}` RLIKE r'{_EXTREME_ZERO}', '0', `{name}`)"
-    if isinstance(kind, IntegerType):
-        value = f"try_cast({value} AS DECIMAL({_INT_DIGITS}, 0))"
-    return F.expr(f"try_cast({value} AS {kind.simpleString()})")
+    text = as_column(text)
+    value = F.when(may_have_exponent & text.rlike(_EXTREME_ZERO), "0").otherwise(text)
+    if kind == "int":
+        value = value.try_cast("decimal(10,0)")
+    return value.try_cast(kind)
 
 
 def is_plain_ascii(text: ColumnOrName) -> Column:
@@ -42,9 +38,14 @@ def round_half_away(value: ColumnOrName, decimals: int) -> Column:
     return F.round(F.round(value, 10), decimals)
 
 
-def exact_sum(name: str) -> Column:
-    """The sum of a money column, with nulls counting as zero."""
-    return F.expr(f"CAST(coalesce(sum(`{name}`), 0) AS DECIMAL(20, 2))")
+def sum_or_zero(value: ColumnOrName) -> Column:
+    """Aggregate: the sum, with nulls counting as zero."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of amounts, with nulls counting as zero."""
+    return sum_or_zero(amount).cast("decimal(20,2)")
 
 
 def growth_rate(current: ColumnOrName, previous: ColumnOrName) -> Column:
@@ -52,3 +53,10 @@ def growth_rate(current: ColumnOrName, previous: ColumnOrName) -> Column:
     change = (as_column(current) - as_column(previous)).cast("decimal(19,0)")
     ratio = F.round(F.try_divide(change, as_column(previous).cast("decimal(19,0)")), 6)
     return F.round(ratio * 100, 2).cast("double")
+
+
+def log_band(value: ColumnOrName, per_doubling: float, last: int) -> Column:
+    """A band from `-last` to `last` that widens with the value. Zero has band 0 to itself."""
+    value = as_column(value).cast("double")
+    size = F.least(F.ceil(F.log2(F.abs(value) + 1) * per_doubling), F.lit(last))
+    return (F.signum(value) * size).cast("int")

@@ -5,16 +5,19 @@ values through the session's zone and so shift them around daylight-saving chang
 functions here use only operations that do not.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import ColumnOrName, as_column
+from farelake.functions.columns import ColumnOrName, all_of, as_column
 from farelake.schemas import DROPOFF, PICKUP
 
 # Stands in for a time that was missing and could not be estimated.
-PLACEHOLDER = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
+PLACEHOLDER = datetime(1900, 1, 1)
+
+# The shortest and the longest trip whose times are taken at face value.
+PLAUSIBLE_MINUTES = (1, 180)
 
 
 def time_literal(moment: datetime) -> Column:
@@ -24,11 +27,7 @@ def time_literal(moment: datetime) -> Column:
 
 def is_known(*names: str) -> Column:
     """True where none of the named times is the placeholder."""
-    return F.expr(" AND ".join(f"`{name}` != {PLACEHOLDER}" for name in names))
-
-
-def _since_year_one(time: ColumnOrName) -> Column:
-    return as_column(time) - time_literal(datetime.min)
+    return all_of(F.col(name) != time_literal(PLACEHOLDER) for name in names)
 
 
 def clock_micros(time: ColumnOrName) -> Column:
@@ -57,8 +56,9 @@ def elapsed_minutes(start: ColumnOrName = PICKUP, end: ColumnOrName = DROPOFF) -
 
 
 def has_plausible_duration() -> Column:
-    """True for trips that last from one minute to three hours, both inclusive."""
-    return F.expr(f"{DROPOFF} - {PICKUP} BETWEEN INTERVAL 1 MINUTE AND INTERVAL 180 MINUTES")
+    """True for trips whose exact duration lies within PLAUSIBLE_MINUTES, ends included."""
+    shortest, longest = (F.lit(timedelta(minutes=minutes)) for minutes in PLAUSIBLE_MINUTES)
+    return (F.col(DROPOFF) - F.col(PICKUP)).between(shortest, longest)
 
 
 def millisecond_text(time: ColumnOrName) -> Column:
@@ -95,3 +95,7 @@ def week_start(day: ColumnOrName) -> Column:
 def week_end(day: ColumnOrName) -> Column:
     """The Sunday of a date's ISO week."""
     return F.date_add(week_start(day), 6)
+
+
+def _since_year_one(time: ColumnOrName) -> Column:
+    return as_column(time) - time_literal(datetime.min)

@@ -3,100 +3,133 @@
 Each signal puts one aspect of a trip into a bin, among peers for which that aspect should be
 alike. The model is how often each bin occurs among its peers. A trip's surprise on a signal is
 the logarithm of how much rarer its bin is than its peers' commonest, and its score is the sum.
+Bins and peer groups are fixed in number, so a model has a few thousand rows whatever the data.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import ColumnOrName, constant_array, named, sum_of
 from farelake.functions.geo import Area, Point, great_circle_km
-from farelake.functions.times import elapsed_minutes
+from farelake.functions.labels import CARD, FLAT_FARE
+from farelake.functions.numbers import log_band
+from farelake.functions.times import minutes_crossed
 from farelake.schemas import CHARGES, DROPOFF_POINT, LOAD_TIME, PICKUP, PICKUP_POINT, TRIP_KEY
 
-# Bins and peer groups are clamped, so a model stays below some 30,000 rows whatever the data.
-_LAST_BIN = 30
-_MISSING = _LAST_BIN + 1
+ANOMALY_MODEL = "anomaly_model"
+
+_LAST_BAND = 15
 _AREA_STRIPS = 20
 
 
-def _log_bin(value: str, per_doubling: float = 2) -> str:
-    """SQL for bins that widen with the value, on both sides of a bin of its own for zero."""
-    size = f"least(ceil(log2(1 + abs({value})) * {per_doubling}), {_LAST_BIN})"
-    return f"int(sign({value}) * {size})"
+class _Bins(NamedTuple):
+    """A trip's bin, from 0 up to but excluding `size`."""
+
+    of_trip: Column
+    size: int
+
+
+def fit_anomaly_model(trips: DataFrame, area: Area) -> DataFrame:
+    """The `surprise` of every (signal, slot) that occurs, from one map-side aggregation.
+
+    A slot numbers one bin of one peer group.
+    """
+    signals = _signals(area)
+    bin_counts = F.lit([bins.size for _, bins in signals.values()])
+    peers = F.floor(F.col("slot") / F.get(bin_counts, F.col("number")))
+    commonest = F.max("count").over(Window.partitionBy("number", peers))
+    return (
+        _with_slots(trips, signals)
+        .select(F.posexplode(F.array(*signals)).alias("number", "slot"))
+        .groupBy("number", "slot")
+        .count()
+        .select(
+            F.get(F.lit(list(signals)), F.col("number")).alias("signal"),
+            "slot",
+            F.ln(commonest / F.col("count")).alias("surprise"),
+        )
+    )
 
 
-def _area_bin(point: Point, area: Area) -> str:
-    east, north = (f"int({share} * {_AREA_STRIPS})" for share in area.position(point))
-    return f"{_MISSING + 1} + {east} * {_AREA_STRIPS + 1} + {north}"
+def score_trips(trips: DataFrame, model: DataFrame, area: Area) -> DataFrame:
+    """Each trip's key and load, `anomaly_score`, and the `main_signal` with its `main_surprise`.
 
+    A bin that the model has never seen is as surprising as the rarest one that it has. The model
+    becomes one array per signal, so scoring needs no join.
+    """
+    signals = _signals(area)
+    learned = {(row.signal, row.slot): row.surprise for row in model.collect()}
+    unseen = max(learned.values(), default=0.0)
+    surprises = {}
+    for name, (peers, bins) in signals.items():
+        by_slot = (learned.get((name, slot), unseen) for slot in range(peers.size * bins.size))
+        surprises[name] = F.get(constant_array(by_slot), F.col(name))
+    main = F.greatest(*signals)
+    main_signal = F.coalesce(*(F.when(F.col(name) == main, name) for name in signals))
+    return (
+        _with_slots(trips, signals)
+        .withColumns(surprises)
+        .select(
+            *TRIP_KEY,
+            LOAD_TIME,
+            sum_of(signals).alias("anomaly_score"),
+            *named(main_signal=F.when(main > 0, main_signal), main_surprise=main),
+        )
+    )
 
-def _signals(area: Area) -> dict[str, tuple[str, str]]:
-    """Per signal, the SQL of a trip's peer group and of its bin."""
-    miles = _log_bin("trip_distance")
+
+def _signals(area: Area) -> dict[str, tuple[_Bins, _Bins]]:
+    """Per signal, a trip's peer group and its bin."""
+    everyone, miles = _Bins(F.lit(0), 1), _log_bins("trip_distance", 2)
+    is_flat, by_card = _flag("ratecode_id", FLAT_FARE), _flag("payment_type", CARD)
     return {
-        "distance": ("0", miles),
-        "duration": (miles, _log_bin("minutes")),
-        "straight_line": (miles, _log_bin("straight_km")),
-        "fare": (f"{miles} * 2 + int(ratecode_id <=> 2)", _log_bin("fare_amount")),
-        "tip": ("int(payment_type <=> 1)", _log_bin("try_divide(double(tip_amount), fare_amount)")),
-        "total": ("0", _log_bin("unexplained", 0.5)),
-        "passengers": ("0", _log_bin("passenger_count", 0.3)),
-        "pickup_place": ("0", _area_bin(PICKUP_POINT, area)),
-        "dropoff_place": ("0", _area_bin(DROPOFF_POINT, area)),
-        "clock": ("0", _log_bin("days_until_load", 0.25)),
+        "distance": (everyone, miles),
+        "duration": (miles, _log_bins("minutes", 2)),
+        "straight_line": (miles, _log_bins("straight_km", 2)),
+        "fare": (_both(miles, is_flat), _log_bins("fare_amount", 2)),
+        "tip": (by_card, _log_bins("tip_share", 2)),
+        "total": (everyone, _log_bins("unexplained", 0.5)),
+        "passengers": (everyone, _log_bins("passenger_count", 0.3)),
+        "pickup_place": (everyone, _area_bins(PICKUP_POINT, area)),
+        "dropoff_place": (everyone, _area_bins(DROPOFF_POINT, area)),
+        "clock": (everyone, _log_bins("days_until_load", 0.25)),
     }
 
 
-def _with_bins(trips: DataFrame, area: Area) -> DataFrame:
-    """The trips' keys and loads, with a struct (peers, bin) under each signal's name."""
+def _with_slots(trips: DataFrame, signals: dict[str, tuple[_Bins, _Bins]]) -> DataFrame:
+    """The trips' keys and loads, with their slot under each signal's name."""
+    tip, fare = (F.col(name).cast("double") for name in ("tip_amount", "fare_amount"))
     measured = trips.withColumns(
         {
-            "minutes": elapsed_minutes(),
+            "minutes": minutes_crossed(),
             "straight_km": great_circle_km(),
-            "unexplained": F.expr(f"double(total_amount - ({' + '.join(CHARGES)}))"),
+            "tip_share": F.try_divide(tip, fare),
+            "unexplained": F.col("total_amount") - sum_of(CHARGES),
             "days_until_load": F.datediff(LOAD_TIME, PICKUP) + 1,
         }
     )
-    return measured.selectExpr(
-        *TRIP_KEY,
-        LOAD_TIME,
-        *(
-            f"struct(coalesce({peers}, {_MISSING}) AS peers, coalesce({bin_}, {_MISSING}) AS bin)"
-            f" AS {name}"
-            for name, (peers, bin_) in _signals(area).items()
-        ),
-    )
+    slots = (_both(*signal).of_trip.alias(name) for name, signal in signals.items())
+    return measured.select(*TRIP_KEY, LOAD_TIME, *slots)
 
 
-def fit_anomaly_model(trips: DataFrame, area: Area) -> DataFrame:
-    """The `surprise` of every (signal, peers, bin) that occurs, from one map-side aggregation."""
-    commonest = F.max("count").over(Window.partitionBy("signal", "peers"))
-    return (
-        _with_bins(trips, area)
-        .unpivot([], list(_signals(area)), "signal", "place")
-        .groupBy("signal", "place.peers", "place.bin")
-        .count()
-        .select("signal", "peers", "bin", F.log(commonest / F.col("count")).alias("surprise"))
-    )
+def _log_bins(value: ColumnOrName, per_doubling: float) -> _Bins:
+    return _or_missing(log_band(value, per_doubling, _LAST_BAND) + _LAST_BAND, 2 * _LAST_BAND + 1)
 
 
-def score_trips(trips: DataFrame, model: DataFrame, area: Area) -> DataFrame:
-    """Each trip's key and load, `anomaly_score`, and the `main_signal` with its `main_surprise`.
+def _area_bins(point: Point, area: Area) -> _Bins:
+    east, north = area.strips(point, _AREA_STRIPS)
+    return _or_missing(east * _AREA_STRIPS + north, _AREA_STRIPS**2)
 
-    A bin that the model has never seen is as surprising as the rarest one that it has.
-    """
-    scored = _with_bins(trips, area).withColumn("unseen", model.agg(F.max("surprise")).scalar())
-    signals = list(_signals(area))
-    for name in signals:
-        bins = model.where(f"signal = '{name}'").selectExpr("peers", "bin", f"surprise AS on_{name}")
-        same_bin = F.expr(f"{name}.peers = peers AND {name}.bin = bin")
-        scored = scored.join(F.broadcast(bins), same_bin, "left").drop("peers", "bin")
-    surprises = [f"coalesce(on_{name}, unseen, 0D)" for name in signals]
-    greatest = f"greatest({', '.join(surprises)})"
-    naming = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in zip(signals, surprises))
-    return scored.withColumn("main_surprise", F.expr(greatest)).selectExpr(
-        *TRIP_KEY,
-        LOAD_TIME,
-        f"{' + '.join(surprises)} AS anomaly_score",
-        f"CASE main_surprise WHEN 0 THEN NULL {naming} END AS main_signal",
-        "main_surprise",
-    )
+
+def _flag(name: str, code: int) -> _Bins:
+    return _Bins(F.col(name).eqNullSafe(code).cast("int"), 2)
+
+
+def _or_missing(index: Column, count: int) -> _Bins:
+    return _Bins(F.coalesce(index, F.lit(count)), count + 1)
+
+
+def _both(major: _Bins, minor: _Bins) -> _Bins:
+    return _Bins(major.of_trip * minor.size + minor.of_trip, major.size * minor.size)

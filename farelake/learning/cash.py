@@ -1,15 +1,12 @@
 """Whether a trip is paid in cash or by card."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import Area
-from farelake.learning.duration import MAX_MILES
-from farelake.learning.linear import LinearModel, place_features, time_features
-from farelake.schemas import PICKUP_POINT
-
-CARD, CASH, UNKNOWN = 1, 2, 5
+from farelake.functions.labels import CARD, CASH
+from farelake.learning.linear import INTERCEPT, Design, LinearModel, fit_weights, trip_design
+from farelake.schemas import PICKUP
 
 
 def fit_cash_model(trips: DataFrame, area: Area) -> LinearModel:
@@ -17,21 +14,17 @@ def fit_cash_model(trips: DataFrame, area: Area) -> LinearModel:
 
     Amounts are no features: tips are recorded only for cards and would give the answer away.
     """
-    rows = trips.where(f"payment_type IN ({CARD}, {CASH})")
-    if rows.isEmpty():
-        return LinearModel.constant(0.0)
-    features = {
-        "has_distance": "trip_distance > 0",
-        "log_miles": f"ln(least(trip_distance, {MAX_MILES}))",
-        "party": "passenger_count >= 2",
-        "first_vendor": "vendor_id = 1",
-        **time_features(),
-        **place_features("pickup", PICKUP_POINT, area),
-    }
-    estimator = LogisticRegression(family="binomial", regParam=0.003, tol=1e-4)
-    return LinearModel.fit(estimator, rows, features, F.expr(f"double(payment_type = {CASH})"))
-
-
-def cash_probability(model: LinearModel) -> Column:
-    """The probability that a trip is paid in cash; never null."""
-    return 1 / (1 + F.exp(-model.score()))
+    payment = F.col("payment_type")
+    paid, is_cash = trips.where(payment.isin(CARD, CASH)), (payment == CASH).cast("double")
+    weights = fit_weights(paid, _design(area), is_cash, "binomial", penalty=0.003)
+    return LinearModel(area, weights or {INTERCEPT: 0.0})
+
+
+def with_cash_probability(trips: DataFrame, model: LinearModel) -> DataFrame:
+    """The trips with their `cash_probability`, which is never null."""
+    scored = model.with_score(trips, _design(model.area))
+    return scored.withColumn("cash_probability", 1 / (1 + F.exp(-F.col("score")))).drop("score")
+
+
+def _design(area: Area) -> Design:
+    return trip_design(area, F.col(PICKUP)).with_flag("party", F.col("passenger_count") >= 2)

@@ -2,47 +2,50 @@
 
 import math
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import Area
-from farelake.functions.times import elapsed_minutes, has_plausible_duration
-from farelake.learning.linear import LinearModel, place_features, time_features
-from farelake.models.repair import ASSUMED_MPH
-from farelake.schemas import DROPOFF_POINT, PICKUP_POINT
+from farelake.functions.times import PLAUSIBLE_MINUTES, elapsed_minutes, has_plausible_duration
+from farelake.learning.linear import INTERCEPT, MAX_MILES, LinearModel, fit_weights, trip_design
+from farelake.models.repair import ASSUMED_MPH, repair_trips, repairs
+from farelake.schemas import DROPOFF, PICKUP
 
-MAX_MILES = 100
-MINUTES_RANGE = (1.0, 180.0)
+DURATION_MODEL = "duration_model"
 
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """The trips whose distance and duration are sound enough to learn from, with `minutes`."""
-    sound = F.expr(f"trip_distance > 0 AND trip_distance <= {MAX_MILES}") & has_plausible_duration()
+    distance = F.col("trip_distance")
+    sound = (distance > 0) & (distance <= MAX_MILES) & has_plausible_duration()
     return trips.where(sound).withColumn("minutes", elapsed_minutes())
 
 
 def fit_duration_model(trips: DataFrame, area: Area) -> LinearModel:
-    """Learn the logarithm of minutes per mile, in one pass over the plausible trips.
+    """Learn the logarithm of minutes per mile, in one scan of the plausible trips.
 
     Congestion multiplies a trip's time, so its effects add up in the logarithm. Without any trips
     the model is the fixed speed that the repair rules assume.
     """
-    rows = plausible_trips(trips)
-    if rows.isEmpty():
-        return LinearModel.constant(math.log(60 / ASSUMED_MPH))
-    features = {
-        "log_miles": "ln(trip_distance)",
-        "log_miles_squared": "pow(ln(trip_distance), 2)",
-        **time_features(),
-        **place_features("pickup", PICKUP_POINT, area),
-        **place_features("dropoff", DROPOFF_POINT, area),
-    }
-    ridge = LinearRegression(solver="normal", regParam=0.001)
-    return LinearModel.fit(ridge, rows, features, F.expr("ln(minutes / trip_distance)"))
-
-
-def predicted_minutes(model: LinearModel) -> Column:
-    """A trip's minutes by the model, kept within the range that it has learned from."""
-    shortest, longest = map(F.lit, MINUTES_RANGE)
-    return F.least(F.greatest(F.col("trip_distance") * F.exp(model.score()), shortest), longest)
+    design, pace = trip_design(area, F.col(PICKUP)), F.ln("minutes") - F.ln("trip_distance")
+    weights = fit_weights(plausible_trips(trips), design, pace, "gaussian", penalty=0.001)
+    return LinearModel(area, weights or {INTERCEPT: math.log(60 / ASSUMED_MPH)})
+
+
+def with_predicted_minutes(trips: DataFrame, model: LinearModel, start: str = PICKUP) -> DataFrame:
+    """The trips with `predicted_minutes`, kept within the range that the model has learned from."""
+    shortest, longest = (F.lit(float(minutes)) for minutes in PLAUSIBLE_MINUTES)
+    minutes = F.least(F.greatest(F.col("trip_distance") * F.exp("score"), shortest), longest)
+    scored = model.with_score(trips, trip_design(model.area, F.col(start)))
+    return scored.withColumn("predicted_minutes", minutes).drop("score")
+
+
+def repair_with_model(typed: DataFrame, model: LinearModel, fill: float | None = None) -> DataFrame:
+    """`repair_trips` with missing times estimated by the model instead of the fixed speed.
+
+    Where the pickup is what needs repair, the drop-off gives the time of day.
+    """
+    trusted = F.when(repairs()["pickup_estimated"], F.col(DROPOFF)).otherwise(F.col(PICKUP))
+    timed = with_predicted_minutes(typed.withColumn("trusted_time", trusted), model, "trusted_time")
+    whole_minutes = F.round("predicted_minutes").cast("int")
+    return repair_trips(timed, fill, whole_minutes).select(*typed.columns)

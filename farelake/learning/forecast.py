@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_present
@@ -19,19 +19,18 @@ def forecast_daily_trips(
     as 0 from the first day of that history that has any.
     """
     first = start - timedelta(weeks=history_weeks)
-    calendar = trips.sparkSession.range(7 * history_weeks + days, numPartitions=1).selectExpr(
-        f"DATE '{first}' + int(id) AS day", f"id >= {7 * history_weeks} AS is_ahead"
+    calendar = trips.sparkSession.range(7 * history_weeks + days, numPartitions=1).select(
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("forecast_date")
     )
-    volumes = trips.where(all_present(*PICKUP_POINT)).groupBy(F.expr(f"date({PICKUP}) AS day")).count()
-    has_begun = "count(count) OVER (ORDER BY day) > 0"
+    counted = trips.where(all_present(*PICKUP_POINT))
+    volumes = counted.groupBy(F.to_date(PICKUP).alias("forecast_date")).count()
+    is_ahead = F.col("forecast_date") >= F.lit(start)
+    has_begun = F.count("count").over(Window.orderBy("forecast_date")) > 0
+    typical = F.median("past_trips").over(Window.partitionBy(F.weekday("forecast_date")))
     return (
-        calendar.join(volumes, "day", "left")
-        .withColumn("past_trips", F.expr(f"IF({has_begun} AND NOT is_ahead, coalesce(count, 0), NULL)"))
-        .withColumn("typical", F.expr("median(past_trips) OVER (PARTITION BY weekday(day))"))
-        .where("is_ahead")
-        .selectExpr(
-            "day AS forecast_date",
-            "coalesce(count, 0) AS actual_trips",
-            "coalesce(typical, 0D) AS predicted_trips",
-        )
+        calendar.join(volumes, "forecast_date", "left")
+        .withColumn("actual_trips", F.zeroifnull("count"))
+        .withColumn("past_trips", F.when(has_begun & ~is_ahead, F.col("actual_trips")))
+        .select("forecast_date", "actual_trips", F.zeroifnull(typical).alias("predicted_trips"))
+        .where(is_ahead)
     )

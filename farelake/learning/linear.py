@@ -1,78 +1,115 @@
-"""Linear models over SQL features: fitted by MLlib, stored as a table, applied as an expression."""
+"""Linear models of a trip's distance, time and place: fitted by MLlib, applied as an expression.
+
+The inputs are rounded first, so that they have a bounded number of combinations. One scan then
+sums the trips up per combination on the map side, and fitting iterates over those weighted rows
+alone. That gives the same model as iterating over the trips would.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.geo import Area, Point
+from farelake.functions.columns import named, sum_of
+from farelake.functions.geo import Area
 from farelake.operators.frames import from_records
-from farelake.schemas import DOUBLE, PICKUP, TEXT, schema
+from farelake.operators.materialize import checkpoint
+from farelake.schemas import DOUBLE, PICKUP_POINT, TEXT, schema
+
+INTERCEPT = "intercept"
+
+# Shorter and longer distances count as these.
+MIN_MILES, MAX_MILES = 0.1, 100
+
+_MILE_STEPS_PER_E = 4
+_AREA_STRIPS = 20
 
-_TERM = schema(feature=TEXT, expression=TEXT, weight=DOUBLE)
+_TERM = schema(feature=TEXT, weight=DOUBLE, **dict.fromkeys(Area._fields, DOUBLE))
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """A sum of terms, each a feature's name, its SQL and its weight. Null features count as 0."""
+class Design:
+    """The rounded `inputs` of a model, and its `features` over them. Null features count as 0."""
 
-    terms: tuple[tuple[str, str, float], ...]
+    inputs: Mapping[str, Column]
+    features: Mapping[str, Column]
 
-    @classmethod
-    def constant(cls, value: float) -> "LinearModel":
-        """The model that gives every row the same score."""
-        return cls((("intercept", "1", value),))
+    def with_flag(self, name: str, condition: Column) -> "Design":
+        """The same design with one more input, which is its own feature."""
+        return Design({**self.inputs, name: condition}, {**self.features, name: F.col(name)})
+
+    def values(self) -> list[Column]:
+        """The features as doubles."""
+        return [F.zeroifnull(feature.cast("double")) for feature in self.features.values()]
 
-    @classmethod
-    def fit(
-        cls,
-        estimator: LinearRegression | LogisticRegression,
-        rows: DataFrame,
-        features: Mapping[str, str],
-        label: Column,
-    ) -> "LinearModel":
-        """Fit named SQL features to a label over all of some rows."""
-        vector = array_to_vector(F.expr(f"array({', '.join(map(_value, features.values()))})"))
-        fitted = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
-        weighted = zip(features, features.values(), fitted.coefficients.toArray().tolist())
-        return cls(cls.constant(fitted.intercept).terms + tuple(weighted))
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A weight per feature, and the service area that the place features refer to."""
+
+    area: Area
+    weights: Mapping[str, float]
 
     @classmethod
     def from_table(cls, terms: DataFrame) -> "LinearModel":
         """The model that `to_table` gave these rows for."""
-        return cls(tuple(sorted(map(tuple, terms.collect()))))
+        rows = terms.collect()
+        area = Area(*(rows[0][side] for side in Area._fields))
+        return cls(area, {row.feature: row.weight for row in rows})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per term. The features' SQL is included, so the table is the whole model."""
-        return from_records(spark, self.terms, _TERM).coalesce(1)
-
-    def score(self) -> Column:
-        """The weighted sum, as a built-in expression that needs neither a join nor a UDF."""
-        terms = (f"double('{weight!r}') * {_value(sql)}" for _, sql, weight in self.terms)
-        return F.expr(" + ".join(terms))
-
-
-def time_features() -> dict[str, str]:
-    """The pickup's hour of the day, with midnight as the base, and whether it is on a weekend."""
-    hours = {f"hour_{hour}": f"hour({PICKUP}) = {hour}" for hour in range(1, 24)}
-    return {**hours, "weekend": f"weekday({PICKUP}) >= 5"}
-
-
-def place_features(name: str, point: Point, area: Area) -> dict[str, str]:
-    """A quadratic surface over the service area. Points outside it, or unknown, share one level."""
-    east, north = (f"({share} - 0.5)" for share in area.position(point))
-    return {
-        f"{name}_in_area": area.covers(point),
-        f"{name}_east": east,
-        f"{name}_north": north,
-        f"{name}_east_squared": f"pow({east}, 2)",
-        f"{name}_north_squared": f"pow({north}, 2)",
+        """One row per feature, to be stored like any report."""
+        terms = [(*term, *map(float, self.area)) for term in self.weights.items()]
+        return from_records(spark, terms, _TERM).coalesce(1)
+
+    def with_score(self, rows: DataFrame, design: Design) -> DataFrame:
+        """The rows with their weighted sum as `score`. That needs neither a join nor a UDF."""
+        features = zip(design.features, design.values(), strict=True)
+        terms = [value * self.weights[name] for name, value in features if name in self.weights]
+        score = sum_of([F.lit(self.weights[INTERCEPT]), *terms])
+        return rows.withColumns(design.inputs).select(*rows.columns, score.alias("score"))
+
+
+def trip_design(area: Area, start: Column) -> Design:
+    """Distance, hour and weekend of the `start` time, and a quadratic surface over the pickups.
+
+    Pickups that are unknown or outside the service area share one level.
+    """
+    distance = F.col("trip_distance").cast("double")
+    miles = F.when(distance > 0, F.least(F.greatest(distance, F.lit(MIN_MILES)), F.lit(MAX_MILES)))
+    east, north = (strip - _AREA_STRIPS // 2 for strip in area.strips(PICKUP_POINT, _AREA_STRIPS))
+    inputs = {
+        "log_miles": F.rint(F.ln(miles) * _MILE_STEPS_PER_E) / _MILE_STEPS_PER_E,
+        "start_hour": F.hour(start),
+        "weekend": F.weekday(start) >= 5,
+        "east": east,
+        "north": north,
     }
-
-
-def _value(feature: str) -> str:
-    return f"coalesce(double({feature}), 0D)"
+    features = {
+        "has_distance": F.isnotnull("log_miles"),
+        "in_area": F.isnotnull("east"),
+        **{name: F.col(name) for name in ("log_miles", "weekend", "east", "north")},
+        **{f"{name}_squared": F.pow(name, 2) for name in ("log_miles", "east", "north")},
+        **{f"hour_{hour}": F.col("start_hour") == hour for hour in range(24)},
+    }
+    return Design(inputs, features)
+
+
+def fit_weights(
+    rows: DataFrame, design: Design, label: Column, family: str, penalty: float
+) -> dict[str, float] | None:
+    """The weights of a 'gaussian' or 'binomial' model with a ridge penalty; None without rows."""
+    totals = checkpoint(
+        rows.groupBy(*named(**design.inputs))
+        .agg(*named(label=F.avg(label), trips=F.count("*")))
+        .select("label", "trips", array_to_vector(F.array(*design.values())).alias("features"))
+    )
+    if totals.isEmpty():
+        return None
+    estimator = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="trips")
+    fitted = estimator.setTol(1e-3).fit(totals)
+    weights = zip(design.features, fitted.coefficients.toArray().tolist(), strict=True)
+    return {INTERCEPT: fitted.intercept, **dict(weights)}

@@ -1,15 +1,19 @@
 """Each vendor's metered tariff, recovered from its trips."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
+from farelake.functions.labels import METERED_FARE
 from farelake.learning.duration import plausible_trips
 
-METERED = 1
-
 # Miles and minutes count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-12
 
+_VARIABLES = ("miles", "minutes", "fare")
+
 
 def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per vendor, the least-squares `base_fare`, `per_mile` and `per_minute`, and their `rmse`.
@@ -17,28 +21,41 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     All four are null where the fit has no unique solution. With two regressors the solution
     follows from means and covariances, so every vendor is fitted in one map-side aggregation.
     """
+    pairs = combinations_with_replacement(_VARIABLES, 2)
     moments = (
         plausible_trips(trips)
-        .where(f"ratecode_id = {METERED} AND fare_amount > 0")
-        .selectExpr("vendor_id", "trip_distance AS d", "minutes AS m", "double(fare_amount) AS f")
+        .where((F.col("ratecode_id") == METERED_FARE) & (F.col("fare_amount") > 0))
+        .withColumns({"miles": F.col("trip_distance"), "fare": F.col("fare_amount").cast("double")})
         .groupBy("vendor_id")
         .agg(
-            F.expr("count(*) AS trips"),
-            *(F.expr(f"avg({a}) AS mean_{a}") for a in "dmf"),
-            *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("dd", "mm", "ff", "dm", "df", "mf")),
+            F.count("*").alias("trips"),
+            *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+            *(F.covar_pop(a, b).alias(f"{a}_by_{b}") for a, b in pairs),
         )
-        .where(f"trips >= {min_trips}")
+        .where(F.col("trips") >= min_trips)
     )
-    determinant = f"IF(dd * mm - dm * dm > {_COLLINEAR} * dd * mm, dd * mm - dm * dm, NULL)"
-    return moments.selectExpr(
-        "*",
-        f"(df * mm - mf * dm) / {determinant} AS per_mile",
-        f"(mf * dd - df * dm) / {determinant} AS per_minute",
-    ).selectExpr(
+    per_mile, per_minute = _slope("miles", beside="minutes"), _slope("minutes", beside="miles")
+    metered = per_mile * F.col("mean_miles") + per_minute * F.col("mean_minutes")
+    explained = per_mile * _cov("miles", "fare") + per_minute * _cov("minutes", "fare")
+    return moments.select(
         "vendor_id",
         "trips",
-        "mean_f - per_mile * mean_d - per_minute * mean_m AS base_fare",
-        "per_mile",
-        "per_minute",
-        "sqrt(abs(ff - per_mile * df - per_minute * mf)) AS rmse",
+        *named(
+            base_fare=F.col("mean_fare") - metered,
+            per_mile=per_mile,
+            per_minute=per_minute,
+            rmse=F.sqrt(F.abs(_cov("fare", "fare") - explained)),
+        ),
     )
+
+
+def _cov(*pair: str) -> Column:
+    return F.col("_by_".join(sorted(pair, key=_VARIABLES.index)))
+
+
+def _slope(of: str, beside: str) -> Column:
+    """The fare's slope in one regressor with the other held fixed, by Cramer's rule."""
+    spread, shared = _cov(of, of) * _cov(beside, beside), _cov(of, beside)
+    determinant = spread - shared * shared
+    own = _cov(of, "fare") * _cov(beside, beside) - _cov(beside, "fare") * shared
+    return F.when(determinant > spread * _COLLINEAR, F.try_divide(own, determinant))

@@ -1,22 +1,30 @@
 """Pickup zones: a level above single points that reports can group by."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.geo import Area
+from farelake.functions.columns import named
+from farelake.functions.geo import Area, Point
+from farelake.functions.numbers import money_sum
 from farelake.operators.frames import from_records
 from farelake.operators.materialize import checkpoint
-from farelake.schemas import DOUBLE, INT, LONG, PICKUP_POINT, schema
+from farelake.schemas import DOUBLE, DROPOFF_POINT, INT, LONG, PICKUP_POINT, schema
 from farelake.session import run_together
 
 Centre = tuple[float, float]
 
+ZONE_TABLE = "dim_pickup_zone"
 ZONE = schema(
-    zone_id=INT, centre_longitude=DOUBLE, centre_latitude=DOUBLE, trips=LONG, squared_distance=DOUBLE
+    zone_id=INT,
+    centre_longitude=DOUBLE,
+    centre_latitude=DOUBLE,
+    trips=LONG,
+    squared_distance=DOUBLE,
 )
 
 _CELLS_PER_DEGREE = 500
@@ -28,47 +36,62 @@ def learn_zones(trips: DataFrame, area: Area, zones: int = 12) -> DataFrame:
 
     Every zone has trips, and there are fewer than `zones` only if there are fewer points.
     """
-    longitude, latitude = PICKUP_POINT
-    points = trips.where(area.covers(PICKUP_POINT))
-    points = points.selectExpr(f"double({longitude}) AS x", f"double({latitude}) AS y")
-    centres, totals = _cluster(points, zones), []
+    points = _as_doubles(trips.where(area.covers(PICKUP_POINT)), PICKUP_POINT).select(*PICKUP_POINT)
+    centres, served = _cluster(points, zones), []
     while centres:
-        assigned = assign_zones(points, centres)
-        totals = assigned.groupBy("zone_id").agg(F.count("*"), F.sum("squared_distance")).collect()
-        totals = [(centres[zone_id - 1], count, error) for zone_id, count, error in sorted(totals)]
-        if len(totals) == zones or not any(error for _, _, error in totals):
+        placed = _with_zone(points, PICKUP_POINT, centres, "zone_id")
+        totals = placed.groupBy("zone_id").agg(F.count("*"), F.sum("squared_distance")).collect()
+        served = [(centres[zone_id - 1], count, error) for zone_id, count, error in sorted(totals)]
+        if len(served) == zones or not any(error for _, _, error in served):
             break
         # Too few centres attract trips: the point that is worst served becomes another.
-        farthest = assigned.orderBy(F.desc("squared_distance"), "x", "y").first()
-        centres = sorted([*(centre for centre, _, _ in totals), (farthest.x, farthest.y)])
-    rows = [(number, *centre, *sums) for number, (centre, *sums) in enumerate(totals, start=1)]
+        farthest = placed.orderBy(F.desc("squared_distance"), *PICKUP_POINT).first()
+        centres = sorted([*(centre for centre, _, _ in served), farthest[:2]])
+    rows = [(number, *centre, *sums) for number, (centre, *sums) in enumerate(served, start=1)]
     return from_records(trips.sparkSession, rows, ZONE).coalesce(1)
 
 
-def assign_zones(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Points (x, y) with the `zone_id` of, and `squared_distance` to, the first nearest centre."""
-    distances = ", ".join(
-        f"(x - double('{x!r}')) * (x - double('{x!r}')) + (y - double('{y!r}')) * (y - double('{y!r}'))"
-        for x, y in centres
-    )
-    return points.withColumn("distances", F.expr(f"array({distances})")).selectExpr(
-        *points.columns,
-        "int(array_position(distances, array_min(distances))) AS zone_id",
-        "array_min(distances) AS squared_distance",
+def zone_flows(trips: DataFrame, zones: DataFrame, area: Area) -> DataFrame:
+    """Trips and revenue from zone to zone. An end that is not in the service area has no zone."""
+    centres = [(zone.centre_longitude, zone.centre_latitude) for zone in sorted(zones.collect())]
+    for name, point in {"from_zone": PICKUP_POINT, "to_zone": DROPOFF_POINT}.items():
+        trips = _as_doubles(trips.withColumn("is_inside", area.covers(point)), point)
+        trips = _with_zone(trips, point, centres, name)
+        trips = trips.withColumn(name, F.when(F.col("is_inside"), F.col(name)))
+    flows = trips.groupBy("from_zone", "to_zone")
+    return flows.agg(*named(trips=F.count("*"), revenue=money_sum("total_amount")))
+
+
+def _as_doubles(rows: DataFrame, point: Point) -> DataFrame:
+    return rows.withColumns({axis: F.col(axis).cast("double") for axis in point})
+
+
+def _with_zone(rows: DataFrame, point: Point, centres: Sequence[Centre], name: str) -> DataFrame:
+    """Rows with the number of, and the `squared_distance` to, the first of the nearest centres."""
+
+    def squared_distance(centre: Centre) -> Column:
+        east, north = (F.col(axis) - at for axis, at in zip(point, centre, strict=True))
+        return east * east + north * north
+
+    distances = F.array(*map(squared_distance, centres)).cast("array<double>")
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    return (
+        rows.withColumn("distances", distances)
+        .withColumns({name: nearest, "squared_distance": F.array_min("distances")})
+        .drop("distances")
     )
 
 
 def _cluster(points: DataFrame, zones: int) -> list[Centre]:
     """The best of a few k-means runs. They iterate over weighted grid cells, not over trips."""
     cells = checkpoint(
-        points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in "xy")).agg(
-            array_to_vector(F.array(F.avg("x"), F.avg("y"))).alias("features"),
+        points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in PICKUP_POINT)).agg(
+            array_to_vector(F.array(*map(F.avg, PICKUP_POINT))).alias("features"),
             F.count("*").alias("weight"),
         )
     )
     if cells.isEmpty():
         return []
-    runs = (KMeans(k=zones, seed=seed, weightCol="weight") for seed in _SEEDS)
-    models = run_together(points.sparkSession, *(lambda run=run: run.fit(cells) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    runs = (partial(KMeans(k=zones, seed=seed, weightCol="weight").fit, cells) for seed in _SEEDS)
+    best = min(run_together(points.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
     return sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})

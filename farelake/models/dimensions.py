@@ -10,13 +10,9 @@ from farelake.functions.times import date_key, iso_year, week_end, week_start
 from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP
 
 
-def _last_use(trips: DataFrame, *member: Column | str) -> DataFrame:
-    return trips.groupBy(*member).agg(F.max(LOAD_TIME).alias("updated_ts"))
-
-
 def dim_date(trips: DataFrame) -> DataFrame:
     """The pickup dates in use. Year and week are ISO; month and day are the calendar's."""
-    return _last_use(trips, F.expr(f"date({PICKUP}) AS date")).select(
+    return _last_use(trips, F.to_date(PICKUP).alias("date")).select(
         date_key("date").alias("date_id"),
         "date",
         iso_year("date").alias("year"),
@@ -32,7 +28,8 @@ def dim_date(trips: DataFrame) -> DataFrame:
 def dim_location(trips: DataFrame) -> DataFrame:
     """The routes in use, under a hashed id.
 
-    Routes with a missing coordinate have no id, and the one last used stands for them all.
+    Routes are grouped first, so each is hashed once. Those with a missing coordinate have no id,
+    and the one last used stands for them all.
     """
     has_id = all_present(*COORDINATES)
     without_id = (
@@ -58,3 +55,7 @@ def dim_vendor(trips: DataFrame) -> DataFrame:
     """The vendor codes in use, with their names."""
     vendors = _last_use(trips, "vendor_id")
     return vendors.select("vendor_id", vendor_name().alias("vendor_name"), "updated_ts")
+
+
+def _last_use(trips: DataFrame, *member: Column | str) -> DataFrame:
+    return trips.groupBy(*member).agg(F.max(LOAD_TIME).alias("updated_ts"))

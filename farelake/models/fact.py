@@ -27,8 +27,9 @@ _FACT_NAMES = {"payment_type": "payment_type_id", LOAD_TIME: "updated_ts"}
 
 def speed_mph(distance: str, minutes: str) -> Column:
     """Miles per hour to two decimals, from hours kept to six; null unless minutes are positive."""
-    hours = F.expr(f"IF({minutes} > 0, round({minutes} / 60, 6), NULL)")
-    return round_half_away(F.col(distance) / hours, 2)
+    # Sixtieths never lie halfway between two millionths, so the cheap rint rounds them right.
+    hours = F.rint(F.col(minutes) * 1e6 / 60) / 1e6
+    return F.when(F.col(minutes) > 0, round_half_away(F.try_divide(distance, hours), 2))
 
 
 def fact_trips(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

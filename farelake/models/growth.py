@@ -17,7 +17,7 @@ WEEK_COLUMNS = ("year_num", "month_num", "week_num", "week_start_date", "week_en
 def week_of(day: str) -> list[Column]:
     """The WEEK_COLUMNS of a date."""
     parts = (iso_year, F.month, F.weekofyear, week_start, week_end)
-    return [part(day).alias(name) for part, name in zip(parts, WEEK_COLUMNS)]
+    return [part(day).alias(name) for part, name in zip(parts, WEEK_COLUMNS, strict=True)]
 
 
 def weekly_trips(fact: DataFrame, dates: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def weekly_trips(fact: DataFrame, dates: DataFrame) -> DataFrame:
     Facts whose date the dimension lacks form one row with null dates. The fact is counted per
     day before the join, so only day totals are shuffled.
     """
-    daily = fact.groupBy("date_id").agg(F.expr("count_if(trip_id IS NOT NULL) AS trips"))
+    daily = fact.groupBy("date_id").agg(F.count_if(F.isnotnull("trip_id")).alias("trips"))
     calendar = dates.withColumnsRenamed({part: f"{part}_num" for part in ("year", "month", "week")})
     weeks = daily.join(calendar, "date_id", "left").groupBy(*WEEK_COLUMNS)
     return weeks.agg(F.sum("trips").alias("total_trips"))
@@ -37,7 +37,7 @@ def with_growth(weeks: DataFrame) -> DataFrame:
 
     A week that spans two months has two rows, of which the earlier half comes first.
     """
-    order = (F.asc_nulls_last("week_start_date"), F.expr("month_num != month(week_start_date)"))
+    order = (F.asc_nulls_last("week_start_date"), F.col("month_num") != F.month("week_start_date"))
     return (
         weeks.withColumn("previous", F.lag("total_trips").over(Window.orderBy(*order)))
         .withColumn("wow_growth_rate", growth_rate("total_trips", "previous"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import computed_once
-from farelake.functions.numbers import NumberType, is_plain_ascii, to_number
-from farelake.schemas import AMOUNTS, CENTS, CLEAN_TRIP, COORDINATES, DEGREES, INT
+from farelake.functions.columns import all_of, computed_once
+from farelake.functions.numbers import is_plain_ascii, to_number
+from farelake.schemas import AMOUNTS, CLEAN_TRIP, COORDINATES
 
 # The raw text columns that hold numbers, with the type each is read as.
-NUMBER_COLUMNS: dict[str, NumberType] = {
-    **dict.fromkeys(("vendorid", "passenger_count", "ratecodeid", "payment_type"), INT),
-    **dict.fromkeys(("trip_distance", *AMOUNTS), CENTS),
-    **dict.fromkeys(COORDINATES, DEGREES),
+NUMBER_COLUMNS = {
+    **dict.fromkeys(("vendorid", "passenger_count", "ratecodeid", "payment_type"), "int"),
+    **dict.fromkeys(("trip_distance", *AMOUNTS), "decimal(10,2)"),
+    **dict.fromkeys(COORDINATES, "decimal(18,15)"),
 }
 
 _RAW_NAMES = {"vendor_id": "vendorid", "ratecode_id": "ratecodeid"}
@@ -22,7 +22,7 @@ class UnreadableValueError(ValueError):
 
 
 def value_of(name: str) -> str:
-    """The column in which `read_numbers` puts the value of a raw column."""
+    """The column in which `read_numbers` has the value of a raw column."""
     return f"{name}_value" if name in NUMBER_COLUMNS else name
 
 
@@ -33,27 +33,28 @@ def read_numbers(raw: DataFrame) -> DataFrame:
     casts cannot tell is tested on the row's texts strung together, which takes one pattern match
     instead of sixteen.
     """
-    values = [
-        to_number(name, kind, "has_exponent").alias(value_of(name))
-        for name, kind in NUMBER_COLUMNS.items()
-    ]
-    converted = " AND ".join(f"({n} IS NULL) = ({value_of(n)} IS NULL)" for n in NUMBER_COLUMNS)
+    texts, has_exponent = F.col("texts"), F.col("has_exponent")
+    values = {
+        value_of(name): to_number(name, kind, has_exponent) for name, kind in NUMBER_COLUMNS.items()
+    }
+    converted = all_of(F.isnull(name) | F.isnotnull(value_of(name)) for name in NUMBER_COLUMNS)
     return (
-        raw.selectExpr("*", f"concat_ws('', {', '.join(NUMBER_COLUMNS)}) AS texts")
-        .selectExpr("*", "contains(texts, 'E') OR contains(texts, 'e') AS has_exponent")
-        .select("*", *values)
-        .withColumn("readable", computed_once(is_plain_ascii("texts") & F.expr(converted)))
+        raw.withColumn("texts", F.concat_ws("", *NUMBER_COLUMNS))
+        .withColumn("has_exponent", texts.contains("E") | texts.contains("e"))
+        .withColumns(values)
+        .withColumn("readable", computed_once(converted & is_plain_ascii(texts)))
     )
 
 
-def typed_columns() -> list[str]:
-    """SQL for the columns of a typed trip, to be selected from `read_numbers`."""
-    return [f"{value_of(_RAW_NAMES.get(name, name))} AS {name}" for name in CLEAN_TRIP.names]
+def as_typed(numbers: DataFrame, *keep: str) -> DataFrame:
+    """The rows of `read_numbers` as typed trips, followed by the columns named in `keep`."""
+    typed = (f"{value_of(_RAW_NAMES.get(name, name))} AS {name}" for name in CLEAN_TRIP.names)
+    return numbers.selectExpr(*typed, *keep)
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that typing leaves out, unchanged."""
-    return read_numbers(raw).where("NOT readable").selectExpr(*raw.columns)
+    return read_numbers(raw).where(~F.col("readable")).select(*raw.columns)
 
 
 def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -65,4 +66,4 @@ def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """
     if strict and (row := unreadable_rows(raw).first()):
         raise UnreadableValueError(f"raw row with an unreadable number: {row.asDict()}")
-    return read_numbers(raw).where("readable").selectExpr(*typed_columns())
+    return as_typed(read_numbers(raw).where("readable"))

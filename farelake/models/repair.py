@@ -3,34 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import all_non_zero, all_of, all_present
 from farelake.functions.geo import great_circle_km, is_blank
 from farelake.functions.numbers import round_half_away
-from farelake.functions.times import PLACEHOLDER
+from farelake.functions.times import PLACEHOLDER, time_literal
 from farelake.operators.frames import filter_in_place
 from farelake.schemas import COORDINATES, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 
+# What the rules assume or put in where a meter has sent nothing usable.
 DEFAULT_VENDOR = 1
 ASSUMED_MPH = 12
 UNKNOWN_DISTANCE = -1.0
 
-# When each repair applies. Every condition is judged on the unrepaired values.
-REPAIRS = {
-    "pickup_estimated": (
-        f"{DROPOFF} IS NOT NULL AND trip_distance IS NOT NULL"
-        f" AND coalesce({PICKUP} > {DROPOFF}, true)"
-    ),
-    "pickup_placeholder": f"{PICKUP} IS NULL AND ({DROPOFF} IS NULL OR trip_distance IS NULL)",
-    "dropoff_estimated": (
-        f"{DROPOFF} IS NULL AND {PICKUP} IS NOT NULL AND trip_distance IS NOT NULL"
-    ),
-    "dropoff_placeholder": f"{DROPOFF} IS NULL AND ({PICKUP} IS NULL OR trip_distance IS NULL)",
-    "distance_computed": (
-        f"trip_distance = 0 AND 0 NOT IN ({', '.join(COORDINATES)})"
-        " AND pickup_longitude != dropoff_longitude AND pickup_latitude != dropoff_latitude"
-    ),
-    "distance_unknown": "trip_distance IS NULL",
-    "passengers_filled": "passenger_count = 0",
-}
+
+def repairs() -> dict[str, Column]:
+    """When each repair applies to a typed trip. Every condition is on the unrepaired values."""
+    pickup, dropoff, distance = F.col(PICKUP), F.col(DROPOFF), F.col("trip_distance")
+    can_count_back = all_present(DROPOFF, "trip_distance")
+    can_count_on = all_present(PICKUP, "trip_distance")
+    axes = zip(PICKUP_POINT, DROPOFF_POINT, strict=True)
+    has_moved = all_of(F.col(start) != F.col(end) for start, end in axes)
+    return {
+        "pickup_estimated": can_count_back & (pickup.isNull() | (pickup > dropoff)),
+        "pickup_placeholder": ~can_count_back & pickup.isNull(),
+        "dropoff_estimated": can_count_on & dropoff.isNull(),
+        "dropoff_placeholder": ~can_count_on & dropoff.isNull(),
+        "distance_computed": (distance == 0) & all_non_zero(*COORDINATES) & has_moved,
+        "distance_unknown": distance.isNull(),
+        "passengers_filled": F.col("passenger_count") == 0,
+    }
 
 
 def estimated_minutes() -> Column:
@@ -38,21 +39,27 @@ def estimated_minutes() -> Column:
 
     Hours are kept to six decimals, so 0.10 miles is 0.49998 minutes and gives 0.
     """
-    return F.expr(f"int(round(round(trip_distance / {ASSUMED_MPH}, 6) * 60))")
+    hours = F.round(F.col("trip_distance") / ASSUMED_MPH, 6)
+    return F.round(hours * 60).cast("int")
+
 
+def counted_passengers() -> Column:
+    """The passenger count where it is positive, else null."""
+    return F.when(F.col("passenger_count") > 0, F.col("passenger_count"))
 
-def mean_passengers() -> Column:
-    """Aggregate: the mean of the positive passenger counts to one decimal; null if none."""
-    return round_half_away(F.expr("avg(IF(passenger_count > 0, passenger_count, NULL))"), 1)
+
+def fill_from_mean(mean_passengers: Column) -> Column:
+    """The count that replaces zero passengers, given the mean of the `counted_passengers`."""
+    return round_half_away(mean_passengers, 1)
 
 
 def passenger_fill(history: DataFrame) -> float | None:
-    """The count that replaces zero passengers, given the trips cleaned so far."""
-    return history.agg(mean_passengers()).first()[0]
+    """The count that replaces zero passengers, given the trips cleaned so far; None without any."""
+    return history.agg(fill_from_mean(F.avg(counted_passengers()))).first()[0]
 
 
 def repair_trips(
-    typed: DataFrame, fill: float | None = None, minutes: Column | None = None
+    typed: DataFrame, fill: Column | float | None = None, minutes: Column | None = None
 ) -> DataFrame:
     """Typed trips with vendor, times, distance and passenger count repaired.
 
@@ -65,9 +72,9 @@ def repair_trips(
 
     `minutes` replaces the fixed-speed estimate of a trip's duration, for example by a learned one.
     """
-    applies = {name: F.expr(condition) for name, condition in REPAIRS.items()}
+    applies = repairs()
     duration = F.make_dt_interval(mins=estimated_minutes() if minutes is None else minutes)
-    unknown = F.expr(PLACEHOLDER)
+    unknown = time_literal(PLACEHOLDER)
     # One projection, so that no rule sees the result of another.
     return typed.withColumns(
         {
@@ -82,23 +89,19 @@ def repair_trips(
                 F.coalesce("trip_distance", F.lit(UNKNOWN_DISTANCE))
             ),
             "passenger_count": F.when(applies["passengers_filled"], F.lit(fill)).otherwise(
-                F.expr("double(passenger_count)")
+                F.col("passenger_count").cast("double")
             ),
         }
     )
 
 
-def location_problem() -> Column:
-    """Which end of a trip has no position: 'both', 'pickup', 'dropoff', or null if neither."""
-    pickup, dropoff = is_blank(PICKUP_POINT), is_blank(DROPOFF_POINT)
-    return F.when(pickup & dropoff, "both").when(pickup, "pickup").when(dropoff, "dropoff")
-
-
 def has_location() -> Column:
     """True for trips with at least one non-zero coordinate at each end."""
     return ~(is_blank(PICKUP_POINT) | is_blank(DROPOFF_POINT))
 
 
 def invalid_location_trips(typed: DataFrame) -> DataFrame:
-    """The trips that the location filter drops, with the `reason`."""
-    return filter_in_place(typed, ~has_location()).withColumn("reason", location_problem())
+    """The trips that lack a location, with the `reason`: 'both', 'pickup' or 'dropoff'."""
+    pickup, dropoff = is_blank(PICKUP_POINT), is_blank(DROPOFF_POINT)
+    reason = F.when(pickup & dropoff, "both").when(pickup, "pickup").otherwise("dropoff")
+    return filter_in_place(typed, pickup | dropoff).withColumn("reason", reason)

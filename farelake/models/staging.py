@@ -1,6 +1,6 @@
 """From raw rows to clean trips, one per trip key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.models.parsing import type_trips
@@ -9,11 +9,13 @@ from farelake.operators.frames import filter_in_place
 from farelake.operators.versions import latest_per_key
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME, TRIP_KEY
 
-# The columns in which two deliveries of one trip can differ.
+# The columns in which two deliveries of one trip can differ, in the order that breaks ties.
 TRIP_CONTENT = [name for name in CLEAN_TRIP.names if name not in (*TRIP_KEY, LOAD_TIME)]
 
 
-def clean_trips(raw: DataFrame, fill: float | None = None, *, strict: bool = False) -> DataFrame:
+def clean_trips(
+    raw: DataFrame, fill: Column | float | None = None, *, strict: bool = False
+) -> DataFrame:
     """Every delivery that is readable and has a location, repaired."""
     return repair_trips(filter_in_place(type_trips(raw, strict=strict), has_location()), fill)
 
@@ -23,25 +25,29 @@ def latest_trips(trips: DataFrame) -> DataFrame:
     return latest_per_key(trips, TRIP_KEY, LOAD_TIME, ties=TRIP_CONTENT)
 
 
+def one_per_load(trips: DataFrame) -> DataFrame:
+    """Of each trip, the delivery that would win if its load were cleaned alone."""
+    ties = [name for name in TRIP_CONTENT if name in trips.columns]
+    return latest_per_key(trips, (*TRIP_KEY, LOAD_TIME), LOAD_TIME, ties)
+
+
 def version_history(raw: DataFrame) -> DataFrame:
     """Each trip's successive contents, with the load times between which they held.
 
     Deliveries are first reduced to one per trip and load, so the windows below see at most one
     row per load, even for a stuck meter's key.
     """
-    stamped = clean_trips(raw.where(f"{LOAD_TIME} IS NOT NULL"))
-    deliveries = latest_per_key(stamped, (*TRIP_KEY, LOAD_TIME), LOAD_TIME)
+    deliveries = one_per_load(clean_trips(raw.where(F.isnotnull(LOAD_TIME))))
     by_load = Window.partitionBy(*TRIP_KEY).orderBy(LOAD_TIME)
+    all_loads = by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     content = F.struct(*TRIP_CONTENT)
     changes = deliveries.withColumns(
         {
-            "is_repeat": content.eqNullSafe(F.lag(content).over(by_load)),
+            "is_change": ~content.eqNullSafe(F.lag(content).over(by_load)),
             "delivery": F.row_number().over(by_load),
-            "all_deliveries": F.count("*").over(
-                by_load.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
+            "all_deliveries": F.count("*").over(all_loads),
         }
-    ).where("NOT is_repeat")
+    ).where("is_change")
     next_change = F.coalesce(F.lead("delivery").over(by_load), F.col("all_deliveries") + 1)
     return changes.select(
         *TRIP_KEY,

@@ -1,12 +1,13 @@
 """The star schema as a whole."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from farelake.models.dimensions import dim_date, dim_location, dim_payment_type, dim_vendor
 from farelake.models.fact import fact_trips
-from farelake.operators.materialize import broadcast_if_small
+from farelake.operators.joins import Lookup, join_lookup, salted_join
 from farelake.schemas import COORDINATES
 from farelake.session import run_together
 
@@ -30,31 +31,32 @@ def star_schema(trips: DataFrame) -> Star:
 def trip_details(star: Star) -> DataFrame:
     """One wide row per fact row, with the attributes of all four dimensions.
 
-    The location dimension is nearly as large as the fact, so that join shuffles; the fact is its
-    outer side, where adaptive execution splits a hot route or the rows without an id.
+    The location dimension is nearly as large as the fact, so that join shuffles, with a busy
+    route or the rows without an id spread over many tasks. The other three are broadcast.
     """
-    dates, vendors, payments = run_together(
-        star.fact_trips.sparkSession,
-        lambda: broadcast_if_small(star.dim_date.select("date_id", "date", "week_start_date")),
-        lambda: broadcast_if_small(star.dim_vendor.drop("updated_ts")),
-        lambda: broadcast_if_small(star.dim_payment_type.drop("updated_ts")),
+    small = {
+        "date_id": star.dim_date.select("date_id", "date", "week_start_date"),
+        "vendor_id": star.dim_vendor.drop("updated_ts"),
+        "payment_type_id": star.dim_payment_type.drop("updated_ts"),
+    }
+    routes = star.dim_location.drop("updated_ts")
+    details, *lookups = run_together(
+        routes.sparkSession,
+        partial(salted_join, star.fact_trips, routes, ["location_id"], "left"),
+        *(partial(Lookup.of, dimension) for dimension in small.values()),
     )
-    return (
-        star.fact_trips.join(star.dim_location.drop("updated_ts"), "location_id", "left")
-        .join(dates, "date_id", "left")
-        .join(vendors, "vendor_id", "left")
-        .join(payments, "payment_type_id", "left")
-        .select(
-            "trip_id",
-            "date",
-            "week_start_date",
-            "vendor_name",
-            "payment_type_name",
-            *COORDINATES,
-            "passenger_count",
-            "trip_distance",
-            "total_amount",
-            "trip_duration_minutes",
-            "trip_speed_mph",
-        )
+    for id_column, lookup in zip(small, lookups, strict=True):
+        details = join_lookup(details, lookup, [id_column], "left")
+    return details.select(
+        "trip_id",
+        "date",
+        "week_start_date",
+        "vendor_name",
+        "payment_type_name",
+        *COORDINATES,
+        "passenger_count",
+        "trip_distance",
+        "total_amount",
+        "trip_duration_minutes",
+        "trip_speed_mph",
     )

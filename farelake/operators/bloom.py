@@ -5,11 +5,14 @@ and looking up is one equi-join.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
+
 # Together these give about 0.2% false positives.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 7
@@ -25,20 +28,22 @@ class BloomFilter(NamedTuple):
 def build_filter(rows: DataFrame, key: Sequence[str], capacity: int) -> BloomFilter:
     """A filter of the keys of some rows, sized for `capacity` different keys."""
     word_count = capacity // KEYS_PER_WORD + 1
-    words = rows.selectExpr(*_probe(key, word_count)).groupBy("word")
+    words = rows.select(*_probe(key, word_count)).groupBy("word")
     return BloomFilter(words.agg(F.bit_or("probe").alias("bits")), word_count)
 
 
 def might_contain(bloom: BloomFilter, rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """The rows with a `flag` that is false only for keys the filter has surely not seen."""
-    probed = rows.selectExpr("*", *_probe(key, bloom.word_count)).join(bloom.words, "word", "left")
-    return probed.select(*rows.columns, F.expr("(coalesce(bits, 0) & probe) = probe").alias(flag))
-
-
-def _probe(key: Sequence[str], word_count: int) -> tuple[str, str]:
-    columns = ", ".join(f"`{name}`" for name in key)
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright(xxhash64('bits', {columns}), {6 * index}) & 63))"
-        for index in range(BITS_PER_KEY)
-    )
-    return f"pmod(xxhash64({columns}), {word_count}) AS word", f"{bits} AS probe"
+    """The different keys of some rows, with a `flag` that is false only for keys surely unseen."""
+    probed = rows.select(*key).distinct().select(*key, *_probe(key, bloom.word_count))
+    has_all_bits = F.col("bits").bitwiseAND(F.col("probe")).eqNullSafe(F.col("probe"))
+    return probed.join(bloom.words, "word", "left").select(*key, has_all_bits.alias(flag))
+
+
+def _probe(key: Sequence[str], word_count: int) -> list[Column]:
+    # Each six bits of a second hash name one bit of the word.
+    choices = F.xxhash64(F.lit("bits"), *key)
+    places = (F.shiftright(choices, 6 * index).bitwiseAND(63) for index in range(BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    probe = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    return named(word=F.pmod(F.xxhash64(*key), F.lit(word_count)), probe=probe)

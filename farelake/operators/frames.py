@@ -12,18 +12,20 @@ from pyspark.sql.types import StructType
 from farelake.functions.columns import computed_once
 from farelake.session import shuffle_partitions
 
-COPIES_PER_RUN = 10_000
+# A row with up to this many copies is repeated where it is; more are made in runs, spread out.
+_COPIES_IN_PLACE = 100
+_COPIES_PER_RUN = 10_000
 
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few records, such as file names. Arrow saves starting Python workers."""
-    rows = [dict(zip(schema.names, record)) for record in records]
+    rows = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
@@ -36,14 +38,22 @@ def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("passes", computed_once(condition)).where("passes").drop("passes")
 
 
-def repeat_rows(rows: DataFrame, copies: str, run_length: int = COPIES_PER_RUN) -> DataFrame:
-    """Each row as often as its column `copies` says, which must be at least 1, without that column.
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, without that column.
 
-    The copies are made in runs that are spread over all tasks, so one row may have billions.
+    This undoes a count of equal rows. One row may have billions of copies; all tasks share them.
     """
-    runs = rows.withColumn("done", F.expr(f"explode(sequence(0L, {copies} - 1, {run_length}))"))
+    wanted = F.col(copies)
+    runs = (
+        rows.where(wanted > _COPIES_IN_PLACE)
+        .withColumn("done", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(_COPIES_PER_RUN))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "done")
+        .withColumn(copies, F.least(wanted - F.col("done"), F.lit(_COPIES_PER_RUN)))
+        .drop("done")
+    )
     return (
-        runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
-        .withColumn("copy", F.expr(f"explode(sequence(1L, least({copies} - done, {run_length})))"))
-        .drop(copies, "done", "copy")
+        rows.where(wanted.between(1, _COPIES_IN_PLACE))
+        .unionByName(runs)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), wanted)))
+        .drop(copies, "copy")
     )

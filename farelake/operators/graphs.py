@@ -1,37 +1,38 @@
 """Connected components, long-run flow and shortest paths over edge tables (`src`, `dst`).
 
-Moving one hop per shuffle would take as many passes as the graph is long. Instead the edges are
-cut into blocks of neighbouring node ids, each of a size that one task holds. In every pass the
-tasks work their own blocks to the end, and joins carry the results across the borders between
-blocks. Each pass is checkpointed. The per-block functions are closures, so that executors need
-no copy of this package.
+Moving one hop per shuffle would take as many passes as the graph is long. Instead Spark cuts the
+edges into blocks of neighbouring node ids, each of a bounded size. In every pass the tasks work
+their own blocks to the end, and joins carry the results across the borders between blocks. Passes
+are checkpointed and go on until nothing changes. The functions that run on a block are closures,
+so executors need no copy of this package.
 """
 
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
+from farelake.functions.numbers import sum_or_zero
 from farelake.operators.materialize import checkpoint
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_BLOCK = 250_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Every `node` that has an edge, with the least node of its `component`. Edges are two-way.
 
     Each block is contracted to one root per local component. A node that several blocks see ties
-    their roots together; these ties form the next, smaller graph.
+    their roots together, and these ties form the next, smaller graph.
     """
 
-    def contract(batches):
-        batches = list(batches)
-        if not batches:
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (batches := list(batches)):
             return
         block = pd.concat(batches)
         codes, nodes = pd.factorize(pd.concat([block["src"], block["dst"]]), sort=True)
@@ -44,23 +45,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
     edges = checkpoint(edges.select("src", "dst"))
-    blocks = _block_count(edges, edges_per_task)
-    kind = edges.schema["src"].dataType.simpleString()
-    roots = checkpoint(
-        edges.repartitionByRange(blocks, "src", "dst").mapInPandas(
-            contract, f"node {kind}, component {kind}"
-        )
-    )
+    blocks = _block_count(edges, edges_per_block)
+    kind = dict(edges.dtypes)["src"]
+    by_block = edges.repartitionByRange(blocks, "src", "dst")
+    roots = by_block.mapInPandas(contract, f"node {kind}, component {kind}")
     if blocks == 1:
         return roots
+    roots = checkpoint(roots)
     least = roots.groupBy("node").agg(F.min("component").alias("root"))
-    ties = roots.join(least, "node").where("component != root")
-    united = connected_components(
-        ties.selectExpr("component AS src", "root AS dst").distinct(), edges_per_task
-    )
+    ties = roots.join(least, "node").where(F.col("component") != F.col("root"))
+    ties = ties.select(*named(src=F.col("component"), dst=F.col("root"))).distinct()
+    united = connected_components(ties, edges_per_block).withColumnRenamed("node", "root")
     return checkpoint(
-        least.join(united.withColumnRenamed("node", "root"), "root", "left").selectExpr(
-            "node", "coalesce(component, root) AS component"
+        least.join(united, "root", "left").select(
+            "node", F.coalesce("component", "root").alias("component")
         )
     )
 
@@ -69,49 +67,53 @@ def flow_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    edges_per_task: int = EDGES_PER_TASK,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """The PageRank `score` of every `node`, for directed edges with a positive `weight`.
 
-    Every node starts with one unit of mass and passes `damping` of all it receives along its
-    edges. The totals received, scaled to sum to 1, are the scores: nodes without edges feed all
-    others equally, which changes only the scale. Passing stops when no node has more than
-    `tolerance` left to pass, which bounds each total's relative error by the same.
+    One unit of mass enters the blocks and circulates in them until it has either crossed to
+    another block or leaked, by damping or at a node without edges. What crossed, and what leaked
+    shared equally, enters in the next pass. Once that changes by no more than `tolerance` in
+    total, a node's share of all visits is its score.
     """
 
-    def circulate(pending: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        ends = np.concatenate([pending["node"], inner["src"], inner["dst"]])
-        nodes, codes = np.unique(ends, return_inverse=True)
-        start, src, dst = np.split(codes, [len(pending), len(pending) + len(inner)])
+    def circulate(entering: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        nodes = pd.Index(entering["node"])
+        src, dst = nodes.get_indexer(inner["src"]), nodes.get_indexer(inner["dst"])
         share = inner["weight"].to_numpy()
-        moving = np.bincount(start, pending["mass"], len(nodes)).astype(float)
-        received = moving.copy()
-        while moving.max(initial=0) > tolerance * (1 - damping):
+        visits = moving = entering["mass"].to_numpy()
+        while (moving > visits * np.finfo(float).eps).any():
             moving = np.bincount(dst, moving[src] * share, len(nodes))
-            received += moving
-        return pd.DataFrame({"node": nodes, "mass": received})
-
-    def summed(masses: DataFrame) -> DataFrame:
-        return checkpoint(masses.groupBy("node").agg(F.sum("mass").alias("mass")))
+            visits = visits + moving
+        return pd.DataFrame({"node": nodes, "mass": visits})
 
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").select(
-        "src", "dst", (F.col("weight") * damping / F.col("outflow")).alias("weight")
-    )
-    graph = _Blocks(shares, edges_per_task)
-    nodes = graph.edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    total = received = graph.work_blocks(nodes.withColumn("mass", F.lit(1.0)), circulate)
-    while graph.borders:
-        pending = summed(graph.cross(received).selectExpr("dst AS node", "mass * weight AS mass"))
-        if pending.where(F.col("mass") > tolerance).isEmpty():
-            break
-        received = graph.work_blocks(pending, circulate)
-        total = summed(total.unionByName(received))
-    return total.select("node", (F.col("mass") / total.agg(F.sum("mass")).scalar()).alias("score"))
+    passed_on = F.col("weight") * damping / F.col("outflow")
+    graph = _Blocks(edges.join(outflow, "src").withColumn("weight", passed_on), edges_per_block)
+    nodes = graph.ends().distinct()
+    node_count = max(nodes.count(), 1)
+    entering = nodes.withColumn("mass", F.lit(1 / node_count))
+    visits = graph.work_blocks(entering, circulate)
+    change = math.inf
+    while graph.borders and change > tolerance:
+        crossed = graph.cross(visits).groupBy(F.col("dst").alias("node"))
+        crossed = crossed.agg(F.sum(F.col("mass") * F.col("weight")).alias("crossed"))
+        leaked = 1 - crossed.agg(sum_or_zero("crossed")).scalar()
+        entering = checkpoint(
+            entering.join(crossed, "node", "left").select(
+                "node",
+                F.col("mass").alias("before"),
+                (F.zeroifnull("crossed") + leaked / node_count).alias("mass"),
+            )
+        )
+        change = entering.agg(F.sum(F.abs(F.col("mass") - F.col("before")))).first()[0]
+        visits = graph.work_blocks(entering.drop("before"), circulate)
+    all_visits = visits.agg(F.sum("mass")).scalar()
+    return visits.select("node", (F.col("mass") / all_visits).alias("score"))
 
 
 def shortest_paths(
-    edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
     """The least `cost` of every `node` reachable from the nodes of `starts`.
 
@@ -120,9 +122,9 @@ def shortest_paths(
 
     def explore(frontier: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
         onward = defaultdict(list)
-        for src, dst, weight in zip(inner["src"], inner["dst"], inner["weight"]):
+        for src, dst, weight in zip(inner["src"], inner["dst"], inner["weight"], strict=True):
             onward[src].append((dst, weight))
-        queue = sorted(zip(frontier["cost"], frontier["node"]))
+        queue = sorted(zip(frontier["cost"], frontier["node"], strict=True))
         settled = {}
         while queue:
             cost, node = heapq.heappop(queue)
@@ -135,13 +137,15 @@ def shortest_paths(
     def cheapest(costs: DataFrame) -> DataFrame:
         return costs.groupBy("node").agg(F.min("cost").alias("cost"))
 
-    graph = _Blocks(edges, edges_per_task)
-    best = reached = graph.work_blocks(starts.selectExpr("node", "0L AS cost"), explore)
+    graph = _Blocks(edges, edges_per_block)
+    frontier = starts.select("node", F.lit(0).cast("long").alias("cost"))
+    best = reached = graph.work_blocks(frontier, explore)
     while graph.borders:
-        offers = cheapest(graph.cross(reached).selectExpr("dst AS node", "cost + weight AS cost"))
+        across = named(node=F.col("dst"), cost=F.col("cost") + F.col("weight"))
         frontier = checkpoint(
-            offers.join(best.withColumnRenamed("cost", "known"), "node", "left")
-            .where("known IS NULL OR cost < known")
+            cheapest(graph.cross(reached).select(*across))
+            .join(best.withColumnRenamed("cost", "known"), "node", "left")
+            .where(F.isnull("known") | (F.col("cost") < F.col("known")))
             .drop("known")
         )
         if frontier.isEmpty():
@@ -152,16 +156,24 @@ def shortest_paths(
 
 
 class _Blocks:
-    """Weighted edges over integer nodes, cut into id ranges with about equally many edges."""
+    """Weighted edges, one per pair of integer nodes, cut into ranges of node ids.
 
-    def __init__(self, edges: DataFrame, edges_per_task: int):
+    The ranges hold about equally many ends of edges. That bounds a block's nodes and its inner
+    edges even beside a hub, since every inner edge of the hub has another end in the block.
+    """
+
+    def __init__(self, edges: DataFrame, edges_per_block: int):
         self.edges = checkpoint(edges.select("src", "dst", "weight"))
         self.borders: list[int] = []
-        blocks = _block_count(self.edges, edges_per_task)
+        blocks = _block_count(self.edges, edges_per_block)
         if blocks > 1:
             cuts = [index / blocks for index in range(1, blocks)]
-            quantiles = F.percentile_approx("src", cuts, accuracy=100 * blocks)
-            self.borders = sorted(set(self.edges.agg(quantiles).first()[0]))
+            quantiles = F.percentile_approx("node", cuts, accuracy=100 * blocks)
+            self.borders = sorted(set(self.ends().agg(quantiles).first()[0]))
+
+    def ends(self) -> DataFrame:
+        """The `node` at each end of every edge."""
+        return self.edges.select(F.explode(F.array("src", "dst")).alias("node"))
 
     def work_blocks(self, state: DataFrame, work: Callable) -> DataFrame:
         """Apply `work(node rows, inner edges)` to every block; it returns new node rows."""
@@ -176,9 +188,9 @@ class _Blocks:
         return crossing.join(state.withColumnRenamed("node", "src"), "src")
 
     def _block(self, node: str) -> Column:
-        borders = f"CAST(array({', '.join(map(str, self.borders))}) AS ARRAY<BIGINT>)"
-        return F.expr(f"size(filter({borders}, border -> border < {node}))")
+        borders = F.lit(self.borders).cast("array<long>")
+        return F.size(F.filter(borders, lambda border: border < F.col(node)))
 
 
-def _block_count(edges: DataFrame, edges_per_task: int) -> int:
-    return max(math.ceil(edges.count() / edges_per_task), 1)
+def _block_count(edges: DataFrame, edges_per_block: int) -> int:
+    return max(math.ceil(edges.count() / edges_per_block), 1)

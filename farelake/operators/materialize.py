@@ -2,35 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from farelake.session import checkpoint_root
-
-# Meant for rows of a few short columns, where this is some tens of megabytes.
-BROADCAST_ROWS = 500_000
-
-
-class Measured(NamedTuple):
-    """Checkpointed rows, their number, and the other aggregates that were asked for."""
-
-    rows: DataFrame
-    size: int
-    metrics: dict[str, Any]
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows are few enough to send to every executor."""
-        return self.size <= BROADCAST_ROWS
-
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast only if they are few.
-
-        Otherwise the join shuffles, and adaptive execution splits its hot keys.
-        """
-        return F.broadcast(self.rows) if self.is_small else self.rows
+from farelake.session import checkpoint_root, scratch_folder
+from farelake.sources.filesystem import escape_glob
 
 
 @contextmanager
@@ -48,15 +24,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Measured:
-    """Checkpoint rows, counting them and working out some aggregates in the same pass."""
-    seen = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    rows = checkpoint(rows.observe(seen, F.count("*").alias("size"), *named))
-    metrics = seen.get
-    return Measured(rows, metrics.pop("size"), metrics)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and count a join side, and mark it for broadcast only if it proves small."""
-    return measure(rows).for_join()
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as Parquet: better for many rows that are read by different columns."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -1,27 +1,34 @@
 """Upserts between DataFrames, with the semantics of SQL's MERGE.
 
 A source row overwrites each target row with its key, or else is inserted. A key with a null
-matches nothing, and no target row is removed, even if it is repeated.
+matches nothing, and no target row is removed, even if it is repeated. The merged table is
+therefore the whole source plus the `remaining_rows`.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present
+from farelake.functions.columns import all_present, named
+from farelake.functions.numbers import sum_or_zero
+from farelake.operators.frames import repeat_rows
+from farelake.operators.joins import Lookup, join_lookup
+from farelake.operators.materialize import checkpoint
 
 
 class AmbiguousMergeError(ValueError):
     """Several source rows would update the same target row."""
 
 
-def same_key(
-    key: Sequence[str], left: str = "old", right: str = "new", *, null_safe: bool = False
-) -> Column:
-    """Join condition on a key between two aliased DataFrames."""
-    equals = "<=>" if null_safe else "="
-    return F.expr(" AND ".join(f"{left}.`{name}` {equals} {right}.`{name}`" for name in key))
+class Matches(NamedTuple):
+    """The keys that a merge updates, how many target rows have them, and where those lie."""
+
+    key: Sequence[str]
+    keys: Lookup
+    target_rows: int
+    partitions: set[int]
 
 
 def key_counts(
@@ -32,15 +39,14 @@ def key_counts(
     Each further argument gives a column with the greatest such value among the target's rows.
     Only keys are shuffled, and a hot key is counted on the map side, which a join could not do.
     """
-    values = (value.alias(name) for name, value in of_target.items())
-    old = target.select(*key, F.lit(True).alias("is_target"), *values)
+    old = target.select(*key, *named(is_target=F.lit(True), **of_target))
     new = source.select(*key, F.lit(False).alias("is_target"))
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.expr("count_if(is_target) AS target_rows"),
-            F.expr("count_if(NOT is_target) AS source_rows"),
+            F.count_if("is_target").alias("target_rows"),
+            F.count_if(~F.col("is_target")).alias("source_rows"),
             *(F.max(name).alias(name) for name in of_target),
         )
     )
@@ -51,7 +57,41 @@ def matched_keys(
 ) -> DataFrame:
     """The `key_counts` of the keys on which a merge updates the target."""
     counts = key_counts(target, source, key, **of_target)
-    return counts.where(all_present(*key)).where("target_rows > 0 AND source_rows > 0")
+    return counts.where(all_present(*key) & (F.least("target_rows", "source_rows") > 0))
+
+
+def find_matches(
+    target: DataFrame, source: DataFrame, key: Sequence[str], partition: Column
+) -> Matches:
+    """Work out what a merge updates, from the keys alone. `partition` places a target row.
+
+    Raises AmbiguousMergeError if two source rows match one target row.
+    """
+    keys = checkpoint(matched_keys(target, source, key, partition=partition))
+    totals = keys.agg(
+        F.count("*").alias("matched"),
+        sum_or_zero("source_rows").alias("source_rows"),
+        sum_or_zero("target_rows").alias("target_rows"),
+        F.collect_set("partition").alias("partitions"),
+    ).first()
+    if totals.source_rows > totals.matched:
+        example = keys.where(F.col("source_rows") > 1).select(*key).first()
+        raise AmbiguousMergeError(f"several source rows match the key {example.asDict()}")
+    return Matches(key, Lookup(keys, totals.matched), totals.target_rows, set(totals.partitions))
+
+
+def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> DataFrame:
+    """What the merged table holds besides the source.
+
+    That is the target's unmatched rows and, where the target repeats a key, further copies of the
+    source row that overwrites them all.
+    """
+    unmatched = join_lookup(target, matches.keys, matches.key, "left_anti")
+    if matches.target_rows == matches.keys.size:
+        return unmatched
+    updates = join_lookup(source, matches.keys, matches.key, "inner")
+    further = updates.select(*source.columns, (F.col("target_rows") - 1).alias("copies"))
+    return unmatched.unionByName(repeat_rows(further, "copies"))
 
 
 def merge_conflicts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,7 +101,7 @@ def merge_conflicts(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     """
     matches = all_present(*key) & (F.col("target_rows") > 0)
     outcome = F.when(matches, "ambiguous_update").otherwise("repeated_insert")
-    repeated = key_counts(target, source, key).where("source_rows > 1")
+    repeated = key_counts(target, source, key).where(F.col("source_rows") > 1)
     return repeated.select(*key, "source_rows", outcome.alias("outcome"))
 
 

@@ -1,17 +1,18 @@
 """Exact percentiles per group, without ever holding a group's rows in one task."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.merge import same_key
-
 # How finely the values are banded in each narrowing step, in bands per factor of e.
 FEW_VALUES = ()
-FIXED_POINT = (2**8,)
+FIXED_POINT = (2**6,)
 CONTINUOUS = (2**10, 2**28)
 
+_SEARCH = ("value_count", "percent", "position")
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -33,53 +34,45 @@ def exact_percentiles(
     Use FEW_VALUES where the type allows only some thousands of values, FIXED_POINT for amounts
     with a few decimals, and CONTINUOUS for arbitrary doubles.
     """
-    counts = rows.groupBy(*groups, value).agg(F.sum(weight or F.lit(1)).alias("weight"))
-    steps = [_band(value, fineness) for fineness in narrowing] + [F.col(value)]
-
-    def totals(weighted: DataFrame, scope: Sequence[str], step: Column) -> DataFrame:
-        return weighted.groupBy(*scope, step.alias("band")).agg(F.sum("weight").alias("weight"))
-
-    wanted = (
-        totals(counts, groups, steps[0])
-        .withColumns(
-            {
-                "value_count": F.sum("weight").over(Window.partitionBy(*groups)),
-                "below": _weight_below(groups),
-            }
-        )
+    # As a struct the group is one join key, in which nulls are equal.
+    counts = (
+        rows.groupBy(*groups, value)
+        .agg(F.sum(weight or F.lit(1)).alias("weight"))
+        .select(F.struct(*groups).alias("group"), value, "weight")
+    )
+    steps = [*(_band(value, fineness) for fineness in narrowing), F.col(value)]
+    found = _holding_position(
+        _band_totals(counts, ["group"], steps[0])
+        .withColumn("value_count", F.sum("weight").over(Window.partitionBy("group")))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("position", F.expr("(percent * value_count + 99) DIV 100"))
     )
-    found = _holding_position(wanted)
-    search = ["value_count", "percent", "position"]
-    for coarse, fine in zip(steps, steps[1:]):
-        inside = (
-            counts.withColumn("band", coarse)
-            .alias("counts")
-            .join(
-                found.select(*groups, "band", *search).alias("found"),
-                same_key([*groups, "band"], "counts", "found", null_safe=True),
-            )
-            .select(*(f"counts.{name}" for name in (*groups, value, "weight")), *search)
-        )
-        finer = totals(inside, [*groups, *search], fine)
-        found = _holding_position(finer.withColumn("below", _weight_below([*groups, *search])))
-    return found.groupBy(*groups, "value_count").agg(
-        *(F.expr(f"max(IF(percent = {percent}, band, NULL)) AS p{percent}") for percent in percents)
-    )
+    for coarse, fine in pairwise(steps):
+        wanted = found.select(F.struct("group", "band").alias("place"), *_SEARCH)
+        placed = counts.withColumn("place", F.struct("group", coarse.alias("band")))
+        inside = placed.join(wanted, "place")
+        found = _holding_position(_band_totals(inside, ["group", *_SEARCH], fine))
+    picks = (F.max(F.when(F.col("percent") == p, F.col("band"))).alias(f"p{p}") for p in percents)
+    return found.groupBy(*(f"group.{name}" for name in groups), "value_count").agg(*picks)
 
 
 def _band(value: str, fineness: int) -> Column:
     # The shift keeps the logarithm of every non-zero double positive, so bands rise with values.
-    magnitude = f"floor((ln(abs({value})) + 750) * {fineness})"
-    return F.expr(f"IF({value} = 0, 0, bigint(sign({value})) * {magnitude})")
+    magnitude = F.floor((F.ln(F.abs(value)) + 750) * fineness)
+    return F.when(F.col(value) == 0, 0).otherwise(F.signum(value).cast("long") * magnitude)
 
 
-def _weight_below(scope: Sequence[str]) -> Column:
-    return F.sum("weight").over(Window.partitionBy(*scope).orderBy("band")) - F.col("weight")
+def _band_totals(counts: DataFrame, scope: Sequence[str], band: Column) -> DataFrame:
+    """Per scope and `band`, its `weight` and the weight `below` it."""
+    through_band = F.sum("weight").over(Window.partitionBy(*scope).orderBy("band"))
+    return (
+        counts.groupBy(*scope, band.alias("band"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("below", through_band - F.col("weight"))
+    )
 
 
 def _holding_position(bands: DataFrame) -> DataFrame:
     """The bands that hold a wanted position, with that position counted from the band's start."""
-    holding = bands.where("position > below AND position <= below + weight")
-    return holding.withColumn("position", F.expr("position - below"))
+    within = bands.withColumn("position", F.col("position") - F.col("below"))
+    return within.where(F.col("position").between(1, F.col("weight")))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import clock_slot
@@ -28,7 +28,10 @@ def events_to_spans(
 def unite_spans(
     spans: DataFrame, key: Sequence[str], pause: timedelta, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Join each key's spans that overlap or lie less than `pause` apart, adding up their sums."""
+    """Join each key's spans that overlap or lie less than `pause` apart, adding up their sums.
+
+    For spans that come from here or from `events_to_spans`, the calendar bounds a key's window.
+    """
     in_order = Window.partitionBy(*key).orderBy("first_time", "last_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_run = F.when(F.col("first_time") - reach < F.lit(pause), 0).otherwise(1)
@@ -45,5 +48,5 @@ def unite_spans(
     )
 
 
-def _summed(names: Sequence[str]) -> list:
+def _summed(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_present
@@ -20,13 +20,12 @@ def latest_per_key(
     sends at most one row per key, however many versions a hot key has.
     """
     ties = [name for name in ties or rows.columns if name not in (*key, version)]
-    order = [f"`{version}` DESC NULLS FIRST", *(f"`{name}` ASC NULLS LAST" for name in ties)]
-    columns = ", ".join(f"`{name}`" for name in key)
-    # Sorts compare a prefix of their first column before anything else; a hash nearly always
+    # Sorts compare a prefix of their first column before anything else. A hash nearly always
     # settles it there, where a leading code with few values never would.
-    window = f"PARTITION BY xxhash64({columns}), {columns} ORDER BY {', '.join(order)}"
-    ranked = rows.withColumn("version_rank", F.expr(f"row_number() OVER ({window})"))
-    return ranked.where("version_rank = 1").drop("version_rank")
+    of_key = Window.partitionBy(F.xxhash64(*key), *key)
+    best_first = of_key.orderBy(F.desc_nulls_first(version), *map(F.asc_nulls_last, ties))
+    ranked = rows.withColumn("version_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("version_rank") == 1).drop("version_rank")
 
 
 def latest_per_complete_key(

@@ -2,6 +2,7 @@
 
 from farelake.models.staging import latest_trips
 from farelake.operators.versions import latest_per_complete_key
+from farelake.plans.upsert import upsert
 from farelake.schemas import LOAD_TIME, TRIP_KEY
 from farelake.sources.catalog import CORE, STAGING
 from farelake.sources.warehouse import Warehouse
@@ -9,7 +10,7 @@ from farelake.sources.warehouse import Warehouse
 
 def build_core(warehouse: Warehouse) -> None:
     """Replace the core table by a copy of staging. Both have one layout, so nothing is shuffled."""
-    warehouse[CORE].replace(warehouse[STAGING].read(), regroup=False)
+    warehouse.open(CORE).replace(warehouse.read(STAGING), grouped=True)
 
 
 def merge_core(warehouse: Warehouse) -> None:
@@ -18,8 +19,9 @@ def merge_core(warehouse: Warehouse) -> None:
     As in SQL, a trip key with a null matches nothing, so such a trip is inserted every time it
     is delivered.
     """
-    newer = warehouse[STAGING].read_newer(warehouse[CORE].mark())
-    warehouse[CORE].upsert(latest_per_complete_key(newer, TRIP_KEY, LOAD_TIME))
+    core = warehouse.open(CORE)
+    newer = warehouse.existing(STAGING).read_newer(core.mark())
+    upsert(core, latest_per_complete_key(newer, TRIP_KEY, LOAD_TIME))
 
 
 def merge_core_null_safe(warehouse: Warehouse) -> None:
@@ -27,6 +29,6 @@ def merge_core_null_safe(warehouse: Warehouse) -> None:
 
     Keys that have already piled up collapse too, so this writes the whole table again.
     """
-    core = warehouse[CORE]
-    newer = warehouse[STAGING].read_newer(core.mark())
+    core = warehouse.open(CORE)
+    newer = warehouse.existing(STAGING).read_newer(core.mark())
     core.replace(latest_trips(core.read().unionByName(newer)))

@@ -1,8 +1,10 @@
-"""Whole runs, made of the single jobs. A step that fails stops the run and skips what needs it."""
+"""Whole runs, made of the single jobs. Any of them can be started again after a stop."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,20 +13,75 @@ from farelake.plans.core import build_core, merge_core
 from farelake.plans.ingest import IngestReport, ingest, stamp_load_time
 from farelake.plans.staging import build_staging, merge_staging
 from farelake.plans.star import build_star_table, refresh_star, stored_star
-from farelake.quality.suite import suite_report
+from farelake.quality.checks import Check
+from farelake.quality.suite import QUALITY_REPORT, SUITE, suite_report
 from farelake.session import run_together
-from farelake.sources.catalog import CORE, DIM_DATE, FACT, STAGING, STAR
+from farelake.sources.catalog import CORE, DIM_DATE, FACT, RAW, STAGING, STAR
 from farelake.sources.warehouse import Warehouse
 
-QUALITY_REPORT = "quality_report"
+log = logging.getLogger(__name__)
 
-# The stored models, in layers that each need the one before.
+
+class _Model(NamedTuple):
+    name: str
+    inputs: set[str]
+    build: Callable[[Warehouse], object]
+
+
+class RebuildError(RuntimeError):
+    """Some models `failed`, and those that need them were `skipped`. The rest were built."""
+
+    def __init__(self, failed: Mapping[str, Exception], skipped: Collection[str]):
+        super().__init__(f"failed: {sorted(failed)}; skipped: {sorted(skipped)}")
+        self.failed, self.skipped = failed, skipped
+
+
+def growth_view(warehouse: Warehouse) -> DataFrame:
+    """Publish and return the weekly growth view over the stored fact and date dimension."""
+    return publish_weekly_growth(warehouse.read(FACT), warehouse.read(DIM_DATE))
+
+
+# The models of one layer need only those of earlier layers.
 _LAYERS = (
-    {STAGING.name: build_staging},
-    {CORE.name: build_core},
-    {spec.name: partial(build_star_table, spec=spec) for spec in STAR},
+    [_Model(STAGING.name, {RAW.name}, build_staging)],
+    [_Model(CORE.name, {STAGING.name}, build_core)],
+    [_Model(spec.name, {CORE.name}, partial(build_star_table, spec=spec)) for spec in STAR],
+    [_Model(GROWTH_VIEW, {FACT.name, DIM_DATE.name}, growth_view)],
 )
-MODEL_NAMES = (*(name for layer in _LAYERS for name in layer), GROWTH_VIEW)
+MODEL_NAMES = tuple(model.name for layer in _LAYERS for model in layer)
+
+
+def rebuild(
+    warehouse: Warehouse, run_time: datetime, models: Collection[str] = MODEL_NAMES
+) -> None:
+    """Build all models or the chosen ones afresh, in dependency order.
+
+    A model whose input failed is skipped and keeps its old content, the others are still built,
+    and RebuildError is raised at the end.
+    """
+    if unknown := set(models) - set(MODEL_NAMES):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {MODEL_NAMES}")
+    failed: dict[str, Exception] = {}
+    skipped: set[str] = set()
+
+    def attempt(model: _Model) -> None:
+        if any(name in failed or name in skipped for name in model.inputs):
+            skipped.add(model.name)
+            return
+        try:
+            model.build(warehouse)
+            log.info("built %s", model.name)
+        except Exception as error:
+            log.exception("could not build %s", model.name)
+            failed[model.name] = error
+
+    if STAGING.name in models:
+        stamp_load_time(warehouse, run_time)
+    for layer in _LAYERS:
+        chosen = (model for model in layer if model.name in models)
+        run_together(warehouse.spark, *(partial(attempt, model) for model in chosen))
+    if failed:
+        raise RebuildError(failed, skipped) from next(iter(failed.values()))
 
 
 def load_and_clean(
@@ -35,46 +92,35 @@ def load_and_clean(
     *,
     strict: bool = False,
 ) -> IngestReport:
-    """Bring the new files of a landing folder through raw and staging into the core table."""
+    """Bring the new files of a landing folder through raw and staging into the core table.
+
+    A step that fails stops the run. With `strict`, so does any unreadable number.
+    """
     report = ingest(warehouse, landing, run_time, inventory)
     merge_staging(warehouse, strict=strict)
     merge_core(warehouse)
     return report
 
 
-def rebuild(
-    warehouse: Warehouse, run_time: datetime, models: Collection[str] = MODEL_NAMES
-) -> DataFrame:
-    """Build all models or the chosen ones afresh, in dependency order, and return the view."""
-    if unknown := set(models) - set(MODEL_NAMES):
-        raise ValueError(f"unknown models {sorted(unknown)}; choose from {MODEL_NAMES}")
-    if STAGING.name in models:
-        stamp_load_time(warehouse, run_time)
-    for layer in _LAYERS:
-        chosen = [partial(build, warehouse) for name, build in layer.items() if name in models]
-        run_together(warehouse.spark, *chosen)
-    return growth_view(warehouse)
-
-
-def growth_view(warehouse: Warehouse) -> DataFrame:
-    """Publish and return the weekly growth view over the stored fact and date dimension."""
-    return publish_weekly_growth(warehouse[FACT].read(), warehouse[DIM_DATE].read())
-
-
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
+def check_warehouse(warehouse: Warehouse, suite: Iterable[Check] = SUITE) -> DataFrame:
     """Run the declared checks on the stored tables, and store and return their report."""
-    trips = (warehouse[STAGING].read(), warehouse[CORE].read())
-    return warehouse.save(QUALITY_REPORT, suite_report(*trips, stored_star(warehouse)))
+    trips = (warehouse.read(STAGING), warehouse.read(CORE))
+    return warehouse.save(QUALITY_REPORT, suite_report(*trips, stored_star(warehouse), suite))
 
 
 def run_cycle(
-    warehouse: Warehouse, landing: str, run_time: datetime, inventory: DataFrame | None = None
+    warehouse: Warehouse,
+    landing: str,
+    run_time: datetime,
+    inventory: DataFrame | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """One incremental cycle from CSV drop to the weekly growth view, which is returned.
 
     Failed checks are written to the quality report and do not stop the cycle.
     """
-    load_and_clean(warehouse, landing, run_time, inventory)
+    load_and_clean(warehouse, landing, run_time, inventory, strict=strict)
     refresh_star(warehouse)
     check_warehouse(warehouse)
     return growth_view(warehouse)

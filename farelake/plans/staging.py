@@ -1,62 +1,32 @@
 """The jobs that clean raw rows into the staging table."""
 
-import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
-from farelake.models.parsing import type_trips, unreadable_rows
-from farelake.models.repair import has_location, mean_passengers, passenger_fill, repair_trips
+from farelake.models.parsing import unreadable_rows
+from farelake.models.repair import passenger_fill
 from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_trips
-from farelake.operators.frames import from_records
+from farelake.operators.frames import union_labelled
 from farelake.operators.versions import latest_per_key
-from farelake.schemas import DOUBLE, LOAD_TIME, LONG, TIME, TRIP_KEY, schema
-from farelake.session import run_together, scratch_folder
-from farelake.sources.catalog import RAW, STAGING, UNREADABLE, UNSTAMPED
+from farelake.plans.upsert import merge_written, partitions_of
+from farelake.schemas import LOAD_TIME, TRIP_KEY
+from farelake.session import run_together
+from farelake.sources.catalog import RAW, STAGING, UNREADABLE, UNSTAMPED, month_partition
+from farelake.sources.table import Folders, Table
 from farelake.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-REPLAYED_LOAD = schema(
-    load_time=TIME,
-    passenger_fill=DOUBLE,
-    rows_updated=LONG,
-    rows_inserted=LONG,
-    rows_after=LONG,
-    passengers_after=DOUBLE,
-)
-
-
-def quarantine_unreadable(warehouse: Warehouse, raw: DataFrame, mark: datetime | None) -> None:
-    """Keep the unreadable rows of `raw`, which holds all that is newer than a mark or unstamped.
-
-    They replace what the quarantine has for the same loads, so a repeated run adds nothing.
-    """
-    quarantine = warehouse[UNREADABLE]
-    if mark is None:
-        quarantine.replace(unreadable_rows(raw))
-        return
-    settled = F.coalesce(F.col(LOAD_TIME) <= time_literal(mark), F.lit(False))
-    quarantine.rewrite(
-        quarantine.partitions_of(quarantine.read().where(~settled)),
-        lambda stored: stored.where(settled).unionByName(unreadable_rows(raw)),
-    )
-
 
 def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     """Replace the staging table by the latest clean version of every raw trip.
 
     There is no history to take a passenger count from, so zero passengers become null.
     """
-    raw = warehouse[RAW].read()
+    staging, raw = warehouse.open(STAGING), warehouse.read(RAW)
     trips = latest_trips(clean_trips(raw, strict=strict))
-    run_together(
-        warehouse.spark,
-        lambda: quarantine_unreadable(warehouse, raw, mark=None),
-        lambda: warehouse[STAGING].replace(trips),
-    )
+    staging.commit_whole(_write_with_quarantine(warehouse, trips, raw, mark=None))
 
 
 def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -66,12 +36,13 @@ def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     older loads need not be read at all. Unstamped rows are read because they count as latest:
     their trip waits until they are stamped. An empty table takes every trip.
     """
-    staging = warehouse[STAGING]
-    mark, fill = run_together(warehouse.spark, staging.mark, lambda: passenger_fill(staging.read()))
-    raw = _raw_since(warehouse, mark)
+    staging = warehouse.open(STAGING)
+    mark, fill = _mark_and_fill(staging)
+    raw = raw_since(warehouse, mark)
     winners = latest_trips(clean_trips(raw, fill, strict=strict))
-    quarantine_unreadable(warehouse, raw, mark)
-    staging.upsert(winners if mark is None else winners.where(f"{LOAD_TIME} IS NOT NULL"))
+    if mark is not None:
+        winners = winners.where(F.isnotnull(LOAD_TIME))
+    merge_written(staging, _write_with_quarantine(warehouse, winners, raw, mark))
 
 
 def backfill_month(warehouse: Warehouse, month: date) -> None:
@@ -80,66 +51,59 @@ def backfill_month(warehouse: Warehouse, month: date) -> None:
     This recovers trips that the incremental runs skipped. Newer loads are left out, so the mark
     stays and the regular run still takes them. On equal load times the raw row wins.
     """
-    staging = warehouse[STAGING]
-    mark, fill = run_together(warehouse.spark, staging.mark, lambda: passenger_fill(staging.read()))
+    staging, partition = warehouse.existing(STAGING), month_partition(month)
+    mark, fill = _mark_and_fill(staging)
     if mark is None:
         return
-    partition = month.year * 100 + month.month
-    passed = warehouse[RAW].read().where(F.col(LOAD_TIME) <= time_literal(mark))
-    recovered = clean_trips(passed, fill).where(f"{STAGING.partition} = {partition}")
+    passed = warehouse.read(RAW).where(F.col(LOAD_TIME) <= time_literal(mark))
+    recovered = clean_trips(passed, fill).where(STAGING.partition_of_row() == partition)
+    candidates = union_labelled({"raw": recovered, "stored": staging.read({partition})}, "origin")
+    rebuilt = latest_per_key(candidates, TRIP_KEY, LOAD_TIME, ties=["origin", *TRIP_CONTENT])
+    staging.commit(staging.write(rebuilt, grouped=True), replacing={partition})
 
-    def rebuilt(stored: DataFrame) -> DataFrame:
-        candidates = recovered.withColumn("is_stored", F.lit(False)).unionByName(
-            stored.withColumn("is_stored", F.lit(True))
-        )
-        return latest_per_key(candidates, TRIP_KEY, LOAD_TIME, ["is_stored", *TRIP_CONTENT])
 
-    staging.rewrite({partition}, rebuilt)
+def raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
+    """The raw rows that are newer than a mark or unstamped. Earlier months are not opened."""
+    raw = warehouse.existing(RAW)
+    if mark is None:
+        return raw.read()
+    earlier = {month for month in raw.folders().values() if month < month_partition(mark)}
+    return raw.read(excluding=earlier - {UNSTAMPED}).where(_is_waiting(mark))
 
 
-def replay_loads(warehouse: Warehouse) -> DataFrame:
-    """Merge a backlog one load at a time, and return a REPLAYED_LOAD row for each.
+def quarantine_unreadable(warehouse: Warehouse, raw: DataFrame, mark: datetime | None) -> None:
+    """Keep the unreadable rows among the `raw_since` a mark.
 
-    Every load's passenger fill thus sees the history that the earlier ones left. Each merge
-    moves the mark, so after a stop the job goes on with the first load not yet merged. The
-    backlog is typed only once, into a scratch table with a folder per day of loading.
+    They replace what the quarantine has for the same loads, so a repeated run adds nothing.
     """
-    spark, staging = warehouse.spark, warehouse[STAGING]
-    mark = staging.mark()
-    raw = _raw_since(warehouse, mark)
-    stamped = raw.where(f"{LOAD_TIME} IS NOT NULL")
-    typed = type_trips(stamped).where(has_location()).withColumn("load_day", F.to_date(LOAD_TIME))
-    backlog_path = f"{scratch_folder(spark, 'backlog')}/trips"
-    loads, before, *_ = run_together(
-        spark,
-        lambda: sorted(row[0] for row in stamped.select(LOAD_TIME).distinct().collect()),
-        lambda: _staging_totals(staging.read(), datetime.max),
+    quarantine, unreadable = warehouse.open(UNREADABLE), unreadable_rows(raw)
+    if mark is None or not quarantine.has_files():
+        quarantine.replace(unreadable)
+        return
+    touched = partitions_of(quarantine, quarantine.read().where(_is_waiting(mark)))
+    settled = quarantine.read(touched).where(~_is_waiting(mark))
+    quarantine.commit(quarantine.write(settled.unionByName(unreadable)), replacing=touched)
+
+
+def _is_waiting(mark: datetime) -> Column:
+    return F.isnull(LOAD_TIME) | (F.col(LOAD_TIME) > time_literal(mark))
+
+
+def _mark_and_fill(staging: Table) -> tuple[datetime | None, float | None]:
+    mark, fill = run_together(staging.spark, staging.mark, lambda: passenger_fill(staging.read()))
+    return mark, fill
+
+
+def _write_with_quarantine(
+    warehouse: Warehouse, trips: DataFrame, raw: DataFrame, mark: datetime | None
+) -> Folders:
+    """Write clean trips for staging while the unreadable rows go to quarantine.
+
+    Staging is committed only afterwards, so its mark never passes rows that were not kept.
+    """
+    written, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.open(STAGING).write(trips),
         lambda: quarantine_unreadable(warehouse, raw, mark),
-        lambda: typed.write.partitionBy("load_day").parquet(backlog_path),
     )
-    backlog = spark.read.schema(typed.schema).parquet(backlog_path)
-    report = []
-    for load in loads:
-        trips = backlog.where(F.col("load_day") == load.date()).drop("load_day")
-        trips = trips.where(F.col(LOAD_TIME) == time_literal(load))
-        staging.upsert(latest_trips(repair_trips(trips, before.fill)))
-        after = _staging_totals(staging.read(), load)
-        inserted = after.rows - before.rows
-        updated = after.rows_of_load - inserted
-        report.append((load, before.fill, updated, inserted, after.rows, after.passengers))
-        log.info("replayed load %s: %d rows updated, %d inserted", load, updated, inserted)
-        before = after
-    return from_records(spark, report, REPLAYED_LOAD)
-
-
-def _raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
-    return warehouse[RAW].read_newer(mark, or_partition=UNSTAMPED)
-
-
-def _staging_totals(trips: DataFrame, load: datetime) -> Row:
-    return trips.agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col(LOAD_TIME) == time_literal(load)).alias("rows_of_load"),
-        F.coalesce(F.sum("passenger_count"), F.lit(0.0)).alias("passengers"),
-        mean_passengers().alias("fill"),
-    ).first()
+    return written

@@ -13,13 +13,15 @@ from farelake.models.dimensions import dim_date, dim_location, dim_payment_type,
 from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
+from farelake.plans.upsert import upsert
 from farelake.session import run_together
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, STAR
 from farelake.sources.table import TableSpec
 from farelake.sources.warehouse import Warehouse
 
-MODELS = {
+# By table name, the function from clean trips to the table's stored columns.
+STAR_MODELS = {
     catalog.DIM_DATE.name: dim_date,
     catalog.DIM_LOCATION.name: dim_location,
     catalog.DIM_PAYMENT_TYPE.name: dim_payment_type,
@@ -39,19 +41,16 @@ class Refresh:
 
     def counts(self) -> DataFrame:
         """One row: the rows before, updated, inserted and after, and the new mark."""
-        old = self.before.selectExpr("false AS is_after", "NULL AS updated_ts")
-        totals = old.unionByName(self.after.selectExpr("true AS is_after", "updated_ts")).agg(
-            F.expr("count_if(NOT is_after) AS rows_before"),
-            F.expr("count_if(is_after) AS rows_after"),
-            F.count_if(F.col("is_after") & self._was_written()).alias("rows_written"),
-            F.expr("max(updated_ts) AS max_updated_ts"),
-        )
-        return totals.selectExpr(
-            "rows_before",
-            "rows_written - (rows_after - rows_before) AS rows_updated",
-            "rows_after - rows_before AS rows_inserted",
-            "rows_after",
-            "max_updated_ts",
+        both = union_labelled({"before": self.before, "after": self.after}, "state")
+        is_after = F.col("state") == "after"
+        before, after = F.count_if(~is_after), F.count_if(is_after)
+        written = F.count_if(is_after & self._was_written())
+        return both.agg(
+            before.alias("rows_before"),
+            (written - (after - before)).alias("rows_updated"),
+            (after - before).alias("rows_inserted"),
+            after.alias("rows_after"),
+            F.max("updated_ts").alias("max_updated_ts"),
         )
 
     def actions(self) -> DataFrame:
@@ -68,21 +67,21 @@ class Refresh:
 
 def build_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> None:
     """Replace one table of the star schema by its model over all trips of the source."""
-    rows = MODELS[spec.name](warehouse[source].read())
+    rows = STAR_MODELS[spec.name](warehouse.read(source))
     # Facts leave their scan grouped by pickup month already, as the trips are stored that way.
-    warehouse[spec].replace(rows, regroup=spec is not FACT)
+    warehouse.open(spec).replace(rows, grouped=spec is FACT)
 
 
 def refresh_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> Refresh:
     """Build one table if it is absent; else upsert the trips that are newer than its own mark."""
-    table = warehouse[spec]
+    table = warehouse.open(spec)
     before, mark = table.read(), table.mark()
     if table.exists():
-        rows = MODELS[spec.name](warehouse[source].read_newer(mark))
-        table.upsert(latest_facts(rows) if spec is FACT else rows)
+        rows = STAR_MODELS[spec.name](warehouse.existing(source).read_newer(mark))
+        upsert(table, latest_facts(rows) if spec is FACT else rows)
     else:
         build_star_table(warehouse, spec, source)
-    return Refresh(spec, mark, before, table.read())
+    return Refresh(spec, mark, before, warehouse.read(spec))
 
 
 def refresh_star(
@@ -98,20 +97,23 @@ def refresh_star(
 
 def stored_star(warehouse: Warehouse) -> Star:
     """The five stored tables."""
-    return Star(**{spec.name: warehouse[spec].read() for spec in STAR})
+    return Star(**{spec.name: warehouse.read(spec) for spec in STAR})
 
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
     """Per stored table, its rows, its different and null ids, and its mark."""
     summaries = {
-        spec.name: warehouse[spec]
-        .read()
-        .selectExpr(
-            "count(*) AS row_count",
-            f"count(DISTINCT {spec.key[0]}) AS distinct_ids",
-            f"count_if({spec.key[0]} IS NULL) AS null_ids",
-            "max(updated_ts) AS max_updated_ts",
+        spec.name: warehouse.read(spec).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*spec.key).alias("distinct_ids"),
+            F.count_if(F.isnull(*spec.key)).alias("null_ids"),
+            F.max("updated_ts").alias("max_updated_ts"),
         )
         for spec in STAR
     }
     return union_labelled(summaries, "table_name")
+
+
+def refresh_summary(refreshes: Iterable[Refresh]) -> DataFrame:
+    """Per refreshed table, its `Refresh.counts`."""
+    return union_labelled({one.spec.name: one.counts() for one in refreshes}, "table_name")

@@ -1,24 +1,32 @@
 """Kinds of data checks, and the report over a list of them.
 
-A check names its table; `tables` maps those names to DataFrames. A null fails only `not_null`.
+A check is a plain declaration that names its table; `tables` maps those names to DataFrames.
+A null fails only `not_null`.
 """
 
+import json
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import union_all
+from farelake.functions.columns import all_present, any_of, named
+from farelake.functions.numbers import sum_or_zero
+from farelake.operators.frames import from_records, union_all
+from farelake.schemas import INT, TEXT, schema
 
 Tables = Mapping[str, DataFrame]
 
 WHOLE_ROW = "*"
 
+_DECLARED = schema(check=INT, table_name=TEXT, check_name=TEXT, column_name=TEXT)
+
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """Where a check is attached, and what it is called."""
 
     table: str
@@ -30,44 +38,85 @@ class Check:
         """The check's name within its table, such as 'not_null:fare_amount'."""
         return self.name if self.column == WHOLE_ROW else f"{self.name}:{self.column}"
 
+    @abstractmethod
+    def offenders(self, tables: Tables) -> DataFrame:
+        """The rows that fail, or the values that do, each with its `row_count`."""
+
+    def failures(self) -> Column:
+        """The aggregate that counts the failures among the offenders."""
+        return F.count("*")
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that each row passes or fails by itself, by the SQL condition `fails`."""
+    """A check that each row passes or fails by itself, by the condition that `fails` gives.
+
+    Every failing row is one failure or, with `per_value`, every different value among them.
+    """
+
+    fails: Callable[[], Column]
+    per_value: bool = False
 
-    fails: str
+    def offenders(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.fails())
+
+    def failures(self) -> Column:
+        return F.count_distinct(self.column) if self.per_value else super().failures()
+
+
+@dataclass(frozen=True)
+class _Unique(Check):
+    key: tuple[str, ...]
+    nulls_equal: bool
 
     def offenders(self, tables: Tables) -> DataFrame:
-        """The rows that fail."""
-        return tables[self.table].where(self.fails)
+        rows = tables[self.table]
+        if not self.nulls_equal:
+            rows = rows.where(all_present(*self.key))
+        counts = rows.groupBy(*self.key).agg(F.count("*").alias("row_count"))
+        return counts.where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)
-class ValueCheck(Check):
-    """A check on values: `offenders` gives the failing ones, each with its `row_count`."""
+class _Relationship(Check):
+    parent: str
+    field: str
 
-    offenders: Callable[[Tables], DataFrame]
-    counts_rows: bool = False
+    def offenders(self, tables: Tables) -> DataFrame:
+        # Both sides are counted in one aggregation, so a hot value is shuffled as one row per task.
+        uses = tables[self.table].select(self.column, F.lit(False).alias("is_known"))
+        known = tables[self.parent].select(F.col(self.field), F.lit(True))
+        return (
+            uses.union(known)
+            .where(F.isnotnull(self.column))
+            .groupBy(self.column)
+            .agg(F.count("*").alias("row_count"), F.bool_or("is_known").alias("is_known"))
+            .where(~F.col("is_known"))
+            .drop("is_known")
+        )
+
+    def failures(self) -> Column:
+        return sum_or_zero("row_count")
 
 
 def not_null(table: str, column: str) -> RowCheck:
     """The column has a value."""
-    return RowCheck(table, "not_null", column, f"`{column}` IS NULL")
+    return RowCheck(table, "not_null", column, lambda: F.isnull(column))
 
 
 def non_zero(table: str, column: str) -> RowCheck:
     """The column is not 0."""
-    return RowCheck(table, "non_zero", column, f"`{column}` = 0")
+    return RowCheck(table, "non_zero", column, lambda: F.col(column) == 0)
 
 
 def between(table: str, column: str, low: float, high: float) -> RowCheck:
     """The column lies in a range, ends included."""
-    return RowCheck(table, "between", column, f"`{column}` NOT BETWEEN {low} AND {high}")
+    return RowCheck(table, "between", column, lambda: ~F.col(column).between(low, high))
 
 
 def expression_is_true(table: str, name: str, expression: str) -> RowCheck:
     """An SQL condition is not false."""
-    return RowCheck(table, name, WHOLE_ROW, f"NOT ({expression})")
+    return RowCheck(table, name, WHOLE_ROW, lambda: ~F.expr(expression))
 
 
 def pickup_before_dropoff(table: str, pickup: str, dropoff: str) -> RowCheck:
@@ -75,83 +124,91 @@ def pickup_before_dropoff(table: str, pickup: str, dropoff: str) -> RowCheck:
     return expression_is_true(table, "pickup_before_dropoff", f"`{pickup}` < `{dropoff}`")
 
 
-def accepted_values(table: str, column: str, values: Sequence) -> ValueCheck:
+def accepted_values(table: str, column: str, values: Sequence) -> RowCheck:
     """The column holds only listed values. Each other value is one failure."""
-
-    def offenders(tables: Tables) -> DataFrame:
-        return _tally(tables[table].where(~F.col(column).isin(*values)), column)
-
-    return ValueCheck(table, "accepted_values", column, offenders)
+    return RowCheck(
+        table, "accepted_values", column, lambda: ~F.col(column).isin(*values), per_value=True
+    )
 
 
-def unique(table: str, column: str) -> ValueCheck:
+def unique(table: str, column: str) -> Check:
     """No non-null value occurs twice. Each repeated value is one failure."""
-
-    def offenders(tables: Tables) -> DataFrame:
-        return _tally(_filled(tables[table], column), column).where("row_count > 1")
-
-    return ValueCheck(table, "unique", column, offenders)
+    return _Unique(table, "unique", column, (column,), nulls_equal=False)
 
 
-def unique_combination(table: str, columns: Sequence[str]) -> ValueCheck:
+def unique_combination(table: str, columns: Sequence[str]) -> Check:
     """No combination occurs twice, nulls being equal. Each repeated one is one failure."""
+    return _Unique(table, "unique_combination", WHOLE_ROW, tuple(columns), nulls_equal=True)
+
+
+def relationships(table: str, column: str, parent: str, field: str | None = None) -> Check:
+    """Every non-null value occurs in the parent's `field`. Each orphaned row is one failure."""
+    return _Relationship(table, "relationships", column, parent, field or column)
+
+
+_KINDS = {
+    kind.__name__: kind
+    for kind in (
+        not_null,
+        non_zero,
+        between,
+        expression_is_true,
+        pickup_before_dropoff,
+        accepted_values,
+        unique,
+        unique_combination,
+        relationships,
+    )
+}
 
-    def offenders(tables: Tables) -> DataFrame:
-        return _tally(tables[table], *columns).where("row_count > 1")
-
-    return ValueCheck(table, "unique_combination", WHOLE_ROW, offenders)
-
-
-def relationships(table: str, column: str, parent: str, field: str | None = None) -> ValueCheck:
-    """Every non-null value occurs in the parent's `field`. Each orphaned row is one failure.
-
-    Values are counted before the join, so a hot value reaches it as one row.
-    """
-
-    def offenders(tables: Tables) -> DataFrame:
-        known = tables[parent].selectExpr(f"`{field or column}` AS `{column}`")
-        return _tally(_filled(tables[table], column), column).join(known, column, "left_anti")
 
-    return ValueCheck(table, "relationships", column, offenders, counts_rows=True)
+def checks_from_json(text: str) -> list[Check]:
+    """Checks from a JSON list. Each entry has its `kind` and the arguments of that function."""
+    declared = []
+    for entry in json.loads(text):
+        if (kind := entry.pop("kind", None)) not in _KINDS:
+            raise ValueError(f"unknown kind of check {kind!r}; choose from {sorted(_KINDS)}")
+        declared.append(_KINDS[kind](**entry))
+    return declared
 
 
 def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     """One row per check: table_name, check_name, column_name, failures and passed.
 
-    All row checks of a table share a single scan and shuffle only their counts.
+    The checks that count failing rows share one scan per table and shuffle only their counts.
     """
-    results, row_checks = [], defaultdict(list)
-    for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks[check.table].append((check, f"count_if({check.fails})"))
+    numbered = dict(enumerate(checks))
+    if not numbered:
+        raise ValueError("no checks to run")
+    results, in_one_scan = [], defaultdict(dict)
+    for number, check in numbered.items():
+        if isinstance(check, RowCheck) and not check.per_value:
+            in_one_scan[check.table][number] = F.count_if(check.fails())
         else:
-            failures = "coalesce(sum(row_count), 0)" if check.counts_rows else "count(*)"
-            results.append(_outcomes(check.offenders(tables), [(check, failures)]))
-    results += [_outcomes(tables[table], counts) for table, counts in row_checks.items()]
-    return union_all(results).withColumn("passed", F.expr("failures = 0"))
+            results.append(_counted(check.offenders(tables), {number: check.failures()}))
+    results += [_counted(tables[table], counts) for table, counts in in_one_scan.items()]
+    counts = union_all(results)
+    records = [(number, one.table, one.name, one.column) for number, one in numbered.items()]
+    report = from_records(counts.sparkSession, records, _DECLARED).join(counts, "check")
+    return report.drop("check").withColumn("passed", F.col("failures") == 0)
 
 
 def with_failed_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
     """The rows that fail any check, with the sorted labels of those in `failed_checks`."""
-    checks = sorted(checks, key=lambda check: check.label)
-    labels = ", ".join(f"IF({check.fails}, '{check.label}', NULL)" for check in checks)
-    failing = rows.where(" OR ".join(f"({check.fails})" for check in checks))
-    return failing.withColumn("failed_checks", F.expr(f"concat_ws(',', {labels})"))
+    fails = [(check.label, check.fails()) for check in sorted(checks, key=lambda one: one.label)]
+    labels = F.concat_ws(",", *(F.when(condition, label) for label, condition in fails))
+    failing = rows.where(any_of(condition for _, condition in fails))
+    return failing.withColumn("failed_checks", labels)
 
 
-def _filled(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(f"`{column}` IS NOT NULL")
+def failing_rows_by(rows: DataFrame, group: str, checks: Iterable[RowCheck]) -> DataFrame:
+    """Per value of `group` and `check_label`, its `row_count` and the `failing_rows` among them."""
+    counts = {check.label: F.count_if(check.fails()) for check in checks}
+    totals = rows.groupBy(group).agg(*named(row_count=F.count("*"), **counts))
+    return totals.unpivot([group, "row_count"], None, "check_label", "failing_rows")
 
 
-def _tally(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.expr("count(*) AS row_count"))
-
-
-def _outcomes(rows: DataFrame, counts: Sequence[tuple[Check, str]]) -> DataFrame:
-    """A report row for each pair of a check and the SQL aggregate that counts its failures."""
-    outcomes = ", ".join(
-        f"struct('{check.table}' AS table_name, '{check.name}' AS check_name,"
-        f" '{check.column}' AS column_name, {failures} AS failures)"
-        for check, failures in counts
-    )
-    return rows.selectExpr(f"inline(array({outcomes}))")
+def _counted(rows: DataFrame, aggregates: Mapping[int, Column]) -> DataFrame:
+    """A row (`check`, `failures`) for each check number and its aggregate over some rows."""
+    failures = F.map_from_arrays(F.lit(list(aggregates)), F.array(*aggregates.values()))
+    return rows.agg(F.explode(failures).alias("check", "failures"))

@@ -3,41 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.plans.ingest import csv_files
 from farelake.schemas import LOAD_TIME, RAW_TRIP
 from farelake.sources.csv_lines import header_names
-
-
-def _with_line_totals(files: DataFrame, lines: DataFrame) -> DataFrame:
-    totals = lines.groupBy("file_id").agg(
-        F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line) + 1L) AS line_bytes")
-    )
-    return files.join(totals, "file_id", "left").fillna(0, ["line_count", "line_bytes"])
+from farelake.sources.landing import csv_files
 
 
 def csv_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The CSV files with their lines and bytes, and whether the load's pattern matches them."""
-    return _with_line_totals(csv_files(files), lines).selectExpr(
-        "filename",
-        "matches_pattern",
-        "line_count",
-        "line_bytes + coalesce(octet_length(header) + 1, 0) AS size_bytes",
-    )
+    size = F.zeroifnull(F.octet_length("header") + 1) + F.col("line_bytes")
+    listed = _with_line_totals(csv_files(files), lines)
+    return listed.select("filename", "matches_pattern", "line_count", size.alias("size_bytes"))
 
 
 def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     """How each header departs from the raw schema: missing, unknown, repeated or moved names."""
-    headers = files.where("header IS NOT NULL").withColumns(
-        {"names": header_names(), "known": F.lit(RAW_TRIP.names)}
-    )
-    return _with_line_totals(headers, lines).selectExpr(
+    names, known = F.col("names"), F.lit(RAW_TRIP.names)
+    missing = F.array_except(F.array_remove(known, LOAD_TIME), names)
+    unknown = F.filter(names, lambda name: ~F.array_contains(known, name))
+    repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
+    headers = files.where(F.isnotnull("header")).withColumn("names", header_names())
+    return _with_line_totals(headers, lines).select(
         "filename",
-        f"array_join(array_except(array_remove(known, '{LOAD_TIME}'), names), ',')"
-        " AS missing_columns",
-        "array_join(filter(names, name -> NOT array_contains(known, name)), ',')"
-        " AS unknown_columns",
-        "size(array_distinct(filter(names, (name, i) -> array_position(names, name) <= i)))"
-        " AS repeated_names",
-        "array_intersect(names, known) != array_intersect(known, names) AS reordered",
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.array_join(unknown, ",").alias("unknown_columns"),
+        F.size(F.array_distinct(repeats)).alias("repeated_names"),
+        (F.array_intersect(names, known) != F.array_intersect(known, names)).alias("reordered"),
         "line_count",
     )
+
+
+def _with_line_totals(files: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"), F.sum(F.octet_length("line") + 1).alias("line_bytes")
+    )
+    return files.join(totals, "file_id", "left").fillna(0, ["line_count", "line_bytes"])

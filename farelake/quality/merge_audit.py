@@ -1,52 +1,100 @@
 """What the next merges would do, and what earlier ones have missed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.times import date_key
+from farelake.functions.columns import all_present, named
+from farelake.functions.numbers import sum_or_zero
+from farelake.functions.times import date_key, elapsed_minutes
 from farelake.models.staging import TRIP_CONTENT, latest_trips
-from farelake.operators.merge import merge_conflicts, newer_than, same_key
-from farelake.operators.versions import latest_per_complete_key
-from farelake.schemas import LOAD_TIME, PICKUP, TRIP_KEY
-from farelake.sources.catalog import DIM_DATE, DIM_PAYMENT_TYPE, DIM_VENDOR
+from farelake.operators.frames import from_records, repeat_rows, union_labelled
+from farelake.operators.joins import Lookup, join_lookup
+from farelake.operators.materialize import checkpoint
+from farelake.operators.merge import matched_keys, merge_conflicts, newer_than
+from farelake.schemas import LOAD_TIME, PICKUP, TEXT, TRIP_KEY, schema
+from farelake.sources import catalog
+from farelake.sources.catalog import CORE, RAW, STAGING, STAR
 
+# Each layer's table, with the name of the one that feeds it.
+_FEEDS = ((RAW, None), (STAGING, RAW.name), (CORE, STAGING.name), *((t, CORE.name) for t in STAR))
 
-def rows_behind_mark(staged: DataFrame, core: DataFrame) -> DataFrame:
-    """Staging rows that core is 'missing' or has 'stale', and that no merge will take any more."""
-    passed = staged.where(F.col(LOAD_TIME) <= core.agg(F.max(LOAD_TIME)).scalar())
-    stored = core.groupBy(*TRIP_KEY).agg(F.max(LOAD_TIME).alias("core_timestamp"))
+
+def layer_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table given by name: its rows, loads and mark, and how far it lags the one that feeds it.
+
+    `rows_waiting` are the feeding table's rows that the next merge reads, and `hours_behind` is
+    the time between the two marks.
+    """
+    given = [(spec, feed) for spec, feed in _FEEDS if spec.name in tables]
+    load_times = {
+        spec.name: tables[spec.name].select(F.col(spec.load_time).alias("load"))
+        for spec, _ in given
+    }
+    loads = union_labelled(load_times, "table_name").groupBy("table_name", "load").count()
+    layers = from_records(
+        loads.sparkSession,
+        [(spec.name, feed) for spec, feed in given],
+        schema(table_name=TEXT, fed_by=TEXT),
+    )
+    own = (
+        layers.join(loads, "table_name", "left")
+        .groupBy(*layers.columns)
+        .agg(*named(row_count=sum_or_zero("count"), loads=F.count("load"), mark=F.max("load")))
+    )
+    is_waiting = F.isnull("mark") | (F.col("load") > F.col("mark"))
     return (
-        passed.alias("new")
-        .join(stored.alias("old"), same_key(TRIP_KEY, null_safe=True), "left")
-        .where(f"core_timestamp IS NULL OR core_timestamp < {LOAD_TIME}")
-        .selectExpr(
-            *(f"new.{name}" for name in (*TRIP_KEY, LOAD_TIME)),
-            "core_timestamp",
-            "IF(core_timestamp IS NULL, 'missing', 'stale') AS problem",
+        own.join(loads.withColumnRenamed("table_name", "fed_by"), "fed_by", "left")
+        .groupBy(*own.columns)
+        .agg(
+            sum_or_zero(F.when(is_waiting, F.col("count"))).alias("rows_waiting"),
+            (elapsed_minutes("mark", F.max("load")) / 60).alias("hours_behind"),
         )
     )
 
 
+def rows_behind_mark(staged: DataFrame, core: DataFrame) -> DataFrame:
+    """Staging rows that core is 'missing' or has 'stale', and that no merge will take any more.
+
+    Both sides are grouped before they are joined, so a hot key meets the join once per load.
+    """
+    trip, stored_at = F.struct(*TRIP_KEY).alias("trip"), F.col("core_timestamp")
+    passed = staged.where(F.col(LOAD_TIME) <= core.agg(F.max(LOAD_TIME)).scalar())
+    problem = F.when(stored_at.isNull(), "missing").when(stored_at < F.col(LOAD_TIME), "stale")
+    behind = (
+        passed.groupBy(trip, LOAD_TIME)
+        .agg(F.count("*").alias("copies"))
+        .join(core.groupBy(trip).agg(F.max(LOAD_TIME).alias("core_timestamp")), "trip", "left")
+        .select("trip.*", LOAD_TIME, stored_at, problem.alias("problem"), "copies")
+        .where(F.isnotnull("problem"))
+    )
+    return repeat_rows(checkpoint(behind), "copies")
+
+
 def change_feed(staged: DataFrame, core: DataFrame) -> DataFrame:
-    """For each row the next core merge takes: its action, changed columns and change in revenue."""
-    source = latest_per_complete_key(newer_than(staged, core, LOAD_TIME), TRIP_KEY, LOAD_TIME)
-    differences = ", ".join(f"IF(new.{c} <=> old.{c}, NULL, '{c}')" for c in TRIP_CONTENT)
+    """For each row the next core merge takes: its action, changed columns and change in revenue.
+
+    As in the merge itself, keys alone are matched first, so only core rows that change are ranked.
+    """
+    newer, complete = newer_than(staged, core, LOAD_TIME), all_present(*TRIP_KEY)
+    matched = join_lookup(core, Lookup.of(matched_keys(core, newer, TRIP_KEY)), TRIP_KEY, "semi")
+    old_rows = latest_trips(matched).select(*TRIP_KEY, F.struct(*TRIP_CONTENT).alias("old"))
     compared = (
-        source.alias("new")
-        .join(latest_trips(core).alias("old"), same_key(TRIP_KEY), "left")
-        .selectExpr(
-            *(f"new.{name}" for name in (*TRIP_KEY, LOAD_TIME)),
-            "old.vendor_id IS NULL AS is_new",
-            f"IF(old.vendor_id IS NULL, '', concat_ws(',', {differences})) AS changed_columns",
-            "coalesce(new.total_amount, 0) - coalesce(old.total_amount, 0) AS total_change",
-        )
+        latest_trips(newer.where(complete))
+        .join(old_rows, list(TRIP_KEY), "left")
+        .unionByName(newer.where(~complete), allowMissingColumns=True)
     )
-    return compared.selectExpr(
+    differences = (F.when(~F.equal_null(name, f"old.{name}"), name) for name in TRIP_CONTENT)
+    changed = F.when(F.isnull("old"), "").otherwise(F.concat_ws(",", *differences))
+    action = F.when(F.isnull("old"), "insert").when(F.col("changed_columns") == "", "unchanged")
+    total_change = F.zeroifnull("total_amount") - F.zeroifnull("old.total_amount")
+    return compared.withColumn("changed_columns", changed).select(
         *TRIP_KEY,
         LOAD_TIME,
-        "IF(is_new, 'insert', IF(changed_columns = '', 'unchanged', 'update')) AS action",
+        action.otherwise("update").alias("action"),
         "changed_columns",
-        "CAST(total_change AS DECIMAL(11, 2)) AS total_change",
+        total_change.cast("decimal(11,2)").alias("total_change"),
     )
 
 
@@ -57,14 +105,12 @@ def dimension_rows_per_load(trips: DataFrame) -> DataFrame:
     why the stored dimensions keep only each id's last load.
     """
     ids = {
-        DIM_DATE.name: date_key(PICKUP),
-        DIM_PAYMENT_TYPE.name: F.col("payment_type"),
-        DIM_VENDOR.name: F.col("vendor_id"),
+        catalog.DIM_DATE.name: date_key(PICKUP),
+        catalog.DIM_PAYMENT_TYPE.name: F.col("payment_type"),
+        catalog.DIM_VENDOR.name: F.col("vendor_id"),
     }
     return (
-        trips.groupBy(
-            F.col(LOAD_TIME).alias("updated_ts"), *(id_.alias(name) for name, id_ in ids.items())
-        )
+        trips.groupBy(*named(updated_ts=F.col(LOAD_TIME), **ids))
         .agg(F.count("*").alias("trips"))
         .unpivot(["updated_ts", "trips"], list(ids), "dimension", "id")
         .groupBy("dimension", "id", "updated_ts")

@@ -7,12 +7,13 @@ records of one square are linked, a record can only link to the squares around i
 sweep per two neighbouring squares tells whether any link joins them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present
+from farelake.functions.columns import ColumnOrName, all_present, named
 from farelake.functions.times import clock_micros, clock_slot, is_known
 from farelake.operators.graphs import connected_components
+from farelake.operators.joins import Lookup, join_lookup
 from farelake.operators.materialize import checkpoint
 from farelake.schemas import DROPOFF, PICKUP, PICKUP_POINT, TRIP_KEY
 
@@ -33,33 +34,25 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 10) -> Data
     """
     usable = trips.where(all_present(*PICKUP_POINT) & is_known(PICKUP, DROPOFF)).select(*_RECORD)
     width = tolerance_seconds * 1_000_000
-    records = checkpoint(
-        _with_company(usable, tolerance_seconds)
-        .distinct()
-        .withColumns({"start": clock_micros(PICKUP), "end": clock_micros(DROPOFF)})
-        .selectExpr(
-            *_RECORD,
-            f"concat_ws('|', {', '.join(_SITE)}) AS site",
-            f"start DIV {width} AS x",
-            f"end DIV {width} AS y",
-            f"start % {width} AS x_offset",
-            f"end % {width} AS y_offset",
-        )
+    place = named(
+        site=F.concat_ws("|", *_SITE),
+        x=clock_slot(PICKUP, tolerance_seconds),
+        y=clock_slot(DROPOFF, tolerance_seconds),
+        x_offset=clock_micros(PICKUP) % width,
+        y_offset=clock_micros(DROPOFF) % width,
     )
-    components = connected_components(_linked_squares(records))
-    members = (
-        records.withColumn("node", F.expr(_square("x", "y")))
-        .join(components, "node", "left")
-        .select(*_RECORD, F.coalesce("component", "node").alias("group"))
+    records = checkpoint(_with_company(usable, tolerance_seconds).distinct().select("*", *place))
+    components = Lookup.of(connected_components(_linked_squares(records)))
+    in_squares = records.withColumn("node", _square("x", "y"))
+    members = join_lookup(in_squares, components, ["node"], "left").select(
+        *_RECORD, F.coalesce("component", "node").alias("group")
     )
-    groups = (
-        members.groupBy("group")
-        .agg(F.min(F.struct(PICKUP, DROPOFF)).alias("first"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    return members.join(checkpoint(groups), "group").selectExpr(
-        *_RECORD, f"first.{PICKUP} AS group_pickup", f"first.{DROPOFF} AS group_dropoff", "group_size"
+    first = F.min(F.struct(PICKUP, DROPOFF))
+    groups = members.groupBy("group").agg(
+        *named(group_pickup=first[PICKUP], group_dropoff=first[DROPOFF], group_size=F.count("*"))
     )
+    several = Lookup.of(groups.where(F.col("group_size") > 1))
+    return join_lookup(members, several, ["group"], "inner").drop("group")
 
 
 def _with_company(trips: DataFrame, seconds: int) -> DataFrame:
@@ -69,13 +62,17 @@ def _with_company(trips: DataFrame, seconds: int) -> DataFrame:
     collisions and the ends of stretches only keep a few more than needed.
     """
     slotted = trips.withColumns({"site": F.xxhash64(*_SITE), "slot": clock_slot(PICKUP, seconds)})
-    stretch = f"OVER (PARTITION BY site, slot DIV {_SLOTS_PER_STRETCH} ORDER BY slot)"
+    slot = F.col("slot")
+    stretch = Window.partitionBy("site", F.floor(slot / _SLOTS_PER_STRETCH)).orderBy(slot)
     has_company = (
-        f"count > 1 OR lag(slot) {stretch} = slot - 1 OR lead(slot) {stretch} = slot + 1"
-        f" OR (slot + 1) % {_SLOTS_PER_STRETCH} <= 1"
+        (F.col("count") > 1)
+        | (F.lag(slot).over(stretch) == slot - 1)
+        | (F.lead(slot).over(stretch) == slot + 1)
+        | (slot % _SLOTS_PER_STRETCH).isin(0, _SLOTS_PER_STRETCH - 1)
     )
-    slots = slotted.groupBy("site", "slot").count().withColumn("has_company", F.expr(has_company))
-    return slotted.join(slots.where("has_company"), ["site", "slot"], "left_semi").select(*_RECORD)
+    slots = slotted.groupBy("site", "slot").count().withColumn("has_company", has_company)
+    shared = Lookup.of(slots.where("has_company").select("site", "slot"))
+    return join_lookup(slotted, shared, ["site", "slot"], "semi").select(*_RECORD)
 
 
 def _linked_squares(records: DataFrame) -> DataFrame:
@@ -88,26 +85,30 @@ def _linked_squares(records: DataFrame) -> DataFrame:
     running minimum finds. Equal offsets are merged first, which bounds a sweep by the clock's
     resolution.
     """
-    roles = ", ".join(
-        f"struct({dx} AS dx, {dy} AS dy, {far} AS far)" for dx, dy in _STEPS for far in (0, 1)
-    )
+    roles = [
+        F.struct(*named(dx=F.lit(dx), dy=F.lit(dy), is_far=F.lit(is_far)))
+        for dx, dy in _STEPS
+        for is_far in (False, True)
+    ]
+    x, y, dx, dy, is_far = map(F.col, ("x", "y", "dx", "dy", "is_far"))
+    steps_back, height = is_far.cast("int"), dy * F.col("y_offset")
     pair = ("site", "x", "y", "dx", "dy")
     sweep = Window.partitionBy(*pair).orderBy("along")
     return (
-        records.selectExpr("*", f"inline(array({roles}))")
-        .withColumns({"x": F.expr("x - far * dx"), "y": F.expr("y - far * dy")})
-        .groupBy(*pair, F.expr("dx * x_offset AS along"))
+        records.select("*", F.inline(F.array(*roles)))
+        .withColumns({"x": x - steps_back * dx, "y": y - steps_back * dy})
+        .groupBy(*pair, (dx * F.col("x_offset")).alias("along"))
         .agg(
-            F.expr("max(IF(far = 0, dy * y_offset, NULL)) AS highest_near"),
-            F.expr("min(IF(far = 1, dy * y_offset, NULL)) AS lowest_far"),
+            F.max(F.when(~is_far, height)).alias("highest_near"),
+            F.min(F.when(is_far, height)).alias("lowest_far"),
         )
         .withColumn("lowest_far", F.min("lowest_far").over(sweep))
-        .where("lowest_far <= highest_near")
+        .where(F.col("lowest_far") <= F.col("highest_near"))
         .select(*pair)
         .distinct()
-        .selectExpr(f"{_square('x', 'y')} AS src", f"{_square('x + dx', 'y + dy')} AS dst")
+        .select(*named(src=_square(x, y), dst=_square(x + dx, y + dy)))
     )
 
 
-def _square(x: str, y: str) -> str:
-    return f"concat_ws('|', site, {x}, {y})"
+def _square(x: ColumnOrName, y: ColumnOrName) -> Column:
+    return F.concat_ws("|", "site", x, y)

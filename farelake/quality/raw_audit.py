@@ -1,23 +1,17 @@
 """What the raw table holds, and what cleaning does to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_non_zero, all_present
+from farelake.functions.columns import all_non_zero, all_present, any_of, named
 from farelake.functions.geo import great_circle_km
-from farelake.functions.numbers import NUMBER_PATTERN
+from farelake.functions.numbers import NUMBER_PATTERN, sum_or_zero
 from farelake.functions.times import elapsed_minutes, has_plausible_duration, is_known, week_start
-from farelake.models.parsing import (
-    NUMBER_COLUMNS,
-    read_numbers,
-    type_trips,
-    typed_columns,
-    value_of,
-)
-from farelake.models.repair import REPAIRS, estimated_minutes, has_location, repair_trips
+from farelake.models.parsing import NUMBER_COLUMNS, as_typed, read_numbers, type_trips, value_of
+from farelake.models.repair import estimated_minutes, has_location, repair_trips, repairs
 from farelake.models.staging import clean_trips
 from farelake.operators.frames import filter_in_place
-from farelake.operators.materialize import checkpoint
+from farelake.operators.materialize import scratch_table
 from farelake.operators.percentiles import exact_percentiles
 from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP, RAW_TRIP, TEXT, TRIP_KEY
 
@@ -26,18 +20,20 @@ LONGEST_MILE_BAND = 20
 
 def cast_failures(raw: DataFrame) -> DataFrame:
     """Each unreadable text by column, with its `reason`, its rows and the loads it came in."""
-    texts = ", ".join(f"'{name}', {name}, {value_of(name)} IS NULL" for name in NUMBER_COLUMNS)
-    is_number = F.col("raw_value").rlike(NUMBER_PATTERN)
-    reason = F.when(~is_number, "not_a_number").when(is_number & F.col("is_lost"), "overflow")
+    cells = [
+        F.struct(*named(raw_value=F.col(name), is_lost=F.isnull(value_of(name)))).alias(name)
+        for name in NUMBER_COLUMNS
+    ]
+    is_number = F.col("cell.raw_value").rlike(NUMBER_PATTERN)
+    reason = F.when(~is_number, "not_a_number").when(is_number & F.col("cell.is_lost"), "overflow")
     return (
         read_numbers(raw)
-        .where("NOT readable")
-        .selectExpr(
-            LOAD_TIME, f"stack({len(NUMBER_COLUMNS)}, {texts}) AS (column_name, raw_value, is_lost)"
-        )
+        .where(~F.col("readable"))
+        .select(LOAD_TIME, *cells)
+        .unpivot(LOAD_TIME, None, "column_name", "cell")
         .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
-        .groupBy("column_name", "raw_value", "reason")
+        .where(F.isnotnull("reason"))
+        .groupBy("column_name", "cell.raw_value", "reason")
         .agg(
             F.count("*").alias("row_count"),
             F.min(LOAD_TIME).alias("first_load"),
@@ -47,59 +43,63 @@ def cast_failures(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per load and text column: nulls, different values, the longest and the most frequent."""
-    text_columns = [column.name for column in RAW_TRIP if column.dataType == TEXT]
+    """Per load and text column: nulls, different values, the longest and the most frequent.
+
+    Values are counted on the map side, under their column's number, which hashes faster than its
+    name. Everything else follows from those counts.
+    """
+    names = [column.name for column in RAW_TRIP if column.dataType == TEXT]
+    uses, has_value = F.col("uses"), F.isnotnull("value")
     return (
-        raw.unpivot(LOAD_TIME, text_columns, "column_name", "value")
-        .groupBy(LOAD_TIME, "column_name", "value")
+        raw.select(LOAD_TIME, F.posexplode(F.array(*names)).alias("column", "value"))
+        .groupBy(LOAD_TIME, "column", "value")
         .agg(F.count("*").alias("uses"))
-        .groupBy(LOAD_TIME, "column_name")
+        .groupBy(LOAD_TIME, F.get(F.lit(names), F.col("column")).alias("column_name"))
         .agg(
-            F.expr("sum(uses) AS row_count"),
-            F.expr("sum(IF(value IS NULL, uses, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr("min(IF(value IS NULL, NULL, struct(-uses, value))).value AS top_value"),
-            F.expr("max(IF(value IS NULL, 0, uses)) AS top_count"),
+            F.sum(uses).alias("row_count"),
+            sum_or_zero(F.when(~has_value, uses)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
+            F.min(F.when(has_value, F.struct(-uses, "value")))["value"].alias("top_value"),
+            F.max(F.when(has_value, uses).otherwise(0)).alias("top_count"),
         )
     )
 
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:
     """Per load, how many rows are unreadable, without location, duplicate, superseded or kept."""
-    trips = repair_trips(read_numbers(raw).selectExpr("readable", *typed_columns()))
-    trips = trips.withColumn("remains", F.col("readable") & has_location())
+
+    def rows_that(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("copies")))
+
+    readable, remains, is_latest = map(F.col, ("readable", "remains", "is_latest"))
     # Dropped rows lose their key, so that the map side folds them into two rows per load.
-    key = [F.expr(f"IF(remains, {name}, NULL) AS {name}") for name in TRIP_KEY]
+    key = [F.when(remains, F.col(name)).alias(name) for name in TRIP_KEY]
     newest_first = Window.partitionBy(*TRIP_KEY).orderBy(F.desc_nulls_first(LOAD_TIME))
     return (
-        trips.groupBy(*key, LOAD_TIME, "readable", "remains")
+        repair_trips(as_typed(read_numbers(raw), "readable"))
+        .withColumn("remains", readable & has_location())
+        .groupBy(*key, LOAD_TIME, readable, remains)
         .agg(F.count("*").alias("copies"))
         .withColumn("is_latest", F.row_number().over(newest_first) == 1)
         .groupBy(LOAD_TIME)
         .agg(
-            F.expr("sum(copies) AS raw_rows"),
-            F.expr("sum(IF(readable, 0, copies)) AS unreadable"),
-            F.expr("sum(IF(readable AND NOT remains, copies, 0)) AS invalid_location"),
-            F.expr("sum(IF(remains, copies - 1, 0)) AS duplicate_in_load"),
-            F.expr("count_if(remains AND NOT is_latest) AS superseded"),
-            F.expr("count_if(remains AND is_latest) AS kept"),
+            F.sum("copies").alias("raw_rows"),
+            rows_that(~readable).alias("unreadable"),
+            rows_that(readable & ~remains).alias("invalid_location"),
+            (rows_that(remains) - F.count_if(remains)).alias("duplicate_in_load"),
+            F.count_if(remains & ~is_latest).alias("superseded"),
+            F.count_if(remains & is_latest).alias("kept"),
         )
     )
 
 
 def repair_impact(raw: DataFrame) -> DataFrame:
     """Per vendor as sent, how many trips each repair applies to, and how many need any."""
-    any_repair = " OR ".join(f"({rule})" for rule in ("vendor_id IS NULL", *REPAIRS.values()))
-    return (
-        type_trips(raw)
-        .groupBy("vendor_id")
-        .agg(
-            F.expr("count(*) AS trips"),
-            *(F.expr(f"count_if({rule}) AS {name}") for name, rule in REPAIRS.items()),
-            F.expr(f"count_if({any_repair}) AS any_repair"),
-        )
-    )
+    applies = repairs()
+    applies["any_repair"] = F.isnull("vendor_id") | any_of(applies.values())
+    counts = (F.count_if(condition).alias(name) for name, condition in applies.items())
+    return type_trips(raw).groupBy("vendor_id").agg(F.count("*").alias("trips"), *counts)
 
 
 def repair_backtest(raw: DataFrame) -> DataFrame:
@@ -107,27 +107,28 @@ def repair_backtest(raw: DataFrame) -> DataFrame:
 
     A `median_distance_ratio` above 1 shows that the distance rule puts kilometres among miles.
     """
-    sound = F.expr("trip_distance > 0") & has_plausible_duration() & all_non_zero(*COORDINATES)
-    trials = checkpoint(
+    distance = F.col("trip_distance")
+    sound = (distance > 0) & has_plausible_duration() & all_non_zero(*COORDINATES)
+    trials = scratch_table(
         filter_in_place(type_trips(raw), sound).select(
-            F.expr(f"int(least(floor(trip_distance), {LONGEST_MILE_BAND})) AS mile_band"),
+            F.least(F.floor(distance), F.lit(LONGEST_MILE_BAND)).cast("int").alias("mile_band"),
             (estimated_minutes() - elapsed_minutes()).alias("error"),
-            (great_circle_km() / F.col("trip_distance")).alias("ratio"),
+            (great_circle_km() / distance).alias("ratio"),
         )
     )
     errors = trials.groupBy("mile_band").agg(
-        F.expr("count(*) AS trips"),
-        F.expr("avg(abs(error)) AS mean_abs_error"),
-        F.expr("count_if(error < 0) AS too_short"),
+        F.count("*").alias("trips"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.count_if(F.col("error") < 0).alias("too_short"),
     )
-    medians = exact_percentiles(trials, ["mile_band"], "ratio", [50])
-    return errors.join(medians.selectExpr("mile_band", "p50 AS median_distance_ratio"), "mile_band")
+    medians = exact_percentiles(trials, ["mile_band"], "ratio", [50]).drop("value_count")
+    return errors.join(medians.withColumnRenamed("p50", "median_distance_ratio"), "mile_band")
 
 
 def weekly_restatements(raw: DataFrame) -> DataFrame:
     """Per pickup week and load, the trips first seen in that load and the week's count so far."""
     week = Window.partitionBy("week_start_date")
-    deliveries = clean_trips(raw.where(f"{LOAD_TIME} IS NOT NULL"))
+    deliveries = clean_trips(raw.where(F.isnotnull(LOAD_TIME)))
     return (
         filter_in_place(deliveries, all_present(*TRIP_KEY) & is_known(PICKUP))
         .groupBy(*TRIP_KEY)

@@ -23,7 +23,8 @@ compared AS (
             IF(s.tolls_amount IS DISTINCT FROM c.tolls_amount, 'tolls_amount', NULL),
             IF(s.improvement_surcharge IS DISTINCT FROM c.improvement_surcharge,
                 'improvement_surcharge', NULL),
-            IF(s.total_amount IS DISTINCT FROM c.total_amount, 'total_amount', NULL)) AS differences,
+            IF(s.total_amount IS DISTINCT FROM c.total_amount, 'total_amount', NULL)
+        ) AS differences,
         coalesce(s.total_amount, 0) - coalesce(c.total_amount, 0) AS total_change
     FROM $core_merge_source s
     LEFT JOIN $latest_versions c

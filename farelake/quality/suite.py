@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.labels import VENDORS
@@ -15,10 +15,12 @@ from farelake.quality.checks import Check, RowCheck
 from farelake.schemas import CLEAN_TRIP, COORDINATES, DROPOFF, LOAD_TIME, PICKUP, TRIP_KEY
 from farelake.sources.catalog import CORE, DIM_DATE, DIMENSIONS, FACT, STAGING
 
+QUALITY_REPORT = "quality_report"
+
 MAX_PASSENGERS = 9
 
-# The dimension columns that no not-null check is declared for.
-_UNCHECKED = ("location_id", "week_start_date", "week_end_date")
+# The columns that no not-null check is declared for.
+_OPTIONAL = ("passenger_count", "location_id", "week_start_date", "week_end_date")
 
 
 def _trip_checks(table: str) -> Iterator[Check]:
@@ -27,15 +29,14 @@ def _trip_checks(table: str) -> Iterator[Check]:
     yield checks.accepted_values(table, "vendor_id", list(VENDORS))
     yield checks.between(table, "passenger_count", 0, MAX_PASSENGERS)
     yield from (checks.non_zero(table, name) for name in COORDINATES)
-    required = (name for name in CLEAN_TRIP.names if name != "passenger_count")
-    yield from (checks.not_null(table, name) for name in required)
+    yield from (checks.not_null(table, name) for name in CLEAN_TRIP.names if name not in _OPTIONAL)
 
 
 def _star_checks() -> Iterator[Check]:
     for dimension in DIMENSIONS:
         yield checks.unique(dimension.name, *dimension.key)
         yield checks.relationships(FACT.name, *dimension.key, dimension.name)
-        required = (name for name in dimension.schema.names if name not in _UNCHECKED)
+        required = (name for name in dimension.schema.names if name not in _OPTIONAL)
         yield from (checks.not_null(dimension.name, name) for name in required)
 
 
@@ -46,6 +47,8 @@ def _view_checks() -> Iterator[Check]:
 
 SUITE = (*_trip_checks(STAGING.name), *_trip_checks(CORE.name), *_star_checks(), *_view_checks())
 
+_ON_EACH_TRIP = [check for check in _trip_checks(CORE.name) if isinstance(check, RowCheck)]
+
 
 def suite_report(
     staged: DataFrame, core: DataFrame, star: Star, suite: Iterable[Check] = SUITE
@@ -58,14 +61,30 @@ def suite_report(
 
 def failing_trips(trips: DataFrame) -> DataFrame:
     """The key and load of each trip that fails a check on its own, with its `failed_checks`."""
-    declared = [check for check in _trip_checks(CORE.name) if isinstance(check, RowCheck)]
-    vendors = RowCheck(CORE.name, "accepted_values", "vendor_id", f"vendor_id NOT IN {(*VENDORS,)}")
-    failing = checks.with_failed_checks(trips, [*declared, vendors])
+    failing = checks.with_failed_checks(trips, _ON_EACH_TRIP)
     return failing.select(*TRIP_KEY, LOAD_TIME, "failed_checks")
 
 
+def failures_by_load(trips: DataFrame) -> DataFrame:
+    """Per load and row-level check, its failure rate beside that of all earlier loads.
+
+    The suite says that a check fails; this says which delivery made it so.
+    """
+    by_load = Window.partitionBy("check_label").orderBy(LOAD_TIME)
+    earlier = by_load.rowsBetween(Window.unboundedPreceding, -1)
+    return checks.failing_rows_by(trips, LOAD_TIME, _ON_EACH_TRIP).withColumns(
+        {
+            "failure_rate": F.col("failing_rows") / F.col("row_count"),
+            "earlier_rate": F.sum("failing_rows").over(earlier) / F.sum("row_count").over(earlier),
+        }
+    )
+
+
 def repeated_trip_keys(trips: DataFrame) -> DataFrame:
-    """The trip keys with several rows. `distinct_rows` is 1 if those are all copies."""
+    """The trip keys with several rows. `distinct_rows` is 1 if those are all copies.
+
+    Whole rows are grouped first, which spreads a hot key's different rows over all tasks.
+    """
     return (
         trips.groupBy(*trips.columns)
         .agg(F.count("*").alias("copies"))
@@ -76,23 +95,28 @@ def repeated_trip_keys(trips: DataFrame) -> DataFrame:
             F.min(LOAD_TIME).alias("first_load"),
             F.max(LOAD_TIME).alias("last_load"),
         )
-        .where("row_count > 1")
+        .where(F.col("row_count") > 1)
     )
 
 
 def trips_out_of_order(trips: DataFrame) -> DataFrame:
     """The trips that do not end after they start, by `kind`: placeholder, equal or reversed."""
-    failing = checks.pickup_before_dropoff(CORE.name, PICKUP, DROPOFF).offenders({CORE.name: trips})
-    kind = F.when(is_known(PICKUP, DROPOFF), F.expr(f"IF({PICKUP} = {DROPOFF}, 'equal', 'reversed')"))
-    return failing.select(*TRIP_KEY, DROPOFF, kind.otherwise("placeholder").alias("kind"))
+    kind = (
+        F.when(~is_known(PICKUP, DROPOFF), "placeholder")
+        .when(F.col(PICKUP) == F.col(DROPOFF), "equal")
+        .otherwise("reversed")
+    )
+    failing = trips.where(checks.pickup_before_dropoff(CORE.name, PICKUP, DROPOFF).fails())
+    return failing.select(*TRIP_KEY, DROPOFF, kind.alias("kind"))
 
 
 def orphan_facts(star: Star) -> DataFrame:
     """Per dimension, the ids that facts use and it lacks, with their number of `fact_rows`."""
-    orphans = {
-        dimension.name: checks.relationships(FACT.name, *dimension.key, dimension.name)
-        .offenders(star._asdict())
-        .selectExpr(f"string({dimension.key[0]}) AS missing_id", "row_count AS fact_rows")
-        for dimension in DIMENSIONS
-    }
+    orphans = {}
+    for dimension in DIMENSIONS:
+        check = checks.relationships(FACT.name, *dimension.key, dimension.name)
+        orphans[dimension.name] = check.offenders(star._asdict()).select(
+            F.col(check.column).cast("string").alias("missing_id"),
+            F.col("row_count").alias("fact_rows"),
+        )
     return union_labelled(orphans, "dimension")

@@ -9,6 +9,7 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 CENTS = T.DecimalType(10, 2)
+MONEY_SUM = T.DecimalType(20, 2)
 DEGREES = T.DecimalType(18, 15)
 
 PICKUP = "tpep_pickup_datetime"
@@ -111,3 +112,13 @@ FACT_TRIP = schema(
     trip_speed_mph=DOUBLE,
     updated_ts=TIME,
 )
+
+WEEKLY_GROWTH = schema(
+    year_num=INT,
+    month_num=INT,
+    week_num=INT,
+    week_start_date=DATE,
+    week_end_date=DATE,
+    total_trips=LONG,
+    wow_growth_rate=DOUBLE,
+)

@@ -1,17 +1,23 @@
 """The warehouse's tables, with their keys and layouts."""
 
+from datetime import date
+
 from farelake import schemas
 from farelake.schemas import DEGREES, DROPOFF, LOAD_TIME, PICKUP, TIME, TRIP_KEY, schema
-from farelake.sources.table import TableSpec
+from farelake.sources.table import NULL_PARTITION, TableSpec
+
+# In tables laid out by load time, the partition of the rows that have none yet.
+UNSTAMPED = NULL_PARTITION
+
 
-# Partitions of rows that have no load time yet, and of raw rows that came in by no known batch.
-UNSTAMPED = -1
-NO_BATCH = 0
+def by_month(time: str) -> str:
+    """SQL for the partition yyyyMM of a time."""
+    return f"year({time}) * 100 + month({time})"
 
 
-def month_of(time: str) -> str:
-    """SQL for the partition yyyyMM of a time column."""
-    return f"coalesce(year({time}) * 100 + month({time}), {UNSTAMPED})"
+def month_partition(day: date) -> int:
+    """The partition that `by_month` gives a date."""
+    return day.year * 100 + day.month
 
 
 LANDING_FILES = TableSpec("landing_files", schemas.LANDING_FILE)
@@ -22,19 +28,19 @@ REJECTED_LINES = TableSpec("rejected_lines", schemas.REJECTED_LINE, partition="b
 RAW = TableSpec(
     "raw_trips",
     schemas.RAW_TRIP,
-    partition=f"IF({LOAD_TIME} IS NULL, {UNSTAMPED}, coalesce(batch_id, {NO_BATCH}))",
+    partition=by_month(LOAD_TIME),
     load_time=LOAD_TIME,
     bookkeeping=schema(filename=schemas.TEXT, batch_id=schemas.LONG),
 )
 UNREADABLE = TableSpec(
-    "unreadable_trips", schemas.RAW_TRIP, partition=month_of(LOAD_TIME), load_time=LOAD_TIME
+    "unreadable_trips", schemas.RAW_TRIP, partition=by_month(LOAD_TIME), load_time=LOAD_TIME
 )
 
 # The pickup time is part of the trip key, so a merge meets only the months its source has.
 STAGING = TableSpec(
-    "staged_trips", schemas.CLEAN_TRIP, TRIP_KEY, month_of(PICKUP), load_time=LOAD_TIME
+    "staged_trips", schemas.CLEAN_TRIP, TRIP_KEY, by_month(PICKUP), load_time=LOAD_TIME
 )
-CORE = TableSpec("core_trips", schemas.CLEAN_TRIP, TRIP_KEY, month_of(PICKUP), load_time=LOAD_TIME)
+CORE = TableSpec("core_trips", schemas.CLEAN_TRIP, TRIP_KEY, by_month(PICKUP), load_time=LOAD_TIME)
 
 # The bookkeeping columns let a stream break ties between deliveries just as the batch job does.
 FACT = TableSpec(
@@ -54,7 +60,7 @@ DIM_LOCATION = TableSpec(
     "dim_location",
     schemas.DIM_LOCATION,
     ("location_id",),
-    partition=month_of("updated_ts"),
+    partition=by_month("updated_ts"),
     key_fixes_partition=False,
     load_time="updated_ts",
 )
@@ -67,3 +73,4 @@ DIM_VENDOR = TableSpec("dim_vendor", schemas.DIM_VENDOR, ("vendor_id",), load_ti
 SMALL_DIMENSIONS = (DIM_DATE, DIM_PAYMENT_TYPE, DIM_VENDOR)
 DIMENSIONS = (DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR)
 STAR = (*DIMENSIONS, FACT)
+TABLES = (LOAD_HISTORY, REJECTED_LINES, RAW, UNREADABLE, STAGING, CORE, *STAR)

@@ -30,9 +30,6 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString().rstrip("/")
 
-    def _at(self, name: str):
-        return self._path_class(self.path_of(name))
-
     def path_of(self, name: str) -> str:
         """The full path of a name in this folder."""
         return f"{self.path}/{name}"
@@ -42,10 +39,11 @@ class Folder:
         return self._fs.exists(self._at(name))
 
     def list_names(self, subfolder: str) -> list[str]:
-        """The entries directly inside a subfolder; none if it is absent."""
+        """The entries directly inside a subfolder, sorted; none if it is absent."""
         if not self.exists(subfolder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._at(subfolder))]
+        entries = self._fs.listStatus(self._at(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def walk(self, prefix: str = "") -> Iterator[FileInfo]:
         """Every file at any depth, including the empty and hidden ones that Spark skips."""
@@ -65,7 +63,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
+        """Create a small file that appears whole or not at all; see `move_in` for a taken name."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
@@ -100,3 +98,6 @@ class Folder:
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
         return self.path_of(name)
+
+    def _at(self, name: str):
+        return self._path_class(self.path_of(name))

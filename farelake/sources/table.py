@@ -1,34 +1,40 @@
 """Parquet tables that change all at once or not at all.
 
-Plain Parquet folders cannot be overwritten while they are read, and a stop during an overwrite
-leaves a mix. So every write goes to a new folder, and a snapshot then names the folders that make
-up the table. Only the partitions that a change touches are written again, and nothing is ever
-deleted or overwritten. A table takes one writer at a time.
+A plain Parquet folder cannot be overwritten while it is read, and a stop during an overwrite
+leaves a mix. So Spark writes every change to a new folder, and a small numbered JSON file then
+lists the folders that make up the table. Nothing is ever overwritten or deleted.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import time_literal
-from farelake.operators.frames import repeat_rows, union_all
-from farelake.operators.materialize import Measured, cached, measure
-from farelake.operators.merge import AmbiguousMergeError, matched_keys, same_key
 from farelake.session import shuffle_partitions
 from farelake.sources.filesystem import Folder, escape_glob
-from farelake.sources.snapshot import Segment, Snapshot
+
+# The partition of rows for which a table's partition expression is null.
+NULL_PARTITION = -1
 
 # A write may leave this many files in a partition before a shuffle to gather them pays off.
-FILES_PER_PARTITION = 32
+FILES_PER_PARTITION = 256
+
+# Data folders, relative to their table, with the partition that each belongs to.
+Folders = dict[str, int]
+
 
-_DATA = "data"
-_PART = "part"
+class MissingTableError(FileNotFoundError):
+    """A job's input has never been written."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table after this one had opened it."""
 
 
 @dataclass(frozen=True)
@@ -36,10 +42,9 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     Attributes:
-        schema: the declared columns; if None, those of the rows last written.
         key: the columns that merges match on.
-        partition: SQL giving each row a non-null integer partition, from a small set such as
-            calendar months; None for tables that are always written whole.
+        partition: SQL giving each row an integer partition, from a small set such as calendar
+            months; None for tables that are always written whole.
         key_fixes_partition: whether rows with equal keys always share a partition. If they need
             not, the table must hold no null-free key twice.
         load_time: the column whose greatest value is the table's mark.
@@ -47,282 +52,196 @@ class TableSpec:
     """
 
     name: str
-    schema: StructType | None = None
+    schema: StructType
     key: tuple[str, ...] = ()
     partition: str | None = None
     key_fixes_partition: bool = True
     load_time: str | None = None
     bookkeeping: StructType = field(default_factory=StructType)
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns and then the bookkeeping ones."""
+        return StructType([*self.schema, *self.bookkeeping])
+
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.coalesce(F.expr(self.partition or "0"), F.lit(NULL_PARTITION))
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A table's own folders, and the outside data it started from less `superseded` partitions."""
+
+    number: int = 0
+    folders: Folders = field(default_factory=dict)
+    adopted: str | None = None
+    superseded: list[int] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        """Versions are filed by hundreds, so that the newest is found without listing them all."""
+        return f"versions/{self.number // 100:08d}/{self.number:010d}.json"
+
+    @classmethod
+    def newest(cls, root: Folder) -> "_Version":
+        """The last version published in a table's folder; number 0 if there is none."""
+        for hundred in reversed(root.list_names("versions")):
+            if names := root.list_names(f"versions/{hundred}"):
+                return cls(**json.loads(root.read_text(f"versions/{hundred}/{names[-1]}")))
+        return cls()
+
 
 class Table:
-    """A stored table. DataFrames read from it keep showing the content they were read at.
+    """A stored table as it was when it was opened, plus the changes made through this object.
 
-    Writes take `notes`, small JSON values that are committed together with the rows; jobs use
-    them to know after a restart how far they had got. They also take `regroup`, which says
-    whether to shuffle the rows by partition first: False if each task already holds only a few
-    partitions, True if very many tasks hold a few rows each. By default the rows are taken to
-    come from a shuffle, and are regrouped if that has more than FILES_PER_PARTITION tasks.
+    A table takes one writer at a time; a change raises ConcurrentWriteError if it finds that
+    another came first. Changes take `notes`, small JSON values that are committed together with
+    the rows. Jobs use them to know after a restart how far they had got.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._folder = Folder(spark, path)
-        self._partition = spec.partition or "0"
-        self._published = Snapshot()
-        self._draft: Snapshot | None = None
+        self._root = Folder(spark, path)
+        self._version = _Version.newest(self._root)
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even with no rows."""
-        return self._current().number > 0
+        return self._version.number > 0
+
+    def has_files(self) -> bool:
+        """Whether there is any data to read."""
+        return bool(self._version.folders or self._version.adopted)
+
+    def folders(self) -> Folders:
+        """The table's own folders; adopted data is not among them."""
+        return dict(self._version.folders)
 
     def note(self, name: str, default=None):
         """The value last committed under a name."""
-        return self._current().notes.get(name, default)
+        return self._version.notes.get(name, default)
 
     def read(
-        self, partitions: Collection[int] | None = None, *, bookkeeping: bool = False
+        self,
+        partitions: Collection[int] | None = None,
+        *,
+        excluding: Collection[int] = (),
+        bookkeeping: bool = False,
     ) -> DataFrame:
-        """The rows, or those of some partitions. An absent table has none."""
-        rows = self._scan(self._current(), partitions)
-        return rows if bookkeeping else self._declared(rows)
-
-    def read_newer(self, mark: datetime | None, or_partition: int | None = None) -> DataFrame:
-        """The rows loaded strictly after a mark (all, for None), and those of `or_partition`.
-
-        Writes that hold only older loads are not opened, so the cost follows the new data.
+        """The rows of all partitions or some. An absent table has none."""
+        folders = {
+            folder: partition
+            for folder, partition in self._version.folders.items()
+            if (partitions is None or partition in partitions) and partition not in excluding
+        }
+        rows = self._read_adopted(partitions, {*excluding, *self._version.superseded})
+        if rows is None:
+            rows = self.read_folders(folders)
+        elif folders:
+            rows = rows.unionByName(self.read_folders(folders))
+        hidden = [] if bookkeeping else self.spec.bookkeeping.names
+        return rows.drop(*hidden) if hidden else rows
+
+    def read_folders(self, folders: Folders) -> DataFrame:
+        """All stored columns of some folders, whether or not they have been committed."""
+        rows = self._read_paths(*map(self._root.path_of, folders))
+        return rows if folders else rows.limit(0)
+
+    def read_newer(self, mark: datetime | None) -> DataFrame:
+        """The rows loaded strictly after a mark; all, for None.
+
+        Merges keep new rows in files of their own, so Parquet's statistics skip the older ones.
         """
         if mark is None:
             return self.read()
-        snapshot = self._current()
-        recent = [s for s in snapshot.segments if s.mark > mark or s.partition == or_partition]
-        wanted = F.col(self.spec.load_time) > time_literal(mark)
-        if or_partition is not None:
-            wanted |= self._among({or_partition})
-        return self._declared(self._scan(replace(snapshot, segments=recent)).where(wanted))
+        return self.read().where(F.col(self.spec.load_time) > time_literal(mark))
 
     def mark(self) -> datetime | None:
         """The greatest load time: None if there are no rows, `datetime.min` if none is stamped."""
-        snapshot = self._current()
-        marks = [segment.mark for segment in snapshot.segments]
-        if snapshot.adopted:
-            adopted = self._scan(replace(snapshot, segments=[]))
-            marks.append(adopted.agg(self._newest_load()).first()[0])
-        return max(filter(None, marks), default=None)
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that some rows belong to."""
-        return set(rows.selectExpr(f"collect_set({self._partition})").first()[0])
+        if not self.has_files():
+            return None
+        load_time = F.coalesce(self.spec.load_time, time_literal(datetime.min))
+        return self.read().agg(F.max(load_time)).first()[0]
 
     def unused_folders(self) -> list[str]:
-        """The data folders that only earlier snapshots or stopped writes have a use for."""
-        used = {segment.folder for segment in self._current().segments}
-        written = (
-            folder
-            for write in self._folder.list_names(_DATA)
-            for folder in self._partition_folders(f"{_DATA}/{write}").values()
-        )
-        return sorted(self._folder.path_of(folder) for folder in written if folder not in used)
+        """The paths of the folders that only earlier versions or stopped writes have a use for."""
+        writes = (self._folders_of(f"data/{write}") for write in self._root.list_names("data"))
+        written = {folder for folders in writes for folder in folders}
+        return sorted(map(self._root.path_of, written - set(self._version.folders)))
 
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Hold back the changes made in a block, and commit them only if all of it succeeds."""
-        base = self._draft = self._current()
-        try:
-            yield
-            draft = self._draft
-        finally:
-            self._draft = None
-        if draft is not base:
-            self._commit(replace(draft, number=base.number), [])
+    def write(self, rows: DataFrame, *, grouped: bool = False) -> Folders:
+        """Write rows to new folders, which become part of the table only with `commit`.
 
-    def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        self._commit(Snapshot(adopted=Folder(self.spark, path).path), [])
+        Where many tasks would each leave a file in every partition, the rows are first gathered
+        by partition. Pass `grouped` if each task already holds rows of only a few partitions.
+        """
+        columns = (
+            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
+            for column in self.spec.stored_schema
+        )
+        rows = rows.selectExpr(*columns).withColumn("part", self.spec.partition_of_row())
+        is_wide = shuffle_partitions(self.spark) > FILES_PER_PARTITION
+        if self.spec.partition and is_wide and not grouped:
+            # Unlike repartition, rebalance splits a hot partition over as many tasks as it needs.
+            rows = rows.hint("rebalance", "part")
+        write = f"data/{uuid.uuid4().hex}"
+        rows.write.partitionBy("part").parquet(self._root.path_of(write))
+        return self._folders_of(write)
 
-    def replace(
-        self, rows: DataFrame, *, notes: dict | None = None, regroup: bool | None = None
+    def commit(
+        self, written: Folders, *, replacing: Collection[int] = (), notes: dict | None = None
     ) -> None:
-        """Make `rows` the whole table."""
-        base = self._current()
-        self._write(Snapshot(base.number, notes=base.notes), rows, notes, regroup)
+        """Add written folders and drop the former rows of some partitions, in one step."""
+        old = self._version
+        kept = {folder: part for folder, part in old.folders.items() if part not in replacing}
+        superseded = sorted({*old.superseded, *replacing}) if old.adopted else []
+        self._publish(kept | written, old.adopted, superseded, notes)
 
-    def append(
-        self, rows: DataFrame, *, notes: dict | None = None, regroup: bool | None = None
-    ) -> None:
-        """Add rows, creating the table if it is absent."""
-        self._write(self._current(), rows, notes, regroup)
+    def commit_whole(self, written: Folders, *, notes: dict | None = None) -> None:
+        """Make written folders the whole table."""
+        self._publish(written, None, [], notes)
 
-    def rewrite(
-        self,
-        partitions: Collection[int],
-        change: Callable[[DataFrame], DataFrame],
-        *,
-        notes: dict | None = None,
-        regroup: bool | None = None,
-    ) -> None:
-        """Replace the rows of some partitions by `change(those rows)` and leave the rest alone.
-
-        Resulting rows that belong to other partitions are added to those.
-        """
-        base = self._current()
-        self._write(base.without(partitions), change(self._scan(base, partitions)), notes, regroup)
+    def append(self, rows: DataFrame, *, notes: dict | None = None) -> None:
+        """Add rows, creating the table if it is absent."""
+        self.commit(self.write(rows), notes=notes)
 
-    def compact(self, max_segments: int = 1) -> None:
-        """Write each partition anew that is spread over more than `max_segments` folders."""
-        partitions = [segment.partition for segment in self._current().segments]
-        if scattered := {one for one in set(partitions) if partitions.count(one) > max_segments}:
-            self.rewrite(scattered, lambda rows: rows, regroup=True)
+    def replace(self, rows: DataFrame, *, grouped: bool = False, notes: dict | None = None) -> None:
+        """Make `rows` the whole table."""
+        self.commit_whole(self.write(rows, grouped=grouped), notes=notes)
 
-    def fold(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        *,
-        notes: dict | None = None,
-    ) -> None:
-        """Store `reduce` of the rows together with the partitions in which their keys can lie."""
-
-        def combined(stored: DataFrame) -> DataFrame:
-            return reduce(stored.unionByName(rows))
-
-        base = self._current()
-        if not base.has_files:
-            self.append(reduce(rows), notes=notes)
-        elif self.spec.partition is None:
-            self.rewrite({0}, combined, notes=notes)
-        else:
-            with cached(rows):
-                meeting = rows
-                if not self.spec.key_fixes_partition:
-                    on_key = same_key(self.spec.key, null_safe=True)
-                    meeting = self._scan(base).alias("old").join(rows.alias("new"), on_key, "semi")
-                self.rewrite(self.partitions_of(meeting), combined, notes=notes)
-
-    def upsert(self, source: DataFrame) -> None:
-        """Merge rows into the table by its key, as SQL's MERGE does, creating it if it is absent.
-
-        Every source row ends up in the table, so the source is written first and computed only
-        once. Keys alone then show which stored rows it replaces, and just their partitions are
-        written again. Raises AmbiguousMergeError if two source rows match one stored row.
-        """
-        base = self._current()
-        incoming = self._write_segments(source, regroup=None)
-        if not (incoming and base.has_files):
-            self._commit(base, incoming)
-            return
-        new = self._scan(Snapshot(segments=incoming))
-        reachable = {one.partition for one in incoming} if self.spec.key_fixes_partition else None
-        matches = self._matches(self._scan(base, reachable), new)
-        touched = set(matches.metrics["partitions"])
-        if touched:
-            key, matched = list(self.spec.key), matches.for_join()
-            kept = self._scan(base, touched).join(matched, key, "left_anti")
-            if matches.metrics["repeated_in_target"]:
-                # Each row of a repeated key is overwritten; the source has given the first.
-                more = matched.selectExpr(*key, "target_rows - 1 AS copies").where("copies > 0")
-                kept = kept.unionByName(repeat_rows(new.join(more, key), "copies"))
-            incoming += self._write_segments(kept, regroup=False if matches.is_small else None)
-        self._commit(base.without(touched), incoming)
-
-    def _matches(self, stored: DataFrame, new: DataFrame) -> Measured:
-        matches = measure(
-            matched_keys(stored, new, self.spec.key, **{_PART: F.expr(self._partition)}),
-            partitions=F.collect_set(_PART),
-            repeated_in_target=F.expr("max(target_rows) > 1"),
-            repeated_in_source=F.expr("max(source_rows) > 1"),
-        )
-        if matches.metrics["repeated_in_source"]:
-            key = matches.rows.where("source_rows > 1").select(*self.spec.key).first().asDict()
-            raise AmbiguousMergeError(f"several source rows match {key} in {self.spec.name}")
-        return matches
-
-    def _current(self) -> Snapshot:
-        if self._draft is None:
-            self._published = self._published.refreshed(self._folder)
-        return self._draft or self._published
-
-    def _commit(self, rest: Snapshot, written: list[Segment], notes: dict | None = None) -> None:
-        snapshot = replace(
-            rest,
-            number=rest.number + 1,
-            segments=rest.segments + written,
-            notes=rest.notes | (notes or {}),
-        )
-        if self._draft is None:
-            snapshot.publish(self._folder)
-            self._published = snapshot
-        else:
-            self._draft = snapshot
-
-    def _scan(self, snapshot: Snapshot, partitions: Collection[int] | None = None) -> DataFrame:
-        reader = self.spark.read.schema(self._stored_schema(snapshot))
-        folders = [
-            escape_glob(self._folder.path_of(segment.folder))
-            for segment in snapshot.segments
-            if partitions is None or segment.partition in partitions
-        ]
-        pieces = [reader.parquet(*folders)] if folders else []
-        wanted = None if partitions is None else set(partitions) - set(snapshot.outdated)
-        if snapshot.adopted and wanted != set():
-            adopted = reader.parquet(escape_glob(snapshot.adopted))
-            if wanted:
-                adopted = adopted.where(self._among(wanted))
-            elif snapshot.outdated:
-                adopted = adopted.where(~self._among(snapshot.outdated))
-            pieces.append(adopted)
-        return union_all(pieces) if pieces else reader.parquet().limit(0)
-
-    def _write(
-        self, rest: Snapshot, rows: DataFrame, notes: dict | None, regroup: bool | None
+    def adopt(self, path: str) -> None:
+        """Start a new table from existing Parquet data, which is neither copied nor changed."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self._root.path} already")
+        data = Folder(self.spark, path)
+        if not data.exists(""):
+            raise FileNotFoundError(data.path)
+        self._publish({}, data.path, [], None)
+
+    def _publish(
+        self, folders: Folders, adopted: str | None, superseded: list[int], notes: dict | None
     ) -> None:
-        if self.spec.schema is None:
-            rest = replace(rest, schema=rows.schema.jsonValue())
-        self._commit(rest, self._write_segments(rows, regroup), notes)
-
-    def _write_segments(self, rows: DataFrame, regroup: bool | None) -> list[Segment]:
-        rows = rows.selectExpr(*self._stored_columns(rows), f"{self._partition} AS {_PART}")
-        if regroup is None:
-            regroup = self.spec.partition and shuffle_partitions(self.spark) > FILES_PER_PARTITION
-        if regroup:
-            # Unlike repartition, rebalance splits a hot partition over as many tasks as it needs.
-            rows = rows.hint("rebalance", _PART)
-        seen = Observation()
-        if self.spec.load_time:
-            rows = rows.observe(seen, self._newest_load())
-        write = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(_PART).parquet(self._folder.path_of(write))
-        folders = self._partition_folders(write)
-        newest = seen.get["newest"].isoformat() if folders and self.spec.load_time else None
-        return [Segment(folder, partition, newest) for partition, folder in folders.items()]
-
-    def _partition_folders(self, write: str) -> dict[int, str]:
-        names = (name for name in self._folder.list_names(write) if name.startswith(f"{_PART}="))
-        return {int(name.partition("=")[2]): f"{write}/{name}" for name in sorted(names)}
-
-    def _stored_schema(self, snapshot: Snapshot) -> StructType:
-        if self.spec.schema:
-            return StructType([*self.spec.schema, *self.spec.bookkeeping])
-        if snapshot.schema is None:
-            raise FileNotFoundError(f"no table at {self._folder.path}")
-        return StructType.fromJson(snapshot.schema)
-
-    def _stored_columns(self, rows: DataFrame) -> list[str]:
-        if self.spec.schema is None:
-            return ["*"]
-        absent = set(self.spec.bookkeeping.names) - set(rows.columns)
-        return [
-            f"CAST({'NULL' if column.name in absent else f'`{column.name}`'}"
-            f" AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in (*self.spec.schema, *self.spec.bookkeeping)
-        ]
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(*self.spec.bookkeeping.names) if self.spec.bookkeeping else rows
-
-    def _among(self, partitions: Collection[int]) -> Column:
-        return F.expr(f"({self._partition}) IN ({', '.join(map(str, sorted(partitions)))})")
-
-    def _newest_load(self) -> Column:
-        return F.max(F.coalesce(self.spec.load_time, time_literal(datetime.min))).alias("newest")
+        number, notes = self._version.number + 1, self._version.notes | (notes or {})
+        version = _Version(number, folders, adopted, superseded, notes)
+        try:
+            self._root.publish_text(version.file_name, json.dumps(asdict(version)))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.spec.name} changed since it was opened") from taken
+        self._version = version
+
+    def _read_paths(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.stored_schema).parquet(*map(escape_glob, paths))
+
+    def _read_adopted(self, wanted: Collection[int] | None, unwanted: set[int]) -> DataFrame | None:
+        if self._version.adopted is None or (wanted is not None and unwanted >= set(wanted)):
+            return None
+        rows, partition = self._read_paths(self._version.adopted), self.spec.partition_of_row()
+        if wanted is not None:
+            return rows.where(partition.isin(set(wanted) - unwanted))
+        return rows.where(~partition.isin(unwanted)) if unwanted else rows
+
+    def _folders_of(self, write: str) -> Folders:
+        names = (name for name in self._root.list_names(write) if name.startswith("part="))
+        return {f"{write}/{name}": int(name.removeprefix("part=")) for name in names}

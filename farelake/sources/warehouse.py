@@ -3,34 +3,48 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from farelake.sources.table import Table, TableSpec
+from farelake.sources.table import MissingTableError, Table, TableSpec
 
 
 class Warehouse:
-    """Tables live at `root/<name>` unless `locations` gives a name another path."""
+    """Tables live at `root/<name>` unless `locations` gives a name another path.
+
+    The object holds nothing but these paths, so every job starts from stored state alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._locations = dict(locations or {})
-        self._tables: dict[str, Table] = {}
-
-    def __getitem__(self, spec: TableSpec) -> Table:
-        """The table that a spec declares, whether or not it has been written yet."""
-        if spec.name not in self._tables:
-            self._tables[spec.name] = Table(self.spark, self.path(spec.name), spec)
-        return self._tables[spec.name]
 
     def path(self, name: str) -> str:
         """Where something of that name is kept."""
         return self._locations.get(name, f"{self.root}/{name}")
 
+    def open(self, spec: TableSpec) -> Table:
+        """The table that a spec declares as it is now, whether or not it has been written yet."""
+        return Table(self.spark, self.path(spec.name), spec)
+
+    def existing(self, spec: TableSpec) -> Table:
+        """Like `open`, for a job's input: raises MissingTableError rather than read no rows."""
+        table = self.open(spec)
+        if not table.exists():
+            raise MissingTableError(f"no table {spec.name} at {self.path(spec.name)}")
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of an existing table."""
+        return self.existing(spec).read()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as the whole content of a table, and return the stored rows."""
-        self[TableSpec(name)].replace(rows)
-        return self.load(name)
+        table = self.open(TableSpec(name, rows.schema))
+        table.replace(rows, notes={"schema": rows.schema.jsonValue()})
+        return table.read()
 
     def load(self, name: str) -> DataFrame:
-        """The rows last saved under a name."""
-        return self[TableSpec(name)].read()
+        """The report last saved under a name."""
+        columns = self.existing(TableSpec(name, StructType())).note("schema")
+        return self.read(TableSpec(name, StructType.fromJson(columns)))
