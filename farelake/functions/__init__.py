@@ -1 +1,5 @@
-"""Column functions. All are built-in Spark expressions and ignore the session's time zone."""
+"""Column functions. All are built-in Spark expressions and ignore the session's time zone.
+
+Expressions that are repeated for many columns are written as SQL text, here and elsewhere. That
+reaches the JVM in one call, where every Column operator takes several.
+"""

@@ -8,24 +8,23 @@ from farelake.functions.columns import ColumnOrName, as_column
 # A number: optional sign, ASCII digits with at most one point, optional exponent, spaces around.
 NUMBER_PATTERN = r"^ *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+\z"
 
-# Spellings of zero that a decimal cast cannot take: it refuses '0e99' as too large, and it works
-# for minutes on '1e-99999999'.
-_EXTREME_ZERO = (
-    r"^ *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d+|\d{0,9000}(?:\.\d*)?[eE]-0*[1-9]\d{4,}) *\z"
-)
+# The exponents that a decimal cast cannot take: it refuses '0e99' as too large, works for minutes
+# on '1e-99999999' and crashes on '1e2147483647'. Keeping only the groups drops a zero's exponent
+# and cuts any other to five digits, which still overflows or rounds to zero.
+_EXTREME_EXPONENT = r"^( *+[-+]?[0.]*+)[eE][-+]?\d++ *+\z|([eE][-+]?)0*+(\d{5})\d++"
 
 
-def to_number(text: ColumnOrName, kind: str, may_have_exponent: Column) -> Column:
-    """A text as an 'int' or a decimal type, rounded half away from zero; null if it doesn't fit.
+def to_number(name: str, kind: str, may_have_exponent: str = "true") -> Column:
+    """A text column as an 'int' or a decimal, rounded half away from zero; null if it can't be.
 
     The cast overlooks tabs and takes the digits of any script, so pair it with `is_plain_ascii`.
-    The pattern match for extreme exponents is skipped where `may_have_exponent` is false.
+    The match for extreme exponents is skipped where the SQL condition `may_have_exponent` fails.
     """
-    text = as_column(text)
-    value = F.when(may_have_exponent & text.rlike(_EXTREME_ZERO), "0").otherwise(text)
+    tamed = f"regexp_replace(`{name}`, r'{_EXTREME_EXPONENT}', '$1$2$3')"
+    value = f"IF({may_have_exponent}, {tamed}, `{name}`)"
     if kind == "int":
-        value = value.try_cast("decimal(10,0)")
-    return value.try_cast(kind)
+        value = f"try_cast({value} AS DECIMAL(10, 0))"
+    return F.expr(f"try_cast({value} AS {kind})")
 
 
 def is_plain_ascii(text: ColumnOrName) -> Column:

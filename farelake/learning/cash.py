@@ -8,6 +8,8 @@ from farelake.functions.labels import CARD, CASH
 from farelake.learning.linear import INTERCEPT, Design, LinearModel, fit_weights, trip_design
 from farelake.schemas import PICKUP
 
+CASH_MODEL = "cash_model"
+
 
 def fit_cash_model(trips: DataFrame, area: Area) -> LinearModel:
     """Learn the log-odds of cash from the trips paid in cash or by card; even odds without any.

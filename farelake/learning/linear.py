@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import named, sum_of
+from farelake.functions.columns import named
 from farelake.functions.geo import Area
 from farelake.operators.frames import from_records
 from farelake.operators.materialize import checkpoint
@@ -32,18 +32,26 @@ _TERM = schema(feature=TEXT, weight=DOUBLE, **dict.fromkeys(Area._fields, DOUBLE
 
 @dataclass(frozen=True)
 class Design:
-    """The rounded `inputs` of a model, and its `features` over them. Null features count as 0."""
+    """The rounded `inputs` of a model, and its `features` as SQL over them."""
 
     inputs: Mapping[str, Column]
-    features: Mapping[str, Column]
+    features: Mapping[str, str]
 
     def with_flag(self, name: str, condition: Column) -> "Design":
         """The same design with one more input, which is its own feature."""
-        return Design({**self.inputs, name: condition}, {**self.features, name: F.col(name)})
+        return Design({**self.inputs, name: condition}, {**self.features, name: name})
 
-    def values(self) -> list[Column]:
-        """The features as doubles."""
-        return [F.zeroifnull(feature.cast("double")) for feature in self.features.values()]
+    def vector(self) -> Column:
+        """The features in order, as MLlib takes them."""
+        return array_to_vector(F.expr(f"array({', '.join(map(self._value, self.features))})"))
+
+    def weighted_sum(self, weights: Mapping[str, float]) -> Column:
+        """The sum of some features and the intercept, each times its weight."""
+        terms = (f"double('{weight}') * {self._value(name)}" for name, weight in weights.items())
+        return F.expr(" + ".join(terms))
+
+    def _value(self, name: str) -> str:
+        return "1" if name == INTERCEPT else f"coalesce(double({self.features[name]}), 0)"
 
 
 @dataclass(frozen=True)
@@ -66,10 +74,8 @@ class LinearModel:
         return from_records(spark, terms, _TERM).coalesce(1)
 
     def with_score(self, rows: DataFrame, design: Design) -> DataFrame:
-        """The rows with their weighted sum as `score`. That needs neither a join nor a UDF."""
-        features = zip(design.features, design.values(), strict=True)
-        terms = [value * self.weights[name] for name, value in features if name in self.weights]
-        score = sum_of([F.lit(self.weights[INTERCEPT]), *terms])
+        """The rows with their weighted sum as `score`. A null feature counts as 0."""
+        score = design.weighted_sum(self.weights)
         return rows.withColumns(design.inputs).select(*rows.columns, score.alias("score"))
 
 
@@ -89,11 +95,11 @@ def trip_design(area: Area, start: Column) -> Design:
         "north": north,
     }
     features = {
-        "has_distance": F.isnotnull("log_miles"),
-        "in_area": F.isnotnull("east"),
-        **{name: F.col(name) for name in ("log_miles", "weekend", "east", "north")},
-        **{f"{name}_squared": F.pow(name, 2) for name in ("log_miles", "east", "north")},
-        **{f"hour_{hour}": F.col("start_hour") == hour for hour in range(24)},
+        "has_distance": "log_miles IS NOT NULL",
+        "in_area": "east IS NOT NULL",
+        **{name: name for name in ("log_miles", "weekend", "east", "north")},
+        **{f"{name}_squared": f"{name} * {name}" for name in ("log_miles", "east", "north")},
+        **{f"hour_{hour}": f"start_hour = {hour}" for hour in range(24)},
     }
     return Design(inputs, features)
 
@@ -105,7 +111,7 @@ def fit_weights(
     totals = checkpoint(
         rows.groupBy(*named(**design.inputs))
         .agg(*named(label=F.avg(label), trips=F.count("*")))
-        .select("label", "trips", array_to_vector(F.array(*design.values())).alias("features"))
+        .select("label", "trips", design.vector().alias("features"))
     )
     if totals.isEmpty():
         return None

@@ -83,15 +83,18 @@ def _with_zone(rows: DataFrame, point: Point, centres: Sequence[Centre], name: s
 
 
 def _cluster(points: DataFrame, zones: int) -> list[Centre]:
-    """The best of a few k-means runs. They iterate over weighted grid cells, not over trips."""
+    """The best of a few k-means runs, which iterate over weighted grid cells, not over trips.
+
+    With no more cells than zones there is nothing to choose, and each cell is a centre.
+    """
     cells = checkpoint(
         points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in PICKUP_POINT)).agg(
             array_to_vector(F.array(*map(F.avg, PICKUP_POINT))).alias("features"),
             F.count("*").alias("weight"),
         )
     )
-    if cells.isEmpty():
-        return []
+    if len(some := cells.head(zones + 1)) <= zones:
+        return sorted(tuple(cell.features.toArray().tolist()) for cell in some)
     runs = (partial(KMeans(k=zones, seed=seed, weightCol="weight").fit, cells) for seed in _SEEDS)
     best = min(run_together(points.sparkSession, *runs), key=lambda run: run.summary.trainingCost)
     return sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})

@@ -53,8 +53,9 @@ def weekly_growth(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def publish_weekly_growth(fact: DataFrame, dates: DataFrame, view: str = GROWTH_VIEW) -> DataFrame:
     """Make the report available to SQL under a name, and return it."""
-    weekly_growth(fact, dates).createOrReplaceTempView(view)
-    return fact.sparkSession.table(view)
+    report = weekly_growth(fact, dates)
+    report.createOrReplaceTempView(view)
+    return report
 
 
 def whole_week_growth(fact: DataFrame, dates: DataFrame) -> DataFrame:

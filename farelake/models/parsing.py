@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, computed_once
+from farelake.functions.columns import computed_once
 from farelake.functions.numbers import is_plain_ascii, to_number
 from farelake.schemas import AMOUNTS, CLEAN_TRIP, COORDINATES
 
@@ -33,16 +33,18 @@ def read_numbers(raw: DataFrame) -> DataFrame:
     casts cannot tell is tested on the row's texts strung together, which takes one pattern match
     instead of sixteen.
     """
-    texts, has_exponent = F.col("texts"), F.col("has_exponent")
+    texts = F.col("texts")
     values = {
-        value_of(name): to_number(name, kind, has_exponent) for name, kind in NUMBER_COLUMNS.items()
+        value_of(name): to_number(name, kind, "has_exponent")
+        for name, kind in NUMBER_COLUMNS.items()
     }
-    converted = all_of(F.isnull(name) | F.isnotnull(value_of(name)) for name in NUMBER_COLUMNS)
+    survived = (f"isnull({name}) = isnull({value_of(name)})" for name in NUMBER_COLUMNS)
+    readable = F.expr(" AND ".join(survived)) & is_plain_ascii(texts)
     return (
         raw.withColumn("texts", F.concat_ws("", *NUMBER_COLUMNS))
         .withColumn("has_exponent", texts.contains("E") | texts.contains("e"))
         .withColumns(values)
-        .withColumn("readable", computed_once(converted & is_plain_ascii(texts)))
+        .withColumn("readable", computed_once(readable))
     )
 
 
@@ -54,7 +56,7 @@ def as_typed(numbers: DataFrame, *keep: str) -> DataFrame:
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that typing leaves out, unchanged."""
-    return read_numbers(raw).where(~F.col("readable")).select(*raw.columns)
+    return read_numbers(raw).where(~F.col("readable")).selectExpr(*raw.columns)
 
 
 def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:

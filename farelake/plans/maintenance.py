@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import DataFrame
+
+from farelake.models.growth import publish_weekly_growth
 from farelake.plans.ingest import finish_last_batch
-from farelake.plans.mart import growth_view
 from farelake.sources.catalog import DIM_DATE, FACT, TABLES
 from farelake.sources.table import Table
 from farelake.sources.warehouse import Warehouse
@@ -34,10 +36,16 @@ def tidy(warehouse: Warehouse, folders_per_partition: int = FOLDERS_PER_PARTITIO
     return unused
 
 
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The rows of every table that has been written, by its name."""
+    tables = map(warehouse.open, TABLES)
+    return {table.spec.name: table.read() for table in tables if table.exists()}
+
+
 def publish_views(warehouse: Warehouse) -> None:
     """Make every stored table, and the growth view over them, available to the session's SQL."""
-    stored = {spec.name: table for spec in TABLES if (table := warehouse.open(spec)).exists()}
-    for name, table in stored.items():
-        table.read().createOrReplaceTempView(name)
-    if FACT.name in stored and DIM_DATE.name in stored:
-        growth_view(warehouse)
+    tables = stored_tables(warehouse)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if FACT.name in tables and DIM_DATE.name in tables:
+        publish_weekly_growth(tables[FACT.name], tables[DIM_DATE.name])

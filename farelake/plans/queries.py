@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
-from farelake.models.growth import GROWTH_VIEW
 from farelake.operators.frames import union_labelled
 from farelake.plans import core, ingest, mart, replay, staging, star
 from farelake.schemas import LOAD_TIME
@@ -111,8 +110,9 @@ def mart_full_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild every model from the raw table alone, and return the weekly growth view."""
-    mart.rebuild(trial_warehouse(spark, data_dir, RAW), run_time)
-    return spark.table(GROWTH_VIEW)
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    mart.rebuild(warehouse, run_time)
+    return mart.growth_view(warehouse)
 
 
 def _refreshed(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[star.Refresh]:

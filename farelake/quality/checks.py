@@ -7,23 +7,19 @@ A null fails only `not_null`.
 import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present, any_of, named
-from farelake.functions.numbers import sum_or_zero
-from farelake.operators.frames import from_records, union_all
-from farelake.schemas import INT, TEXT, schema
+from farelake.functions.columns import all_present, named
+from farelake.operators.frames import union_all
 
 Tables = Mapping[str, DataFrame]
 
 WHOLE_ROW = "*"
 
-_DECLARED = schema(check=INT, table_name=TEXT, check_name=TEXT, column_name=TEXT)
-
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -42,26 +38,28 @@ class Check(ABC):
     def offenders(self, tables: Tables) -> DataFrame:
         """The rows that fail, or the values that do, each with its `row_count`."""
 
-    def failures(self) -> Column:
-        """The aggregate that counts the failures among the offenders."""
-        return F.count("*")
+    @property
+    def failures(self) -> str:
+        """The SQL aggregate that counts the failures among the offenders."""
+        return "count(*)"
 
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """A check that each row passes or fails by itself, by the condition that `fails` gives.
+    """A check that each row passes or fails by itself, by the SQL condition `fails`.
 
     Every failing row is one failure or, with `per_value`, every different value among them.
     """
 
-    fails: Callable[[], Column]
+    fails: str
     per_value: bool = False
 
     def offenders(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.fails())
+        return tables[self.table].where(self.fails)
 
-    def failures(self) -> Column:
-        return F.count_distinct(self.column) if self.per_value else super().failures()
+    @property
+    def failures(self) -> str:
+        return f"count(DISTINCT `{self.column}`)" if self.per_value else super().failures
 
 
 @dataclass(frozen=True)
@@ -95,28 +93,30 @@ class _Relationship(Check):
             .drop("is_known")
         )
 
-    def failures(self) -> Column:
-        return sum_or_zero("row_count")
+    @property
+    def failures(self) -> str:
+        return "coalesce(sum(row_count), 0)"
 
 
 def not_null(table: str, column: str) -> RowCheck:
     """The column has a value."""
-    return RowCheck(table, "not_null", column, lambda: F.isnull(column))
+    return RowCheck(table, "not_null", column, f"`{column}` IS NULL")
 
 
 def non_zero(table: str, column: str) -> RowCheck:
     """The column is not 0."""
-    return RowCheck(table, "non_zero", column, lambda: F.col(column) == 0)
+    return RowCheck(table, "non_zero", column, f"`{column}` = 0")
 
 
 def between(table: str, column: str, low: float, high: float) -> RowCheck:
     """The column lies in a range, ends included."""
-    return RowCheck(table, "between", column, lambda: ~F.col(column).between(low, high))
+    outside = f"`{column}` NOT BETWEEN {_literal(low)} AND {_literal(high)}"
+    return RowCheck(table, "between", column, outside)
 
 
 def expression_is_true(table: str, name: str, expression: str) -> RowCheck:
     """An SQL condition is not false."""
-    return RowCheck(table, name, WHOLE_ROW, lambda: ~F.expr(expression))
+    return RowCheck(table, name, WHOLE_ROW, f"NOT ({expression})")
 
 
 def pickup_before_dropoff(table: str, pickup: str, dropoff: str) -> RowCheck:
@@ -124,11 +124,10 @@ def pickup_before_dropoff(table: str, pickup: str, dropoff: str) -> RowCheck:
     return expression_is_true(table, "pickup_before_dropoff", f"`{pickup}` < `{dropoff}`")
 
 
-def accepted_values(table: str, column: str, values: Sequence) -> RowCheck:
+def accepted_values(table: str, column: str, values: Sequence[str | float]) -> RowCheck:
     """The column holds only listed values. Each other value is one failure."""
-    return RowCheck(
-        table, "accepted_values", column, lambda: ~F.col(column).isin(*values), per_value=True
-    )
+    unlisted = f"`{column}` NOT IN ({', '.join(map(_literal, values))})"
+    return RowCheck(table, "accepted_values", column, unlisted, per_value=True)
 
 
 def unique(table: str, column: str) -> Check:
@@ -177,38 +176,45 @@ def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
 
     The checks that count failing rows share one scan per table and shuffle only their counts.
     """
-    numbered = dict(enumerate(checks))
-    if not numbered:
-        raise ValueError("no checks to run")
     results, in_one_scan = [], defaultdict(dict)
-    for number, check in numbered.items():
+    for check in checks:
         if isinstance(check, RowCheck) and not check.per_value:
-            in_one_scan[check.table][number] = F.count_if(check.fails())
+            in_one_scan[check.table][check] = f"count_if({check.fails})"
         else:
-            results.append(_counted(check.offenders(tables), {number: check.failures()}))
-    results += [_counted(tables[table], counts) for table, counts in in_one_scan.items()]
-    counts = union_all(results)
-    records = [(number, one.table, one.name, one.column) for number, one in numbered.items()]
-    report = from_records(counts.sparkSession, records, _DECLARED).join(counts, "check")
-    return report.drop("check").withColumn("passed", F.col("failures") == 0)
+            results.append(_outcomes(check.offenders(tables), {check: check.failures}))
+    results += [_outcomes(tables[table], counts) for table, counts in in_one_scan.items()]
+    if not results:
+        raise ValueError("no checks to run")
+    return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
 def with_failed_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
     """The rows that fail any check, with the sorted labels of those in `failed_checks`."""
-    fails = [(check.label, check.fails()) for check in sorted(checks, key=lambda one: one.label)]
-    labels = F.concat_ws(",", *(F.when(condition, label) for label, condition in fails))
-    failing = rows.where(any_of(condition for _, condition in fails))
-    return failing.withColumn("failed_checks", labels)
+    checks = sorted(checks, key=lambda check: check.label)
+    labels = (F.when(F.expr(check.fails), check.label) for check in checks)
+    failing = rows.where(" OR ".join(f"({check.fails})" for check in checks))
+    return failing.withColumn("failed_checks", F.concat_ws(",", *labels))
 
 
 def failing_rows_by(rows: DataFrame, group: str, checks: Iterable[RowCheck]) -> DataFrame:
     """Per value of `group` and `check_label`, its `row_count` and the `failing_rows` among them."""
-    counts = {check.label: F.count_if(check.fails()) for check in checks}
+    counts = {check.label: F.count_if(F.expr(check.fails)) for check in checks}
     totals = rows.groupBy(group).agg(*named(row_count=F.count("*"), **counts))
     return totals.unpivot([group, "row_count"], None, "check_label", "failing_rows")
 
 
-def _counted(rows: DataFrame, aggregates: Mapping[int, Column]) -> DataFrame:
-    """A row (`check`, `failures`) for each check number and its aggregate over some rows."""
-    failures = F.map_from_arrays(F.lit(list(aggregates)), F.array(*aggregates.values()))
-    return rows.agg(F.explode(failures).alias("check", "failures"))
+def _outcomes(rows: DataFrame, failures: Mapping[Check, str]) -> DataFrame:
+    """A report row for each check, from the SQL aggregate over some rows that it is mapped to."""
+    outcomes = ", ".join(
+        f"struct({_literal(check.table)} AS table_name, {_literal(check.name)} AS check_name,"
+        f" {_literal(check.column)} AS column_name, {aggregate} AS failures)"
+        for check, aggregate in failures.items()
+    )
+    return rows.selectExpr(f"inline(array({outcomes}))")
+
+
+def _literal(value: str | float) -> str:
+    if not isinstance(value, str):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

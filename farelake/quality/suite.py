@@ -106,7 +106,7 @@ def trips_out_of_order(trips: DataFrame) -> DataFrame:
         .when(F.col(PICKUP) == F.col(DROPOFF), "equal")
         .otherwise("reversed")
     )
-    failing = trips.where(checks.pickup_before_dropoff(CORE.name, PICKUP, DROPOFF).fails())
+    failing = trips.where(checks.pickup_before_dropoff(CORE.name, PICKUP, DROPOFF).fails)
     return failing.select(*TRIP_KEY, DROPOFF, kind.alias("kind"))
 
 

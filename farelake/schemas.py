@@ -122,3 +122,25 @@ WEEKLY_GROWTH = schema(
     total_trips=LONG,
     wow_growth_rate=DOUBLE,
 )
+
+LOAD_METRICS = schema(
+    created_timestamp=TIME,
+    row_count=LONG,
+    null_vendor=LONG,
+    missing_time=LONG,
+    reversed_time=LONG,
+    late_trips=LONG,
+    future_trips=LONG,
+)
+
+DEMAND_WINDOW = schema(window_start=TIME, cell_x=INT, cell_y=INT, trips=LONG, revenue=MONEY_SUM)
+
+PICKUP_SPELL = schema(
+    **dict.fromkeys(PICKUP_POINT, DEGREES),
+    first_time=TIME,
+    last_time=TIME,
+    trips=LONG,
+    revenue=MONEY_SUM,
+)
+
+VENDOR_RUN = schema(vendor_id=INT, first_time=TIME, last_time=TIME, next_time=TIME)

@@ -1,9 +1,10 @@
-"""Session set-up, shared scratch space and running independent jobs side by side."""
+"""Session set-up, the clock, shared scratch space and running independent jobs side by side."""
 
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,11 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     )
 
 
+def utc_now() -> datetime:
+    """The present as a zone-free time in UTC, which unlike local time never falls behind a mark."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

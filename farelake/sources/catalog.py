@@ -1,6 +1,6 @@
 """The warehouse's tables, with their keys and layouts."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from farelake import schemas
 from farelake.schemas import DEGREES, DROPOFF, LOAD_TIME, PICKUP, TIME, TRIP_KEY, schema
@@ -70,7 +70,31 @@ DIM_PAYMENT_TYPE = TableSpec(
 )
 DIM_VENDOR = TableSpec("dim_vendor", schemas.DIM_VENDOR, ("vendor_id",), load_time="updated_ts")
 
+# The tables that only streams keep.
+SEEN_TRIPS = TableSpec(
+    "seen_trip_keys",
+    schema(**{name: schemas.CLEAN_TRIP[name].dataType for name in TRIP_KEY}),
+    partition=by_month(PICKUP),
+)
+LIVE_GROWTH = TableSpec("live_weekly_growth", schemas.WEEKLY_GROWTH)
+LOAD_METRICS = TableSpec("load_metrics", schemas.LOAD_METRICS)
+DEMAND = TableSpec("demand_windows", schemas.DEMAND_WINDOW, partition=by_month("window_start"))
+VENDOR_ACTIVITY = TableSpec("vendor_activity", schemas.VENDOR_RUN)
+
+# A spell is stored with its month unless a pickup of another month could join it. Those few share
+# one partition, so a batch needs only that one and its own months, however long spells grow.
+SPELL_PAUSE = timedelta(minutes=30)
+MONTH_ENDS = 0
+_FIRST_MONTH = by_month(f"first_time - INTERVAL {SPELL_PAUSE.seconds} SECONDS")
+_LAST_MONTH = by_month(f"last_time + INTERVAL {SPELL_PAUSE.seconds} SECONDS")
+SPELLS = TableSpec(
+    "pickup_spells",
+    schemas.PICKUP_SPELL,
+    partition=f"IF({_FIRST_MONTH} = {_LAST_MONTH}, {_FIRST_MONTH}, {MONTH_ENDS})",
+)
+
 SMALL_DIMENSIONS = (DIM_DATE, DIM_PAYMENT_TYPE, DIM_VENDOR)
 DIMENSIONS = (DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR)
 STAR = (*DIMENSIONS, FACT)
-TABLES = (LOAD_HISTORY, REJECTED_LINES, RAW, UNREADABLE, STAGING, CORE, *STAR)
+STREAMED = (SEEN_TRIPS, LIVE_GROWTH, LOAD_METRICS, DEMAND, VENDOR_ACTIVITY, SPELLS)
+TABLES = (LOAD_HISTORY, REJECTED_LINES, RAW, UNREADABLE, STAGING, CORE, *STAR, *STREAMED)

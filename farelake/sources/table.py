@@ -66,7 +66,7 @@ class TableSpec:
 
     def partition_of_row(self) -> Column:
         """The partition that a row belongs to."""
-        return F.coalesce(F.expr(self.partition or "0"), F.lit(NULL_PARTITION))
+        return F.expr(f"coalesce({self.partition or 0}, {NULL_PARTITION})")
 
 
 @dataclass(frozen=True)

@@ -12,50 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.functions.columns import named
 from farelake.functions.times import elapsed_seconds, is_known
 from farelake.operators.spans import events_to_spans, unite_spans
-from farelake.schemas import DEGREES, INT, LONG, MONEY_SUM, PICKUP, PICKUP_POINT, TIME, schema
-from farelake.sources.catalog import by_month
-from farelake.sources.table import TableSpec
+from farelake.schemas import PICKUP, PICKUP_POINT
+from farelake.sources.catalog import MONTH_ENDS, SPELL_PAUSE, SPELLS, VENDOR_ACTIVITY, by_month
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming.runner import Batch, start_stream
 from farelake.streaming.totals import placed_pickups
 
-SPELL_PAUSE_MINUTES = 30
 OUTAGE = timedelta(hours=6)
 
-# A spell is stored with its month unless a pickup of another month could join it. Those few share
-# one partition, so a batch needs only that one and its own months, however long spells grow.
-_MONTH_ENDS = 0
-_FIRST_MONTH = by_month(f"first_time - INTERVAL {SPELL_PAUSE_MINUTES} MINUTES")
-_LAST_MONTH = by_month(f"last_time + INTERVAL {SPELL_PAUSE_MINUTES} MINUTES")
-
-SPELLS = TableSpec(
-    "pickup_spells",
-    schema(
-        **dict.fromkeys(PICKUP_POINT, DEGREES),
-        first_time=TIME,
-        last_time=TIME,
-        trips=LONG,
-        revenue=MONEY_SUM,
-    ),
-    partition=f"IF({_FIRST_MONTH} = {_LAST_MONTH}, {_FIRST_MONTH}, {_MONTH_ENDS})",
-)
-VENDOR_ACTIVITY = TableSpec(
-    "vendor_activity", schema(vendor_id=INT, first_time=TIME, last_time=TIME, next_time=TIME)
-)
-
 
 def track_spells(
     warehouse: Warehouse, trips: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep SPELLS current: runs of pickups at one exact point, with their trips and revenue."""
-    pause, sums = timedelta(minutes=SPELL_PAUSE_MINUTES), ("trips", "revenue")
+    pause, sums = SPELL_PAUSE, ("trips", "revenue")
 
     def extend(batch: Batch) -> None:
         spells = warehouse.open(SPELLS)
         if not batch.is_due(spells):
             return
         months = batch.rows.agg(F.collect_set(F.expr(by_month(PICKUP)))).first()[0]
-        touched = {_MONTH_ENDS, *months}
+        touched = {MONTH_ENDS, *months}
         new = events_to_spans(batch.rows, PICKUP_POINT, PICKUP, pause, sums)
         united = unite_spans(spells.read(touched).unionByName(new), PICKUP_POINT, pause, sums)
         spells.commit(spells.write(united), replacing=touched, notes=batch.receipt)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.sources.catalog import CORE, FACT, RAW, STAGING
+from farelake.sources.catalog import CORE, DEMAND, FACT, LIVE_GROWTH, LOAD_METRICS, RAW, STAGING
 from farelake.sources.exports import export_path, trial_warehouse
 from farelake.sources.table import TableSpec
 from farelake.sources.warehouse import Warehouse
@@ -25,17 +25,17 @@ def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly growth report straight from streaming raw trips, counting each trip once."""
-    return _fed(spark, data_dir, RAW, totals.track_weekly_growth).open(totals.LIVE_GROWTH).read()
+    return _fed(spark, data_dir, RAW, totals.track_weekly_growth).open(LIVE_GROWTH).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of missing, reversed, late and future-dated trips per load."""
-    return _fed(spark, data_dir, RAW, totals.monitor_loads).open(totals.LOAD_METRICS).read()
+    return _fed(spark, data_dir, RAW, totals.monitor_loads).open(LOAD_METRICS).read()
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and revenue per grid cell, in one-hour windows that advance every half hour."""
-    return _fed(spark, data_dir, CORE, totals.track_demand).open(totals.DEMAND).read()
+    return _fed(spark, data_dir, CORE, totals.track_demand).open(DEMAND).read()
 
 
 def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,52 +14,14 @@ from farelake.models.growth import WEEK_COLUMNS, week_of, with_growth
 from farelake.models.staging import clean_trips
 from farelake.operators.materialize import cached
 from farelake.plans.upsert import partitions_of
-from farelake.schemas import (
-    CLEAN_TRIP,
-    DROPOFF,
-    INT,
-    LOAD_TIME,
-    LONG,
-    MONEY_SUM,
-    PICKUP,
-    PICKUP_POINT,
-    TIME,
-    TRIP_KEY,
-    WEEKLY_GROWTH,
-    schema,
-)
-from farelake.sources.catalog import by_month
-from farelake.sources.table import TableSpec
+from farelake.schemas import DROPOFF, LOAD_TIME, PICKUP, PICKUP_POINT, TRIP_KEY
+from farelake.sources.catalog import DEMAND, LIVE_GROWTH, LOAD_METRICS, SEEN_TRIPS
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming.runner import Batch, start_stream
 
 LATE_AFTER = timedelta(days=15)
 DEMAND_CELLS_PER_DEGREE = 100
 
-SEEN_TRIPS = TableSpec(
-    "seen_trip_keys",
-    schema(**{name: CLEAN_TRIP[name].dataType for name in TRIP_KEY}),
-    partition=by_month(PICKUP),
-)
-LIVE_GROWTH = TableSpec("live_weekly_growth", WEEKLY_GROWTH)
-LOAD_METRICS = TableSpec(
-    "load_metrics",
-    schema(
-        created_timestamp=TIME,
-        row_count=LONG,
-        null_vendor=LONG,
-        missing_time=LONG,
-        reversed_time=LONG,
-        late_trips=LONG,
-        future_trips=LONG,
-    ),
-)
-DEMAND = TableSpec(
-    "demand_windows",
-    schema(window_start=TIME, cell_x=INT, cell_y=INT, trips=LONG, revenue=MONEY_SUM),
-    partition=by_month("window_start"),
-)
-
 
 def track_weekly_growth(
     warehouse: Warehouse, raw: DataFrame, interval: str | None = None

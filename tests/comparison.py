@@ -1,31 +1,23 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with expected rows and with DuckDB's."""
 
 import math
-from contextlib import closing
+from contextlib import closing, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "landing_files",
-    "landing_lines",
-    "load_history",
-    "raw_trips",
-    "staged_trips",
-    "core_trips",
-)
-
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(data_dir: Path, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over the exported tables in a folder."""
     with closing(duckdb.connect()) as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                source = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(statement).fetchall()
 
 
@@ -33,7 +25,7 @@ def assert_same_rows(actual, expected) -> None:
     """The rows are equal in any order; doubles may differ in their last digits."""
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=True):
         same = got == wanted or all(_close(a, b) for a, b in zip(got, wanted, strict=True))
         assert same, f"{got} != {wanted}"
 
@@ -46,6 +38,18 @@ def assert_matches_sql(result: DataFrame, data_dir: Path, statement: str) -> Non
     assert_same_rows(result.collect(), run_sql(data_dir, statement))
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """One column's values, sorted with nulls last."""
+    return sorted((row[0] for row in rows.select(column).collect()), key=lambda v: (v is None, v))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints in its formatted mode."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

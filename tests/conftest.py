@@ -7,14 +7,17 @@ import pytest
 
 from farelake.session import session_builder
 from farelake.sources.warehouse import Warehouse
+from tests.messy_data import export_messy_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session in a zone with daylight saving, on which no result may depend."""
     session = (
         session_builder("farelake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -25,9 +28,37 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> Path:
+    """A folder of small exported tables that are full of ties, nulls and repeats."""
+    return export_messy_tables(tmp_path_factory.mktemp("messy"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
