@@ -52,8 +52,3 @@ def computed_once(value: Column) -> Column:
     those parse text, every row is then parsed several times. It never moves one below a generator.
     """
     return F.explode(F.array(value))
-
-
-def constant_array(values: Iterable[float]) -> Column:
-    """An array literal of doubles, handed to Spark in one piece rather than value by value."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")

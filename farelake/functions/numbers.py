@@ -9,9 +9,9 @@ from farelake.functions.columns import ColumnOrName, as_column
 NUMBER_PATTERN = r"^ *+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+ *+\z"
 
 # The exponents that a decimal cast cannot take: it refuses '0e99' as too large, works for minutes
-# on '1e-99999999' and crashes on '1e2147483647'. Keeping only the groups drops a zero's exponent
-# and cuts any other to five digits, which still overflows or rounds to zero.
-_EXTREME_EXPONENT = r"^( *+[-+]?[0.]*+)[eE][-+]?\d++ *+\z|([eE][-+]?)0*+(\d{5})\d++"
+# on '1e-99999999' and crashes on '1e2147483647'. Such texts are either zero or fit no type.
+_EXTREME_ZERO = r"^ *+[-+]?(?=\.?\d)(?:0*+\.?0*+[eE][-+]?\d++|\d*+\.?\d*+[eE]-0*+\d{5,}+) *+\z"
+_LONG_EXPONENT = r"[eE][-+]?0*+\d{5}"
 
 
 def to_number(name: str, kind: str, may_have_exponent: str = "true") -> Column:
@@ -20,8 +20,11 @@ def to_number(name: str, kind: str, may_have_exponent: str = "true") -> Column:
     The cast overlooks tabs and takes the digits of any script, so pair it with `is_plain_ascii`.
     The match for extreme exponents is skipped where the SQL condition `may_have_exponent` fails.
     """
-    tamed = f"regexp_replace(`{name}`, r'{_EXTREME_EXPONENT}', '$1$2$3')"
-    value = f"IF({may_have_exponent}, {tamed}, `{name}`)"
+    value = f"""
+        CASE WHEN NOT {may_have_exponent} THEN `{name}`
+            WHEN `{name}` RLIKE r'{_EXTREME_ZERO}' THEN '0'
+            WHEN `{name}` NOT RLIKE r'{_LONG_EXPONENT}' THEN `{name}`
+        END"""
     if kind == "int":
         value = f"try_cast({value} AS DECIMAL(10, 0))"
     return F.expr(f"try_cast({value} AS {kind})")

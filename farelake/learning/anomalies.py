@@ -6,21 +6,21 @@ the logarithm of how much rarer its bin is than its peers' commonest, and its sc
 Bins and peer groups are fixed in number, so a model has a few thousand rows whatever the data.
 """
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import ColumnOrName, constant_array, named, sum_of
+from farelake.functions.columns import named, sum_of
 from farelake.functions.geo import Area, Point, great_circle_km
 from farelake.functions.labels import CARD, FLAT_FARE
-from farelake.functions.numbers import log_band
-from farelake.functions.times import minutes_crossed
+from farelake.functions.times import elapsed_minutes
 from farelake.schemas import CHARGES, DROPOFF_POINT, LOAD_TIME, PICKUP, PICKUP_POINT, TRIP_KEY
 
 ANOMALY_MODEL = "anomaly_model"
 
-_LAST_BAND = 15
+_LOG_BINS = 31
 _AREA_STRIPS = 20
 
 
@@ -31,24 +31,31 @@ class _Bins(NamedTuple):
     size: int
 
 
-def fit_anomaly_model(trips: DataFrame, area: Area) -> DataFrame:
-    """The `surprise` of every (signal, slot) that occurs, from one map-side aggregation.
+class _Signal(NamedTuple):
+    """A trip's peer group and its bin. A slot numbers one bin of one peer group."""
 
-    A slot numbers one bin of one peer group.
-    """
-    signals = _signals(area)
-    bin_counts = F.lit([bins.size for _, bins in signals.values()])
-    peers = F.floor(F.col("slot") / F.get(bin_counts, F.col("number")))
-    commonest = F.max("count").over(Window.partitionBy("number", peers))
+    peers: _Bins
+    bins: _Bins
+
+    @property
+    def slots(self) -> _Bins:
+        return _both(self.peers, self.bins)
+
+
+def fit_anomaly_model(trips: DataFrame, area: Area) -> DataFrame:
+    """The `surprise` of every (signal, slot) that occurs, from one map-side aggregation."""
+    signals, number = _signals(area), F.col("number")
+    bins_per_group = F.get(F.lit([signal.bins.size for signal in signals.values()]), number)
+    among_peers = Window.partitionBy(number, F.floor(F.col("slot") / bins_per_group))
     return (
-        _with_slots(trips, signals)
-        .select(F.posexplode(F.array(*signals)).alias("number", "slot"))
+        trips.select(*(signal.slots.of_trip.alias(name) for name, signal in signals.items()))
+        .select(F.posexplode_outer(F.array(*signals)).alias("number", "slot"))
         .groupBy("number", "slot")
         .count()
         .select(
-            F.get(F.lit(list(signals)), F.col("number")).alias("signal"),
+            F.get(F.lit(list(signals)), number).alias("signal"),
             "slot",
-            F.ln(commonest / F.col("count")).alias("surprise"),
+            F.ln(F.max("count").over(among_peers) / F.col("count")).alias("surprise"),
         )
     )
 
@@ -57,65 +64,50 @@ def score_trips(trips: DataFrame, model: DataFrame, area: Area) -> DataFrame:
     """Each trip's key and load, `anomaly_score`, and the `main_signal` with its `main_surprise`.
 
     A bin that the model has never seen is as surprising as the rarest one that it has. The model
-    becomes one array per signal, so scoring needs no join.
+    becomes one constant array per signal, so scoring needs no join.
     """
-    signals = _signals(area)
     learned = {(row.signal, row.slot): row.surprise for row in model.collect()}
     unseen = max(learned.values(), default=0.0)
     surprises = {}
-    for name, (peers, bins) in signals.items():
-        by_slot = (learned.get((name, slot), unseen) for slot in range(peers.size * bins.size))
-        surprises[name] = F.get(constant_array(by_slot), F.col(name))
-    main = F.greatest(*signals)
-    main_signal = F.coalesce(*(F.when(F.col(name) == main, name) for name in signals))
+    for name, signal in _signals(area).items():
+        slots = signal.slots
+        by_slot = json.dumps([learned.get((name, slot), unseen) for slot in range(slots.size)])
+        surprises[name] = F.get(F.from_json(F.lit(by_slot), "array<double>"), slots.of_trip)
+    main = F.col("main_surprise")
+    main_signal = F.coalesce(*(F.when(F.col(name) == main, name) for name in surprises))
     return (
-        _with_slots(trips, signals)
-        .withColumns(surprises)
-        .select(
-            *TRIP_KEY,
-            LOAD_TIME,
-            sum_of(signals).alias("anomaly_score"),
-            *named(main_signal=F.when(main > 0, main_signal), main_surprise=main),
-        )
+        trips.select(*TRIP_KEY, LOAD_TIME, *named(**surprises))
+        .withColumns({"anomaly_score": sum_of(surprises), "main_surprise": F.greatest(*surprises)})
+        .withColumn("main_signal", F.when(main > 0, main_signal))
+        .drop(*surprises)
     )
 
 
-def _signals(area: Area) -> dict[str, tuple[_Bins, _Bins]]:
-    """Per signal, a trip's peer group and its bin."""
-    everyone, miles = _Bins(F.lit(0), 1), _log_bins("trip_distance", 2)
-    is_flat, by_card = _flag("ratecode_id", FLAT_FARE), _flag("payment_type", CARD)
+def _signals(area: Area) -> dict[str, _Signal]:
+    everyone = _Bins(F.lit(0), 1)
+    miles = _log_bins(F.col("trip_distance"), unit=1, width=0.35)
+    tariff = _both(miles, _flag("ratecode_id", FLAT_FARE))
+    tip_share = F.try_divide(F.col("tip_amount").cast("double"), "fare_amount")
+    unexplained = F.col("total_amount") - sum_of(CHARGES)
     return {
-        "distance": (everyone, miles),
-        "duration": (miles, _log_bins("minutes", 2)),
-        "straight_line": (miles, _log_bins("straight_km", 2)),
-        "fare": (_both(miles, is_flat), _log_bins("fare_amount", 2)),
-        "tip": (by_card, _log_bins("tip_share", 2)),
-        "total": (everyone, _log_bins("unexplained", 0.5)),
-        "passengers": (everyone, _log_bins("passenger_count", 0.3)),
-        "pickup_place": (everyone, _area_bins(PICKUP_POINT, area)),
-        "dropoff_place": (everyone, _area_bins(DROPOFF_POINT, area)),
-        "clock": (everyone, _log_bins("days_until_load", 0.25)),
+        "distance": _Signal(everyone, miles),
+        "duration": _Signal(miles, _log_bins(elapsed_minutes(), unit=2, width=0.35)),
+        "straight_line": _Signal(miles, _log_bins(great_circle_km(), unit=1, width=0.35)),
+        "fare": _Signal(tariff, _log_bins(F.col("fare_amount"), unit=2, width=0.35)),
+        "tip": _Signal(_flag("payment_type", CARD), _log_bins(tip_share, unit=0.01, width=3)),
+        "total": _Signal(everyone, _log_bins(unexplained, unit=0.001, width=3)),
+        "passengers": _Signal(everyone, _log_bins(F.col("passenger_count"), unit=0.15, width=3)),
+        "pickup_place": _Signal(everyone, _area_bins(PICKUP_POINT, area)),
+        "dropoff_place": _Signal(everyone, _area_bins(DROPOFF_POINT, area)),
+        "clock": _Signal(everyone, _log_bins(F.datediff(LOAD_TIME, PICKUP) + 1, unit=0.4, width=3)),
     }
 
 
-def _with_slots(trips: DataFrame, signals: dict[str, tuple[_Bins, _Bins]]) -> DataFrame:
-    """The trips' keys and loads, with their slot under each signal's name."""
-    tip, fare = (F.col(name).cast("double") for name in ("tip_amount", "fare_amount"))
-    measured = trips.withColumns(
-        {
-            "minutes": minutes_crossed(),
-            "straight_km": great_circle_km(),
-            "tip_share": F.try_divide(tip, fare),
-            "unexplained": F.col("total_amount") - sum_of(CHARGES),
-            "days_until_load": F.datediff(LOAD_TIME, PICKUP) + 1,
-        }
-    )
-    slots = (_both(*signal).of_trip.alias(name) for name, signal in signals.items())
-    return measured.select(*TRIP_KEY, LOAD_TIME, *slots)
-
-
-def _log_bins(value: ColumnOrName, per_doubling: float) -> _Bins:
-    return _or_missing(log_band(value, per_doubling, _LAST_BAND) + _LAST_BAND, 2 * _LAST_BAND + 1)
+def _log_bins(value: Column, unit: float, width: float) -> _Bins:
+    """Bins that are about `unit` wide around zero, and then grow by e to the `width` both ways."""
+    end = width * _LOG_BINS / 2
+    scaled = F.asinh(value.cast("double") / unit)
+    return _or_missing(F.width_bucket(scaled, F.lit(-end), F.lit(end), _LOG_BINS), _LOG_BINS + 2)
 
 
 def _area_bins(point: Point, area: Area) -> _Bins:
@@ -127,8 +119,8 @@ def _flag(name: str, code: int) -> _Bins:
     return _Bins(F.col(name).eqNullSafe(code).cast("int"), 2)
 
 
-def _or_missing(index: Column, count: int) -> _Bins:
-    return _Bins(F.coalesce(index, F.lit(count)), count + 1)
+def _or_missing(index: Column, size: int) -> _Bins:
+    return _Bins(F.coalesce(index.cast("int"), F.lit(size)), size + 1)
 
 
 def _both(major: _Bins, minor: _Bins) -> _Bins:

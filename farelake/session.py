@@ -22,6 +22,8 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # The JVM only interprets longer methods, so Spark should split them instead.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

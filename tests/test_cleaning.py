@@ -161,4 +161,4 @@ def test_staging_parses_once_and_reduces_hot_keys_before_its_one_shuffle(spark,
     plan = physical_plan(latest_trips(clean_trips(raw)))
     assert plan.count(") Exchange") == 1
     assert re.search(r"row_number\(\), 1, Partial", plan)
-    assert plan.count("regexp_replace(pickup_longitude") == 1
+    assert plan.count("NOT RLIKE(pickup_longitude") == 1
