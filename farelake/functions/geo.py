@@ -31,8 +31,8 @@ class Area(NamedTuple):
         """In which of `count` strips a point lies, from the west and the south; null outside."""
 
         def strip(coordinate: str, low: float, high: float) -> Column:
-            share = (F.col(coordinate).cast("double") - low) / (high - low)
-            return F.when(inside, F.least((share * count).cast("int"), F.lit(count - 1)))
+            place = (F.col(coordinate).cast("double") - low) * (count / (high - low))
+            return F.when(inside, F.least(place.cast("int"), F.lit(count - 1)))
 
         inside = self.covers(point)
         return strip(point[0], self.west, self.east), strip(point[1], self.south, self.north)

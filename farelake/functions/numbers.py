@@ -55,10 +55,3 @@ def growth_rate(current: ColumnOrName, previous: ColumnOrName) -> Column:
     change = (as_column(current) - as_column(previous)).cast("decimal(19,0)")
     ratio = F.round(F.try_divide(change, as_column(previous).cast("decimal(19,0)")), 6)
     return F.round(ratio * 100, 2).cast("double")
-
-
-def log_band(value: ColumnOrName, per_doubling: float, last: int) -> Column:
-    """A band from `-last` to `last` that widens with the value. Zero has band 0 to itself."""
-    value = as_column(value).cast("double")
-    size = F.least(F.ceil(F.log2(F.abs(value) + 1) * per_doubling), F.lit(last))
-    return (F.signum(value) * size).cast("int")

@@ -73,13 +73,18 @@ def score_trips(trips: DataFrame, model: DataFrame, area: Area) -> DataFrame:
         slots = signal.slots
         by_slot = json.dumps([learned.get((name, slot), unseen) for slot in range(slots.size)])
         surprises[name] = F.get(F.from_json(F.lit(by_slot), "array<double>"), slots.of_trip)
-    main = F.col("main_surprise")
-    main_signal = F.coalesce(*(F.when(F.col(name) == main, name) for name in surprises))
+    main = F.array_max("surprises")
+    place = F.array_position("surprises", main).cast("int")
     return (
         trips.select(*TRIP_KEY, LOAD_TIME, *named(**surprises))
-        .withColumns({"anomaly_score": sum_of(surprises), "main_surprise": F.greatest(*surprises)})
-        .withColumn("main_signal", F.when(main > 0, main_signal))
-        .drop(*surprises)
+        .withColumns({"anomaly_score": sum_of(surprises), "surprises": F.array(*surprises)})
+        .select(
+            *TRIP_KEY,
+            LOAD_TIME,
+            "anomaly_score",
+            F.when(main > 0, F.element_at(F.lit(list(surprises)), place)).alias("main_signal"),
+            main.alias("main_surprise"),
+        )
     )
 
 
@@ -106,7 +111,7 @@ def _signals(area: Area) -> dict[str, _Signal]:
 def _log_bins(value: Column, unit: float, width: float) -> _Bins:
     """Bins that are about `unit` wide around zero, and then grow by e to the `width` both ways."""
     end = width * _LOG_BINS / 2
-    scaled = F.asinh(value.cast("double") / unit)
+    scaled = F.asinh(value.cast("double") * (1 / unit))
     return _or_missing(F.width_bucket(scaled, F.lit(-end), F.lit(end), _LOG_BINS), _LOG_BINS + 2)
 
 

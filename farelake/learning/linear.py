@@ -5,6 +5,7 @@ sums the trips up per combination on the map side, and fitting iterates over tho
 alone. That gives the same model as iterating over the trips would.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -26,13 +27,17 @@ MIN_MILES, MAX_MILES = 0.1, 100
 
 _MILE_STEPS_PER_E = 4
 _AREA_STRIPS = 20
+_HOURS = [f"hour_{hour}" for hour in range(24)]
 
 _TERM = schema(feature=TEXT, weight=DOUBLE, **dict.fromkeys(Area._fields, DOUBLE))
 
 
 @dataclass(frozen=True)
 class Design:
-    """The rounded `inputs` of a model, and its `features` as SQL over them."""
+    """The rounded `inputs` of a model, and its `features` as SQL over them.
+
+    Besides those, each value of the input `start_hour` has a weight of its own.
+    """
 
     inputs: Mapping[str, Column]
     features: Mapping[str, str]
@@ -42,16 +47,18 @@ class Design:
         return Design({**self.inputs, name: condition}, {**self.features, name: name})
 
     def vector(self) -> Column:
-        """The features in order, as MLlib takes them."""
-        return array_to_vector(F.expr(f"array({', '.join(map(self._value, self.features))})"))
+        """The features and then a flag per hour, as MLlib takes them."""
+        flags = (f"start_hour = {hour}" for hour in range(len(_HOURS)))
+        values = (_or_zero(feature) for feature in (*self.features.values(), *flags))
+        return array_to_vector(F.expr(f"array({', '.join(values)})"))
 
     def weighted_sum(self, weights: Mapping[str, float]) -> Column:
-        """The sum of some features and the intercept, each times its weight."""
-        terms = (f"double('{weight}') * {self._value(name)}" for name, weight in weights.items())
-        return F.expr(" + ".join(terms))
-
-    def _value(self, name: str) -> str:
-        return "1" if name == INTERCEPT else f"coalesce(double({self.features[name]}), 0)"
+        """The intercept, plus the hour's weight, plus each feature times its weight."""
+        weight = defaultdict(float, weights)
+        by_hour = ", ".join(f"{weight[hour]}D" for hour in _HOURS)
+        terms = (f"{weight[name]}D * {_or_zero(sql)}" for name, sql in self.features.items())
+        of_hour = _or_zero(f"get(array({by_hour}), start_hour)")
+        return F.expr(" + ".join((of_hour, *terms))) + weight[INTERCEPT]
 
 
 @dataclass(frozen=True)
@@ -99,7 +106,6 @@ def trip_design(area: Area, start: Column) -> Design:
         "in_area": "east IS NOT NULL",
         **{name: name for name in ("log_miles", "weekend", "east", "north")},
         **{f"{name}_squared": f"{name} * {name}" for name in ("log_miles", "east", "north")},
-        **{f"hour_{hour}": f"start_hour = {hour}" for hour in range(24)},
     }
     return Design(inputs, features)
 
@@ -117,5 +123,9 @@ def fit_weights(
         return None
     estimator = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="trips")
     fitted = estimator.setTol(1e-3).fit(totals)
-    weights = zip(design.features, fitted.coefficients.toArray().tolist(), strict=True)
-    return {INTERCEPT: fitted.intercept, **dict(weights)}
+    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    return dict(zip((INTERCEPT, *design.features, *_HOURS), weights, strict=True))
+
+
+def _or_zero(feature: str) -> str:
+    return f"coalesce(double({feature}), 0)"

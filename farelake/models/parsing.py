@@ -59,6 +59,12 @@ def unreadable_rows(raw: DataFrame) -> DataFrame:
     return read_numbers(raw).where(~F.col("readable")).selectExpr(*raw.columns)
 
 
+def fail_if_any(unreadable: DataFrame) -> None:
+    """Raise UnreadableValueError, with an example, if there are any of these rows."""
+    if row := unreadable.first():
+        raise UnreadableValueError(f"raw row with an unreadable number: {row.asDict()}")
+
+
 def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The readable raw rows with their numbers converted.
 
@@ -66,6 +72,6 @@ def type_trips(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     that null for a missing value and estimate it. With `strict`, junk raises
     UnreadableValueError instead.
     """
-    if strict and (row := unreadable_rows(raw).first()):
-        raise UnreadableValueError(f"raw row with an unreadable number: {row.asDict()}")
+    if strict:
+        fail_if_any(unreadable_rows(raw))
     return as_typed(read_numbers(raw).where("readable"))

@@ -3,26 +3,42 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.models.parsing import type_trips
+from farelake.models.parsing import as_typed, read_numbers, type_trips
 from farelake.models.repair import has_location, repair_trips
 from farelake.operators.frames import filter_in_place
 from farelake.operators.versions import latest_per_key
-from farelake.schemas import CLEAN_TRIP, LOAD_TIME, TRIP_KEY
+from farelake.schemas import CLEAN_TRIP, LOAD_TIME, RAW_TRIP, TRIP_KEY
 
 # The columns in which two deliveries of one trip can differ, in the order that breaks ties.
 TRIP_CONTENT = [name for name in CLEAN_TRIP.names if name not in (*TRIP_KEY, LOAD_TIME)]
 
 
-def clean_trips(
-    raw: DataFrame, fill: Column | float | None = None, *, strict: bool = False
-) -> DataFrame:
+def clean_trips(raw: DataFrame, fill: Column | float | None = None) -> DataFrame:
     """Every delivery that is readable and has a location, repaired."""
-    return repair_trips(filter_in_place(type_trips(raw, strict=strict), has_location()), fill)
+    return repair_trips(filter_in_place(type_trips(raw), has_location()), fill)
+
+
+def latest_trips(trips: DataFrame, **apart: Column) -> DataFrame:
+    """The last delivery of each trip. A row that is not stamped yet counts as the last.
+
+    Rows that differ in any further argument are kept apart as if their keys differed.
+    """
+    keyed = trips.withColumns(apart) if apart else trips
+    return latest_per_key(keyed, (*TRIP_KEY, *apart), LOAD_TIME, ties=TRIP_CONTENT).drop(*apart)
+
 
+def latest_and_unreadable(
+    raw: DataFrame, fill: Column | float | None = None, **apart: Column
+) -> DataFrame:
+    """The `latest_trips` of the `clean_trips` and, from the same scan, the unreadable raw rows.
 
-def latest_trips(trips: DataFrame) -> DataFrame:
-    """The last delivery of each trip. A row that is not stamped yet counts as the last."""
-    return latest_per_key(trips, TRIP_KEY, LOAD_TIME, ties=TRIP_CONTENT)
+    Those are whole and unchanged in the column `unreadable`, which is null for the trips.
+    """
+    original = F.when(~F.col("readable"), F.expr(f"struct({', '.join(RAW_TRIP.names)})"))
+    typed = as_typed(read_numbers(raw).withColumn("unreadable", original), "readable", "unreadable")
+    rows = repair_trips(filter_in_place(typed, ~F.col("readable") | has_location()), fill)
+    own_key = F.when(~F.col("readable"), F.monotonically_increasing_id())
+    return latest_trips(rows, own_key=own_key, **apart).drop("readable")
 
 
 def one_per_load(trips: DataFrame) -> DataFrame:

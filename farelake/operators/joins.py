@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import sum_of
+from farelake.functions.numbers import sum_or_zero
 from farelake.operators.materialize import checkpoint
 from farelake.session import shuffle_partitions
 
-# Meant for rows of a few short columns, where this is some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 * 2**20
+
+# What a value takes in a hash table besides its text, on the generous side.
+_BYTES_PER_VALUE = 24
 
 # A key is hot from about this many rows.
 HOT_KEY_ROWS = 100_000
@@ -23,25 +27,36 @@ _SIGHTINGS = 50
 
 
 class Lookup(NamedTuple):
-    """Checkpointed rows, one per key, and their number."""
+    """Checkpointed rows, one per key, and their `size_in_bytes`."""
 
     rows: DataFrame
     size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute some rows once and count them."""
+        """Compute some rows once and measure them."""
         rows = checkpoint(rows)
-        return cls(rows, rows.count())
+        return cls(rows, rows.agg(size_in_bytes(rows)).first()[0])
 
     @property
     def is_small(self) -> bool:
         """Whether the rows are few enough to send to every executor."""
-        return self.size <= BROADCAST_ROWS
+        return self.size <= BROADCAST_BYTES
+
+    def where(self, condition: Column) -> "Lookup":
+        """Some of the rows, measured anew unless all of them were small already."""
+        some = self.rows.where(condition)
+        return Lookup(some, self.size) if self.is_small else Lookup.of(some)
+
+
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory rows of numbers, times and texts take when broadcast."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return sum_or_zero(sum_of([F.lit(_BYTES_PER_VALUE * len(rows.columns)), *texts]))
 
 
 def join_lookup(rows: DataFrame, lookup: Lookup, key: Sequence[str], how: str) -> DataFrame:
-    """Join by broadcast if the lookup has been counted small, and else as `salted_join` does."""
+    """Join by broadcast if the lookup has been measured small, and else as `salted_join` does."""
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.rows), list(key), how)
     return salted_join(rows, lookup.rows, key, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import all_present, named
 from farelake.functions.numbers import sum_or_zero
 from farelake.operators.frames import repeat_rows
-from farelake.operators.joins import Lookup, join_lookup
+from farelake.operators.joins import Lookup, join_lookup, size_in_bytes
 from farelake.operators.materialize import checkpoint
 
 
@@ -27,6 +27,7 @@ class Matches(NamedTuple):
 
     key: Sequence[str]
     keys: Lookup
+    key_count: int
     target_rows: int
     partitions: set[int]
 
@@ -53,11 +54,16 @@ def key_counts(
 
 
 def matched_keys(
-    target: DataFrame, source: DataFrame, key: Sequence[str], **of_target: Column
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    nulls_equal: bool = False,
+    **of_target: Column,
 ) -> DataFrame:
-    """The `key_counts` of the keys on which a merge updates the target."""
+    """The `key_counts` of the keys that both sides have."""
     counts = key_counts(target, source, key, **of_target)
-    return counts.where(all_present(*key) & (F.least("target_rows", "source_rows") > 0))
+    shared = counts.where(F.least("target_rows", "source_rows") > 0)
+    return shared if nulls_equal else shared.where(all_present(*key))
 
 
 def find_matches(
@@ -73,11 +79,13 @@ def find_matches(
         sum_or_zero("source_rows").alias("source_rows"),
         sum_or_zero("target_rows").alias("target_rows"),
         F.collect_set("partition").alias("partitions"),
+        size_in_bytes(keys).alias("size"),
     ).first()
     if totals.source_rows > totals.matched:
         example = keys.where(F.col("source_rows") > 1).select(*key).first()
         raise AmbiguousMergeError(f"several source rows match the key {example.asDict()}")
-    return Matches(key, Lookup(keys, totals.matched), totals.target_rows, set(totals.partitions))
+    lookup = Lookup(keys, totals.size)
+    return Matches(key, lookup, totals.matched, totals.target_rows, set(totals.partitions))
 
 
 def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> DataFrame:
@@ -87,9 +95,10 @@ def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> Da
     source row that overwrites them all.
     """
     unmatched = join_lookup(target, matches.keys, matches.key, "left_anti")
-    if matches.target_rows == matches.keys.size:
+    if matches.target_rows == matches.key_count:
         return unmatched
-    updates = join_lookup(source, matches.keys, matches.key, "inner")
+    repeated = matches.keys.where(F.col("target_rows") > 1)
+    updates = join_lookup(source, repeated, matches.key, "inner")
     further = updates.select(*source.columns, (F.col("target_rows") - 1).alias("copies"))
     return unmatched.unionByName(repeat_rows(further, "copies"))
 

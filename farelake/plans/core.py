@@ -10,7 +10,8 @@ from farelake.sources.warehouse import Warehouse
 
 def build_core(warehouse: Warehouse) -> None:
     """Replace the core table by a copy of staging. Both have one layout, so nothing is shuffled."""
-    warehouse.open(CORE).replace(warehouse.read(STAGING), grouped=True)
+    staging = warehouse.existing(STAGING)
+    warehouse.open(CORE).replace(staging.read(), grouped=staging.is_partitioned())
 
 
 def merge_core(warehouse: Warehouse) -> None:

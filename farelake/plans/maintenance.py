@@ -1,26 +1,13 @@
 """Upkeep of a warehouse between runs: small folders, old versions, and access from SQL."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 
 from farelake.models.growth import publish_weekly_growth
 from farelake.plans.ingest import finish_last_batch
+from farelake.plans.upsert import FOLDERS_PER_PARTITION, compact
 from farelake.sources.catalog import DIM_DATE, FACT, TABLES
-from farelake.sources.table import Table
 from farelake.sources.warehouse import Warehouse
 
-FOLDERS_PER_PARTITION = 16
-
-
-def compact(table: Table, folders_per_partition: int = FOLDERS_PER_PARTITION) -> None:
-    """Write each partition anew that appends have spread over too many folders."""
-    folders = Counter(table.folders().values())
-    if scattered := {part for part, count in folders.items() if count > folders_per_partition}:
-        rows = table.read(scattered, bookkeeping=True)
-        rows = rows.withColumn("part", table.spec.partition_of_row()).hint("rebalance", "part")
-        table.commit(table.write(rows, grouped=True), replacing=scattered)
-
 
 def tidy(warehouse: Warehouse, folders_per_partition: int = FOLDERS_PER_PARTITION) -> list[str]:
     """Compact every table, and return the folders that no table needs any more.

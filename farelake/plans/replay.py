@@ -16,15 +16,12 @@ from farelake.functions.columns import all_present, named
 from farelake.functions.numbers import sum_or_zero
 from farelake.functions.times import time_literal
 from farelake.models.repair import counted_passengers, fill_from_mean, passenger_fill
-from farelake.models.staging import TRIP_CONTENT, clean_trips, one_per_load
+from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_and_unreadable, one_per_load
 from farelake.operators.frames import from_records
-from farelake.operators.versions import latest_per_key
-from farelake.plans.staging import quarantine_unreadable, raw_since
-from farelake.plans.upsert import upsert
+from farelake.plans.staging import raw_since, write_and_quarantine
+from farelake.plans.upsert import merge_written
 from farelake.schemas import DOUBLE, LOAD_TIME, LONG, TIME, TRIP_KEY, schema
-from farelake.session import run_together
 from farelake.sources.catalog import STAGING
-from farelake.sources.table import Table
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,44 +51,43 @@ def replay_loads(warehouse: Warehouse, loads_per_commit: int = LOADS_PER_COMMIT)
     trades the work that a stop can cost against rewrites; the result does not depend on it.
     """
     staging = warehouse.open(STAGING)
-    mark = staging.mark()
-    raw = raw_since(warehouse, mark)
-    load_times, _ = run_together(
-        warehouse.spark,
-        lambda: sorted(row[0] for row in raw.select(LOAD_TIME).dropna().distinct().collect()),
-        lambda: quarantine_unreadable(warehouse, raw, mark),
-    )
+    backlog = raw_since(warehouse, staging.mark())
+    load_times = sorted(row[0] for row in backlog.select(LOAD_TIME).dropna().distinct().collect())
+    # A key with a null matches nothing, so every load that has it adds a row.
+    own_load = F.when(~all_present(*TRIP_KEY), F.col(LOAD_TIME))
     report = []
     for first in range(0, len(load_times), loads_per_commit):
         loads = load_times[first : first + loads_per_commit]
-        period = (time_literal(loads[0]), time_literal(loads[-1]))
-        report += _merge_loads(staging, raw.where(F.col(LOAD_TIME).between(*period)), loads)
+        of_these_loads = F.col(LOAD_TIME).between(time_literal(loads[0]), time_literal(loads[-1]))
+        raw = backlog.where(of_these_loads)
+        outcomes = _settled_outcomes(staging.read(), raw, loads)
+        rows = latest_and_unreadable(raw, _fill_of_load(_fills(outcomes)), own_load=own_load)
+        merge_written(staging, write_and_quarantine(warehouse, rows, of_these_loads))
+        report += outcomes
         log.info("replayed %d of %d loads, up to %s", len(report), len(load_times), loads[-1])
     return from_records(warehouse.spark, report, REPLAYED_LOAD)
 
 
-def _merge_loads(staging: Table, raw: DataFrame, loads: list[datetime]) -> list[Row]:
-    """Upsert some consecutive loads at once, and return their REPLAYED_LOAD rows.
+def _settled_outcomes(stored: DataFrame, raw: DataFrame, loads: list[datetime]) -> list[Row]:
+    """The REPLAYED_LOAD rows of some consecutive loads, worked out without storing anything.
 
     All fills are first taken to equal the present one, which is right for the first load. A pass
     gives the fills that follow from the assumed ones, and so settles at least one more load. The
     fill is a rounded mean over the whole table, so the first pass nearly always settles them all.
     """
-    stored = staging.read()
     assumed = dict.fromkeys(loads, passenger_fill(stored))
     for _ in loads:
-        trips = clean_trips(raw, _fill_of_load(assumed))
-        outcomes = _load_outcomes(stored, trips, loads).collect()
-        following = {load.load_time: load.passenger_fill for load in outcomes}
-        if following == assumed:
+        outcomes = _load_outcomes(stored, clean_trips(raw, _fill_of_load(assumed)), loads).collect()
+        if _fills(outcomes) == assumed:
             break
-        assumed = following
-    # A key with a null matches nothing, so every load that has it adds a row.
-    trips = trips.withColumn("own_load", F.when(~all_present(*TRIP_KEY), F.col(LOAD_TIME)))
-    upsert(staging, latest_per_key(trips, (*TRIP_KEY, "own_load"), LOAD_TIME, TRIP_CONTENT))
+        assumed = _fills(outcomes)
     return sorted(outcomes)
 
 
+def _fills(outcomes: list[Row]) -> Fills:
+    return {load.load_time: load.passenger_fill for load in outcomes}
+
+
 def _fill_of_load(fills: Fills) -> Column:
     is_load = {load: F.col(LOAD_TIME) == time_literal(load) for load in fills}
     return F.coalesce(*(F.when(is_load[load], fill).cast("double") for load, fill in fills.items()))

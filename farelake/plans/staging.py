@@ -1,32 +1,40 @@
 """The jobs that clean raw rows into the staging table."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
-from farelake.models.parsing import unreadable_rows
+from farelake.models.parsing import fail_if_any
 from farelake.models.repair import passenger_fill
-from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_trips
-from farelake.operators.frames import union_labelled
+from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_and_unreadable
+from farelake.operators.frames import filter_in_place, union_labelled
 from farelake.operators.versions import latest_per_key
 from farelake.plans.upsert import merge_written, partitions_of
-from farelake.schemas import LOAD_TIME, TRIP_KEY
+from farelake.schemas import LOAD_TIME, RAW_TRIP, TRIP_KEY, schema
 from farelake.session import run_together
 from farelake.sources.catalog import RAW, STAGING, UNREADABLE, UNSTAMPED, month_partition
 from farelake.sources.table import Folders, Table
 from farelake.sources.warehouse import Warehouse
 
+# Staging as it is written, with the unreadable rows in one more partition that is never committed.
+_SET_ASIDE = -2
+_STAGING_WITH_UNREADABLE = replace(
+    STAGING,
+    partition=f"IF(unreadable IS NULL, {STAGING.partition}, {_SET_ASIDE})",
+    bookkeeping=schema(unreadable=RAW_TRIP),
+)
+
 
 def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     """Replace the staging table by the latest clean version of every raw trip.
 
     There is no history to take a passenger count from, so zero passengers become null.
     """
-    staging, raw = warehouse.open(STAGING), warehouse.read(RAW)
-    trips = latest_trips(clean_trips(raw, strict=strict))
-    staging.commit_whole(_write_with_quarantine(warehouse, trips, raw, mark=None))
+    staging, rows = warehouse.open(STAGING), latest_and_unreadable(warehouse.read(RAW))
+    staging.commit_whole(write_and_quarantine(warehouse, rows, F.lit(True), strict=strict))
 
 
 def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -38,11 +46,10 @@ def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     """
     staging = warehouse.open(STAGING)
     mark, fill = _mark_and_fill(staging)
-    raw = raw_since(warehouse, mark)
-    winners = latest_trips(clean_trips(raw, fill, strict=strict))
+    rows = latest_and_unreadable(raw_since(warehouse, mark), fill)
     if mark is not None:
-        winners = winners.where(F.isnotnull(LOAD_TIME))
-    merge_written(staging, _write_with_quarantine(warehouse, winners, raw, mark))
+        rows = rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull("unreadable"))
+    merge_written(staging, write_and_quarantine(warehouse, rows, _since(mark), strict=strict))
 
 
 def backfill_month(warehouse: Warehouse, month: date) -> None:
@@ -55,8 +62,8 @@ def backfill_month(warehouse: Warehouse, month: date) -> None:
     mark, fill = _mark_and_fill(staging)
     if mark is None:
         return
-    passed = warehouse.read(RAW).where(F.col(LOAD_TIME) <= time_literal(mark))
-    recovered = clean_trips(passed, fill).where(STAGING.partition_of_row() == partition)
+    passed = clean_trips(warehouse.read(RAW).where(~_since(mark)), fill)
+    recovered = filter_in_place(passed, STAGING.partition_of_row() == partition)
     candidates = union_labelled({"raw": recovered, "stored": staging.read({partition})}, "origin")
     rebuilt = latest_per_key(candidates, TRIP_KEY, LOAD_TIME, ties=["origin", *TRIP_CONTENT])
     staging.commit(staging.write(rebuilt, grouped=True), replacing={partition})
@@ -68,42 +75,39 @@ def raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
     if mark is None:
         return raw.read()
     earlier = {month for month in raw.folders().values() if month < month_partition(mark)}
-    return raw.read(excluding=earlier - {UNSTAMPED}).where(_is_waiting(mark))
+    return raw.read(excluding=earlier - {UNSTAMPED}).where(_since(mark))
 
 
-def quarantine_unreadable(warehouse: Warehouse, raw: DataFrame, mark: datetime | None) -> None:
-    """Keep the unreadable rows among the `raw_since` a mark.
+def write_and_quarantine(
+    warehouse: Warehouse, rows: DataFrame, of_these_loads: Column, *, strict: bool = False
+) -> Folders:
+    """Write the result of `latest_and_unreadable`, and return the folders that staging is to take.
 
-    They replace what the quarantine has for the same loads, so a repeated run adds nothing.
+    One write takes both kinds of rows, so the raw table is read and parsed only once. Unreadable
+    rows then replace what the quarantine has `of_these_loads`, so a repeated run adds nothing, or
+    with `strict` raise UnreadableValueError. Both happen before staging's mark can pass them.
     """
-    quarantine, unreadable = warehouse.open(UNREADABLE), unreadable_rows(raw)
-    if mark is None or not quarantine.has_files():
-        quarantine.replace(unreadable)
-        return
-    touched = partitions_of(quarantine, quarantine.read().where(_is_waiting(mark)))
-    settled = quarantine.read(touched).where(~_is_waiting(mark))
-    quarantine.commit(quarantine.write(settled.unionByName(unreadable)), replacing=touched)
-
-
-def _is_waiting(mark: datetime) -> Column:
+    both, quarantine = warehouse.open(_STAGING_WITH_UNREADABLE), warehouse.open(UNREADABLE)
+    written = both.write(rows)
+    set_aside = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
+    unreadable = both.read_folders(set_aside).select("unreadable.*")
+    if strict:
+        fail_if_any(unreadable)
+    touched = set()
+    if quarantine.has_files():
+        touched = partitions_of(quarantine, quarantine.read().where(of_these_loads))
+        others = quarantine.read(touched).where(~of_these_loads.eqNullSafe(True))
+        unreadable = unreadable.unionByName(others)
+    quarantine.commit(quarantine.write(unreadable.hint("rebalance")), replacing=touched)
+    return {folder: part for folder, part in written.items() if folder not in set_aside}
+
+
+def _since(mark: datetime | None) -> Column:
+    if mark is None:
+        return F.lit(True)
     return F.isnull(LOAD_TIME) | (F.col(LOAD_TIME) > time_literal(mark))
 
 
 def _mark_and_fill(staging: Table) -> tuple[datetime | None, float | None]:
     mark, fill = run_together(staging.spark, staging.mark, lambda: passenger_fill(staging.read()))
     return mark, fill
-
-
-def _write_with_quarantine(
-    warehouse: Warehouse, trips: DataFrame, raw: DataFrame, mark: datetime | None
-) -> Folders:
-    """Write clean trips for staging while the unreadable rows go to quarantine.
-
-    Staging is committed only afterwards, so its mark never passes rows that were not kept.
-    """
-    written, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.open(STAGING).write(trips),
-        lambda: quarantine_unreadable(warehouse, raw, mark),
-    )
-    return written

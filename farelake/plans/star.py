@@ -67,9 +67,10 @@ class Refresh:
 
 def build_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> None:
     """Replace one table of the star schema by its model over all trips of the source."""
-    rows = STAR_MODELS[spec.name](warehouse.read(source))
+    trips = warehouse.existing(source)
+    rows = STAR_MODELS[spec.name](trips.read())
     # Facts leave their scan grouped by pickup month already, as the trips are stored that way.
-    warehouse.open(spec).replace(rows, grouped=spec is FACT)
+    warehouse.open(spec).replace(rows, grouped=spec is FACT and trips.is_partitioned())
 
 
 def refresh_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> Refresh:

@@ -1,17 +1,20 @@
 """Merging rows into a stored table. Only the partitions that change are written again."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.materialize import cached
-from farelake.operators.merge import find_matches, remaining_rows
+from farelake.operators.merge import find_matches, matched_keys, remaining_rows
 from farelake.sources.table import Folders, Table
 
 log = logging.getLogger(__name__)
 
+FOLDERS_PER_PARTITION = 64
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -36,17 +39,24 @@ def merge_written(table: Table, incoming: Folders) -> None:
     matches = find_matches(table.read(reachable), source, spec.key, spec.partition_of_row())
     rest = {}
     if matches.partitions:
-        stored = table.read(matches.partitions, bookkeeping=True)
-        rest = table.write(remaining_rows(stored, source, matches), grouped=matches.keys.is_small)
+        rows = remaining_rows(table.read(matches.partitions, bookkeeping=True), source, matches)
+        rest = table.write(rows, grouped=matches.keys.is_small and table.is_partitioned())
     table.commit(incoming | rest, replacing=matches.partitions)
     log.info("%s: %d rows overwritten in %s", spec.name, matches.target_rows, matches.partitions)
 
 
-def fold(table: Table, rows: DataFrame, combine: Combine, *, notes: dict | None = None) -> None:
-    """Replace the partitions in which the rows' keys can lie by `combine` of them and the rows.
+def fold(
+    table: Table,
+    rows: DataFrame,
+    combine: Combine,
+    *,
+    nulls_equal: bool = True,
+    notes: dict | None = None,
+) -> None:
+    """Store `combine` of the rows and of the partitions that share a key with them.
 
     Unlike in an upsert, stored and new rows meet on equal terms: `combine` may keep the later
-    version of each, or add them up.
+    version of each key, or add them up. Rows of other partitions are simply added to those.
     """
     if not table.has_files():
         table.append(combine(rows), notes=notes)
@@ -54,18 +64,27 @@ def fold(table: Table, rows: DataFrame, combine: Combine, *, notes: dict | None
         table.replace(combine(table.read(bookkeeping=True).unionByName(rows)), notes=notes)
     else:
         with cached(rows):
-            touched = _partitions_met(table, rows)
+            touched = _partitions_sharing_a_key(table, rows, nulls_equal)
             combined = combine(table.read(touched, bookkeeping=True).unionByName(rows))
             table.commit(table.write(combined), replacing=touched, notes=notes)
 
 
+def compact(table: Table, folders_per_partition: int = FOLDERS_PER_PARTITION) -> None:
+    """Write each partition anew that appends have spread over too many folders."""
+    folders = Counter(table.folders().values())
+    if scattered := {part for part, count in folders.items() if count > folders_per_partition}:
+        rows = table.read(scattered, bookkeeping=True)
+        rows = rows.withColumn("part", table.spec.partition_of_row()).hint("rebalance", "part")
+        table.commit(table.write(rows, grouped=True), replacing=scattered)
+
+
 def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     """The partitions of a table that some rows belong to."""
     return set(rows.agg(F.collect_set(table.spec.partition_of_row())).first()[0])
 
 
-def _partitions_met(table: Table, rows: DataFrame) -> set[int]:
-    if table.spec.key_fixes_partition:
-        return partitions_of(table, rows)
-    key = F.struct(*table.spec.key).alias("key")
-    return partitions_of(table, table.read().select("*", key).join(rows.select(key), "key", "semi"))
+def _partitions_sharing_a_key(table: Table, rows: DataFrame, nulls_equal: bool) -> set[int]:
+    spec = table.spec
+    stored = table.read(partitions_of(table, rows) if spec.key_fixes_partition else None)
+    shared = matched_keys(stored, rows, spec.key, nulls_equal, partition=spec.partition_of_row())
+    return set(shared.agg(F.collect_set("partition")).first()[0])

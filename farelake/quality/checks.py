@@ -5,16 +5,23 @@ A null fails only `not_null`.
 """
 
 import json
+import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_present, named
-from farelake.operators.frames import union_all
+from farelake.operators.frames import from_records
+from farelake.schemas import CHECK_OUTCOME
+from farelake.session import run_together
+
+log = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
 
@@ -172,20 +179,19 @@ def checks_from_json(text: str) -> list[Check]:
 
 
 def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
-    """One row per check: table_name, check_name, column_name, failures and passed.
+    """Run checks side by side, and return a CHECK_OUTCOME row for each.
 
-    The checks that count failing rows share one scan per table and shuffle only their counts.
+    The checks that count failing rows share one scan per table. A check that names a missing table
+    or column does not keep the others from running: it has not passed, and its failures are null.
     """
-    results, in_one_scan = [], defaultdict(dict)
+    spark, checks = next(iter(tables.values())).sparkSession, list(checks)
+    groups = defaultdict(list)
     for check in checks:
-        if isinstance(check, RowCheck) and not check.per_value:
-            in_one_scan[check.table][check] = f"count_if({check.fails})"
-        else:
-            results.append(_outcomes(check.offenders(tables), {check: check.failures}))
-    results += [_outcomes(tables[table], counts) for table, counts in in_one_scan.items()]
-    if not results:
-        raise ValueError("no checks to run")
-    return union_all(results).withColumn("passed", F.col("failures") == 0)
+        groups[check.table if _counts_rows(check) else check].append(check)
+    counted = run_together(spark, *(partial(_count, tables, group) for group in groups.values()))
+    failures = ChainMap(*counted)
+    outcomes = [(c.table, c.name, c.column, failures[c], failures[c] == 0) for c in checks]
+    return from_records(spark, outcomes, CHECK_OUTCOME).coalesce(1)
 
 
 def with_failed_checks(rows: DataFrame, checks: Iterable[RowCheck]) -> DataFrame:
@@ -203,14 +209,23 @@ def failing_rows_by(rows: DataFrame, group: str, checks: Iterable[RowCheck]) ->
     return totals.unpivot([group, "row_count"], None, "check_label", "failing_rows")
 
 
-def _outcomes(rows: DataFrame, failures: Mapping[Check, str]) -> DataFrame:
-    """A report row for each check, from the SQL aggregate over some rows that it is mapped to."""
-    outcomes = ", ".join(
-        f"struct({_literal(check.table)} AS table_name, {_literal(check.name)} AS check_name,"
-        f" {_literal(check.column)} AS column_name, {aggregate} AS failures)"
-        for check, aggregate in failures.items()
-    )
-    return rows.selectExpr(f"inline(array({outcomes}))")
+def _counts_rows(check: Check) -> bool:
+    return isinstance(check, RowCheck) and not check.per_value
+
+
+def _count(tables: Tables, group: Sequence[Check]) -> dict[Check, int | None]:
+    """The failures of one check, or of several that count rows of the same table."""
+    first, *others = group
+    try:
+        if not others:
+            return {first: first.offenders(tables).selectExpr(first.failures).first()[0]}
+        counts = tables[first.table].selectExpr(*(f"count_if({one.fails})" for one in group))
+        return dict(zip(group, counts.first(), strict=True))
+    except (KeyError, AnalysisException) as error:
+        if others:
+            return {check: _count(tables, [check])[check] for check in group}
+        log.error("could not run %s on %s: %r", first.label, first.table, error)
+        return {first: None}
 
 
 def _literal(value: str | float) -> str:

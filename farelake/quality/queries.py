@@ -1,10 +1,14 @@
 """Each check and audit, over a folder of exported tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.models.fact import fact_trips
-from farelake.models.star import star_schema
+from farelake.models.star import Star, star_schema
+from farelake.operators.materialize import scratch_table
 from farelake.quality import drift, landing_audit, merge_audit, near_duplicates, raw_audit, suite
+from farelake.session import run_together
 from farelake.sources.catalog import CORE, RAW, STAGING
 from farelake.sources.exports import read_export, read_landing_export, save_trial
 
@@ -52,7 +56,11 @@ def weekly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all declared checks on every model, and store and return the failures of each."""
     staged, core = _staged_and_core(spark, data_dir)
-    return save_trial(suite.QUALITY_REPORT, suite.suite_report(staged, core, star_schema(core)))
+    *dimensions, facts = star_schema(core)
+    # Several checks read each dimension, so those are computed once, as if they were stored.
+    dimensions = run_together(spark, *(partial(scratch_table, rows) for rows in dimensions))
+    report = suite.suite_report(staged, core, Star(*dimensions, facts))
+    return save_trial(suite.QUALITY_REPORT, report)
 
 
 def check_failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ _ON_EACH_TRIP = [check for check in _trip_checks(CORE.name) if isinstance(check,
 def suite_report(
     staged: DataFrame, core: DataFrame, star: Star, suite: Iterable[Check] = SUITE
 ) -> DataFrame:
-    """The outcome of every check on staging, core, the star schema and the growth view."""
+    """Run every check on staging, core, the star schema and the growth view."""
     view = weekly_growth(star.fact_trips, star.dim_date)
     tables = {STAGING.name: staged, CORE.name: core, GROWTH_VIEW: view, **star._asdict()}
     return checks.run_checks(tables, suite)

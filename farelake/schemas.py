@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -123,6 +124,10 @@ WEEKLY_GROWTH = schema(
     wow_growth_rate=DOUBLE,
 )
 
+CHECK_OUTCOME = schema(
+    table_name=TEXT, check_name=TEXT, column_name=TEXT, failures=LONG, passed=FLAG
+)
+
 LOAD_METRICS = schema(
     created_timestamp=TIME,
     row_count=LONG,

@@ -14,6 +14,8 @@ from farelake.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+JOBS_AT_ONCE = 16
+
 
 def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     """A builder with the settings the jobs run best with; no result depends on them."""
@@ -69,6 +71,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Every job runs to its end even if another fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

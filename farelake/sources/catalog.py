@@ -78,7 +78,12 @@ SEEN_TRIPS = TableSpec(
 )
 LIVE_GROWTH = TableSpec("live_weekly_growth", schemas.WEEKLY_GROWTH)
 LOAD_METRICS = TableSpec("load_metrics", schemas.LOAD_METRICS)
-DEMAND = TableSpec("demand_windows", schemas.DEMAND_WINDOW, partition=by_month("window_start"))
+DEMAND = TableSpec(
+    "demand_windows",
+    schemas.DEMAND_WINDOW,
+    ("window_start", "cell_x", "cell_y"),
+    partition=by_month("window_start"),
+)
 VENDOR_ACTIVITY = TableSpec("vendor_activity", schemas.VENDOR_RUN)
 
 # A spell is stored with its month unless a pickup of another month could join it. Those few share

@@ -115,6 +115,10 @@ class Table:
         """Whether there is any data to read."""
         return bool(self._version.folders or self._version.adopted)
 
+    def is_partitioned(self) -> bool:
+        """Whether every file holds a single partition, which adopted files need not."""
+        return self._version.adopted is None
+
     def folders(self) -> Folders:
         """The table's own folders; adopted data is not among them."""
         return dict(self._version.folders)

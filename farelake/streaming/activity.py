@@ -35,7 +35,7 @@ def track_spells(
         touched = {MONTH_ENDS, *months}
         new = events_to_spans(batch.rows, PICKUP_POINT, PICKUP, pause, sums)
         united = unite_spans(spells.read(touched).unionByName(new), PICKUP_POINT, pause, sums)
-        spells.commit(spells.write(united), replacing=touched, notes=batch.receipt)
+        batch.commit(spells, spells.write(united), replacing=touched)
 
     return start_stream(warehouse, "spells", placed_pickups(trips), extend, interval)
 

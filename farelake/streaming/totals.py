@@ -16,6 +16,7 @@ from farelake.operators.materialize import cached
 from farelake.plans.upsert import partitions_of
 from farelake.schemas import DROPOFF, LOAD_TIME, PICKUP, PICKUP_POINT, TRIP_KEY
 from farelake.sources.catalog import DEMAND, LIVE_GROWTH, LOAD_METRICS, SEEN_TRIPS
+from farelake.sources.table import Folders, Table
 from farelake.sources.warehouse import Warehouse
 from farelake.streaming.runner import Batch, start_stream
 
@@ -30,7 +31,6 @@ def track_weekly_growth(
 
     SEEN_TRIPS holds the keys counted so far, of which a batch opens only its own months.
     """
-    complete = all_present(*TRIP_KEY)
 
     def summed(weeks: DataFrame) -> DataFrame:
         totals = weeks.groupBy(*WEEK_COLUMNS).agg(F.sum("total_trips").alias("total_trips"))
@@ -38,15 +38,16 @@ def track_weekly_growth(
 
     def count_new_trips(batch: Batch) -> None:
         seen = warehouse.open(SEEN_TRIPS)
-        with cached(clean_trips(batch.rows).select(*TRIP_KEY).distinct()) as keys:
-            new = keys.join(seen.read(partitions_of(seen, keys)), list(TRIP_KEY), "anti")
-            days = new.groupBy(F.to_date(PICKUP).alias("day"))
-            weeks = days.agg(F.count_if(complete).alias("total_trips")).select(
-                *week_of("day"), "total_trips", F.lit(None).alias("wow_growth_rate")
-            )
-            # The report goes first: once the keys are stored, a repeated batch finds none new.
-            batch.fold(warehouse.open(LIVE_GROWTH), weeks, summed)
-            batch.append(seen, new.where(complete))
+        if not batch.is_due(seen):
+            return
+        new = _write_unseen(seen, clean_trips(batch.rows).select(*TRIP_KEY).distinct())
+        days = seen.read_folders(new).groupBy(F.to_date(PICKUP).alias("day"))
+        weeks = days.agg(F.count_if(all_present(*TRIP_KEY)).alias("total_trips")).select(
+            *week_of("day"), "total_trips", F.lit(None).alias("wow_growth_rate")
+        )
+        # The report goes first: once the keys are committed, a repeated batch finds none new.
+        batch.fold(warehouse.open(LIVE_GROWTH), weeks, summed)
+        batch.commit(seen, new)
 
     return start_stream(warehouse, "weekly_growth", raw, count_new_trips, interval)
 
@@ -102,3 +103,10 @@ def placed_pickups(trips: DataFrame) -> DataFrame:
     one = named(trips=F.lit(1).cast("long"), revenue=F.zeroifnull("total_amount"))
     placed = trips.where(all_non_zero(*PICKUP_POINT) & is_known(PICKUP))
     return placed.select(*PICKUP_POINT, PICKUP, *one)
+
+
+def _write_unseen(seen: Table, keys: DataFrame) -> Folders:
+    if not seen.has_files():
+        return seen.write(keys)
+    with cached(keys):
+        return seen.write(keys.join(seen.read(partitions_of(seen, keys)), list(TRIP_KEY), "anti"))

@@ -4,13 +4,13 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.quality import checks
 from farelake.quality.drift import load_drift
 from farelake.quality.suite import SUITE
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME
 from tests.builders import LOADS, clean_trip, frame
-from tests.comparison import physical_plan
 
 # Each check on the table `bad` below, with the failures that it must count.
 FAILURES = {
@@ -46,12 +46,24 @@ def test_sound_and_empty_tables_pass_every_kind(spark, rows):
     assert failures(spark, rows) == {check.name: 0 for check in FAILURES}
 
 
-def test_the_row_checks_of_a_table_share_one_scan_of_their_columns(spark, messy_dir):
-    tables = {"trips": spark.read.parquet(str(messy_dir / "core_trips.parquet"))}
-    declared = [checks.not_null("trips", "extra"), checks.non_zero("trips", "vendor_id")]
-    plan = physical_plan(checks.run_checks(tables, declared))
-    assert plan.count("ReadSchema") == 1
-    assert "ReadSchema: struct<vendor_id:int,extra:decimal(10,2)>" in plan
+def test_a_misdeclared_check_fails_alone(spark):
+    declared = [
+        checks.non_zero("numbers", "id"),
+        checks.not_null("numbers", "typo"),
+        checks.expression_is_true("numbers", "unfinished", "id >"),
+        checks.unique("typo", "id"),
+        checks.unique("numbers", "id"),
+    ]
+    report = checks.run_checks({"numbers": spark.range(3)}, declared).select("failures", "passed")
+    assert report.collect() == [(1, False), *[(None, False)] * 3, (0, True)]
+
+
+def test_the_row_checks_of_a_table_share_one_scan(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "long").asNondeterministic()
+    tables = {"numbers": spark.range(10, numPartitions=1).select(counted("id").alias("id"))}
+    checks.run_checks(tables, [checks.not_null("numbers", "id"), checks.non_zero("numbers", "id")])
+    assert reads.value == 10
 
 
 def test_checks_can_be_declared_in_json():

@@ -10,7 +10,12 @@ import pytest
 from farelake.functions.times import PLACEHOLDER
 from farelake.models.parsing import UnreadableValueError, type_trips, unreadable_rows
 from farelake.models.repair import invalid_location_trips, passenger_fill, repair_trips
-from farelake.models.staging import clean_trips, latest_trips, version_history
+from farelake.models.staging import (
+    clean_trips,
+    latest_and_unreadable,
+    latest_trips,
+    version_history,
+)
 from farelake.quality.raw_audit import cast_failures
 from farelake.schemas import CLEAN_TRIP, DROPOFF, PICKUP, RAW_TRIP
 from tests.builders import DROPPED_OFF, LOADS, PICKED_UP, clean_trip, frame, raw_trip
@@ -158,7 +163,8 @@ def test_returning_to_earlier_content_starts_a_new_version(spark):
 
 def test_staging_parses_once_and_reduces_hot_keys_before_its_one_shuffle(spark, messy_dir):
     raw = spark.read.parquet(str(messy_dir / "raw_trips.parquet"))
-    plan = physical_plan(latest_trips(clean_trips(raw)))
+    plan = physical_plan(latest_and_unreadable(raw))
+    assert plan.count("ReadSchema") == 1
     assert plan.count(") Exchange") == 1
     assert re.search(r"row_number\(\), 1, Partial", plan)
     assert plan.count("NOT RLIKE(pickup_longitude") == 1

@@ -90,7 +90,7 @@ def test_cell_travel_times_take_the_cheapest_chain_of_median_legs(spark, trips):
 
 
 def test_near_duplicates_equal_the_groups_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     chance, tolerance = random.Random(4), timedelta(seconds=10)
 
     def jitter():

@@ -47,12 +47,13 @@ def test_salted_join_spreads_a_hot_key(skewed, odd_keys):
     assert largest_task_share(salted_join(skewed, odd_keys, ["key"], "inner")) < 0.33
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(6000, True), (5999, False)])
-def test_a_lookup_is_broadcast_only_if_counted_small(
-    skewed, odd_keys, monkeypatch, limit, is_broadcast
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (200, False)])
+def test_a_lookup_is_broadcast_only_if_measured_small(
+    skewed, odd_keys, monkeypatch, text_length, is_broadcast
 ):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
-    plan = physical_plan(join_lookup(skewed, Lookup.of(odd_keys), ["key"], "left"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2**20)
+    lookup = Lookup.of(odd_keys.withColumn("text", F.lit("x" * text_length)))
+    plan = physical_plan(join_lookup(skewed, lookup, ["key"], "left"))
     assert ("BroadcastExchange" in plan) == is_broadcast
 
 

@@ -30,9 +30,9 @@ def merged_row_by_row(target: list[dict], source: list[dict]) -> list[dict]:
     return result
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
-def test_upsert_equals_a_row_by_row_merge(spark, warehouse, monkeypatch, configure, broadcast_rows):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0])
+def test_upsert_equals_a_row_by_row_merge(spark, warehouse, monkeypatch, configure, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     target = messy_clean_trips(600, 1, LOADS[:1])
