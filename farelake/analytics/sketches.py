@@ -96,8 +96,9 @@ def hot_pickup_points(trips: DataFrame, share: float = 0.005) -> DataFrame:
         .select(*PICKUP_POINT, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(*named(trips=F.count("*"), sketch=sketch))
+        # Without a group, Spark would combine the sketches of empty partitions too, and fail.
+        .groupBy(F.lit("all"))
         .agg(*named(trips=F.sum("trips"), sketch=merged))
-        .where(F.col("trips") > 0)
         .select("trips", F.inline(frequent))
         .where(F.col("count") >= F.col("trips") * (0.75 * share))
         .select(*point, F.col("count").alias("estimated_trips"))

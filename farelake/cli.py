@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import Area
+from farelake.learning.forecast import forecast_daily_trips
 from farelake.models.star import trip_details
 from farelake.plans import core, maintenance, mart, replay, staging, star, training
 from farelake.quality.checks import checks_from_json
@@ -39,6 +40,13 @@ _STREAMS = {
     "outages": (activity.track_outages, CORE),
 }
 
+_PREDICTIONS = {
+    "anomalies": training.anomaly_scores,
+    "cash": training.cash_probabilities,
+    "repairs": training.repaired_trips,
+    "zone-flows": training.flows_between_zones,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show or write its result. Returns 1 if it reports a failed check."""
@@ -107,6 +115,16 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     training.train_models(_warehouse(spark, args), Area(*args.area))
 
 
+def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply one of the trained models to the stored trips."""
+    return _PREDICTIONS[args.name](_warehouse(spark, args))
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast two weeks of daily trips."""
+    return forecast_daily_trips(_warehouse(spark, args).read(CORE), args.start)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     warehouse = _warehouse(spark, args)
@@ -215,6 +233,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_train, stored).add_argument(
         "--area", nargs=4, type=float, required=True, metavar=tuple(map(str.upper, Area._fields))
     )
+    add(_predict, stored, shown).add_argument("name", choices=_PREDICTIONS)
+    add(_forecast, stored, shown).add_argument("start", type=date.fromisoformat, help="first day")
     stream = add(_stream, stored)
     stream.add_argument("name", choices=["landing", *_STREAMS])
     stream.add_argument("source", help="the folder to watch: CSV for landing, else Parquet")

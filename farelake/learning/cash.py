@@ -1,16 +1,21 @@
 """Whether a trip is paid in cash or by card."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import Area
-from farelake.functions.labels import CARD, CASH
+from farelake.functions.labels import CARD, CASH, UNKNOWN_PAYMENT
 from farelake.learning.linear import INTERCEPT, Design, LinearModel, fit_weights, trip_design
 from farelake.schemas import PICKUP
 
 CASH_MODEL = "cash_model"
 
 
+def is_payment_unknown() -> Column:
+    """True for the trips that the model is meant for: their payment type is missing or unknown."""
+    return F.isnull("payment_type") | (F.col("payment_type") == UNKNOWN_PAYMENT)
+
+
 def fit_cash_model(trips: DataFrame, area: Area) -> LinearModel:
     """Learn the log-odds of cash from the trips paid in cash or by card; even odds without any.
 

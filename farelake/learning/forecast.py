@@ -33,4 +33,5 @@ def forecast_daily_trips(
         .withColumn("past_trips", F.when(has_begun & ~is_ahead, F.col("actual_trips")))
         .select("forecast_date", "actual_trips", F.zeroifnull(typical).alias("predicted_trips"))
         .where(is_ahead)
+        .orderBy("forecast_date")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.geo import Area
-from farelake.functions.labels import CARD, CASH, UNKNOWN_PAYMENT
+from farelake.functions.labels import CARD, CASH
 from farelake.functions.times import time_literal
 from farelake.learning import anomalies, cash, duration, forecast, tariff, zones
 from farelake.learning.linear import LinearModel
@@ -49,7 +49,7 @@ def learn_cash_payment(
     trips, payment = read_export(spark, data_dir, CORE), F.col("payment_type")
     is_later = F.col(PICKUP) >= time_literal(held_out_from)
     model = cash.fit_cash_model(trips.where(~is_later), SERVICE_AREA)
-    wanted = (is_later & payment.isin(CARD, CASH)) | payment.isNull() | (payment == UNKNOWN_PAYMENT)
+    wanted = (is_later & payment.isin(CARD, CASH)) | cash.is_payment_unknown()
     scored = cash.with_cash_probability(trips.where(wanted), model)
     return scored.select(*TRIP_KEY, payment, "cash_probability")
 

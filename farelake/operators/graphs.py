@@ -21,7 +21,9 @@ from farelake.functions.columns import named
 from farelake.functions.numbers import sum_or_zero
 from farelake.operators.materialize import checkpoint
 
+# Either takes about 100 MB in a task: as Python objects, or in NumPy arrays.
 EDGES_PER_BLOCK = 250_000
+EDGES_PER_ARRAY_BLOCK = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -67,7 +69,7 @@ def flow_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    edges_per_block: int = EDGES_PER_ARRAY_BLOCK,
 ) -> DataFrame:
     """The PageRank `score` of every `node`, for directed edges with a positive `weight`.
 

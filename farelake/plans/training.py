@@ -1,22 +1,61 @@
-"""The job that learns the stored models anew from the core table."""
+"""The job that learns the stored models anew from the core table, and the uses of those models."""
+
+from pyspark.sql import DataFrame
 
 from farelake.functions.geo import Area
-from farelake.learning.anomalies import ANOMALY_MODEL, fit_anomaly_model
-from farelake.learning.cash import CASH_MODEL, fit_cash_model
-from farelake.learning.duration import DURATION_MODEL, fit_duration_model
-from farelake.learning.zones import ZONE_TABLE, learn_zones
+from farelake.learning import anomalies, cash, duration, zones
+from farelake.learning.anomalies import ANOMALY_MODEL
+from farelake.learning.cash import CASH_MODEL
+from farelake.learning.duration import DURATION_MODEL
+from farelake.learning.linear import LinearModel
+from farelake.learning.zones import ZONE_TABLE
+from farelake.models.parsing import type_trips
+from farelake.models.repair import passenger_fill
+from farelake.operators.materialize import checkpoint
 from farelake.session import run_together
-from farelake.sources.catalog import CORE
+from farelake.sources.catalog import CORE, RAW, STAGING
 from farelake.sources.warehouse import Warehouse
 
 
 def train_models(warehouse: Warehouse, area: Area) -> None:
-    """Store the duration, cash and anomaly models and the pickup zones; see `Warehouse.load`."""
+    """Store the duration, cash and anomaly models and the pickup zones of a service area.
+
+    All four are learned before any is stored, since they have to agree on the area.
+    """
     spark, trips = warehouse.spark, warehouse.read(CORE)
-    run_together(
-        spark,
-        lambda: warehouse.save(DURATION_MODEL, fit_duration_model(trips, area).to_table(spark)),
-        lambda: warehouse.save(CASH_MODEL, fit_cash_model(trips, area).to_table(spark)),
-        lambda: warehouse.save(ANOMALY_MODEL, fit_anomaly_model(trips, area)),
-        lambda: warehouse.save(ZONE_TABLE, learn_zones(trips, area)),
-    )
+    learners = {
+        ANOMALY_MODEL: lambda: checkpoint(anomalies.fit_anomaly_model(trips, area)),
+        ZONE_TABLE: lambda: zones.learn_zones(trips, area),
+        CASH_MODEL: lambda: cash.fit_cash_model(trips, area).to_table(spark),
+        DURATION_MODEL: lambda: duration.fit_duration_model(trips, area).to_table(spark),
+    }
+    for name, model in zip(learners, run_together(spark, *learners.values()), strict=True):
+        warehouse.save(name, model)
+
+
+def anomaly_scores(warehouse: Warehouse) -> DataFrame:
+    """Every core trip's anomaly score, also for trips loaded since the model was learned."""
+    model = warehouse.load(ANOMALY_MODEL)
+    return anomalies.score_trips(warehouse.read(CORE), model, _duration_model(warehouse).area)
+
+
+def cash_probabilities(warehouse: Warehouse) -> DataFrame:
+    """The core trips whose payment type is missing or unknown, with their probability of cash."""
+    unknown = warehouse.read(CORE).where(cash.is_payment_unknown())
+    return cash.with_cash_probability(unknown, LinearModel.from_table(warehouse.load(CASH_MODEL)))
+
+
+def repaired_trips(warehouse: Warehouse) -> DataFrame:
+    """The typed raw trips repaired, with missing times from the duration model."""
+    typed, fill = type_trips(warehouse.read(RAW)), passenger_fill(warehouse.open(STAGING).read())
+    return duration.repair_with_model(typed, _duration_model(warehouse), fill)
+
+
+def flows_between_zones(warehouse: Warehouse) -> DataFrame:
+    """Core's trips and revenue between the stored zones."""
+    stored = warehouse.load(ZONE_TABLE)
+    return zones.zone_flows(warehouse.read(CORE), stored, _duration_model(warehouse).area)
+
+
+def _duration_model(warehouse: Warehouse) -> LinearModel:
+    return LinearModel.from_table(warehouse.load(DURATION_MODEL))

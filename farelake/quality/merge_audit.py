@@ -51,6 +51,7 @@ def layer_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
             sum_or_zero(F.when(is_waiting, F.col("count"))).alias("rows_waiting"),
             (elapsed_minutes("mark", F.max("load")) / 60).alias("hours_behind"),
         )
+        .orderBy(F.array_position(F.lit(list(load_times)), F.col("table_name")))
     )
 
 

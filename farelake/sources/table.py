@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import time_literal
+from farelake.operators.frames import from_records
 from farelake.session import shuffle_partitions
 from farelake.sources.filesystem import Folder, escape_glob
 
@@ -150,8 +151,9 @@ class Table:
 
     def read_folders(self, folders: Folders) -> DataFrame:
         """All stored columns of some folders, whether or not they have been committed."""
-        rows = self._read_paths(*map(self._root.path_of, folders))
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return from_records(self.spark, [], self.spec.stored_schema)
+        return self._read_paths(*map(self._root.path_of, folders))
 
     def read_newer(self, mark: datetime | None) -> DataFrame:
         """The rows loaded strictly after a mark; all, for None.

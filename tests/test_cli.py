@@ -6,8 +6,6 @@ import json
 import pytest
 
 from farelake.cli import main
-from farelake.learning.duration import DURATION_MODEL
-from farelake.learning.linear import LinearModel
 from farelake.registry import QUERIES
 from farelake.reports import REPORTS
 from farelake.sources.catalog import CORE, DEMAND, RAW, STAGING
@@ -61,10 +59,17 @@ def test_taking_over_existing_tables(run, warehouse, tmp_path):
     assert f"{STAGING.name}/data/" in run("tidy", warehouse.root)
 
 
-def test_training_stores_the_models(run, warehouse):
-    store(warehouse, CORE, [clean_trip(), clean_trip(payment_type=2)])
+def test_trained_models_are_stored_and_applied_to_later_trips(run, warehouse):
+    store(warehouse, CORE, [clean_trip(payment_type=code) for code in (1, 2)])
     run("train", warehouse.root, "--area", -69, -68, 38, 39)
-    assert LinearModel.from_table(warehouse.load(DURATION_MODEL)).area == (-69, -68, 38, 39)
+    store(warehouse, CORE, [clean_trip(vendor_id=7, payment_type=None)])
+    store(warehouse, RAW, [raw_trip(dropoff=None)])
+
+    assert "\n|7|" in run("predict", warehouse.root, "anomalies")
+    assert "\n|7|" in run("predict", warehouse.root, "cash")
+    assert "10:20:00|" in run("predict", warehouse.root, "repairs")
+    assert "|1|1|3|39.90|" in run("predict", warehouse.root, "zone-flows")
+    assert "|2016-03-08|0|3.0|" in run("forecast", warehouse.root, "2016-03-08")
 
 
 def test_streaming_and_trying_need_only_parquet_files(run, warehouse, landing):

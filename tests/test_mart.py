@@ -8,6 +8,7 @@ from farelake.models.dimensions import dim_date
 from farelake.models.fact import fact_trips
 from farelake.models.growth import GROWTH_VIEW, publish_weekly_growth
 from farelake.models.parsing import UnreadableValueError
+from farelake.models.queries import weekly_growth
 from farelake.models.star import star_schema
 from farelake.plans.mart import RebuildError, load_and_clean, rebuild, run_cycle
 from farelake.plans.star import refresh_star, stored_star
@@ -17,7 +18,7 @@ from farelake.sources import catalog
 from farelake.sources.catalog import CORE, DIM_DATE, FACT, RAW, STAGING, STAR, TABLES
 from farelake.sources.table import MissingTableError
 from tests.builders import LOADS, clean_trip, drop_csv, frame, raw_trip, store
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, physical_plan, values
 from tests.stops import stopped_at
 
 WEEK_BEFORE = datetime(2016, 2, 23)
@@ -39,6 +40,12 @@ def test_split_weeks_come_in_order_and_facts_without_a_date_come_last(spark):
     ]
 
 
+def test_weekly_growth_reads_only_key_columns_and_hashes_nothing(spark, messy_dir):
+    plan = physical_plan(weekly_growth(spark, str(messy_dir)))
+    assert "pickup_latitude" in plan
+    assert not any(needless in plan for needless in ("md5", "dropoff", "amount"))
+
+
 def test_a_restarted_refresh_brings_only_the_lagging_table_up(warehouse):
     store(warehouse, CORE, [clean_trip()])
     refresh_star(warehouse)

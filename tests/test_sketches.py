@@ -6,10 +6,19 @@ from collections import Counter, defaultdict
 import pytest
 
 from farelake.analytics import queries
+from farelake.analytics.sketches import hot_pickup_points
 from farelake.functions.times import PLACEHOLDER
-from farelake.schemas import COORDINATES, DROPOFF, LOAD_TIME, PICKUP, PICKUP_POINT, TRIP_KEY
+from farelake.schemas import (
+    CLEAN_TRIP,
+    COORDINATES,
+    DROPOFF,
+    LOAD_TIME,
+    PICKUP,
+    PICKUP_POINT,
+    TRIP_KEY,
+)
 from farelake.sources.catalog import CORE, STAGING
-from tests.builders import exported_rows
+from tests.builders import clean_trip, exported_rows, frame
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -68,6 +77,13 @@ def test_hot_points_are_all_found_and_none_is_cold(spark, data_dir):
         assert estimate == pytest.approx(exact[point], abs=margin)
 
 
+@pytest.mark.parametrize("trips", [0, 2])
+def test_hot_points_need_no_rows_in_most_partitions(spark, configure, trips):
+    configure("spark.sql.adaptive.enabled", False)
+    hot = hot_pickup_points(frame(spark, CLEAN_TRIP, [clean_trip()] * trips))
+    assert [point.estimated_trips for point in hot.collect()] == ([trips] if trips else [])
+
+
 def test_the_key_screen_misses_no_known_key_and_flags_few_others(spark, data_dir):
     known = set(complete(exported_rows(data_dir, CORE), TRIP_KEY))
     offered = set(complete(exported_rows(data_dir, STAGING), TRIP_KEY))
