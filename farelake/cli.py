@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import Area
 from farelake.learning.forecast import forecast_daily_trips
 from farelake.models.star import trip_details
-from farelake.plans import core, maintenance, mart, replay, staging, star, training
+from farelake.plans import backfill, core, maintenance, mart, replay, star, training
 from farelake.quality.checks import checks_from_json
 from farelake.quality.merge_audit import layer_freshness
 from farelake.quality.suite import SUITE
@@ -40,6 +40,12 @@ _STREAMS = {
     "outages": (activity.track_outages, CORE),
 }
 
+_BACKFILLS = {
+    "staging": backfill.backfill_staging,
+    "core": backfill.backfill_core,
+    "star": backfill.backfill_star,
+}
+
 _PREDICTIONS = {
     "anomalies": training.anomaly_scores,
     "cash": training.cash_probabilities,
@@ -96,8 +102,10 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Recover one pickup month's skipped trips into staging."""
-    staging.backfill_month(_warehouse(spark, args), args.month)
+    """Recover one pickup month's skipped trips into every layer, or into the chosen ones."""
+    for layer, job in _BACKFILLS.items():
+        if layer in (args.layer or _BACKFILLS):
+            job(_warehouse(spark, args), args.month)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -225,7 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, stored, shown).add_argument("--suite", type=Path, help="a JSON list of checks")
     add(_cycle, stored, loading, timed, shown)
     add(_rebuild, stored, timed).add_argument("--model", action="append", choices=mart.MODEL_NAMES)
-    add(_backfill, stored).add_argument("month", type=_month, help="as yyyy-mm")
+    recovery = add(_backfill, stored)
+    recovery.add_argument("month", type=_month, help="as yyyy-mm")
+    recovery.add_argument("--layer", action="append", choices=_BACKFILLS)
     add(_replay, stored, shown).add_argument(
         "--loads-per-commit", type=int, default=replay.LOADS_PER_COMMIT
     )

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
 from farelake.operators.frames import union_labelled
-from farelake.plans import core, ingest, mart, replay, staging, star
+from farelake.plans import backfill, core, ingest, mart, replay, staging, star
 from farelake.schemas import LOAD_TIME
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, RAW, STAGING
 from farelake.sources.exports import RUN_TIME, trial_warehouse
 from farelake.sources.table import TableSpec
 
-BACKFILL_MONTH = date(2016, 2, 1)
+# The months that staging's and core's marks fall in, which is where skipped trips are likeliest.
+STAGING_MONTH = date(2016, 2, 1)
+CORE_MONTH = date(2016, 1, 1)
 
 
 def raw_stamp_load_time(
@@ -46,11 +48,11 @@ def staging_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_month_backfill(
-    spark: SparkSession, data_dir: str, month: date = BACKFILL_MONTH
+    spark: SparkSession, data_dir: str, month: date = STAGING_MONTH
 ) -> DataFrame:
     """Recover one pickup month's skipped trips into staging, and return that table."""
     warehouse = trial_warehouse(spark, data_dir, RAW, STAGING)
-    staging.backfill_month(warehouse, month)
+    backfill.backfill_staging(warehouse, month)
     return warehouse.read(STAGING)
 
 
@@ -106,6 +108,15 @@ def small_dimensions_incremental_merge(spark: SparkSession, data_dir: str) -> Da
     return union_labelled(members, "dimension")
 
 
+def mart_month_backfill(spark: SparkSession, data_dir: str, month: date = CORE_MONTH) -> DataFrame:
+    """Recover a month's skipped staging rows into core and the star schema, and return the fact."""
+    warehouse = trial_warehouse(spark, data_dir, STAGING, CORE)
+    star.refresh_star(warehouse)
+    backfill.backfill_core(warehouse, month)
+    backfill.backfill_star(warehouse, month)
+    return warehouse.read(catalog.FACT)
+
+
 def mart_full_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -6,11 +6,4 @@ WITH candidates AS (
 )
 FROM staged_trips WHERE strftime(tpep_pickup_datetime, '%Y-%m') <> '2016-02'
 UNION ALL
-SELECT * EXCLUDE (origin) FROM candidates
-WHERE strftime(tpep_pickup_datetime, '%Y-%m') = '2016-02'
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY vendor_id, tpep_pickup_datetime, pickup_longitude, pickup_latitude
-    ORDER BY created_timestamp DESC, origin,
-        tpep_dropoff_datetime, trip_distance, passenger_count, dropoff_longitude, dropoff_latitude,
-        ratecode_id, store_and_fwd_flag, payment_type, fare_amount, extra, mta_tax, tip_amount,
-        tolls_amount, improvement_surcharge, total_amount)
+FROM $preferred_candidates WHERE strftime(tpep_pickup_datetime, '%Y-%m') = '2016-02'

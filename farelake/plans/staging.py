@@ -1,7 +1,7 @@
 """The jobs that clean raw rows into the staging table."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from farelake.functions.times import time_literal
 from farelake.models.parsing import fail_if_any
 from farelake.models.repair import passenger_fill
-from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_and_unreadable
-from farelake.operators.frames import filter_in_place, union_labelled
-from farelake.operators.versions import latest_per_key
+from farelake.models.staging import latest_and_unreadable
 from farelake.plans.upsert import merge_written, partitions_of
-from farelake.schemas import LOAD_TIME, RAW_TRIP, TRIP_KEY, schema
+from farelake.schemas import LOAD_TIME, RAW_TRIP, schema
 from farelake.session import run_together
 from farelake.sources.catalog import RAW, STAGING, UNREADABLE, UNSTAMPED, month_partition
-from farelake.sources.table import Folders, Table
+from farelake.sources.table import Folders
 from farelake.sources.warehouse import Warehouse
 
 # Staging as it is written, with the unreadable rows in one more partition that is never committed.
@@ -45,30 +43,13 @@ def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     their trip waits until they are stamped. An empty table takes every trip.
     """
     staging = warehouse.open(STAGING)
-    mark, fill = _mark_and_fill(staging)
+    mark, fill = run_together(warehouse.spark, staging.mark, lambda: passenger_fill(staging.read()))
     rows = latest_and_unreadable(raw_since(warehouse, mark), fill)
     if mark is not None:
         rows = rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull("unreadable"))
     merge_written(staging, write_and_quarantine(warehouse, rows, _since(mark), strict=strict))
 
 
-def backfill_month(warehouse: Warehouse, month: date) -> None:
-    """Rebuild one pickup month of staging from its rows and the raw loads its mark has passed.
-
-    This recovers trips that the incremental runs skipped. Newer loads are left out, so the mark
-    stays and the regular run still takes them. On equal load times the raw row wins.
-    """
-    staging, partition = warehouse.existing(STAGING), month_partition(month)
-    mark, fill = _mark_and_fill(staging)
-    if mark is None:
-        return
-    passed = clean_trips(warehouse.read(RAW).where(~_since(mark)), fill)
-    recovered = filter_in_place(passed, STAGING.partition_of_row() == partition)
-    candidates = union_labelled({"raw": recovered, "stored": staging.read({partition})}, "origin")
-    rebuilt = latest_per_key(candidates, TRIP_KEY, LOAD_TIME, ties=["origin", *TRIP_CONTENT])
-    staging.commit(staging.write(rebuilt, grouped=True), replacing={partition})
-
-
 def raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
     """The raw rows that are newer than a mark or unstamped. Earlier months are not opened."""
     raw = warehouse.existing(RAW)
@@ -106,8 +87,3 @@ def _since(mark: datetime | None) -> Column:
     if mark is None:
         return F.lit(True)
     return F.isnull(LOAD_TIME) | (F.col(LOAD_TIME) > time_literal(mark))
-
-
-def _mark_and_fill(staging: Table) -> tuple[datetime | None, float | None]:
-    mark, fill = run_together(staging.spark, staging.mark, lambda: passenger_fill(staging.read()))
-    return mark, fill

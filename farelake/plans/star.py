@@ -13,6 +13,7 @@ from farelake.models.dimensions import dim_date, dim_location, dim_payment_type,
 from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
+from farelake.operators.versions import latest_per_key
 from farelake.plans.upsert import upsert
 from farelake.session import run_together
 from farelake.sources import catalog
@@ -65,6 +66,11 @@ class Refresh:
         return F.lit(True) if self.mark is None else F.col("updated_ts") > time_literal(self.mark)
 
 
+def latest_members(dimension: TableSpec, rows: DataFrame) -> DataFrame:
+    """Of a dimension's rows from several sources, the one last used for each id, null included."""
+    return latest_per_key(rows, dimension.key, dimension.load_time)
+
+
 def build_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> None:
     """Replace one table of the star schema by its model over all trips of the source."""
     trips = warehouse.existing(source)

@@ -49,7 +49,7 @@ def test_taking_over_existing_tables(run, warehouse, tmp_path):
     store(warehouse, STAGING, [clean_trip(vendor_id=2)])
 
     run("adopt", warehouse.root, RAW.name, tmp_path / "old", *elsewhere)
-    run("backfill", warehouse.root, "2016-03", *elsewhere)
+    run("backfill", warehouse.root, "2016-03", "--layer", "staging", *elsewhere)
     run("rebuild", warehouse.root, "--model", CORE.name)
     assert values(warehouse.read(CORE), "vendor_id") == [1, 2]
 

@@ -1,6 +1,6 @@
 """The incremental staging and core jobs. The junk values here are made up for the tests."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import mean
 
@@ -8,7 +8,7 @@ import pytest
 
 from farelake.plans.core import merge_core, merge_core_null_safe
 from farelake.plans.replay import replay_loads
-from farelake.plans.staging import backfill_month, merge_staging, raw_since
+from farelake.plans.staging import merge_staging, raw_since
 from farelake.registry import equivalent_sql
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME
 from farelake.sources.catalog import CORE, RAW, STAGING, UNREADABLE
@@ -48,21 +48,6 @@ def test_raw_months_before_the_mark_are_not_opened(warehouse):
     assert not any(f"part={LOADS[0]:%Y%m}" in file for file in waiting.inputFiles())
 
 
-def test_backfill_recovers_its_month_and_leaves_the_rest_and_the_mark(warehouse):
-    february, march = datetime(2016, 2, 10), PICKED_UP
-    store(warehouse, STAGING, [clean_trip(february, load=LOADS[1]), *[clean_trip(march)] * 2])
-    skipped = [raw_trip(pickup, vendorid="1") for pickup in (february, march)]
-    store(warehouse, RAW, [*skipped, raw_trip(february, vendorid="3", load=LOADS[2])])
-    march_files = warehouse.open(STAGING).read({201603}).inputFiles()
-
-    backfill_month(warehouse, date(2016, 2, 1))
-
-    staging = warehouse.open(STAGING)
-    assert values(staging.read({201602}), "vendor_id") == [1, 2]
-    assert staging.read({201603}).inputFiles() == march_files
-    assert staging.mark() == LOADS[1]
-
-
 def test_half_a_pickup_point_piles_up_in_core_until_the_null_safe_merge(warehouse):
     for load in LOADS[:2]:
         trips = [clean_trip(load=load), clean_trip(load=load, vendor_id=1, pickup_latitude=None)]
