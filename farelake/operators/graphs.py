@@ -29,11 +29,11 @@ EDGES_PER_ARRAY_BLOCK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Every `node` that has an edge, with the least node of its `component`. Edges are two-way.
 
-    Each block is contracted to one root per local component. A node that several blocks see ties
+    Each block is reduced to one root per local component. A node that several blocks see ties
     their roots together, and these ties form the next, smaller graph.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if not (batches := list(batches)):
             return
         block = pd.concat(batches)
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     blocks = _block_count(edges, edges_per_block)
     kind = dict(edges.dtypes)["src"]
     by_block = edges.repartitionByRange(blocks, "src", "dst")
-    roots = by_block.mapInPandas(contract, f"node {kind}, component {kind}")
+    roots = by_block.mapInPandas(local_roots, f"node {kind}, component {kind}")
     if blocks == 1:
         return roots
     roots = checkpoint(roots)

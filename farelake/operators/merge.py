@@ -8,11 +8,10 @@ therefore the whole source plus the `remaining_rows`.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_present, named
-from farelake.functions.numbers import sum_or_zero
 from farelake.operators.frames import repeat_rows
 from farelake.operators.joins import Lookup, join_lookup, size_in_bytes
 from farelake.operators.materialize import checkpoint
@@ -23,13 +22,41 @@ class AmbiguousMergeError(ValueError):
 
 
 class Matches(NamedTuple):
-    """The keys that a merge updates, how many target rows have them, and where those lie."""
+    """The checkpointed `keys` that a merge updates, with their `totals` per target partition."""
 
     key: Sequence[str]
-    keys: Lookup
-    key_count: int
-    target_rows: int
-    partitions: set[int]
+    keys: DataFrame
+    totals: Sequence[Row]
+
+    @property
+    def partitions(self) -> set[int]:
+        """The partitions in which the target has a row to be overwritten."""
+        return {total.partition for total in self.totals}
+
+    @property
+    def target_rows(self) -> int:
+        """How many rows are overwritten."""
+        return sum(total.target_rows for total in self.totals)
+
+    def lookup(self) -> Lookup:
+        """The keys as a join side of known size."""
+        return Lookup(self.keys, sum(total.size for total in self.totals))
+
+    def in_parts(self) -> list["Matches"]:
+        """The matches in groups of partitions, each small enough to broadcast or one partition.
+
+        Corrections crowd into the newest months and thin out over the many older ones. Taken in
+        these parts, only the crowded months have to be shuffled.
+        """
+        groups = []
+        for total in sorted(self.totals, key=lambda total: total.size):
+            if groups and self._replace(totals=[*groups[-1], total]).lookup().is_small:
+                groups[-1].append(total)
+            else:
+                groups.append([total])
+        parts = (self._replace(totals=group) for group in groups)
+        partition = F.col("partition")
+        return [one._replace(keys=self.keys.where(partition.isin(one.partitions))) for one in parts]
 
 
 def key_counts(
@@ -74,18 +101,17 @@ def find_matches(
     Raises AmbiguousMergeError if two source rows match one target row.
     """
     keys = checkpoint(matched_keys(target, source, key, partition=partition))
-    totals = keys.agg(
-        F.count("*").alias("matched"),
-        sum_or_zero("source_rows").alias("source_rows"),
-        sum_or_zero("target_rows").alias("target_rows"),
-        F.collect_set("partition").alias("partitions"),
+    per_partition = keys.groupBy("partition").agg(
+        F.count("*").alias("key_count"),
+        F.sum("source_rows").alias("source_rows"),
+        F.sum("target_rows").alias("target_rows"),
         size_in_bytes(keys).alias("size"),
-    ).first()
-    if totals.source_rows > totals.matched:
+    )
+    totals = per_partition.collect()
+    if any(total.source_rows > total.key_count for total in totals):
         example = keys.where(F.col("source_rows") > 1).select(*key).first()
         raise AmbiguousMergeError(f"several source rows match the key {example.asDict()}")
-    lookup = Lookup(keys, totals.size)
-    return Matches(key, lookup, totals.matched, totals.target_rows, set(totals.partitions))
+    return Matches(key, keys, totals)
 
 
 def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> DataFrame:
@@ -94,10 +120,10 @@ def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> Da
     That is the target's unmatched rows and, where the target repeats a key, further copies of the
     source row that overwrites them all.
     """
-    unmatched = join_lookup(target, matches.keys, matches.key, "left_anti")
-    if matches.target_rows == matches.key_count:
+    unmatched = join_lookup(target, matches.lookup(), matches.key, "left_anti")
+    if all(total.target_rows == total.key_count for total in matches.totals):
         return unmatched
-    repeated = matches.keys.where(F.col("target_rows") > 1)
+    repeated = matches.lookup().where(F.col("target_rows") > 1)
     updates = join_lookup(source, repeated, matches.key, "inner")
     further = updates.select(*source.columns, (F.col("target_rows") - 1).alias("copies"))
     return unmatched.unionByName(repeat_rows(further, "copies"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.materialize import cached
-from farelake.operators.merge import find_matches, matched_keys, remaining_rows
+from farelake.operators.merge import Matches, find_matches, matched_keys, remaining_rows
 from farelake.sources.table import Folders, Table
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,9 @@ def merge_written(table: Table, incoming: Folders) -> None:
     reachable = set(incoming.values()) if spec.key_fixes_partition else None
     matches = find_matches(table.read(reachable), source, spec.key, spec.partition_of_row())
     rest = {}
-    if matches.partitions:
-        rows = remaining_rows(table.read(matches.partitions, bookkeeping=True), source, matches)
-        rest = table.write(rows, grouped=matches.keys.is_small and table.is_partitioned())
+    # Every part would scan all of an adopted table, so that is rewritten in one go.
+    for part in matches.in_parts() if table.is_partitioned() else [matches]:
+        rest |= _write_remaining(table, incoming, part)
     table.commit(incoming | rest, replacing=matches.partitions)
     log.info("%s: %d rows overwritten in %s", spec.name, matches.target_rows, matches.partitions)
 
@@ -83,6 +83,15 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return set(rows.agg(F.collect_set(table.spec.partition_of_row())).first()[0])
 
 
+def _write_remaining(table: Table, incoming: Folders, matches: Matches) -> Folders:
+    if not matches.partitions:
+        return {}
+    stored = table.read(matches.partitions, bookkeeping=True)
+    beside = {folder: part for folder, part in incoming.items() if part in matches.partitions}
+    rows = remaining_rows(stored, table.read_folders(beside), matches)
+    return table.write(rows, grouped=table.is_partitioned())
+
+
 def _partitions_sharing_a_key(table: Table, rows: DataFrame, nulls_equal: bool) -> set[int]:
     spec = table.spec
     stored = table.read(partitions_of(table, rows) if spec.key_fixes_partition else None)

@@ -70,7 +70,7 @@ def monitor_loads(
     )
 
     def publish(batch: Batch) -> None:
-        warehouse.open(LOAD_METRICS).replace(batch.rows.hint("rebalance"))
+        warehouse.open(LOAD_METRICS).replace(batch.rows)
 
     metrics = raw.groupBy(LOAD_TIME).agg(*counts)
     return start_stream(warehouse, "load_metrics", metrics, publish, interval, "complete")

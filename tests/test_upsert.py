@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from farelake.operators import joins
-from farelake.operators.merge import AmbiguousMergeError
+from farelake.operators.merge import AmbiguousMergeError, find_matches
 from farelake.plans.upsert import upsert
 from farelake.schemas import CLEAN_TRIP, TRIP_KEY
 from farelake.sources.catalog import CORE
@@ -52,6 +52,22 @@ def test_only_months_with_an_overwritten_row_are_written_again(spark, warehouse)
     assert {month for folder, month in before.items() if folder not in core.folders()} == {201603}
 
 
+def test_only_a_month_crowded_with_corrections_needs_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    corrections = {1: 2, 2: 3, 3: 100}
+    trips = [
+        clean_trip(datetime(2016, month, 1), vendor_id=vendor)
+        for month, count in corrections.items()
+        for vendor in range(count)
+    ]
+    rows = frame(spark, CLEAN_TRIP, trips)
+    parts = find_matches(rows, rows, TRIP_KEY, CORE.partition_of_row()).in_parts()
+    assert [(part.partitions, part.keys.count(), part.lookup().is_small) for part in parts] == [
+        ({201601, 201602}, 5, True),
+        ({201603}, 100, False),
+    ]
+
+
 def test_repeated_source_rows_are_inserted_but_may_not_update(spark, warehouse):
     store(warehouse, CORE, [clean_trip(vendor_id=1)])
     twice = frame(spark, CLEAN_TRIP, [clean_trip(), clean_trip(extra="1")])
