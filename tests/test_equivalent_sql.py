@@ -1,23 +1,33 @@
 """Every query whose result SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelake.registry import QUERIES, equivalent_sql, has_sql
 from tests.comparison import assert_matches_sql, physical_plan
 
-WITH_SQL = sorted(filter(has_sql, QUERIES))
-
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.001"
-    result = QUERIES[name](spark, str(data_dir))
-    assert not any(operator in physical_plan(result) for operator in NEVER_PLANNED)
-    assert_matches_sql(result, data_dir, equivalent_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_dir):
+    """The selected comparisons, started side by side: on small tables each uses only one core."""
+    folders = {"sample": data_root / "sf0.001", "messy": messy_dir}
+
+    def compared(name, tables):
+        result = QUERIES[name](spark, str(folders[tables]))
+        assert_matches_sql(result, folders[tables], equivalent_sql(name))
+        return result
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compared, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(messy_dir)), messy_dir, equivalent_sql(name))
+@pytest.mark.parametrize("name", sorted(filter(has_sql, QUERIES)))
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+def test_query_matches_its_sql(comparisons, name, tables):
+    plan = physical_plan(comparisons[name, tables].result())
+    assert not any(operator in plan for operator in NEVER_PLANNED)
