@@ -8,7 +8,7 @@ import pytest
 
 from farelake.plans.core import merge_core, merge_core_null_safe
 from farelake.plans.replay import replay_loads
-from farelake.plans.staging import merge_staging, raw_since
+from farelake.plans.staging import build_staging, merge_staging, raw_since
 from farelake.registry import equivalent_sql
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME
 from farelake.sources.catalog import CORE, RAW, STAGING, UNREADABLE
@@ -41,6 +41,15 @@ def test_repeated_and_stopped_runs_quarantine_each_row_once(warehouse):
     assert warehouse.open(STAGING).folders() == merged
 
 
+def test_a_second_build_replaces_staging_and_the_quarantine(warehouse):
+    junk = raw_trip(extra=" 1,5 ", pickup=datetime(2016, 3, 13, 2, 30, 0, 123456), vendorid=None)
+    store(warehouse, RAW, [raw_trip(), junk, junk])
+    build_staging(warehouse)
+    build_staging(warehouse)
+    assert [row.asDict() for row in warehouse.read(STAGING).collect()] == [clean_trip()]
+    assert [row.asDict() for row in warehouse.read(UNREADABLE).collect()] == [junk, junk]
+
+
 def test_raw_months_before_the_mark_are_not_opened(warehouse):
     store(warehouse, RAW, (raw_trip(load=load) for load in (*LOADS[:3], None)))
     waiting = raw_since(warehouse, LOADS[1])
