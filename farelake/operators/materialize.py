@@ -1,12 +1,17 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import checkpoint_root, scratch_folder
-from farelake.sources.filesystem import escape_glob
+from farelake.session import checkpoint_root, scratch_folder, setting
+from farelake.sources.filesystem import Folder, escape_glob
+
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
@@ -25,8 +30,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, as Parquet: better for many rows that are read by different columns."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    """Like `checkpoint`, as Parquet: better for many rows that are read by different columns.
+
+    The shuffle files that led to the table are released as soon as it is written.
+    """
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like `scratch_table` whose tables are removed when the block ends."""
+    with Folder(spark, checkpoint_root(spark)).temporary(f"work-{uuid.uuid4().hex}") as folder:
+        yield lambda rows: _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

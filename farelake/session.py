@@ -1,10 +1,14 @@
 """Session set-up, the clock, shared scratch space and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable
+import zipfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 JOBS_AT_ONCE = 16
 
+_PACKAGE_ARCHIVE = "farelake-modules.zip"
+
 
 def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     """A builder with the settings the jobs run best with; no result depends on them."""
@@ -66,6 +72,34 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.make_temporary(f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(_PACKAGE_ARCHIVE) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "package"))
+    folder.publish(_PACKAGE_ARCHIVE, content.getvalue())
+    context.addPyFile(folder.path_of(_PACKAGE_ARCHIVE))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order.
 

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -62,12 +63,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; see `move_in` for a taken name."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(self.path_of(draft), name)
@@ -99,5 +100,15 @@ class Folder:
         self._fs.deleteOnExit(self._at(name))
         return self.path_of(name)
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Like `make_temporary`, for a subfolder that is removed as soon as a block ends."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._at(name), True)
+            self._fs.cancelDeleteOnExit(self._at(name))
+
     def _at(self, name: str):
         return self._path_class(self.path_of(name))

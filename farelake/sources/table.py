@@ -232,7 +232,7 @@ class Table:
         number, notes = self._version.number + 1, self._version.notes | (notes or {})
         version = _Version(number, folders, adopted, superseded, notes)
         try:
-            self._root.publish_text(version.file_name, json.dumps(asdict(version)))
+            self._root.publish(version.file_name, json.dumps(asdict(version)).encode())
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.spec.name} changed since it was opened") from taken
         self._version = version

@@ -19,7 +19,7 @@ def stopped_at(
     table: str, *, commit: int = 1, after: bool = False, raises: type = Stopped
 ) -> Iterator[pytest.ExceptionInfo]:
     """Fail just before, or just `after`, the given commit to a table. The block must fail too."""
-    publish, commits = Folder.publish_text, count(1)
+    publish, commits = Folder.publish, count(1)
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         is_due = folder.path.endswith(f"/{table}") and next(commits) == commit
@@ -28,6 +28,6 @@ def stopped_at(
         if is_due:
             raise Stopped(table)
 
-    with patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(raises) as failure:
+    with patch.object(Folder, "publish", publish_or_stop), pytest.raises(raises) as failure:
         yield failure
     assert next(commits) > commit, f"the job failed before it came to {table}"
