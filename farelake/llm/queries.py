@@ -4,11 +4,18 @@
 sizes and checksums where the operators return texts, ids and files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import recipe
+from farelake.llm.embedding_dedup import group_similar_embeddings
+from farelake.llm.impact_search import build_impact_index, integer_vectors, search_top_k
+from farelake.llm.jaccard import find_near_duplicates
+from farelake.llm.licences import scan_licences
 from farelake.llm.packing import cut_pieces, place_pieces
+from farelake.llm.pii import default_pii_model
+from farelake.llm.pii_formats import CERTAIN_KINDS
+from farelake.llm.quality import fit_quality_model
 from farelake.llm.records import read_token_records, write_token_records
 from farelake.llm.substrings import remove_repeated_passages
 from farelake.session import scratch_folder
@@ -44,3 +51,61 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive category among them."""
+    return scan_licences(recipe.documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, as kind:start:end.
+
+    The counts by kind and `base_sha256` cover what format alone gives away; `n_added` counts the
+    spans that the model adds.
+    """
+    found = recipe.documents(spark, data_dir).select(
+        "doc_id", default_pii_model().spans("text").alias("spans")
+    )
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        words = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(words, ",")
+
+    certain = of_kinds(*CERTAIN_KINDS)
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(certain)).cast("long").alias("n_added"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest integer inner product."""
+    vectors = integer_vectors(recipe.embeddings(spark, data_dir))
+    return search_top_k(build_impact_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that cosines of 0.95 or more make, and the vector that each keeps."""
+    return group_similar_embeddings(recipe.embeddings(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a model that has not seen the held-out labels."""
+    docs = recipe.documents(spark, data_dir)
+    model = fit_quality_model(docs, recipe.training_labels(spark, data_dir))
+    scored = docs.select(
+        "doc_id", recipe.is_held_out().alias("held_out"), model.score("text").alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that a Jaccard similarity of 0.8 or more makes, on shingles of five words."""
+    return find_near_duplicates(recipe.documents(spark, data_dir)).documents
