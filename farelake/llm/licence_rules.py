@@ -33,7 +33,11 @@ KEYWORDS = (
 # Wordings that mean the same, applied in this order.
 EQUIVALENTS = (
     (r"\blicenc", "licens"),
-    (r"\b(released|distributed|published|provided|(made )?available) under\b", "licensed under"),
+    (
+        r"\b(released|distributed|published|provided|(made )?available) under\b"
+        r"(?=.{0,80}(licens|gpl|commons|\b(cc0?|mit|bsd|apache)\b))",
+        "licensed under",
+    ),
     (r"\bunder the terms (and conditions )?of\b", "under"),
     (r"\b(gnu )?affero general public license\b", "agpl"),
     (r"\b(gnu )?(lesser|library) general public license\b", "lgpl"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelake.llm import licence_rules as known
 
 # Such lines end without a full stop, and yet are sentences of their own.
-_NOTICE_LINE = r"(?m)^[^\w\n]{0,20}+(spdx-license-identifier|copyright|licen[cs]e:).*$"
+_NOTICE_LINE = r"(?m)^[^\w\n]{0,20}+(spdx-license-identifier|copyright [(©\d]|licen[cs]e:).*$"
 
 # A sentence ends at a stop, at a colon that ends a line, or at a line without a word.
 _SENTENCE_END = r"[.!?][\"')]*+\s|:[ \t\r]*+\n|\n[^\p{L}\p{N}\n]*+\n"
