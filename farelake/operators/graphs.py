@@ -1,36 +1,36 @@
 """Connected components, long-run flow and shortest paths over edge tables (`src`, `dst`).
 
-Moving one hop per shuffle would take as many passes as the graph is long. Instead Spark cuts the
-edges into blocks of neighbouring node ids, each of a bounded size. In every pass the tasks work
-their own blocks to the end, and joins carry the results across the borders between blocks. Passes
-are checkpointed and go on until nothing changes. The functions that run on a block are closures,
-so executors need no copy of this package.
+All three work in passes that are checkpointed and go on until the answer is final.
 """
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import named
-from farelake.functions.numbers import sum_or_zero
 from farelake.operators.materialize import checkpoint
 
-# Either takes about 100 MB in a task: as Python objects, or in NumPy arrays.
+# This takes well under 100 MB in a task.
 EDGES_PER_BLOCK = 250_000
-EDGES_PER_ARRAY_BLOCK = 2_000_000
+
+# Each step is a join and an aggregation. So many are planned together between two checkpoints.
+STEPS_PER_PASS = 8
+
+
+class NotConvergedError(RuntimeError):
+    """An iteration has not ended within the passes that any valid graph needs."""
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Every `node` that has an edge, with the least node of its `component`. Edges are two-way.
 
-    Each block is reduced to one root per local component. A node that several blocks see ties
-    their roots together, and these ties form the next, smaller graph.
+    The edges are cut into blocks of bounded size, and each is reduced to one root per local
+    component. A node that several blocks see ties their roots together, and these ties form the
+    next, smaller graph.
     """
 
     def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,134 +65,88 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     )
 
 
-def flow_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_block: int = EDGES_PER_ARRAY_BLOCK,
-) -> DataFrame:
+def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The PageRank `score` of every `node`, for directed edges with a positive `weight`.
 
-    One unit of mass enters the blocks and circulates in them until it has either crossed to
-    another block or leaked, by damping or at a node without edges. What crossed, and what leaked
-    shared equally, enters in the next pass. Once that changes by no more than `tolerance` in
-    total, a node's share of all visits is its score.
-    """
-
-    def circulate(entering: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(entering["node"])
-        src, dst = nodes.get_indexer(inner["src"]), nodes.get_indexer(inner["dst"])
-        share = inner["weight"].to_numpy()
-        visits = moving = entering["mass"].to_numpy()
-        while (moving > visits * np.finfo(float).eps).any():
-            moving = np.bincount(dst, moving[src] * share, len(nodes))
-            visits = visits + moving
-        return pd.DataFrame({"node": nodes, "mass": visits})
+    One unit of mass starts at each node and moves along the edges until it has leaked away, by
+    damping or at a node without edges. A node's share of all visits is its score. The errors of
+    all scores add up to `tolerance` at most.
 
+    Plain steps would take well over a hundred shuffles. So each pass also works out the mix of its
+    steps that leaves the least mass moving (reduced rank extrapolation), and goes on from that if
+    it is better.
+    """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     passed_on = F.col("weight") * damping / F.col("outflow")
-    graph = _Blocks(edges.join(outflow, "src").withColumn("weight", passed_on), edges_per_block)
-    nodes = graph.ends().distinct()
-    node_count = max(nodes.count(), 1)
-    entering = nodes.withColumn("mass", F.lit(1 / node_count))
-    visits = graph.work_blocks(entering, circulate)
-    change = math.inf
-    while graph.borders and change > tolerance:
-        crossed = graph.cross(visits).groupBy(F.col("dst").alias("node"))
-        crossed = crossed.agg(F.sum(F.col("mass") * F.col("weight")).alias("crossed"))
-        leaked = 1 - crossed.agg(sum_or_zero("crossed")).scalar()
-        entering = checkpoint(
-            entering.join(crossed, "node", "left").select(
-                "node",
-                F.col("mass").alias("before"),
-                (F.zeroifnull("crossed") + leaked / node_count).alias("mass"),
-            )
-        )
-        change = entering.agg(F.sum(F.abs(F.col("mass") - F.col("before")))).first()[0]
-        visits = graph.work_blocks(entering.drop("before"), circulate)
-    all_visits = visits.agg(F.sum("mass")).scalar()
-    return visits.select("node", (F.col("mass") / all_visits).alias("score"))
-
-
-def shortest_paths(
-    edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+    links = _with_loops(edges.join(outflow, "src").withColumn("weight", passed_on))
+    state = links.where("is_loop").selectExpr("src AS node", "0D AS visits", "1D AS moving_0")
+    settled_share = tolerance * (1 - damping) / 2
+    settled_mass = settled_share * state.count()
+    for _ in range(math.ceil(math.log(settled_share, damping) / STEPS_PER_PASS) + 1):
+        for step in range(STEPS_PER_PASS):
+            state = _step(state, links, **{f"moving_{step + 1}": f"sum(moving_{step} * weight)"})
+        state, moving = _best_mix(checkpoint(state))
+        if moving <= settled_mass:
+            all_visits = state.agg(F.sum("visits")).scalar()
+            return state.select("node", (F.col("visits") / all_visits).alias("score"))
+    raise NotConvergedError("the flow does not settle; are all weights positive?")
+
+
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The least `cost` of every `node` reachable from the nodes of `starts`.
 
-    Edges are directed, and their `weight` is a non-negative integer.
+    Edges are directed, and their `weight` is a non-negative integer. In each step the nodes whose
+    cost has just fallen offer it to their neighbours.
     """
-
-    def explore(frontier: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        onward = defaultdict(list)
-        for src, dst, weight in zip(inner["src"], inner["dst"], inner["weight"], strict=True):
-            onward[src].append((dst, weight))
-        queue = sorted(zip(frontier["cost"], frontier["node"], strict=True))
-        settled = {}
-        while queue:
-            cost, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = cost
-                for dst, weight in onward[node]:
-                    heapq.heappush(queue, (cost + weight, dst))
-        return pd.DataFrame(list(settled.items()), columns=["node", "cost"], dtype="int64")
-
-    def cheapest(costs: DataFrame) -> DataFrame:
-        return costs.groupBy("node").agg(F.min("cost").alias("cost"))
-
-    graph = _Blocks(edges, edges_per_block)
-    frontier = starts.select("node", F.lit(0).cast("long").alias("cost"))
-    best = reached = graph.work_blocks(frontier, explore)
-    while graph.borders:
-        across = named(node=F.col("dst"), cost=F.col("cost") + F.col("weight"))
-        frontier = checkpoint(
-            cheapest(graph.cross(reached).select(*across))
-            .join(best.withColumnRenamed("cost", "known"), "node", "left")
-            .where(F.isnull("known") | (F.col("cost") < F.col("known")))
-            .drop("known")
-        )
-        if frontier.isEmpty():
-            break
-        reached = graph.work_blocks(frontier, explore)
-        best = checkpoint(cheapest(best.unionByName(reached)))
-    return best
-
-
-class _Blocks:
-    """Weighted edges, one per pair of integer nodes, cut into ranges of node ids.
-
-    The ranges hold about equally many ends of edges. That bounds a block's nodes and its inner
-    edges even beside a hub, since every inner edge of the hub has another end in the block.
+    links = _with_loops(edges, starts)
+    state = starts.selectExpr("node", "0L AS cost", "CAST(NULL AS long) AS before")
+    offer = "min(IF(is_loop OR NOT cost <=> before, cost + weight, NULL))"
+    for _ in range(links.where("is_loop").count() // STEPS_PER_PASS + 1):
+        for _ in range(STEPS_PER_PASS):
+            state = _step(state, links, cost=offer, before="max(IF(is_loop, cost, NULL))")
+        state = checkpoint(state)
+        if state.where("NOT cost <=> before").isEmpty():
+            return state.drop("before")
+    raise NotConvergedError("costs keep falling; is there a cycle of negative weight?")
+
+
+def _with_loops(edges: DataFrame, more_nodes: DataFrame | None = None) -> DataFrame:
+    """The edges, and at each node a loop of weight 0 along which it keeps its own values."""
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    if more_nodes is not None:
+        nodes = nodes.union(more_nodes.select("node"))
+    loops = nodes.distinct().selectExpr("node", "node", "0", "true")
+    return checkpoint(edges.selectExpr("src", "dst", "weight", "false AS is_loop").union(loops))
+
+
+def _step(state: DataFrame, links: DataFrame, **received: str) -> DataFrame:
+    """Send each node's row along its links. Nodes keep the columns that they have not `received`."""
+    kept = {name: f"max(IF(is_loop, {name}, NULL))" for name in state.columns if name != "node"}
+    columns = (F.expr(f"{value} AS {name}") for name, value in (kept | received).items())
+    sent = links.join(state.withColumnRenamed("node", "src"), "src")
+    return sent.groupBy(F.col("dst").alias("node")).agg(*columns)
+
+
+def _best_mix(walked: DataFrame) -> tuple[DataFrame, float]:
+    """The state to go on from after a pass, and the mass that is still moving in it.
+
+    Counting a share of one step's mass as visits takes that much out of the moving mass and puts
+    as much of the next step's in. Plain iteration counts every step once.
     """
-
-    def __init__(self, edges: DataFrame, edges_per_block: int):
-        self.edges = checkpoint(edges.select("src", "dst", "weight"))
-        self.borders: list[int] = []
-        blocks = _block_count(self.edges, edges_per_block)
-        if blocks > 1:
-            cuts = [index / blocks for index in range(1, blocks)]
-            quantiles = F.percentile_approx("node", cuts, accuracy=100 * blocks)
-            self.borders = sorted(set(self.ends().agg(quantiles).first()[0]))
-
-    def ends(self) -> DataFrame:
-        """The `node` at each end of every edge."""
-        return self.edges.select(F.explode(F.array("src", "dst")).alias("node"))
-
-    def work_blocks(self, state: DataFrame, work: Callable) -> DataFrame:
-        """Apply `work(node rows, inner edges)` to every block; it returns new node rows."""
-        inner = self.edges.where(self._block("src") == self._block("dst"))
-        nodes_by_block = state.withColumn("block", self._block("node")).groupBy("block")
-        edges_by_block = inner.withColumn("block", self._block("src")).groupBy("block")
-        return checkpoint(nodes_by_block.cogroup(edges_by_block).applyInPandas(work, state.schema))
-
-    def cross(self, state: DataFrame) -> DataFrame:
-        """Node rows joined to those of their edges that leave their block."""
-        crossing = self.edges.where(self._block("src") != self._block("dst"))
-        return crossing.join(state.withColumnRenamed("node", "src"), "src")
-
-    def _block(self, node: str) -> Column:
-        borders = F.lit(self.borders).cast("array<long>")
-        return F.size(F.filter(borders, lambda border: border < F.col(node)))
-
-
-def _block_count(edges: DataFrame, edges_per_block: int) -> int:
-    return max(math.ceil(edges.count() / edges_per_block), 1)
+    steps = [f"moving_{step}" for step in range(STEPS_PER_PASS)]
+    leaks = [f"({name} - moving_{step + 1})" for step, name in enumerate(steps)]
+    products = (f"coalesce(sum({a} * {b}), 0)" for a in leaks for b in (*leaks, steps[0]))
+    sums = np.array(walked.selectExpr(*products).first()).reshape(len(leaks), -1)
+    scale = np.sqrt(sums.diagonal()) + (sums.diagonal() == 0)
+    fitted = np.linalg.lstsq(sums[:, :-1] / np.outer(scale, scale), sums[:, -1] / scale)[0] / scale
+
+    def mixed(shares: Sequence[float], terms: Sequence[str]) -> str:
+        return " + ".join(f"{share:.17e}D * {term}" for share, term in zip(shares, terms))
+
+    options = (
+        (mixed(np.ones(len(steps)), steps), f"moving_{len(steps)}"),
+        (mixed(fitted, steps), f"{steps[0]} - ({mixed(fitted, leaks)})"),
+    )
+    masses = walked.selectExpr(*(f"coalesce(sum(abs({left})), 0)" for _, left in options)).first()
+    mass, (visited, left) = min(zip(masses, options))
+    return walked.selectExpr("node", f"visits + {visited} AS visits", f"{left} AS moving_0"), mass

@@ -1,4 +1,4 @@
-"""Graph operators across block borders, and the reports built on them."""
+"""Graph operators, and the reports built on them."""
 
 import math
 import random
@@ -9,9 +9,9 @@ from statistics import median_low
 
 import pytest
 
-from farelake.analytics.network import cell_flow_rank, cell_travel_times
+from farelake.analytics.queries import cell_flow_rank, cell_travel_times
 from farelake.operators import joins
-from farelake.operators.graphs import connected_components, flow_rank, shortest_paths
+from farelake.operators.graphs import NotConvergedError, connected_components, flow_rank, shortest_paths
 from farelake.quality.near_duplicates import near_duplicate_groups
 from farelake.schemas import CLEAN_TRIP, COORDINATES, DROPOFF, PICKUP
 from farelake.sources.catalog import CORE
@@ -37,21 +37,28 @@ def test_components_join_a_long_chain_and_a_hub_across_blocks(spark):
     assert dict(found.collect()) == plain_components(edges)
 
 
-def test_flow_rank_converges_across_blocks(spark):
-    weights = random_weights(2, nodes=30, edges=400)
-    found = flow_rank(weighted(spark, weights), tolerance=1e-6, edges_per_block=150)
-    assert dict(found.collect()) == pytest.approx(plain_rank(weights), abs=1e-6)
+def test_flow_rank_converges_despite_hubs_traps_and_cycles(spark):
+    weights = random_weights(2, nodes=30, edges=400) | {(leaf, 0): 1 for leaf in range(100, 300)}
+    weights |= {(0, 50): 1, (50, 50): 1, (1, 60): 1, (60, 61): 1, (61, 62): 1, (62, 60): 1}
+    found = flow_rank(weighted(spark, weights))
+    assert dict(found.collect()) == pytest.approx(plain_rank(weights), abs=1e-12)
 
 
-def test_shortest_paths_follow_detours_and_chains_across_blocks(spark):
+def test_shortest_paths_follow_detours_and_chains(spark):
     chain = dict.fromkeys(pairwise(range(20, 400)), 1)
     weights = random_weights(3, nodes=20, edges=150) | chain | {(0, 399): 1000, (500, 0): 1}
     start = spark.createDataFrame([(0,)], "node long")
-    found = shortest_paths(weighted(spark, weights), start, edges_per_block=100)
+    found = shortest_paths(weighted(spark, weights), start)
     expected = {node: cost for node, (cost, _) in plain_paths(weights, 0).items()}
     assert dict(found.collect()) == expected
 
 
+def test_paths_that_never_settle_raise_rather_than_return(spark):
+    start = spark.range(1).toDF("node")
+    with pytest.raises(NotConvergedError):
+        shortest_paths(weighted(spark, {(0, 1): 1, (1, 0): -2}), start)
+
+
 @pytest.fixture
 def trips(data_root, messy_dir) -> list[dict]:
     return exported_rows(data_root / "sf0.001", CORE) + exported_rows(messy_dir, CORE)
@@ -66,7 +73,7 @@ def by_leg(trips: list[dict]) -> dict:
     return legs
 
 
-def test_cell_flow_rank_solves_its_equations(spark, trips):
+def test_cell_flow_rank_solves_its_equations(spark, trips, tmp_path):
     counts = {leg: len(durations) for leg, durations in by_leg(trips).items()}
     departures, arrivals = Counter(), Counter()
     for (src, dst), count in counts.items():
@@ -74,10 +81,10 @@ def test_cell_flow_rank_solves_its_equations(spark, trips):
         arrivals[dst] += count
     scores = plain_rank(counts)
     expected = [(*cell, departures[cell], arrivals[cell], scores[cell]) for cell in scores]
-    assert_same_rows(cell_flow_rank(frame(spark, CLEAN_TRIP, trips)).collect(), expected)
+    assert_same_rows(cell_flow_rank(spark, str(export(tmp_path, CORE, trips))).collect(), expected)
 
 
-def test_cell_travel_times_take_the_cheapest_chain_of_median_legs(spark, trips):
+def test_cell_travel_times_take_the_cheapest_chain_of_median_legs(spark, trips, tmp_path):
     second = timedelta(seconds=1)
     timed = [trip for trip in trips if 60 <= (trip[DROPOFF] - trip[PICKUP]) / second <= 10800]
     medians, pickups = {}, Counter()
@@ -85,7 +92,7 @@ def test_cell_travel_times_take_the_cheapest_chain_of_median_legs(spark, trips):
         medians[leg] = median_low(durations) // second
         pickups[leg[0]] += len(durations)
     best = plain_paths(medians, start=min(pickups, key=lambda cell: (-pickups[cell], cell)))
-    found = cell_travel_times(frame(spark, CLEAN_TRIP, trips))
+    found = cell_travel_times(spark, str(export(tmp_path, CORE, trips)))
     assert_same_rows(found.collect(), [(*cell, *cost) for cell, cost in best.items()])
 
 
