@@ -22,7 +22,8 @@ def forecast_daily_trips(
     calendar = trips.sparkSession.range(7 * history_weeks + days, numPartitions=1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("forecast_date")
     )
-    counted = trips.where(all_present(*PICKUP_POINT))
+    is_in_calendar = F.to_date(PICKUP).between(first, start + timedelta(days=days))
+    counted = trips.where(all_present(*PICKUP_POINT) & is_in_calendar)
     volumes = counted.groupBy(F.to_date(PICKUP).alias("forecast_date")).count()
     is_ahead = F.col("forecast_date") >= F.lit(start)
     has_begun = F.count("count").over(Window.orderBy("forecast_date")) > 0

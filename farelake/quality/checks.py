@@ -181,13 +181,14 @@ def checks_from_json(text: str) -> list[Check]:
 def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     """Run checks side by side, and return a CHECK_OUTCOME row for each.
 
-    The checks that count failing rows share one scan per table. A check that names a missing table
-    or column does not keep the others from running: it has not passed, and its failures are null.
+    A table's checks that count failing rows share one scan, and so do its relationships. A check
+    that names a missing table or column does not keep the others from running: it has not passed,
+    and its failures are null.
     """
     spark, checks = next(iter(tables.values())).sparkSession, list(checks)
     groups = defaultdict(list)
     for check in checks:
-        groups[check.table if _counts_rows(check) else check].append(check)
+        groups[(check.table, type(check)) if _shares_a_scan(check) else check].append(check)
     counted = run_together(spark, *(partial(_count, tables, group) for group in groups.values()))
     failures = ChainMap(*counted)
     outcomes = [(c.table, c.name, c.column, failures[c], failures[c] == 0) for c in checks]
@@ -209,17 +210,20 @@ def failing_rows_by(rows: DataFrame, group: str, checks: Iterable[RowCheck]) ->
     return totals.unpivot([group, "row_count"], None, "check_label", "failing_rows")
 
 
-def _counts_rows(check: Check) -> bool:
-    return isinstance(check, RowCheck) and not check.per_value
+def _shares_a_scan(check: Check) -> bool:
+    return isinstance(check, _Relationship) or (isinstance(check, RowCheck) and not check.per_value)
 
 
 def _count(tables: Tables, group: Sequence[Check]) -> dict[Check, int | None]:
-    """The failures of one check, or of several that count rows of the same table."""
+    """The failures of one check, or of several of one kind that share a scan of their table."""
     first, *others = group
     try:
         if not others:
             return {first: first.offenders(tables).selectExpr(first.failures).first()[0]}
-        counts = tables[first.table].selectExpr(*(f"count_if({one.fails})" for one in group))
+        if isinstance(first, _Relationship):
+            counts = _orphan_counts(tables, group)
+        else:
+            counts = tables[first.table].selectExpr(*(f"count_if({one.fails})" for one in group))
         return dict(zip(group, counts.first(), strict=True))
     except (KeyError, AnalysisException) as error:
         if others:
@@ -228,6 +232,25 @@ def _count(tables: Tables, group: Sequence[Check]) -> dict[Check, int | None]:
         return {first: None}
 
 
+def _orphan_counts(tables: Tables, group: Sequence[_Relationship]) -> DataFrame:
+    """One row with the failures of each relationship. Each has its values in a column of its own."""
+    values = [f"value_{number}" for number in range(len(group))]
+
+    def only(own: str, column: str) -> list[str]:
+        return [f"`{column}` AS {name}" if name == own else f"NULL AS {name}" for name in values]
+
+    uses = (f"struct({', '.join(only(own, one.column))})" for own, one in zip(values, group))
+    rows = tables[group[0].table].selectExpr(f"inline(array({', '.join(uses)}))", "false AS is_known")
+    for own, one in zip(values, group):
+        rows = rows.union(tables[one.parent].selectExpr(*only(own, one.field), "true"))
+    return (
+        rows.groupBy(*values)
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_known").alias("is_known"))
+        .where(~F.col("is_known"))
+        .selectExpr(*(f"coalesce(sum(IF({own} IS NULL, 0, row_count)), 0)" for own in values))
+    )
+
+
 def _literal(value: str | float) -> str:
     if not isinstance(value, str):
         return str(value)
