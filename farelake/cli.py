@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import Area
 from farelake.learning.forecast import forecast_daily_trips
 from farelake.models.star import trip_details
-from farelake.plans import backfill, core, maintenance, mart, replay, star, training
+from farelake.plans import backfill, core, maintenance, mart, replay, star, training, withdrawal
 from farelake.quality.checks import checks_from_json
 from farelake.quality.merge_audit import layer_freshness
 from farelake.quality.suite import SUITE
@@ -84,6 +85,11 @@ def _star(spark: SparkSession, args: Namespace) -> DataFrame:
     return star.refresh_summary(star.refresh_star(_warehouse(spark, args)))
 
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Merge only the chosen models from their stored inputs, leaving all other tables alone."""
+    mart.run_selected(_warehouse(spark, args), args.model, strict=args.strict)
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the data checks and store their report. The exit status is 1 if any fails."""
     suite = checks_from_json(args.suite.read_text(encoding="utf-8")) if args.suite else SUITE
@@ -108,6 +114,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
             job(_warehouse(spark, args), args.month)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take one day's load back out of every layer, restoring the trips that it overwrote."""
+    return withdrawal.withdraw_load(_warehouse(spark, args), args.day)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a backlog into staging as if load by load."""
     return replay.replay_loads(_warehouse(spark, args), args.loads_per_commit)
@@ -137,7 +148,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that arrive in a folder."""
     warehouse = _warehouse(spark, args)
     if args.name == "landing":
-        query = tables.watch_landing(warehouse, args.source, args.interval)
+        inventory = partial(_inventory, spark, args)
+        query = tables.watch_landing(warehouse, args.source, args.interval, inventory=inventory)
     else:
         start, spec = _STREAMS[args.name]
         query = start(warehouse, parquet_stream(spark, args.source, spec.schema), args.interval)
@@ -184,17 +196,21 @@ def _load_options(spark: SparkSession, args: Namespace) -> dict:
     return {
         "landing": args.landing,
         "run_time": args.run_time,
-        "inventory": spark.read.parquet(args.inventory) if args.inventory else None,
+        "inventory": _inventory(spark, args),
         "strict": args.strict,
     }
 
 
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.inventory) if args.inventory else None
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, timed, loading, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, timed, listed, strict, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="the folder that holds the tables")
     stored.add_argument(
         "--location",
@@ -210,9 +226,10 @@ def _parser() -> argparse.ArgumentParser:
         default=utc_now(),
         help="the load time for new rows (default: now, in UTC)",
     )
+    listed.add_argument("--inventory", help="Parquet with each CSV file's filename and checksum")
+    strict.add_argument("--strict", action="store_true", help="fail on any unreadable number")
+    loading = argparse.ArgumentParser(add_help=False, parents=[listed, strict])
     loading.add_argument("landing", help="the folder that CSV files arrive in")
-    loading.add_argument("--inventory", help="Parquet with each file's filename and checksum")
-    loading.add_argument("--strict", action="store_true", help="fail on any unreadable number")
     shown.add_argument("--output", help="write the whole result as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=100, help="rows to show without --output")
 
@@ -230,12 +247,14 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("path")
     add(_load, stored, loading, timed)
     add(_star, stored, shown)
+    add(_run, stored, strict).add_argument("model", nargs="+", choices=mart.SELECTIONS)
     add(_check, stored, shown).add_argument("--suite", type=Path, help="a JSON list of checks")
     add(_cycle, stored, loading, timed, shown)
     add(_rebuild, stored, timed).add_argument("--model", action="append", choices=mart.MODEL_NAMES)
     recovery = add(_backfill, stored)
     recovery.add_argument("month", type=_month, help="as yyyy-mm")
     recovery.add_argument("--layer", action="append", choices=_BACKFILLS)
+    add(_withdraw, stored, shown).add_argument("day", type=date.fromisoformat, help="as yyyy-mm-dd")
     add(_replay, stored, shown).add_argument(
         "--loads-per-commit", type=int, default=replay.LOADS_PER_COMMIT
     )
@@ -245,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_predict, stored, shown).add_argument("name", choices=_PREDICTIONS)
     add(_forecast, stored, shown).add_argument("start", type=date.fromisoformat, help="first day")
-    stream = add(_stream, stored)
+    stream = add(_stream, stored, listed)
     stream.add_argument("name", choices=["landing", *_STREAMS])
     stream.add_argument("source", help="the folder to watch: CSV for landing, else Parquet")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")

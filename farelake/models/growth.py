@@ -13,6 +13,27 @@ from farelake.functions.times import iso_year, week_end, week_start
 GROWTH_VIEW = "weekly_growth"
 WEEK_COLUMNS = ("year_num", "month_num", "week_num", "week_start_date", "week_end_date")
 
+# `weekly_growth` as SQL, which is the form in which a warehouse keeps the view.
+GROWTH_VIEW_SQL = """
+WITH daily AS (
+    SELECT date_id, count(trip_id) AS trips FROM {fact_trips} GROUP BY date_id
+), weeks AS (
+    SELECT year AS year_num, month AS month_num, week AS week_num, week_start_date, week_end_date,
+        sum(trips) AS total_trips, month != month(week_start_date) AS is_later_half
+    FROM daily LEFT JOIN {dim_date} USING (date_id)
+    GROUP BY ALL
+), in_order AS (
+    SELECT *, lag(total_trips) OVER (ORDER BY week_start_date NULLS LAST, is_later_half)
+        ::DECIMAL(19, 0) AS previous
+    FROM weeks
+)
+SELECT * EXCEPT (is_later_half, previous),
+    round(round(try_divide(total_trips - previous, previous), 6) * 100, 2)::DOUBLE
+        AS wow_growth_rate
+FROM in_order
+ORDER BY week_start_date NULLS LAST, is_later_half
+"""
+
 
 def week_of(day: str) -> list[Column]:
     """The WEEK_COLUMNS of a date."""

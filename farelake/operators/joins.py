@@ -49,6 +49,39 @@ class Lookup(NamedTuple):
         return Lookup(some, self.size) if self.is_small else Lookup.of(some)
 
 
+class KeySet(NamedTuple):
+    """Some values of a key, nulls being equal, by which rows can be picked out or passed over.
+
+    Only hashes are kept, so a row with another key is picked once in a very long while.
+    """
+
+    key: Sequence[str]
+    hashes: Lookup
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "KeySet":
+        """The keys that some rows have."""
+        return cls(key, Lookup.of(rows.select(F.xxhash64(*key).alias("key_hash")).distinct()))
+
+    @classmethod
+    def of_counted(cls, rows: DataFrame, key: Sequence[str], row_count: int) -> "KeySet":
+        """The same without a job, for stored rows whose number is known."""
+        hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
+        return cls(key, Lookup(hashes, row_count * _BYTES_PER_VALUE))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. They are not shuffled if the keys are few."""
+        return self._joined(rows, "left_semi")
+
+    def besides(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._joined(rows, "left_anti")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.key))
+        return join_lookup(hashed, self.hashes, ["key_hash"], how).drop("key_hash")
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """Aggregate: about how much memory rows of numbers, times and texts take when broadcast."""
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")

@@ -94,24 +94,33 @@ def matched_keys(
 
 
 def find_matches(
-    target: DataFrame, source: DataFrame, key: Sequence[str], partition: Column
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    partition: Column,
+    write: Column | int = 0,
 ) -> Matches:
-    """Work out what a merge updates, from the keys alone. `partition` places a target row.
+    """Work out what a merge updates, from the keys alone.
 
+    `partition` and `write` place a target row. The totals name the `writes` with a match, unless
+    the partition `is_scattered`: some key has rows from several of them.
     Raises AmbiguousMergeError if two source rows match one target row.
     """
-    keys = checkpoint(matched_keys(target, source, key, partition=partition))
+    place = {"partition": partition, "write": F.lit(write), "negated_write": -F.lit(write)}
+    keys = checkpoint(matched_keys(target, source, key, **place))
     per_partition = keys.groupBy("partition").agg(
         F.count("*").alias("key_count"),
         F.sum("source_rows").alias("source_rows"),
         F.sum("target_rows").alias("target_rows"),
-        size_in_bytes(keys).alias("size"),
+        size_in_bytes(keys.drop("write", "negated_write")).alias("size"),
+        F.collect_set("write").alias("writes"),
+        F.bool_or(F.col("write") != -F.col("negated_write")).alias("is_scattered"),
     )
     totals = per_partition.collect()
     if any(total.source_rows > total.key_count for total in totals):
         example = keys.where(F.col("source_rows") > 1).select(*key).first()
         raise AmbiguousMergeError(f"several source rows match the key {example.asDict()}")
-    return Matches(key, keys, totals)
+    return Matches(key, keys.drop("write", "negated_write"), totals)
 
 
 def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> DataFrame:

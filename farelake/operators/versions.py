@@ -32,6 +32,6 @@ def latest_per_complete_key(
     rows: DataFrame, key: Sequence[str], version: str, ties: Sequence[str] | None = None
 ) -> DataFrame:
     """Like `latest_per_key`, but a key with a null equals no other, so all such rows stay."""
-    complete = all_present(*key)
-    latest = latest_per_key(rows.where(complete), key, version, ties)
-    return latest.unionByName(rows.where(~complete))
+    own_key = F.when(~all_present(*key), F.monotonically_increasing_id())
+    keyed = rows.withColumn("own_key", own_key)
+    return latest_per_key(keyed, (*key, "own_key"), version, ties).drop("own_key")

@@ -5,10 +5,11 @@ These jobs take such rows for one month and replace just that month. Newer loads
 the marks of staging and core stay where they are and the regular run still takes those loads.
 """
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
@@ -18,7 +19,7 @@ from farelake.operators.frames import filter_in_place, union_labelled
 from farelake.operators.versions import latest_per_key
 from farelake.plans.star import STAR_MODELS, latest_members, refresh_star
 from farelake.plans.upsert import fold
-from farelake.schemas import LOAD_TIME, TRIP_KEY
+from farelake.schemas import DROPOFF, LOAD_TIME, PICKUP, TRIP_KEY
 from farelake.session import run_together
 from farelake.sources.catalog import CORE, FACT, RAW, STAGING, STAR, month_partition
 from farelake.sources.table import Table, TableSpec
@@ -28,14 +29,15 @@ from farelake.sources.warehouse import Warehouse
 def backfill_staging(warehouse: Warehouse, month: date) -> None:
     """Rebuild a month of staging from its rows and the raw loads that its mark has passed."""
     staging, partition = warehouse.existing(STAGING), month_partition(month)
-    trips = clean_trips(_passed_by(staging, warehouse.read(RAW)), passenger_fill(staging.read()))
+    raw = passed_by(staging, warehouse.read(RAW)).where(may_be_picked_up_in({partition}))
+    trips = clean_trips(raw, passenger_fill(staging.read()))
     _recover(staging, partition, filter_in_place(trips, STAGING.partition_of_row() == partition))
 
 
 def backfill_core(warehouse: Warehouse, month: date) -> None:
     """Rebuild a month of core from its rows and the staging rows that its mark has passed."""
     core, partition = warehouse.existing(CORE), month_partition(month)
-    _recover(core, partition, _passed_by(core, warehouse.existing(STAGING).read({partition})))
+    _recover(core, partition, passed_by(core, warehouse.existing(STAGING).read({partition})))
 
 
 def backfill_star(warehouse: Warehouse, month: date) -> None:
@@ -57,7 +59,14 @@ def backfill_star(warehouse: Warehouse, month: date) -> None:
     run_together(warehouse.spark, *(partial(rebuild, spec) for spec in STAR))
 
 
-def _passed_by(table: Table, rows: DataFrame) -> DataFrame:
+def may_be_picked_up_in(months: Collection[int]) -> Column:
+    """Whether a raw row's pickup may lie in some months once it is repaired. Parses no number."""
+    may_move = F.isnull(PICKUP) | (F.col(PICKUP) > F.col(DROPOFF))
+    return may_move | STAGING.partition_of_row().isin(list(months))
+
+
+def passed_by(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows that were loaded at or before a table's mark."""
     mark = table.mark()
     return rows.where(F.lit(False) if mark is None else F.col(LOAD_TIME) <= time_literal(mark))
 

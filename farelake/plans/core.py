@@ -1,8 +1,11 @@
 """The jobs that carry staging into the core table."""
 
+from pyspark.sql import functions as F
+
 from farelake.models.staging import latest_trips
+from farelake.operators.joins import KeySet, Lookup
 from farelake.operators.versions import latest_per_complete_key
-from farelake.plans.upsert import upsert
+from farelake.plans.upsert import rework, upsert
 from farelake.schemas import LOAD_TIME, TRIP_KEY
 from farelake.sources.catalog import CORE, STAGING
 from farelake.sources.warehouse import Warehouse
@@ -20,16 +23,19 @@ def merge_core(warehouse: Warehouse) -> None:
     As in SQL, a trip key with a null matches nothing, so such a trip is inserted every time it
     is delivered.
     """
-    core = warehouse.open(CORE)
-    newer = warehouse.existing(STAGING).read_newer(core.mark())
-    upsert(core, latest_per_complete_key(newer, TRIP_KEY, LOAD_TIME))
+    core, staging = warehouse.open(CORE), warehouse.existing(STAGING)
+    if staging.may_have_newer(core.mark()) or not core.exists():
+        upsert(core, latest_per_complete_key(staging.read_newer(core.mark()), TRIP_KEY, LOAD_TIME))
 
 
 def merge_core_null_safe(warehouse: Warehouse) -> None:
     """Merge as `merge_core` does, but with null key parts matching, leaving one row per key.
 
-    Keys that have already piled up collapse too, so this writes the whole table again.
+    Keys that have already piled up collapse too. To find them only hashes of the keys are
+    shuffled, and a folder without a repeated key is left alone.
     """
     core = warehouse.open(CORE)
     newer = warehouse.existing(STAGING).read_newer(core.mark())
-    core.replace(latest_trips(core.read().unionByName(newer)))
+    versions = core.read().unionByName(newer).groupBy(F.xxhash64(*TRIP_KEY).alias("key_hash"))
+    repeated = KeySet(TRIP_KEY, Lookup.of(versions.count().where("count > 1").drop("count")))
+    rework(core, repeated, lambda stored: latest_trips(stored.unionByName(newer)))

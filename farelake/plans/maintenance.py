@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from farelake.models.growth import publish_weekly_growth
 from farelake.plans.ingest import finish_last_batch
+from farelake.plans.mart import growth_view
 from farelake.plans.upsert import FOLDERS_PER_PARTITION, compact
+from farelake.plans.withdrawal import finish_last_move
 from farelake.sources.catalog import DIM_DATE, FACT, TABLES
 from farelake.sources.warehouse import Warehouse
 
@@ -16,6 +17,7 @@ def tidy(warehouse: Warehouse, folders_per_partition: int = FOLDERS_PER_PARTITIO
     and only whoever runs the warehouse knows for how long.
     """
     finish_last_batch(warehouse)
+    finish_last_move(warehouse)
     unused = []
     for table in map(warehouse.open, TABLES):
         compact(table, folders_per_partition)
@@ -31,8 +33,6 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make every stored table, and the growth view over them, available to the session's SQL."""
-    tables = stored_tables(warehouse)
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    if FACT.name in tables and DIM_DATE.name in tables:
-        publish_weekly_growth(tables[FACT.name], tables[DIM_DATE.name])
+    warehouse.attach()
+    if warehouse.open(FACT).exists() and warehouse.open(DIM_DATE).exists():
+        growth_view(warehouse)

@@ -1,26 +1,34 @@
 """Whole runs, made of the single jobs. Any of them can be started again after a stop."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from farelake.models.growth import GROWTH_VIEW, publish_weekly_growth
+from farelake.models.growth import GROWTH_VIEW, GROWTH_VIEW_SQL
+from farelake.operators.frames import from_records
 from farelake.plans.core import build_core, merge_core
 from farelake.plans.ingest import IngestReport, ingest, stamp_load_time
 from farelake.plans.staging import build_staging, merge_staging
-from farelake.plans.star import build_star_table, refresh_star, stored_star
+from farelake.plans.star import Refresh, build_star_table, refresh_star, stored_star
 from farelake.quality.checks import Check
 from farelake.quality.suite import QUALITY_REPORT, SUITE, suite_report
+from farelake.schemas import INT, LONG, MONEY_SUM, TEXT, TIME, schema
 from farelake.session import run_together
 from farelake.sources.catalog import CORE, DIM_DATE, FACT, RAW, STAGING, STAR
+from farelake.sources.table import Table
 from farelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_TABLE_AFTER_RUN = schema(
+    run_no=INT, table_name=TEXT, rows_merged=LONG, row_count=LONG, mark=TIME, revenue=MONEY_SUM
+)
+
 
 class _Model(NamedTuple):
     name: str
@@ -37,8 +45,12 @@ class RebuildError(RuntimeError):
 
 
 def growth_view(warehouse: Warehouse) -> DataFrame:
-    """Publish and return the weekly growth view over the stored fact and date dimension."""
-    return publish_weekly_growth(warehouse.read(FACT), warehouse.read(DIM_DATE))
+    """Publish the weekly growth view over the stored fact and date dimension, and return it.
+
+    Once is enough: the warehouse keeps the view, and every job that changes the two keeps it current.
+    """
+    inputs = (warehouse.existing(spec).spec for spec in (FACT, DIM_DATE))
+    return warehouse.publish_view(GROWTH_VIEW, GROWTH_VIEW_SQL, inputs)
 
 
 # The models of one layer need only those of earlier layers.
@@ -50,6 +62,9 @@ _LAYERS = (
 )
 MODEL_NAMES = tuple(model.name for layer in _LAYERS for model in layer)
 
+# What can be run incrementally by itself: each table, or the star schema as a group.
+SELECTIONS = {spec.name: (spec,) for spec in (STAGING, CORE, *STAR)} | {"star": STAR}
+
 
 def rebuild(
     warehouse: Warehouse, run_time: datetime, models: Collection[str] = MODEL_NAMES
@@ -84,6 +99,60 @@ def rebuild(
         raise RebuildError(failed, skipped) from next(iter(failed.values()))
 
 
+def run_selected(
+    warehouse: Warehouse, selection: Collection[str], *, strict: bool = False
+) -> list[Refresh]:
+    """Merge only the chosen tables, each from its stored input and its own mark.
+
+    The names are those of SELECTIONS. Absent tables are created and all others are left alone.
+    An unknown name raises ValueError and a missing input MissingTableError, before any change.
+    Returns staging, core and the star schema's tables as they were before and are now.
+    """
+    if unknown := set(selection) - set(SELECTIONS):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(SELECTIONS)}")
+    chosen = {spec.name for name in selection for spec in SELECTIONS[name]}
+    needed = {name for layer in _LAYERS for one in layer if one.name in chosen for name in one.inputs}
+    for spec in (RAW, STAGING, CORE):
+        if spec.name in needed - chosen:
+            warehouse.existing(spec)
+    befores = [warehouse.open(spec) for spec in (STAGING, CORE, *STAR)]
+    if STAGING.name in chosen:
+        merge_staging(warehouse, strict=strict)
+    if CORE.name in chosen:
+        merge_core(warehouse)
+    if star := [spec for spec in STAR if spec.name in chosen]:
+        refresh_star(warehouse, CORE, star)
+    return [Refresh(before, warehouse.open(before.spec)) for before in befores]
+
+
+def runs_summary(runs: Sequence[Sequence[Refresh]]) -> DataFrame:
+    """Per run of `run_selected` and table: the rows that it wrote, and the table's rows after it.
+
+    A version of a table is read only once, however many runs leave it alone.
+    """
+
+    def version(table: Table) -> tuple:
+        return table.spec.name, table.version_number
+
+    def measured(change: Refresh) -> Row:
+        spec = change.after.spec
+        amount = "total_amount" if "total_amount" in spec.schema.names else F.lit(None)
+        totals = F.count("*"), F.max(spec.load_time), F.sum(amount).cast(MONEY_SUM)
+        return change.after.read().agg(F.count_if(change.was_written()), *totals).first()
+
+    spark = runs[0][0].after.spark
+    first_seen = {version(change.after): change for run in reversed(runs) for change in run}
+    jobs = (partial(measured, change) for change in first_seen.values())
+    figures = dict(zip(first_seen, run_together(spark, *jobs), strict=True))
+    records = []
+    for number, run in enumerate(runs, 1):
+        for change in run:
+            written, *totals = figures[version(change.after)]
+            merged = written if version(change.after) != version(change.before) else 0
+            records.append((number, change.after.spec.name, merged, *totals))
+    return from_records(spark, records, _TABLE_AFTER_RUN)
+
+
 def load_and_clean(
     warehouse: Warehouse,
     landing: str,

@@ -1,23 +1,33 @@
 """Each batch job, tried in a warehouse that starts from a folder of exported tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.times import time_literal
+from farelake.models.growth import GROWTH_VIEW
 from farelake.operators.frames import union_labelled
-from farelake.plans import backfill, core, ingest, mart, replay, staging, star
+from farelake.plans import backfill, core, ingest, mart, replay, staging, star, withdrawal
+from farelake.quality.merge_audit import rebuild_differences
 from farelake.schemas import LOAD_TIME
+from farelake.session import run_together, sibling_session
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, RAW, STAGING
 from farelake.sources.exports import RUN_TIME, trial_warehouse
 from farelake.sources.table import TableSpec
+from farelake.sources.warehouse import Warehouse
 
 # The months that staging's and core's marks fall in, which is where skipped trips are likeliest.
 STAGING_MONTH = date(2016, 2, 1)
 CORE_MONTH = date(2016, 1, 1)
 
+WITHDRAWN_LOAD = date(2016, 5, 9)
+
+# Out of their usual order, so that every model once meets an input that is ahead of it.
+SELECTED_RUNS = (CORE.name, catalog.FACT.name, STAGING.name, CORE.name, "star")
+
 
 def raw_stamp_load_time(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
@@ -89,20 +99,20 @@ def star_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert newer trips into the stored fact by trip id, and return that table."""
-    return _refreshed(spark, data_dir, catalog.FACT)[0].after
+    return _refreshed(spark, data_dir, catalog.FACT)[0].after.read()
 
 
 def dim_location_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the routes of newer trips into the stored location dimension, and return it."""
-    return _refreshed(spark, data_dir, catalog.DIM_LOCATION)[0].after
+    return _refreshed(spark, data_dir, catalog.DIM_LOCATION)[0].after.read()
 
 
 def small_dimensions_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert newer trips' dates, payment types and vendors, and return each row's fate."""
     members = {}
     for refresh in _refreshed(spark, data_dir, *catalog.SMALL_DIMENSIONS):
-        id_, label = map(F.col, refresh.spec.schema.names[:2])
-        members[refresh.spec.name] = refresh.actions().select(
+        id_, label = map(F.col, refresh.after.spec.schema.names[:2])
+        members[refresh.after.spec.name] = refresh.actions().select(
             id_.alias("id"), label.cast("string").alias("label"), "updated_ts", "action"
         )
     return union_labelled(members, "dimension")
@@ -126,6 +136,54 @@ def mart_full_refresh(
     return mart.growth_view(warehouse)
 
 
+def mart_run_selected(
+    spark: SparkSession, data_dir: str, selections: Sequence[str] = SELECTED_RUNS
+) -> DataFrame:
+    """Run single models one after another, and describe all seven tables after each run."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, STAGING, CORE)
+    star.refresh_star(warehouse)
+    return mart.runs_summary([mart.run_selected(warehouse, [name]) for name in selections])
+
+
+def mart_withdraw_load(
+    spark: SparkSession, data_dir: str, day: date = WITHDRAWN_LOAD, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Build every model, take one day's load back out, and return what became of its trips."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    mart.rebuild(warehouse, run_time)
+    return withdrawal.withdraw_load(warehouse, day)
+
+
+def growth_view_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the growth view once, and read it by name as tables change and in a new session."""
+    warehouse = trial_warehouse(sibling_session(spark), data_dir, CORE, STAGING)
+    star.refresh_star(warehouse)
+    mart.growth_view(warehouse)
+    readings = {}
+
+    def read_view(reading: str, through: Warehouse) -> None:
+        through.save(f"growth_{reading}", through.spark.table(GROWTH_VIEW))
+        readings[reading] = Warehouse(spark, warehouse.root).load(f"growth_{reading}")
+
+    read_view("built", warehouse)
+    star.refresh_star(warehouse, STAGING, [catalog.FACT])
+    read_view("fact_merged", warehouse)
+    star.refresh_star(warehouse, STAGING)
+    read_view("refreshed", warehouse)
+    read_view("reopened", Warehouse(sibling_session(spark), warehouse.root).attach())
+    return union_labelled(readings, "reading")
+
+
+def star_rebuild_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that a full refresh would change in a star schema that was kept incrementally."""
+    warehouse = trial_warehouse(spark, data_dir, CORE, STAGING)
+    star.refresh_star(warehouse)
+    run_together(
+        spark, lambda: star.refresh_star(warehouse, STAGING), lambda: core.merge_core(warehouse)
+    )
+    return rebuild_differences(warehouse.read(CORE), *star.stored_star(warehouse))
+
+
 def _refreshed(spark: SparkSession, data_dir: str, *tables: TableSpec) -> list[star.Refresh]:
     """Build tables from core, then refresh them with staging standing for core's later rows."""
     warehouse = trial_warehouse(spark, data_dir, CORE, STAGING)

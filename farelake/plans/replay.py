@@ -6,6 +6,7 @@ So the fills are worked out first, from a few columns, and one upsert then store
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import all_present, named
 from farelake.functions.numbers import sum_or_zero
 from farelake.functions.times import time_literal
-from farelake.models.repair import counted_passengers, fill_from_mean, passenger_fill
+from farelake.models.repair import counted_passengers, fill_from_mean
 from farelake.models.staging import TRIP_CONTENT, clean_trips, latest_and_unreadable, one_per_load
 from farelake.operators.frames import from_records
+from farelake.operators.joins import KeySet
+from farelake.operators.materialize import workspace
 from farelake.plans.staging import raw_since, write_and_quarantine
 from farelake.plans.upsert import merge_written
 from farelake.schemas import DOUBLE, LOAD_TIME, LONG, TIME, TRIP_KEY, schema
@@ -62,7 +65,7 @@ def replay_loads(warehouse: Warehouse, loads_per_commit: int = LOADS_PER_COMMIT)
         raw = backlog.where(of_these_loads)
         outcomes = _settled_outcomes(staging.read(), raw, loads)
         rows = latest_and_unreadable(raw, _fill_of_load(_fills(outcomes)), own_load=own_load)
-        merge_written(staging, write_and_quarantine(warehouse, rows, of_these_loads))
+        merge_written(staging, write_and_quarantine(warehouse, staging, rows, of_these_loads))
         report += outcomes
         log.info("replayed %d of %d loads, up to %s", len(report), len(load_times), loads[-1])
     return from_records(warehouse.spark, report, REPLAYED_LOAD)
@@ -75,12 +78,20 @@ def _settled_outcomes(stored: DataFrame, raw: DataFrame, loads: list[datetime])
     gives the fills that follow from the assumed ones, and so settles at least one more load. The
     fill is a rounded mean over the whole table, so the first pass nearly always settles them all.
     """
-    assumed = dict.fromkeys(loads, passenger_fill(stored))
-    for _ in loads:
-        outcomes = _load_outcomes(stored, clean_trips(raw, _fill_of_load(assumed)), loads).collect()
-        if _fills(outcomes) == assumed:
-            break
-        assumed = _fills(outcomes)
+    with workspace(raw.sparkSession) as store:
+        # The loads are parsed once, with NaN where a fill is to go.
+        trips = store(clean_trips(raw, math.nan).select(*TRIP_KEY, LOAD_TIME, *_DECIDING))
+        totals = store(_totals(stored))
+        met = store(_totals(KeySet.of(trips, TRIP_KEY).among(stored), *TRIP_KEY))
+        present = totals.select(fill_from_mean(F.try_divide("counted", "counted_rows"))).first()[0]
+        assumed = dict.fromkeys(loads, present)
+        for _ in loads:
+            count = F.nanvl("passenger_count", _fill_of_load(assumed))
+            changes = _changes(met, trips.withColumn("passenger_count", count))
+            outcomes = _load_outcomes(totals, changes, loads).collect()
+            if _fills(outcomes) == assumed:
+                break
+            assumed = _fills(outcomes)
     return sorted(outcomes)
 
 
@@ -93,10 +104,25 @@ def _fill_of_load(fills: Fills) -> Column:
     return F.coalesce(*(F.when(is_load[load], fill).cast("double") for load, fill in fills.items()))
 
 
-def _load_outcomes(stored: DataFrame, trips: DataFrame, loads: list[datetime]) -> DataFrame:
-    """The REPLAYED_LOAD rows for merging clean trips load by load. The windows run over loads."""
-    every_load = from_records(stored.sparkSession, zip(loads), schema(created_timestamp=TIME))
-    changes = _changes(stored, trips).unionByName(every_load, allowMissingColumns=True)
+def _of_row() -> dict[str, Column]:
+    """What one row adds to each of the table's totals."""
+    return {
+        "rows": F.lit(1),
+        "passengers": F.zeroifnull("passenger_count"),
+        "counted": F.zeroifnull(counted_passengers()),
+        "counted_rows": counted_passengers().isNotNull().cast("int"),
+    }
+
+
+def _totals(stored: DataFrame, *key: str) -> DataFrame:
+    return stored.groupBy(*key).agg(*(F.sum(one).alias(name) for name, one in _of_row().items()))
+
+
+def _load_outcomes(start: DataFrame, changes: DataFrame, loads: list[datetime]) -> DataFrame:
+    """The REPLAYED_LOAD rows from the table's totals and their changes. Windows run over loads."""
+    every_load = from_records(start.sparkSession, zip(loads), schema(created_timestamp=TIME))
+    for more in (start, every_load):
+        changes = changes.unionByName(more, allowMissingColumns=True)
     measures = [name for name in changes.columns if name != LOAD_TIME]
     totals = changes.groupBy(LOAD_TIME).agg(*(sum_or_zero(name).alias(name) for name in measures))
     after = Window.orderBy(F.asc_nulls_first(LOAD_TIME))
@@ -112,23 +138,15 @@ def _load_outcomes(stored: DataFrame, trips: DataFrame, loads: list[datetime]) -
     ).where(F.isnotnull("load_time"))
 
 
-def _changes(stored: DataFrame, trips: DataFrame) -> DataFrame:
+def _changes(met: DataFrame, trips: DataFrame) -> DataFrame:
     """What each load's delivery of a trip adds to the table's totals, and the rows it overwrites.
 
-    The stored rows come first, summed per key under a null load time. So a key's window has at
-    most one row per load, however hot the key is.
+    The totals of the stored rows that the trips have `met` come first, under a null load time. So
+    a key's window has at most one row per load, however hot the key is.
     """
-    of_row = {
-        "rows": F.lit(1),
-        "passengers": F.zeroifnull("passenger_count"),
-        "counted": F.zeroifnull(counted_passengers()),
-        "counted_rows": counted_passengers().isNotNull().cast("int"),
-    }
-    start = stored.groupBy(*TRIP_KEY).agg(*(F.sum(one).alias(name) for name, one in of_row.items()))
-    deliveries = one_per_load(trips.select(*TRIP_KEY, LOAD_TIME, *_DECIDING))
-    states = start.unionByName(
-        deliveries.select(*TRIP_KEY, LOAD_TIME, *named(**of_row)), allowMissingColumns=True
-    )
+    of_row = _of_row()
+    deliveries = one_per_load(trips).select(*TRIP_KEY, LOAD_TIME, *named(**of_row))
+    states = met.unionByName(deliveries, allowMissingColumns=True)
     by_load = Window.partitionBy(*TRIP_KEY).orderBy(F.asc_nulls_first(LOAD_TIME))
     overwrites = all_present(*TRIP_KEY, LOAD_TIME)
     # A delivery overwrites every stored row of its key, so it counts as often as there are such.
@@ -139,4 +157,4 @@ def _changes(stored: DataFrame, trips: DataFrame) -> DataFrame:
         LOAD_TIME,
         lost["rows"].alias("overwritten"),
         *((F.col(name) - lost[name]).alias(name) for name in of_row),
-    )
+    ).where(F.isnotnull(LOAD_TIME))

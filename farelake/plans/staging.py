@@ -13,8 +13,8 @@ from farelake.models.staging import latest_and_unreadable
 from farelake.plans.upsert import merge_written, partitions_of
 from farelake.schemas import LOAD_TIME, RAW_TRIP, schema
 from farelake.session import run_together
-from farelake.sources.catalog import RAW, STAGING, UNREADABLE, UNSTAMPED, month_partition
-from farelake.sources.table import Folders
+from farelake.sources.catalog import RAW, STAGING, UNREADABLE
+from farelake.sources.table import Folders, Table, folders_among
 from farelake.sources.warehouse import Warehouse
 
 # Staging as it is written, with the unreadable rows in one more partition that is never committed.
@@ -32,7 +32,7 @@ def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     There is no history to take a passenger count from, so zero passengers become null.
     """
     staging, rows = warehouse.open(STAGING), latest_and_unreadable(warehouse.read(RAW))
-    staging.commit_whole(write_and_quarantine(warehouse, rows, F.lit(True), strict=strict))
+    staging.commit_whole(write_and_quarantine(warehouse, staging, rows, F.lit(True), strict=strict))
 
 
 def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -42,25 +42,29 @@ def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     older loads need not be read at all. Unstamped rows are read because they count as latest:
     their trip waits until they are stamped. An empty table takes every trip.
     """
-    staging = warehouse.open(STAGING)
-    mark, fill = run_together(warehouse.spark, staging.mark, lambda: passenger_fill(staging.read()))
-    rows = latest_and_unreadable(raw_since(warehouse, mark), fill)
+    raw, staging = warehouse.existing(RAW), warehouse.open(STAGING)
+    mark = staging.mark()
+    if staging.exists() and not raw.may_have_newer(mark, or_unstamped=True):
+        return
+    rows = latest_and_unreadable(raw_since(warehouse, mark), passenger_fill(staging.read()))
     if mark is not None:
         rows = rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull("unreadable"))
-    merge_written(staging, write_and_quarantine(warehouse, rows, _since(mark), strict=strict))
+    incoming = write_and_quarantine(warehouse, staging, rows, _since(mark), strict=strict)
+    merge_written(staging, incoming)
 
 
 def raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
-    """The raw rows that are newer than a mark or unstamped. Earlier months are not opened."""
-    raw = warehouse.existing(RAW)
-    if mark is None:
-        return raw.read()
-    earlier = {month for month in raw.folders().values() if month < month_partition(mark)}
-    return raw.read(excluding=earlier - {UNSTAMPED}).where(_since(mark))
+    """The raw rows that are newer than a mark or unstamped. Earlier loads are not opened."""
+    return warehouse.existing(RAW).read_newer(mark, or_unstamped=True)
 
 
 def write_and_quarantine(
-    warehouse: Warehouse, rows: DataFrame, of_these_loads: Column, *, strict: bool = False
+    warehouse: Warehouse,
+    staging: Table,
+    rows: DataFrame,
+    of_these_loads: Column,
+    *,
+    strict: bool = False,
 ) -> Folders:
     """Write the result of `latest_and_unreadable`, and return the folders that staging is to take.
 
@@ -68,19 +72,29 @@ def write_and_quarantine(
     rows then replace what the quarantine has `of_these_loads`, so a repeated run adds nothing, or
     with `strict` raise UnreadableValueError. Both happen before staging's mark can pass them.
     """
-    both, quarantine = warehouse.open(_STAGING_WITH_UNREADABLE), warehouse.open(UNREADABLE)
+    both = warehouse.open(_STAGING_WITH_UNREADABLE)
     written = both.write(rows)
     set_aside = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
+    trips = {folder: part for folder, part in written.items() if part != _SET_ASIDE}
     unreadable = both.read_folders(set_aside).select("unreadable.*")
     if strict:
         fail_if_any(unreadable)
-    touched = set()
+    # Staging has to count its new folders before it commits them, and can do so meanwhile.
+    run_together(
+        warehouse.spark,
+        lambda: _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads),
+        lambda: staging.row_count(trips),
+    )
+    return trips
+
+
+def _quarantine(quarantine: Table, unreadable: DataFrame, of_these_loads: Column) -> None:
+    touched = {}
     if quarantine.has_files():
-        touched = partitions_of(quarantine, quarantine.read().where(of_these_loads))
-        others = quarantine.read(touched).where(~of_these_loads.eqNullSafe(True))
+        touched = folders_among(quarantine.read_placed().where(of_these_loads))
+        others = quarantine.read_folders(touched).where(~of_these_loads.eqNullSafe(True))
         unreadable = unreadable.unionByName(others)
-    quarantine.commit(quarantine.write(unreadable.hint("rebalance")), replacing=touched)
-    return {folder: part for folder, part in written.items() if folder not in set_aside}
+    quarantine.commit(quarantine.write(unreadable.hint("rebalance")), dropping=touched)
 
 
 def _since(mark: datetime | None) -> Column:

@@ -1,8 +1,8 @@
 """The job that keeps the star schema's five tables up with the core table."""
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,14 @@ from farelake.models.dimensions import dim_date, dim_location, dim_payment_type,
 from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
+from farelake.operators.materialize import cached
 from farelake.operators.versions import latest_per_key
 from farelake.plans.upsert import upsert
+from farelake.schemas import LOAD_TIME
 from farelake.session import run_together
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, STAR
-from farelake.sources.table import TableSpec
+from farelake.sources.table import Table, TableSpec
 from farelake.sources.warehouse import Warehouse
 
 # By table name, the function from clean trips to the table's stored columns.
@@ -33,19 +35,17 @@ STAR_MODELS = {
 
 @dataclass(frozen=True)
 class Refresh:
-    """One table before and after a refresh, with the mark it had before."""
+    """One table as it was before a refresh and as it is after it."""
 
-    spec: TableSpec
-    mark: datetime | None
-    before: DataFrame
-    after: DataFrame
+    before: Table
+    after: Table
 
     def counts(self) -> DataFrame:
         """One row: the rows before, updated, inserted and after, and the new mark."""
-        both = union_labelled({"before": self.before, "after": self.after}, "state")
+        both = union_labelled({"before": self.before.read(), "after": self.after.read()}, "state")
         is_after = F.col("state") == "after"
         before, after = F.count_if(~is_after), F.count_if(is_after)
-        written = F.count_if(is_after & self._was_written())
+        written = F.count_if(is_after & self.was_written())
         return both.agg(
             before.alias("rows_before"),
             (written - (after - before)).alias("rows_updated"),
@@ -56,14 +56,16 @@ class Refresh:
 
     def actions(self) -> DataFrame:
         """The rows afterwards, each with its `action`: 'kept', 'updated' or 'inserted'."""
-        known = self.before.select(*self.spec.key).distinct().withColumn("was_known", F.lit(True))
-        action = F.when(~self._was_written(), "kept").when(F.col("was_known"), "updated")
-        return self.after.join(known, list(self.spec.key), "left").select(
-            *self.after.columns, action.otherwise("inserted").alias("action")
-        )
+        spec = self.after.spec
+        known = self.before.read().select(*spec.key).distinct().withColumn("was_known", F.lit(True))
+        action = F.when(~self.was_written(), "kept").when(F.col("was_known"), "updated")
+        rows = self.after.read().join(known, list(spec.key), "left")
+        return rows.select(*spec.schema.names, action.otherwise("inserted").alias("action"))
 
-    def _was_written(self) -> Column:
-        return F.lit(True) if self.mark is None else F.col("updated_ts") > time_literal(self.mark)
+    def was_written(self) -> Column:
+        """Whether a row afterwards was overwritten or inserted."""
+        mark, load_time = self.before.mark(), F.col(self.after.spec.load_time)
+        return F.lit(True) if mark is None else load_time > time_literal(mark)
 
 
 def latest_members(dimension: TableSpec, rows: DataFrame) -> DataFrame:
@@ -79,27 +81,30 @@ def build_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec =
     warehouse.open(spec).replace(rows, grouped=spec is FACT and trips.is_partitioned())
 
 
-def refresh_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> Refresh:
-    """Build one table if it is absent; else upsert the trips that are newer than its own mark."""
-    table = warehouse.open(spec)
-    before, mark = table.read(), table.mark()
-    if table.exists():
-        rows = STAR_MODELS[spec.name](warehouse.existing(source).read_newer(mark))
-        upsert(table, latest_facts(rows) if spec is FACT else rows)
-    else:
-        build_star_table(warehouse, spec, source)
-    return Refresh(spec, mark, before, warehouse.read(spec))
-
-
 def refresh_star(
     warehouse: Warehouse, source: TableSpec = CORE, tables: Iterable[TableSpec] = STAR
 ) -> list[Refresh]:
-    """Build or refresh the tables side by side. The job fails if any of them does.
+    """Build the tables that are absent, and upsert into the others the trips after their marks.
 
-    Each table goes by its own mark, so a restart brings only the lagging ones up.
+    The tables are worked side by side, and the job fails if any of them does. Each goes by its own
+    mark, so a restart brings only the lagging ones up. The new trips are read once for all.
     """
-    jobs = (partial(refresh_star_table, warehouse, spec, source) for spec in tables)
-    return run_together(warehouse.spark, *jobs)
+    trips, befores = warehouse.existing(source), [warehouse.open(spec) for spec in tables]
+    lagging = [mark for table in befores if (mark := table.mark()) and trips.may_have_newer(mark)]
+    newer = trips.read_newer(min(lagging)) if lagging else None
+
+    def refresh(before: Table) -> Refresh:
+        spec, mark = before.spec, before.mark()
+        if not before.exists():
+            build_star_table(warehouse, spec, source)
+        elif trips.may_have_newer(mark):
+            own = newer.where(F.col(LOAD_TIME) > time_literal(mark)) if mark else trips.read()
+            rows = STAR_MODELS[spec.name](own)
+            upsert(warehouse.open(spec), latest_facts(rows) if spec is FACT else rows)
+        return Refresh(before, warehouse.open(spec))
+
+    with cached(newer) if len(lagging) > 1 else nullcontext():
+        return run_together(warehouse.spark, *(partial(refresh, table) for table in befores))
 
 
 def stored_star(warehouse: Warehouse) -> Star:
@@ -123,4 +128,4 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
 
 def refresh_summary(refreshes: Iterable[Refresh]) -> DataFrame:
     """Per refreshed table, its `Refresh.counts`."""
-    return union_labelled({one.spec.name: one.counts() for one in refreshes}, "table_name")
+    return union_labelled({one.after.spec.name: one.counts() for one in refreshes}, "table_name")

@@ -1,15 +1,18 @@
-"""Merging rows into a stored table. Only the partitions that change are written again."""
+"""Merging rows into a stored table. Only the folders that change are written again."""
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import all_present
+from farelake.operators.joins import KeySet
 from farelake.operators.materialize import cached
-from farelake.operators.merge import Matches, find_matches, matched_keys, remaining_rows
-from farelake.sources.table import Folders, Table
+from farelake.operators.merge import Matches, find_matches, remaining_rows
+from farelake.session import run_together
+from farelake.sources.table import Folders, Table, folder_name, folders_among
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +31,26 @@ def upsert(table: Table, source: DataFrame) -> None:
 
 
 def merge_written(table: Table, incoming: Folders) -> None:
-    """Finish an `upsert` whose source has been written to the table but not committed."""
+    """Finish an `upsert` whose source has been written to the table but not committed.
+
+    If the source's keys are few enough to broadcast, no stored key without a match is shuffled.
+    """
     if not table.has_files():
         table.commit(incoming)
         return
     if not incoming:
         return
     spec, source = table.spec, table.read_folders(incoming)
-    reachable = set(incoming.values()) if spec.key_fixes_partition else None
-    matches = find_matches(table.read(reachable), source, spec.key, spec.partition_of_row())
+    stored = table.read_placed(set(incoming.values()) if spec.key_fixes_partition else None)
+    keys = KeySet.of_counted(source, spec.key, table.row_count(incoming))
+    if keys.hashes.is_small and spec.partition:
+        stored = keys.among(stored)
+    matches = find_matches(stored, source, spec.key, F.col("part"), F.col("write"))
     rest = {}
     # Every part would scan all of an adopted table, so that is rewritten in one go.
     for part in matches.in_parts() if table.is_partitioned() else [matches]:
         rest |= _write_remaining(table, incoming, part)
-    table.commit(incoming | rest, replacing=matches.partitions)
+    table.commit(incoming | rest, dropping=_folders_with(table, matches))
     log.info("%s: %d rows overwritten in %s", spec.name, matches.target_rows, matches.partitions)
 
 
@@ -51,30 +60,56 @@ def fold(
     combine: Combine,
     *,
     nulls_equal: bool = True,
+    partitions: Collection[int] | None = None,
     notes: dict | None = None,
 ) -> None:
-    """Store `combine` of the rows and of the partitions that share a key with them.
+    """Store `combine` of the rows and of the stored rows that share a key with them.
 
     Unlike in an upsert, stored and new rows meet on equal terms: `combine` may keep the later
-    version of each key, or add them up. Rows of other partitions are simply added to those.
+    version of each key, or add them up. `partitions` narrows where stored rows are looked for. A
+    table without partitions is combined as a whole.
     """
+    spec = table.spec
     if not table.has_files():
         table.append(combine(rows), notes=notes)
-    elif table.spec.partition is None:
+    elif spec.partition is None:
         table.replace(combine(table.read(bookkeeping=True).unionByName(rows)), notes=notes)
     else:
         with cached(rows):
-            touched = _partitions_sharing_a_key(table, rows, nulls_equal)
-            combined = combine(table.read(touched, bookkeeping=True).unionByName(rows))
-            table.commit(table.write(combined), replacing=touched, notes=notes)
+            keys = KeySet.of(rows if nulls_equal else rows.where(all_present(*spec.key)), spec.key)
+            if partitions is None and spec.key_fixes_partition:
+                partitions = partitions_of(table, rows)
+            rework(table, keys, lambda met: combine(met.unionByName(rows)), partitions, notes=notes)
+
+
+def rework(
+    table: Table,
+    keys: KeySet,
+    change: Combine,
+    partitions: Collection[int] | None = None,
+    *,
+    notes: dict | None = None,
+) -> None:
+    """Replace the stored rows with some keys, in all partitions or some, by `change` of them.
+
+    The other rows of their folders are copied past `change`, and other folders are left alone.
+    As a KeySet may pick a row too many, `change` must keep any row that needs no change.
+    """
+    touched = folders_among(keys.among(table.read_placed(partitions)))
+    stored, grouped = table.read_folders(touched), table.is_partitioned()
+    changed, passed = run_together(
+        table.spark,
+        lambda: table.write(change(keys.among(stored))),
+        lambda: table.write(keys.besides(stored), grouped=grouped) if touched else {},
+    )
+    table.commit(changed | passed, dropping=touched, notes=notes)
 
 
 def compact(table: Table, folders_per_partition: int = FOLDERS_PER_PARTITION) -> None:
     """Write each partition anew that appends have spread over too many folders."""
     folders = Counter(table.folders().values())
     if scattered := {part for part, count in folders.items() if count > folders_per_partition}:
-        rows = table.read(scattered, bookkeeping=True)
-        rows = rows.withColumn("part", table.spec.partition_of_row()).hint("rebalance", "part")
+        rows = table.read_placed(scattered).hint("rebalance", "part")
         table.commit(table.write(rows, grouped=True), replacing=scattered)
 
 
@@ -83,17 +118,16 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return set(rows.agg(F.collect_set(table.spec.partition_of_row())).first()[0])
 
 
+def _folders_with(table: Table, matches: Matches) -> Folders:
+    whole = table.folders({total.partition for total in matches.totals if total.is_scattered})
+    places = ((write, total.partition) for total in matches.totals for write in total.writes)
+    return whole | {folder_name(write, part): part for write, part in places}
+
+
 def _write_remaining(table: Table, incoming: Folders, matches: Matches) -> Folders:
     if not matches.partitions:
         return {}
-    stored = table.read(matches.partitions, bookkeeping=True)
+    stored = table.read_folders(_folders_with(table, matches))
     beside = {folder: part for folder, part in incoming.items() if part in matches.partitions}
     rows = remaining_rows(stored, table.read_folders(beside), matches)
     return table.write(rows, grouped=table.is_partitioned())
-
-
-def _partitions_sharing_a_key(table: Table, rows: DataFrame, nulls_equal: bool) -> set[int]:
-    spec = table.spec
-    stored = table.read(partitions_of(table, rows) if spec.key_fixes_partition else None)
-    shared = matched_keys(stored, rows, spec.key, nulls_equal, partition=spec.partition_of_row())
-    return set(shared.agg(F.collect_set("partition")).first()[0])

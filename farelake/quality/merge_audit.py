@@ -9,6 +9,7 @@ from farelake.functions.columns import all_present, named
 from farelake.functions.numbers import sum_or_zero
 from farelake.functions.times import date_key, elapsed_minutes
 from farelake.models.staging import TRIP_CONTENT, latest_trips
+from farelake.models.star import Star, star_schema
 from farelake.operators.frames import from_records, repeat_rows, union_labelled
 from farelake.operators.joins import Lookup, join_lookup
 from farelake.operators.materialize import checkpoint
@@ -124,3 +125,28 @@ def dimension_merge_conflicts(staged: DataFrame, core: DataFrame) -> DataFrame:
     """The ids of the small dimensions that more than one of the waiting loads brings."""
     source = dimension_rows_per_load(newer_than(staged, core, LOAD_TIME))
     return merge_conflicts(dimension_rows_per_load(core), source, ["dimension", "id"])
+
+
+def rebuild_differences(core: DataFrame, *stored: DataFrame) -> DataFrame:
+    """The ids for which the five stored tables of a Star differ from a rebuild from core.
+
+    Equal rows pair off one to one, and null counts as one id. The `problem` is 'extra' or 'missing'
+    if one side lacks the id, else 'different'. Whole rows are counted before ids are, which
+    spreads the many facts without an id over all tasks.
+    """
+    kept, rebuilt = Star(*stored)._asdict(), star_schema(core)._asdict()
+    stored_rows, rebuilt_rows = F.col("stored_rows"), F.col("rebuilt_rows")
+    differences = {}
+    for spec in STAR:
+        sides = {"stored_rows": kept[spec.name], "rebuilt_rows": rebuilt[spec.name]}
+        differences[spec.name] = (
+            union_labelled(sides, "side")
+            .groupBy(*spec.schema.names)
+            .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+            .withColumn("unpaired_rows", F.abs(stored_rows - rebuilt_rows))
+            .groupBy(F.col(*spec.key).cast("string").alias("id"))
+            .agg(*(F.sum(count).alias(count) for count in (*sides, "unpaired_rows")))
+        )
+    problem = F.when(rebuilt_rows == 0, "extra").when(stored_rows == 0, "missing")
+    unequal = union_labelled(differences, "table_name").where("unpaired_rows > 0")
+    return unequal.withColumn("problem", problem.otherwise("different"))

@@ -9,7 +9,7 @@ from farelake.analytics import network, revenue, sketches, traffic, volume
 from farelake.learning import tariff
 from farelake.models import growth, staging
 from farelake.quality import drift, merge_audit, near_duplicates, raw_audit, suite
-from farelake.sources.catalog import CORE, DIM_DATE, FACT, RAW, STAGING
+from farelake.sources.catalog import CORE, DIM_DATE, FACT, RAW, STAGING, STAR
 from farelake.sources.table import TableSpec
 from farelake.sources.warehouse import Warehouse
 
@@ -39,6 +39,7 @@ REPORTS = {
     "core_change_feed": Report(merge_audit.change_feed, (STAGING, CORE)),
     "dimension_merge_conflicts": Report(merge_audit.dimension_merge_conflicts, (STAGING, CORE)),
     "dimension_rows_per_load": Report(merge_audit.dimension_rows_per_load),
+    "star_rebuild_audit": Report(merge_audit.rebuild_differences, (CORE, *STAR)),
     "check_failing_trips": Report(suite.failing_trips),
     "check_failures_by_load": Report(suite.failures_by_load),
     "check_repeated_trip_keys": Report(suite.repeated_trip_keys),

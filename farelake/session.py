@@ -39,6 +39,14 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     )
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session without any views, but with the scratch space and parallelism of another."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    checkpoint_root(spark)
+    return session
+
+
 def utc_now() -> datetime:
     """The present as a zone-free time in UTC, which unlike local time never falls behind a mark."""
     return datetime.now(UTC).replace(tzinfo=None)
@@ -74,15 +82,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
+    """Change a session setting for a block. Of overlapping blocks, the first one restores it."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    if before != value:
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        elif before != value:
             spark.conf.set(name, before)
 
 

@@ -32,8 +32,11 @@ RAW = TableSpec(
     load_time=LOAD_TIME,
     bookkeeping=schema(filename=schemas.TEXT, batch_id=schemas.LONG),
 )
-UNREADABLE = TableSpec(
-    "unreadable_trips", schemas.RAW_TRIP, partition=by_month(LOAD_TIME), load_time=LOAD_TIME
+
+# The quarantines. No job reads on from them, so they need no mark.
+UNREADABLE = TableSpec("unreadable_trips", schemas.RAW_TRIP, partition=by_month(LOAD_TIME))
+WITHDRAWN = TableSpec(
+    "withdrawn_trips", schemas.RAW_TRIP, partition=by_month(LOAD_TIME), bookkeeping=RAW.bookkeeping
 )
 
 # The pickup time is part of the trip key, so a merge meets only the months its source has.
@@ -95,6 +98,8 @@ _LAST_MONTH = by_month(f"last_time + INTERVAL {SPELL_PAUSE.seconds} SECONDS")
 SPELLS = TableSpec(
     "pickup_spells",
     schemas.PICKUP_SPELL,
+    schemas.PICKUP_POINT,
+    key_fixes_partition=False,
     partition=f"IF({_FIRST_MONTH} = {_LAST_MONTH}, {_FIRST_MONTH}, {MONTH_ENDS})",
 )
 
@@ -102,4 +107,4 @@ SMALL_DIMENSIONS = (DIM_DATE, DIM_PAYMENT_TYPE, DIM_VENDOR)
 DIMENSIONS = (DIM_DATE, DIM_LOCATION, DIM_PAYMENT_TYPE, DIM_VENDOR)
 STAR = (*DIMENSIONS, FACT)
 STREAMED = (SEEN_TRIPS, LIVE_GROWTH, LOAD_METRICS, DEMAND, VENDOR_ACTIVITY, SPELLS)
-TABLES = (LOAD_HISTORY, REJECTED_LINES, RAW, UNREADABLE, STAGING, CORE, *STAR, *STREAMED)
+TABLES = (LOAD_HISTORY, REJECTED_LINES, RAW, UNREADABLE, WITHDRAWN, STAGING, CORE, *STAR, *STREAMED)

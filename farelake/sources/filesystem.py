@@ -3,11 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# No path has this in it.
+_SEPARATOR = "\0\0"
+
 
 class FileInfo(NamedTuple):
     """A file by its path relative to a folder."""
@@ -22,10 +27,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def arrow_uri(path: str) -> str:
+    """A full path as Arrow's file systems take it, through which Python tasks reach files."""
+    scheme, _, rest = path.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -43,17 +55,25 @@ class Folder:
         """The entries directly inside a subfolder, sorted; none if it is absent."""
         if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(self._at(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(name for (name,) in self._entries(subfolder))
 
     def walk(self, prefix: str = "") -> Iterator[FileInfo]:
         """Every file at any depth, including the empty and hidden ones that Spark skips."""
-        for entry in self._fs.listStatus(self._at(prefix)):
-            name = prefix + entry.getPath().getName()
-            if entry.isDirectory():
-                yield from self.walk(f"{name}/")
+        entries = self._entries(prefix, "isDirectory", "getLen", "getModificationTime")
+        for name, is_directory, size, modified in entries:
+            if is_directory == "true":
+                yield from self.walk(f"{prefix}{name}/")
             else:
-                yield FileInfo(name, entry.getLen(), entry.getModificationTime())
+                yield FileInfo(prefix + name, int(size), int(modified))
+
+    def can_open(self, name: str) -> bool:
+        """Whether a file is there and its beginning can be read."""
+        try:
+            with closing(self._fs.open(self._at(name))) as stream:
+                stream.read()
+        except Py4JJavaError:
+            return False
+        return True
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -81,17 +101,6 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._path_class(source), target):
             raise FileExistsError(self.path_of(name))
 
-    def copy_in(self, origin: "Folder", origin_name: str, name: str) -> str:
-        """Copy one file from another folder and return the copy's path."""
-        reader = origin._fs.open(origin._at(origin_name))
-        writer = self._fs.create(self._at(name), False)
-        try:
-            reader.transferTo(writer)
-        finally:
-            reader.close()
-            writer.close()
-        return self.path_of(name)
-
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         if self.exists(name):
@@ -110,5 +119,25 @@ class Folder:
             self._fs.delete(self._at(name), True)
             self._fs.cancelDeleteOnExit(self._at(name))
 
+    def _entries(self, subfolder: str, *getters: str) -> Iterator[tuple[str, ...]]:
+        """Each entry's name and, as text, what some methods of its FileStatus return.
+
+        The JVM maps and joins the values, so a folder takes a few calls however many files it has.
+        """
+        iterators, transformers, strings = (
+            getattr(self._jvm, f"org.apache.commons.{name}Utils")
+            for name in ("collections4.Iterator", "collections4.Transformer", "lang3.String")
+        )
+        statuses = self._fs.listStatus(self._at(subfolder))
+
+        def of_each(getter: str) -> list[str]:
+            method = transformers.invokerTransformer(getter)
+            values = iterators.transformedIterator(iterators.getIterator(statuses), method)
+            joined = strings.join(values, _SEPARATOR)
+            return joined.split(_SEPARATOR) if joined else []
+
+        names = (path.rpartition("/")[2] for path in of_each("getPath"))
+        return zip(names, *map(of_each, getters), strict=True)
+
     def _at(self, name: str):
         return self._path_class(self.path_of(name))

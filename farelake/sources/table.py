@@ -3,20 +3,25 @@
 A plain Parquet folder cannot be overwritten while it is read, and a stop during an overwrite
 leaves a mix. So Spark writes every change to a new folder, and a small numbered JSON file then
 lists the folders that make up the table. Nothing is ever overwritten or deleted.
+
+Beside each folder the list notes its rows and its latest load. A filter on a zone-free time skips
+no Parquet data, so this is what lets an incremental job open only the folders with new rows.
 """
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import time_literal
-from farelake.operators.frames import from_records
+from farelake.operators.frames import from_records, union_all
+from farelake.schemas import LONG, schema
 from farelake.session import shuffle_partitions
 from farelake.sources.filesystem import Folder, escape_glob
 
@@ -29,6 +34,12 @@ FILES_PER_PARTITION = 256
 # Data folders, relative to their table, with the partition that each belongs to.
 Folders = dict[str, int]
 
+# The columns that say which folder a row lies in.
+PLACE = schema(write=LONG, part=LONG)
+
+# Each partition of adopted data counts as a folder of this write, although there is no such folder.
+_ADOPTED = 0
+
 
 class MissingTableError(FileNotFoundError):
     """A job's input has never been written."""
@@ -47,7 +58,7 @@ class TableSpec:
         partition: SQL giving each row an integer partition, from a small set such as calendar
             months; None for tables that are always written whole.
         key_fixes_partition: whether rows with equal keys always share a partition. If they need
-            not, the table must hold no null-free key twice.
+            not, an upsert needs the table to hold no null-free key twice.
         load_time: the column whose greatest value is the table's mark.
         bookkeeping: further stored columns, which readers see only if they ask.
     """
@@ -70,14 +81,26 @@ class TableSpec:
         return F.expr(f"coalesce({self.partition or 0}, {NULL_PARTITION})")
 
 
+class _Extent(NamedTuple):
+    """What a folder holds. `latest` is the greatest load time, in ISO form."""
+
+    rows: int
+    unstamped_rows: int
+    latest: str
+
+    @property
+    def mark(self) -> datetime:
+        return datetime.fromisoformat(self.latest)
+
+
 @dataclass(frozen=True)
 class _Version:
-    """A table's own folders, and the outside data it started from less `superseded` partitions."""
+    """A table's folders. They are None while its `adopted` data has not been looked into."""
 
     number: int = 0
-    folders: Folders = field(default_factory=dict)
+    folders: Folders | None = field(default_factory=dict)
     adopted: str | None = None
-    superseded: list[int] = field(default_factory=list)
+    extents: dict[str, list] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     @property
@@ -102,11 +125,24 @@ class Table:
     the rows. Jobs use them to know after a restart how far they had got.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        on_commit: Callable[["Table"], None] = lambda table: None,
+    ):
         self.spark = spark
         self.spec = spec
         self._root = Folder(spark, path)
+        self._on_commit = on_commit
         self._version = _Version.newest(self._root)
+        self._extents = {folder: _Extent(*held) for folder, held in self._version.extents.items()}
+
+    @property
+    def version_number(self) -> int:
+        """How many changes have been committed."""
+        return self._version.number
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even with no rows."""
@@ -114,68 +150,77 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether there is any data to read."""
-        return bool(self._version.folders or self._version.adopted)
+        return self._version.folders != {}
 
     def is_partitioned(self) -> bool:
         """Whether every file holds a single partition, which adopted files need not."""
-        return self._version.adopted is None
+        return self._version.folders is not None and not _adopted_among(self._version.folders)
 
-    def folders(self) -> Folders:
-        """The table's own folders; adopted data is not among them."""
-        return dict(self._version.folders)
+    def folders(self, partitions: Collection[int] | None = None) -> Folders:
+        """The folders of all partitions or some."""
+        if self._version.folders is None:
+            self._version = replace(self._version, folders=self._measure(self._read_adopted()))
+        return {
+            folder: partition
+            for folder, partition in self._version.folders.items()
+            if partitions is None or partition in partitions
+        }
 
     def note(self, name: str, default=None):
         """The value last committed under a name."""
         return self._version.notes.get(name, default)
 
     def read(
-        self,
-        partitions: Collection[int] | None = None,
-        *,
-        excluding: Collection[int] = (),
-        bookkeeping: bool = False,
+        self, partitions: Collection[int] | None = None, *, bookkeeping: bool = False
     ) -> DataFrame:
         """The rows of all partitions or some. An absent table has none."""
-        folders = {
-            folder: partition
-            for folder, partition in self._version.folders.items()
-            if (partitions is None or partition in partitions) and partition not in excluding
-        }
-        rows = self._read_adopted(partitions, {*excluding, *self._version.superseded})
-        if rows is None:
-            rows = self.read_folders(folders)
-        elif folders:
-            rows = rows.unionByName(self.read_folders(folders))
         hidden = [] if bookkeeping else self.spec.bookkeeping.names
-        return rows.drop(*hidden) if hidden else rows
+        return self.read_placed(partitions).drop(*PLACE.names, *hidden)
+
+    def read_placed(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, with all stored columns and each row's PLACE."""
+        if self._version.folders is None:
+            return self._read_adopted(partitions)
+        return self._read_placed(self.folders(partitions))
 
     def read_folders(self, folders: Folders) -> DataFrame:
         """All stored columns of some folders, whether or not they have been committed."""
-        if not folders:
-            return from_records(self.spark, [], self.spec.stored_schema)
-        return self._read_paths(*map(self._root.path_of, folders))
-
-    def read_newer(self, mark: datetime | None) -> DataFrame:
-        """The rows loaded strictly after a mark; all, for None.
+        return self._read_placed(folders).drop(*PLACE.names)
 
-        Merges keep new rows in files of their own, so Parquet's statistics skip the older ones.
-        """
+    def read_newer(self, mark: datetime | None, *, or_unstamped: bool = False) -> DataFrame:
+        """The rows loaded strictly after a mark; all, for None. No other folder is opened."""
         if mark is None:
             return self.read()
-        return self.read().where(F.col(self.spec.load_time) > time_literal(mark))
+        if self._version.folders is None:
+            rows = self.read()
+        else:
+            rows = self.read_folders(self._newer_folders(mark, or_unstamped))
+        is_newer = F.col(self.spec.load_time) > time_literal(mark)
+        wanted = is_newer | F.isnull(self.spec.load_time) if or_unstamped else is_newer
+        return rows.where(wanted).select(*self.spec.schema.names)
+
+    def may_have_newer(self, mark: datetime | None, *, or_unstamped: bool = False) -> bool:
+        """False if `read_newer` is known to have no rows, which takes no job to tell."""
+        if mark is None or self._version.folders is None:
+            return self.has_files()
+        return bool(self._newer_folders(mark, or_unstamped))
 
     def mark(self) -> datetime | None:
         """The greatest load time: None if there are no rows, `datetime.min` if none is stamped."""
-        if not self.has_files():
-            return None
-        load_time = F.coalesce(self.spec.load_time, time_literal(datetime.min))
-        return self.read().agg(F.max(load_time)).first()[0]
+        return max((self._extents[folder].mark for folder in self.folders()), default=None)
+
+    def row_count(self, folders: Folders | None = None) -> int:
+        """The rows of the table or of some folders. Each folder is counted only once."""
+        folders = self.folders() if folders is None else folders
+        if unknown := {name: part for name, part in folders.items() if name not in self._extents}:
+            self._measure(self._read_placed(unknown))
+        return sum(self._extents[folder].rows for folder in folders)
 
     def unused_folders(self) -> list[str]:
         """The paths of the folders that only earlier versions or stopped writes have a use for."""
         writes = (self._folders_of(f"data/{write}") for write in self._root.list_names("data"))
         written = {folder for folders in writes for folder in folders}
-        return sorted(map(self._root.path_of, written - set(self._version.folders)))
+        return sorted(map(self._root.path_of, written - set(self._version.folders or ())))
 
     def write(self, rows: DataFrame, *, grouped: bool = False) -> Folders:
         """Write rows to new folders, which become part of the table only with `commit`.
@@ -192,22 +237,30 @@ class Table:
         if self.spec.partition and is_wide and not grouped:
             # Unlike repartition, rebalance splits a hot partition over as many tasks as it needs.
             rows = rows.hint("rebalance", "part")
-        write = f"data/{uuid.uuid4().hex}"
+        write = f"data/write={uuid.uuid4().int >> 65}"
         rows.write.partitionBy("part").parquet(self._root.path_of(write))
         return self._folders_of(write)
 
     def commit(
-        self, written: Folders, *, replacing: Collection[int] = (), notes: dict | None = None
+        self,
+        written: Folders,
+        *,
+        replacing: Collection[int] = (),
+        dropping: Collection[str] = (),
+        notes: dict | None = None,
     ) -> None:
-        """Add written folders and drop the former rows of some partitions, in one step."""
-        old = self._version
-        kept = {folder: part for folder, part in old.folders.items() if part not in replacing}
-        superseded = sorted({*old.superseded, *replacing}) if old.adopted else []
-        self._publish(kept | written, old.adopted, superseded, notes)
-
-    def commit_whole(self, written: Folders, *, notes: dict | None = None) -> None:
-        """Make written folders the whole table."""
-        self._publish(written, None, [], notes)
+        """In one step, add written folders and drop former ones: whole partitions or by name."""
+        gone = {*self.folders(replacing), *dropping}
+        kept = {folder: part for folder, part in self.folders().items() if folder not in gone}
+        self.commit_whole(kept | written, notes=notes)
+
+    def commit_whole(self, folders: Folders, *, notes: dict | None = None) -> None:
+        """Make some folders the whole table."""
+        extents = {}
+        if self.spec.load_time:
+            self.row_count(folders)
+            extents = {folder: list(self._extents[folder]) for folder in folders}
+        self._publish(folders=folders, extents=extents, notes=self._version.notes | (notes or {}))
 
     def append(self, rows: DataFrame, *, notes: dict | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -224,30 +277,62 @@ class Table:
         data = Folder(self.spark, path)
         if not data.exists(""):
             raise FileNotFoundError(data.path)
-        self._publish({}, data.path, [], None)
+        self._publish(folders=None, adopted=data.path)
 
-    def _publish(
-        self, folders: Folders, adopted: str | None, superseded: list[int], notes: dict | None
-    ) -> None:
-        number, notes = self._version.number + 1, self._version.notes | (notes or {})
-        version = _Version(number, folders, adopted, superseded, notes)
+    def _publish(self, **changes) -> None:
+        version = replace(self._version, number=self._version.number + 1, **changes)
         try:
             self._root.publish(version.file_name, json.dumps(asdict(version)).encode())
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.spec.name} changed since it was opened") from taken
         self._version = version
-
-    def _read_paths(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.stored_schema).parquet(*map(escape_glob, paths))
-
-    def _read_adopted(self, wanted: Collection[int] | None, unwanted: set[int]) -> DataFrame | None:
-        if self._version.adopted is None or (wanted is not None and unwanted >= set(wanted)):
-            return None
-        rows, partition = self._read_paths(self._version.adopted), self.spec.partition_of_row()
-        if wanted is not None:
-            return rows.where(partition.isin(set(wanted) - unwanted))
-        return rows.where(~partition.isin(unwanted)) if unwanted else rows
+        self._on_commit(self)
+
+    def _measure(self, placed: DataFrame) -> Folders:
+        """Note the extents of the folders that some rows lie in, and return those folders."""
+        load_time = F.expr(self.spec.load_time or "CAST(NULL AS TIMESTAMP_NTZ)")
+        totals = placed.groupBy(*PLACE.names).agg(F.count("*"), F.count(load_time), F.max(load_time))
+        folders = {}
+        for write, part, rows, stamped, latest in totals.collect():
+            folders[folder := folder_name(write, part)] = part
+            self._extents[folder] = _Extent(rows, rows - stamped, str(latest or datetime.min))
+        return folders
+
+    def _newer_folders(self, mark: datetime, or_unstamped: bool) -> Folders:
+        def is_wanted(extent: _Extent) -> bool:
+            return extent.mark > mark or (or_unstamped and extent.unstamped_rows > 0)
+
+        return {name: part for name, part in self.folders().items() if is_wanted(self._extents[name])}
+
+    def _read_placed(self, folders: Folders) -> DataFrame:
+        columns, adopted = StructType([*self.spec.stored_schema, *PLACE]), _adopted_among(folders)
+        parts = [self._read_adopted(set(adopted.values()))] if adopted else []
+        if own := [self._root.path_of(folder) for folder in folders if folder not in adopted]:
+            reader = self.spark.read.schema(columns).option("basePath", self._root.path_of("data"))
+            parts.append(reader.parquet(*map(escape_glob, own)))
+        return union_all(parts or [from_records(self.spark, [], columns)])
+
+    def _read_adopted(self, partitions: Collection[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.stored_schema)
+        place = {"write": F.lit(_ADOPTED), "part": self.spec.partition_of_row()}
+        rows = reader.parquet(escape_glob(self._version.adopted)).withColumns(place)
+        return rows if partitions is None else rows.where(F.col("part").isin(list(partitions)))
 
     def _folders_of(self, write: str) -> Folders:
         names = (name for name in self._root.list_names(write) if name.startswith("part="))
         return {f"{write}/{name}": int(name.removeprefix("part=")) for name in names}
+
+
+def folder_name(write: int, part: int) -> str:
+    """The folder of a PLACE."""
+    return f"data/write={write}/part={part}"
+
+
+def folders_among(placed: DataFrame) -> Folders:
+    """The folders that some rows of `Table.read_placed` lie in."""
+    places = placed.select(*PLACE.names).distinct().collect()
+    return {folder_name(write, part): part for write, part in places}
+
+
+def _adopted_among(folders: Folders) -> Folders:
+    return {name: part for name, part in folders.items() if name == folder_name(_ADOPTED, part)}

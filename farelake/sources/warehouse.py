@@ -1,23 +1,34 @@
-"""A set of stored tables under one root folder."""
+"""A set of stored tables under one root folder, and the views that are kept with them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farelake.sources.catalog import TABLES
 from farelake.sources.table import MissingTableError, Table, TableSpec
 
+# A table without rows, whose note of the same name holds the definitions of all views.
+_VIEWS = TableSpec("views", StructType())
+
+_SPECS = {spec.name: spec for spec in TABLES}
+
+# Tables commit side by side. Without this, a view could end up bound to the earlier of two states.
+_BINDING = Lock()
+
 
 class Warehouse:
     """Tables live at `root/<name>` unless `locations` gives a name another path.
 
-    The object holds nothing but these paths, so every job starts from stored state alone.
+    The object holds no data, so every job starts from stored state alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._locations = dict(locations or {})
+        self._is_attached = False
 
     def path(self, name: str) -> str:
         """Where something of that name is kept."""
@@ -25,7 +36,7 @@ class Warehouse:
 
     def open(self, spec: TableSpec) -> Table:
         """The table that a spec declares as it is now, whether or not it has been written yet."""
-        return Table(self.spark, self.path(spec.name), spec)
+        return Table(self.spark, self.path(spec.name), spec, self._after_commit)
 
     def existing(self, spec: TableSpec) -> Table:
         """Like `open`, for a job's input: raises MissingTableError rather than read no rows."""
@@ -48,3 +59,50 @@ class Warehouse:
         """The report last saved under a name."""
         columns = self.existing(TableSpec(name, StructType())).note("schema")
         return self.read(TableSpec(name, StructType.fromJson(columns)))
+
+    def publish_view(self, name: str, statement: str, inputs: Iterable[TableSpec]) -> DataFrame:
+        """Keep a view's SQL with the warehouse, give the session its name, and return its rows.
+
+        The statement names each input table in braces. Every later commit to one of them binds
+        the view anew in the session that made it, so SQL on the view's name stays current.
+        """
+        view = {"sql": statement, "inputs": {s.name: self._locations.get(s.name) for s in inputs}}
+        views = self.open(_VIEWS)
+        if (stored := views.note(_VIEWS.name, {})).get(name) != view:
+            views.commit({}, notes={_VIEWS.name: stored | {name: view}})
+        return self._bind(name, view)
+
+    def attach(self) -> "Warehouse":
+        """Give the session's SQL the names of all stored tables and views, as they are now.
+
+        They follow the changes made through this object. Call it again to see other processes'.
+        """
+        self._is_attached = True
+        for table in map(self.open, TABLES):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.spec.name)
+        for name, view in self._views().items():
+            self._bind(name, view)
+        return self
+
+    def _views(self) -> dict[str, dict]:
+        return self.open(_VIEWS).note(_VIEWS.name, {})
+
+    def _after_commit(self, table: Table) -> None:
+        if table.spec.name not in _SPECS:
+            return
+        if self._is_attached:
+            table.read().createOrReplaceTempView(table.spec.name)
+        for name, view in self._views().items():
+            if table.spec.name in view["inputs"]:
+                self._bind(name, view)
+
+    def _bind(self, name: str, view: dict) -> DataFrame:
+        with _BINDING:
+            inputs = {
+                table: Table(self.spark, location or self.path(table), _SPECS[table]).read()
+                for table, location in view["inputs"].items()
+            }
+            rows = self.spark.sql(view["sql"], **inputs)
+            rows.createOrReplaceTempView(name)
+        return rows

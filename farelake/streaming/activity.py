@@ -4,6 +4,7 @@ A run is stored as its first and last time, so a late pickup can extend one or u
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,10 @@ def track_spells(
     pause, sums = SPELL_PAUSE, ("trips", "revenue")
 
     def extend(batch: Batch) -> None:
-        spells = warehouse.open(SPELLS)
-        if not batch.is_due(spells):
-            return
         months = batch.rows.agg(F.collect_set(F.expr(by_month(PICKUP)))).first()[0]
-        touched = {MONTH_ENDS, *months}
         new = events_to_spans(batch.rows, PICKUP_POINT, PICKUP, pause, sums)
-        united = unite_spans(spells.read(touched).unionByName(new), PICKUP_POINT, pause, sums)
-        batch.commit(spells, spells.write(united), replacing=touched)
+        unite = partial(unite_spans, key=PICKUP_POINT, pause=pause, sums=sums)
+        batch.fold(warehouse.open(SPELLS), new, unite, partitions={MONTH_ENDS, *months})
 
     return start_stream(warehouse, "spells", placed_pickups(trips), extend, interval)
 

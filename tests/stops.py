@@ -21,10 +21,10 @@ def stopped_at(
     """Fail just before, or just `after`, the given commit to a table. The block must fail too."""
     publish, commits = Folder.publish, count(1)
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
         is_due = folder.path.endswith(f"/{table}") and next(commits) == commit
         if after or not is_due:
-            publish(folder, name, text)
+            publish(folder, name, content)
         if is_due:
             raise Stopped(table)
 

@@ -1,6 +1,6 @@
 """Recovering skipped trips for one month."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from farelake.models.star import star_schema
 from farelake.plans.backfill import backfill_core, backfill_staging, backfill_star
@@ -33,6 +33,19 @@ def test_staging_recovers_its_month_and_leaves_the_rest_and_the_mark(warehouse):
     assert after.mark() == LOADS[1]
 
 
+def test_pickups_that_repair_moves_across_the_end_of_a_month_go_by_their_new_month(warehouse):
+    store(warehouse, STAGING, [clean_trip(IN_MARCH, vendor_id=9)])
+    just_after = timedelta(minutes=5)
+    moved_in = [
+        raw_trip(None, IN_MARCH + just_after, vendorid="1"),
+        raw_trip(datetime(2016, 4, 1), IN_MARCH + just_after, vendorid="2"),
+    ]
+    moved_out = raw_trip(IN_FEBRUARY, datetime(2016, 2, 1) + just_after, vendorid="3")
+    store(warehouse, RAW, [*moved_in, moved_out])
+    backfill_staging(warehouse, FEBRUARY)
+    assert values(warehouse.read(STAGING), "vendor_id") == [1, 2, 9]
+
+
 def test_skipped_trips_reach_the_star_schema_without_hiding_newer_ones(warehouse):
     store(warehouse, CORE, [clean_trip(IN_FEBRUARY), clean_trip(IN_MARCH, load=LOADS[1])])
     refresh_star(warehouse)

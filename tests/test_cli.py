@@ -8,7 +8,8 @@ import pytest
 from farelake.cli import main
 from farelake.registry import QUERIES
 from farelake.reports import REPORTS
-from farelake.sources.catalog import CORE, DEMAND, RAW, STAGING
+from farelake.sources.catalog import CORE, DEMAND, RAW, STAGING, STAR
+from farelake.sources.table import MissingTableError
 from tests.builders import LOADS, clean_trip, drop_csv, export, raw_trip, store
 from tests.comparison import values
 
@@ -59,6 +60,26 @@ def test_taking_over_existing_tables(run, warehouse, tmp_path):
     assert f"{STAGING.name}/data/" in run("tidy", warehouse.root)
 
 
+def test_single_models_run_alone_and_a_load_can_be_withdrawn(run, warehouse):
+    def stored() -> set[str]:
+        return {spec.name for spec in (STAGING, CORE, *STAR) if warehouse.open(spec).exists()}
+
+    store(warehouse, RAW, [raw_trip(), raw_trip(load=LOADS[1], total_amount="99")])
+    with pytest.raises(MissingTableError):
+        run("run", warehouse.root, STAGING.name, "star")
+    with pytest.raises(SystemExit):
+        run("run", warehouse.root, "cor")
+    assert stored() == set()
+
+    run("run", warehouse.root, STAGING.name)
+    assert stored() == {STAGING.name}
+    run("run", warehouse.root, "dim_vendor", CORE.name)
+    assert stored() == {STAGING.name, CORE.name, "dim_vendor"}
+
+    assert "|99.00|restored|2016-03-1503:00:00|13.30|" in run("withdraw", warehouse.root, "2016-04-15")
+    assert "fact_trips" not in run("report", warehouse.root, "star_rebuild_audit")
+
+
 def test_trained_models_are_stored_and_applied_to_later_trips(run, warehouse):
     store(warehouse, CORE, [clean_trip(payment_type=code) for code in (1, 2)])
     run("train", warehouse.root, "--area", -69, -68, 38, 39)

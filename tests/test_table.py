@@ -14,7 +14,7 @@ from farelake.sources.catalog import CORE
 from farelake.sources.table import ConcurrentWriteError, MissingTableError
 from farelake.sources.warehouse import Warehouse
 from tests.builders import LOADS, clean_trip, export, frame, store
-from tests.comparison import physical_plan, values
+from tests.comparison import values
 from tests.stops import stopped_at
 
 
@@ -76,7 +76,7 @@ def test_adopted_data_is_replaced_by_partition_and_never_touched(spark, tmp_path
 
     assert values(core.read(), "vendor_id") == [1, 3]
     assert values(core.read({201602}), "vendor_id") == [3]
-    assert values(core.read(excluding={201602}), "vendor_id") == [1]
+    assert values(core.read({201601}), "vendor_id") == [1]
     assert path.read_bytes() == content
     with pytest.raises(FileExistsError):
         core.adopt(str(path))
@@ -87,12 +87,18 @@ def test_missing_data_cannot_be_adopted(warehouse, tmp_path):
         warehouse.open(CORE).adopt(str(tmp_path / "typo"))
 
 
-def test_only_rows_strictly_after_a_mark_are_read_and_the_scan_knows(warehouse):
+def test_only_rows_strictly_after_a_mark_are_read(warehouse):
     store(warehouse, CORE, [trip_in(1, number, load=LOADS[number]) for number in range(3)])
     core = warehouse.open(CORE)
     assert core.mark() == LOADS[2]
     assert values(core.read_newer(LOADS[1]), "vendor_id") == [2]
-    assert "GreaterThan(created_timestamp" in physical_plan(core.read_newer(LOADS[1]))
+    assert core.read_newer(LOADS[2]).inputFiles() == []
+
+
+def test_the_mark_falls_when_the_newest_rows_are_replaced(warehouse):
+    store(warehouse, CORE, [trip_in(1), trip_in(2, load=LOADS[1])])
+    warehouse.open(CORE).commit({}, replacing={201602})
+    assert (warehouse.open(CORE).mark(), warehouse.open(CORE).row_count()) == (LOADS[0], 1)
 
 
 def test_a_wide_shuffle_does_not_leave_a_file_per_task_and_month(spark, warehouse, monkeypatch):
