@@ -210,7 +210,8 @@ def _month(text: str) -> date:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, timed, listed, strict, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    options = partial(argparse.ArgumentParser, add_help=False)
+    stored, timed, listed, strict, shown = (options() for _ in range(5))
     stored.add_argument("warehouse", help="the folder that holds the tables")
     stored.add_argument(
         "--location",
@@ -228,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     listed.add_argument("--inventory", help="Parquet with each CSV file's filename and checksum")
     strict.add_argument("--strict", action="store_true", help="fail on any unreadable number")
-    loading = argparse.ArgumentParser(add_help=False, parents=[listed, strict])
+    loading = options(parents=[listed, strict])
     loading.add_argument("landing", help="the folder that CSV files arrive in")
     shown.add_argument("--output", help="write the whole result as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=100, help="rows to show without --output")

@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
     edges = checkpoint(edges.select("src", "dst"))
-    blocks = _block_count(edges, edges_per_block)
+    blocks = max(math.ceil(edges.count() / edges_per_block), 1)
     kind = dict(edges.dtypes)["src"]
     by_block = edges.repartitionByRange(blocks, "src", "dst")
     roots = by_block.mapInPandas(local_roots, f"node {kind}, component {kind}")
@@ -120,7 +120,7 @@ def _with_loops(edges: DataFrame, more_nodes: DataFrame | None = None) -> DataFr
 
 
 def _step(state: DataFrame, links: DataFrame, **received: str) -> DataFrame:
-    """Send each node's row along its links. Nodes keep the columns that they have not `received`."""
+    """Send each node's row along its links. Columns that are not `received` stay as they are."""
     kept = {name: f"max(IF(is_loop, {name}, NULL))" for name in state.columns if name != "node"}
     columns = (F.expr(f"{value} AS {name}") for name, value in (kept | received).items())
     sent = links.join(state.withColumnRenamed("node", "src"), "src")

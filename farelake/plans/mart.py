@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -47,7 +48,7 @@ class RebuildError(RuntimeError):
 def growth_view(warehouse: Warehouse) -> DataFrame:
     """Publish the weekly growth view over the stored fact and date dimension, and return it.
 
-    Once is enough: the warehouse keeps the view, and every job that changes the two keeps it current.
+    Once is enough: the warehouse keeps the view, and it follows every change to the two.
     """
     inputs = (warehouse.existing(spec).spec for spec in (FACT, DIM_DATE))
     return warehouse.publish_view(GROWTH_VIEW, GROWTH_VIEW_SQL, inputs)
@@ -111,7 +112,7 @@ def run_selected(
     if unknown := set(selection) - set(SELECTIONS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {list(SELECTIONS)}")
     chosen = {spec.name for name in selection for spec in SELECTIONS[name]}
-    needed = {name for layer in _LAYERS for one in layer if one.name in chosen for name in one.inputs}
+    needed = {name for model in chain(*_LAYERS) if model.name in chosen for name in model.inputs}
     for spec in (RAW, STAGING, CORE):
         if spec.name in needed - chosen:
             warehouse.existing(spec)

@@ -131,8 +131,8 @@ def _restore_members(warehouse: Warehouse, spec: TableSpec, day: date, restored:
 
 
 def _outcomes(withdrawn: DataFrame, core: Table) -> DataFrame:
-    stored = core.read(partitions_of(core, withdrawn))
-    before, now = withdrawn.alias("before"), KeySet.of(withdrawn, TRIP_KEY).among(stored).alias("now")
+    stored = KeySet.of(withdrawn, TRIP_KEY).among(core.read(partitions_of(core, withdrawn)))
+    before, now = withdrawn.alias("before"), stored.alias("now")
     same_trip = all_of(F.expr(f"before.{name} <=> now.{name}") for name in TRIP_KEY)
     restored_timestamp = F.col(f"now.{LOAD_TIME}")
     return before.join(now, same_trip, "left").select(

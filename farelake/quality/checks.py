@@ -233,14 +233,15 @@ def _count(tables: Tables, group: Sequence[Check]) -> dict[Check, int | None]:
 
 
 def _orphan_counts(tables: Tables, group: Sequence[_Relationship]) -> DataFrame:
-    """One row with the failures of each relationship. Each has its values in a column of its own."""
+    """One row with the failures of each relationship, whose values get a column of their own."""
     values = [f"value_{number}" for number in range(len(group))]
 
     def only(own: str, column: str) -> list[str]:
         return [f"`{column}` AS {name}" if name == own else f"NULL AS {name}" for name in values]
 
     uses = (f"struct({', '.join(only(own, one.column))})" for own, one in zip(values, group))
-    rows = tables[group[0].table].selectExpr(f"inline(array({', '.join(uses)}))", "false AS is_known")
+    child = tables[group[0].table]
+    rows = child.selectExpr(f"inline(array({', '.join(uses)}))", "false AS is_known")
     for own, one in zip(values, group):
         rows = rows.union(tables[one.parent].selectExpr(*only(own, one.field), "true"))
     return (

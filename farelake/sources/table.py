@@ -291,7 +291,7 @@ class Table:
     def _measure(self, placed: DataFrame) -> Folders:
         """Note the extents of the folders that some rows lie in, and return those folders."""
         load_time = F.expr(self.spec.load_time or "CAST(NULL AS TIMESTAMP_NTZ)")
-        totals = placed.groupBy(*PLACE.names).agg(F.count("*"), F.count(load_time), F.max(load_time))
+        totals = placed.groupBy(PLACE.names).agg(F.count("*"), F.count(load_time), F.max(load_time))
         folders = {}
         for write, part, rows, stamped, latest in totals.collect():
             folders[folder := folder_name(write, part)] = part
@@ -299,10 +299,11 @@ class Table:
         return folders
 
     def _newer_folders(self, mark: datetime, or_unstamped: bool) -> Folders:
-        def is_wanted(extent: _Extent) -> bool:
+        def is_wanted(folder: str) -> bool:
+            extent = self._extents[folder]
             return extent.mark > mark or (or_unstamped and extent.unstamped_rows > 0)
 
-        return {name: part for name, part in self.folders().items() if is_wanted(self._extents[name])}
+        return {name: part for name, part in self.folders().items() if is_wanted(name)}
 
     def _read_placed(self, folders: Folders) -> DataFrame:
         columns, adopted = StructType([*self.spec.stored_schema, *PLACE]), _adopted_among(folders)

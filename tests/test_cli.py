@@ -76,7 +76,8 @@ def test_single_models_run_alone_and_a_load_can_be_withdrawn(run, warehouse):
     run("run", warehouse.root, "dim_vendor", CORE.name)
     assert stored() == {STAGING.name, CORE.name, "dim_vendor"}
 
-    assert "|99.00|restored|2016-03-1503:00:00|13.30|" in run("withdraw", warehouse.root, "2016-04-15")
+    outcome = run("withdraw", warehouse.root, "2016-04-15")
+    assert "|99.00|restored|2016-03-1503:00:00|13.30|" in outcome
     assert "fact_trips" not in run("report", warehouse.root, "star_rebuild_audit")
 
 

@@ -11,11 +11,16 @@ import pytest
 
 from farelake.analytics.queries import cell_flow_rank, cell_travel_times
 from farelake.operators import joins
-from farelake.operators.graphs import NotConvergedError, connected_components, flow_rank, shortest_paths
+from farelake.operators.graphs import (
+    NotConvergedError,
+    connected_components,
+    flow_rank,
+    shortest_paths,
+)
 from farelake.quality.near_duplicates import near_duplicate_groups
 from farelake.schemas import CLEAN_TRIP, COORDINATES, DROPOFF, PICKUP
 from farelake.sources.catalog import CORE
-from tests.builders import DROPPED_OFF, PICKED_UP, clean_trip, exported_rows, frame
+from tests.builders import DROPPED_OFF, PICKED_UP, clean_trip, export, exported_rows, frame
 from tests.comparison import assert_same_rows
 from tests.plain_graphs import plain_components, plain_paths, plain_rank
 

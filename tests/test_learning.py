@@ -12,6 +12,7 @@ from farelake.functions.times import elapsed_minutes, time_literal
 from farelake.learning import anomalies, cash, duration, forecast, queries, tariff, zones
 from farelake.learning.linear import LinearModel
 from farelake.learning.queries import HELD_OUT_FROM, SERVICE_AREA
+from farelake.models.queries import trips_repaired
 from farelake.models.repair import repair_trips
 from farelake.schemas import CLEAN_TRIP, DROPOFF, PICKUP, PICKUP_POINT
 from farelake.sources.catalog import CORE
@@ -146,3 +147,28 @@ def test_planted_faults_score_high_on_the_signal_that_shows_them(spark, sample_d
     assert len(usual) == trips.count()
     assert [trip.main_signal for trip in found] == list(faults)
     assert min(trip.anomaly_score for trip in found) > np.percentile(usual, 90)
+
+
+def test_repair_by_model_differs_from_the_fixed_rules_only_in_times(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    by_model = queries.trips_repaired_by_model(spark, folder)
+    by_rule = trips_repaired(spark, folder)
+    assert_same_rows(*(rows.drop(PICKUP, DROPOFF).collect() for rows in (by_model, by_rule)))
+    assert 0 < by_model.exceptAll(by_rule).count() < 0.1 * by_rule.count()
+
+
+def test_zone_flows_account_for_every_trip(spark, data_root):
+    trips = exported_rows(data_root / "sf0.001", CORE)
+    flows = queries.pickup_zone_flows(spark, str(data_root / "sf0.001")).collect()
+    assert {flow.from_zone for flow in flows} - {None} == set(range(1, 13))
+    assert sum(flow.trips for flow in flows) == len(trips)
+    assert sum(flow.revenue for flow in flows) == sum(trip["total_amount"] or 0 for trip in trips)
+
+
+def test_every_exported_trip_is_scored_and_reversed_ones_higher(spark, data_root):
+    trips = exported_rows(data_root / "sf0.001", CORE)
+    scored = queries.trip_anomaly_scores(spark, str(data_root / "sf0.001")).collect()
+    reversed_pickups = {trip[PICKUP] for trip in trips if trip[PICKUP] > trip[DROPOFF]}
+    of_reversed = [trip.anomaly_score for trip in scored if trip[PICKUP] in reversed_pickups]
+    assert len(scored) == len(trips)
+    assert np.median(of_reversed) > np.median([trip.anomaly_score for trip in scored])

@@ -7,6 +7,7 @@ from statistics import mean
 import pytest
 
 from farelake.plans.core import merge_core, merge_core_null_safe
+from farelake.plans.queries import staging_replay_loads
 from farelake.plans.replay import replay_loads
 from farelake.plans.staging import build_staging, merge_staging, raw_since
 from farelake.registry import equivalent_sql
@@ -97,6 +98,12 @@ def test_replay_equals_one_merge_per_load(warehouse, tmp_path, data_root, messy_
     assert_same_rows(warehouse.read(STAGING).collect(), (trip.values() for trip in final))
 
 
+def test_replay_of_exported_tables_equals_one_merge_per_load(spark, tmp_path, messy_dir):
+    tables = (exported_rows(messy_dir, spec) for spec in (STAGING, RAW))
+    report, _ = replayed_by_sql(tmp_path, *tables)
+    assert_same_rows(staging_replay_loads(spark, str(messy_dir)).collect(), report)
+
+
 def test_replay_follows_a_changing_fill_and_resumes_after_a_stop(warehouse, tmp_path):
     def deliveries(load, *passengers):
         pickups = (PICKED_UP - timedelta(minutes=load.month * n // 2) for n in (0, 0, 1, 2))

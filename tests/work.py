@@ -24,7 +24,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     first_job = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs, tracker = range(first_job, context.dagScheduler().numTotalJobs()), spark.sparkContext.statusTracker()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
     work.jobs = len(jobs)
     for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
         stage = context.statusStore().lastStageAttempt(stage_id)
