@@ -21,8 +21,8 @@ class Calibration(NamedTuple):
             return cls(np.zeros(1), np.full(1, 0.5))
         distinct, place = np.unique(scores, return_inverse=True)
         pools: list[_Pool] = []
-        for score, *totals in zip(distinct, np.bincount(place, positives), np.bincount(place, counts)):
-            pool = _Pool(score, score, *totals)
+        totals = np.bincount(place, positives), np.bincount(place, counts)
+        for pool in map(_Pool, distinct, distinct, *totals):
             while pools and pools[-1].rate >= pool.rate:
                 pool = pools.pop().joined(pool)
             pools.append(pool)

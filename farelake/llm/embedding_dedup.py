@@ -54,7 +54,9 @@ class CollisionPlan:
     seed: int
 
     @classmethod
-    def calibrated(cls, min_cosine: float, recall: float, projections: int, cells: float, seed: int):
+    def calibrated(
+        cls, min_cosine: float, recall: float, projections: int, cells: float, seed: int
+    ) -> "CollisionPlan":
         """The plan that finds a pair at the threshold with probability `recall` at least.
 
         Half of the chance to miss it goes to too few collisions, which are binomial, and half to
@@ -85,8 +87,8 @@ class CollisionPlan:
         """For each pair of unit vectors, in how many of the query's windows the other lies."""
         counts = np.zeros((len(queries), len(others)), np.uint8)
         rank_type = np.min_scalar_type(2 * len(others))
-        along = (self._projected(units, self.projections, purpose=1).T for units in (queries, others))
-        for centres, values in zip(*along):
+        along = partial(self._projected, count=self.projections, purpose=1)
+        for centres, values in zip(along(queries).T, along(others).T):
             order = np.argsort(values)
             ranks = np.argsort(order).astype(rank_type)
             edges = np.add.outer((-self.half_window, self.half_window), centres)
@@ -146,7 +148,10 @@ def group_similar_embeddings(
         ends = ("vec_id AS a", "root_id AS b")
         components = connected_components(members.selectExpr(*ends).union(linked.selectExpr(*ends)))
     return with_component(members, "vec_id", components).selectExpr(
-        "vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+        "vec_id",
+        "zeroifnull(n_links) AS n_links",
+        "component_id",
+        "vec_id <=> component_id AS kept",
     )
 
 
@@ -191,7 +196,8 @@ def _link_tile(plan: CollisionPlan, tile: pa.Table) -> Columns:
     open_pairs = (queries[:, None] < others) | (low != high)
     for cells in list_values(tile["cells"])[0].reshape(len(tile), -1).T[:table]:
         open_pairs &= cells[queries, None] != cells[others]
-    candidates = open_pairs & (plan.collisions(units[queries], units[others]) >= plan.min_collisions)
+    collisions = plan.collisions(units[queries], units[others])
+    candidates = open_pairs & (collisions >= plan.min_collisions)
 
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     queries, others = queries[rows], others[columns]

@@ -30,6 +30,7 @@ from farelake.llm.arrays import (
 from farelake.llm.tasks import Columns, map_groups
 from farelake.llm.vectors import ids_and_vectors
 from farelake.operators.materialize import scratch_table
+from farelake.schemas import LONG, schema
 from farelake.session import ship_package
 
 SCALE = 1024
@@ -51,7 +52,7 @@ _INDEX = (
     "shard long, vec_ids array<long>, lengths array<int>, components array<long>, error double, "
     "postings array<int>, dimensions array<int>, impacts array<double>, sizes array<int>"
 )
-_HIT = ("query_id", "vec_id", "score")
+_HIT = schema(query_id=LONG, vec_id=LONG, score=LONG)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -89,9 +90,7 @@ def search_top_k(
         index.withColumn("block", _each_up_to(blocks - 1))
         .groupBy("shard", "block")
         .cogroup(queries.withColumn("shard", _each_up_to(last_shard)).groupBy("shard", "block"))
-        .applyInArrow(
-            lambda shard, block: _search(k, shard, block), ", ".join(f"{name} long" for name in _HIT)
-        )
+        .applyInArrow(lambda shard, block: _search(k, shard, block), _HIT)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -101,7 +100,8 @@ class Shard:
     """One row of the index, ready to be searched. `postings_read` counts the work done."""
 
     def __init__(self, row: pa.Table):
-        stored = {name: list_values(row[name])[0] for name in row.schema.names if _is_list(row, name)}
+        lists = (column.name for column in row.schema if pa.types.is_list(column.type))
+        stored = {name: list_values(row[name])[0] for name in lists}
         self._vec_ids, self._components = stored["vec_ids"], stored["components"]
         self._lengths, self._offsets = stored["lengths"], offsets_of(stored["lengths"])
         self._postings = stored["postings"].astype(np.intp)
@@ -146,8 +146,8 @@ class Shard:
 
     def _scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         lengths = self._lengths[rows]
-        products = self._components[ranges(self._offsets[rows], lengths)] * query[ranges(0, lengths)]
-        return row_sums(products, offsets_of(lengths))
+        components = self._components[ranges(self._offsets[rows], lengths)]
+        return row_sums(components * query[ranges(0, lengths)], offsets_of(lengths))
 
 
 def _in_lots(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
@@ -161,10 +161,6 @@ def _each_up_to(last: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
 
 
-def _is_list(rows: pa.Table, name: str) -> bool:
-    return pa.types.is_list(rows[name].type)
-
-
 def _index(shard: pa.Table) -> Columns:
     components, offsets = list_values(shard["vector"])
     lengths = np.diff(offsets)
@@ -185,9 +181,10 @@ def _index(shard: pa.Table) -> Columns:
         "impacts": level[posted[heads]] * step,
         "sizes": np.diff(heads, append=len(posted)),
     }
-    return {name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()} | {
+    return {
         "shard": shard["shard"][:1],
         "error": [np.sqrt(np.bincount(row, misses**2, len(shard)).max())],
+        **{name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()},
     }
 
 
@@ -199,4 +196,4 @@ def _search(k: int, stored: pa.Table, queries: pa.Table) -> pa.Table:
         for query_id, (start, end) in zip(queries["vec_id"].to_pylist(), pairwise(offsets)):
             vec_ids, scores = shard.top_k(query_id, components[start:end], k)
             hits.append(np.stack((np.full_like(vec_ids, query_id), vec_ids, scores)))
-    return pa.table(list(np.hstack(hits)), names=_HIT)
+    return pa.table(list(np.hstack(hits)), names=_HIT.names)

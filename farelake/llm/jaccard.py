@@ -80,7 +80,8 @@ def find_near_duplicates(
     copies = members.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     components = connected_components(copies.unionByName(links.select("a", "b")))
     documents = with_component(members, "doc_id", components)
-    return NearDuplicates(documents.select("doc_id", "n_shingles", "component_id", "copy_of"), links)
+    documents = documents.select("doc_id", "n_shingles", "component_id", "copy_of")
+    return NearDuplicates(documents, links)
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:

@@ -36,7 +36,7 @@ TREES = 60
 TREE_DEPTH = 5
 LEARNING_RATE = 0.4
 
-# Every so-manieth example is held out from the trees, for calibration and thresholds.
+# One example in this many is held out from the trees, for calibration and thresholds.
 _HELD_OUT_EVERY = 4
 
 # Candidates are scored this many at a time, however many a text has.
@@ -67,7 +67,8 @@ class PiiModel(NamedTuple):
                 labels.append((candidate.start, candidate.end) in marked)
                 held_out.append(number % _HELD_OUT_EVERY == 0)
         rows, labels, held_out = _matrix(rows), np.array(labels, float), np.array(held_out, bool)
-        trees = BoostedTrees.fit(rows[~held_out], labels[~held_out], TREES, TREE_DEPTH, LEARNING_RATE)
+        seen = rows[~held_out], labels[~held_out]
+        trees = BoostedTrees.fit(*seen, TREES, TREE_DEPTH, LEARNING_RATE)
         kinds, margins, labels = rows[held_out, 0], trees.margins(rows[held_out]), labels[held_out]
         calibration = Calibration.fit(margins, labels, np.ones(len(labels)))
         thresholds = [
@@ -118,8 +119,8 @@ def fit_pii_model(
     labelled: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = PRECISION
 ) -> PiiModel:
     """Learn from rows of `text` and `spans`: all, or `max_examples` of them chosen by a hash."""
-    chosen = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text")).head(max_examples)
-    return PiiModel.fit(chosen, precision)
+    examples = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text"))
+    return PiiModel.fit(examples.head(max_examples), precision)
 
 
 def redact_documents(docs: DataFrame, model: PiiModel) -> DataFrame:

@@ -33,6 +33,7 @@ _COLON_GROUPS = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7
 _BANK_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?")
 _DIGIT_GROUP = re.compile(r"\([0-9]++\)|[0-9]++")
 _GROUP_GAPS = ("", " ", "-", ".", "/", " - ")
+_KIND_BY_DIGITS = {n: "account" if n > 12 else "contact" for n in range(7, 20)} | {9: "identity"}
 _MOST_GROUPS = 6
 _LONGEST_NUMBER = 48
 _LONGEST_NAME = 64
@@ -110,12 +111,9 @@ def _digit_groups(text: str) -> Iterator[Span]:
             starts.clear()
         starts.append(group.start())
         last_end = group.end()
-        for start in starts:
-            if last_end - start <= _LONGEST_NUMBER:
-                n_digits = len(digits_of(text[start:last_end]))
-                if 7 <= n_digits <= 19:
-                    kind = "account" if n_digits > 12 else "identity" if n_digits == 9 else "contact"
-                    yield Span(kind, start, last_end)
+        for start in (start for start in starts if last_end - start <= _LONGEST_NUMBER):
+            if kind := _KIND_BY_DIGITS.get(len(digits_of(text[start:last_end]))):
+                yield Span(kind, start, last_end)
 
 
 def _sign_class(sign: str) -> int:

@@ -20,7 +20,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, groupby, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from farelake.llm.arrays import offsets_of, slices
 from farelake.llm.checksums import masked_crc32c
 from farelake.llm.tasks import CHUNK_BYTES, Columns, ids_and_texts, map_partitions, text_chunks
 from farelake.llm.tokenizing import ENCODING_CHUNK_BYTES, TOKEN, DocumentEncoder
-from farelake.sources.filesystem import Folder, escape_glob
+from farelake.sources.filesystem import Folder, arrow_uri, escape_glob
 
 SHARD_BYTES = 256 * 2**20
 
@@ -167,8 +166,7 @@ def _fetch(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _shard_folder(path: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = f"{path}/records".partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return FileSystem.from_uri(arrow_uri(f"{path}/records"))
 
 
 def _serialized(doc_id: int | None, ids: np.ndarray) -> bytes:

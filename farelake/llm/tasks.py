@@ -53,7 +53,7 @@ def map_texts(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that a function makes of each of the `text_chunks`."""
-    return map_partitions(rows, lambda batches: map(work, text_chunks(batches, chunk_bytes)), schema)
+    return map_partitions(rows, lambda given: map(work, text_chunks(given, chunk_bytes)), schema)
 
 
 def map_groups(
