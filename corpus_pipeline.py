@@ -4,14 +4,17 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with `doc
 `labels.parquet`. All but the last return the columns of the documents that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.llm import recipe
 from farelake.llm.jaccard import drop_near_duplicates
-from farelake.llm.packing import pack_documents
+from farelake.llm.packing import assemble_sequences, pack_documents
 from farelake.llm.pii import default_pii_model, redact_documents
 from farelake.llm.quality import fit_quality_model
 from farelake.operators.materialize import scratch_table, workspace
+from farelake.session import session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return scratch_table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write one row per padded sequence as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args()
+    pieces = run(session_builder("corpus pipeline").getOrCreate(), args.data_dir)
+    assemble_sequences(pieces, args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
