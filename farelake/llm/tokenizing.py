@@ -7,6 +7,7 @@ The ids are those that it gives for the whole text.
 
 import os
 import string
+import unicodedata
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,7 +25,7 @@ TOKEN = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 2**21
 
 # A worker forgets the words it knows when they take more than this.
-_KNOWN_WORD_BYTES = 2**24
+_KNOWN_WORD_BYTES = 2**25
 
 # The library takes some hundred bytes for each token and each text that it returns.
 _LIBRARY_BATCH_BYTES = 2**17
@@ -32,6 +33,9 @@ _LIBRARY_BATCH_BYTES = 2**17
 # A made-up text with every kind of cut. A tokenizer that reads it differently gets whole texts.
 _PROBE = "It's a test, isn't it?\nWe'll  see:\t(x.y) a-b \n c_d   e/f\n\n1 234 é ü. 東京 A! b@c.de "
 
+# What a text ends in, as far as cutting after it is concerned.
+_UNSURE, _VISIBLE, _LETTER, _LONE_LINE_BREAK = range(4)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder; by default in the one that TOKENIZER_DIR names."""
@@ -65,6 +69,7 @@ class _WordEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._forget()
+        self._endings = _endings()
         self._cut_between = _word_ends(keeping="".join(token.content for token in added))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
@@ -74,7 +79,8 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = text_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self._cut_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        endings = self._endings.take(content[:-2].astype(np.uint16) << 8 | content[1:-1])
+        is_cut[2:-1] = self._cut_between.take(endings << 8 | content[2:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(content, cuts).dictionary_encode()
@@ -116,16 +122,28 @@ def _encoder(definition: str) -> _WordEncoder:
     return _WordEncoder(definition)
 
 
-def _word_ends(keeping: str) -> np.ndarray:
-    """For each two bytes, whether a text is cut between them; never before one of `keeping`.
+def _endings() -> np.ndarray:
+    """For each two bytes, what a text ends in if they are its last."""
+    endings = np.full((256, 256), _UNSURE, np.uint16)
+    endings[:, 0x21:0xC0] = _VISIBLE
+    endings[0x21:0x7F, ord("\n")] = _LONE_LINE_BREAK
+    for sign in map(chr, range(0x21, 0x3001)):
+        *leading, last = sign.encode()
+        last_two = (leading[-1] if leading else slice(None), last)
+        if sign.isspace():
+            endings[last_two] = _UNSURE
+        elif len(leading) < 2 and (sign + unicodedata.normalize("NFC", sign).lower()).isalpha():
+            endings[last_two] = _LETTER
+    return endings.ravel()
 
-    A cut comes before a space that follows anything but white space, and between an ASCII letter
-    and punctuation or a line break.
-    """
-    ends_white_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-    letters, marks = string.ascii_letters.encode(), f"{string.punctuation}\n".encode()
-    cut = np.zeros((256, 256), bool)
-    cut[np.setdiff1d(np.arange(0x21, 0xC0), ends_white_space), ord(" ")] = True
-    cut[np.ix_(list(letters), list(marks))] = True
+
+def _word_ends(keeping: str) -> np.ndarray:
+    """For each ending and next byte, whether to cut between them; never before one of `keeping`."""
+    cut = np.zeros((4, 256), bool)
+    cut[_VISIBLE, ord(" ")] = True
+    cut[_LETTER, list(f"{string.punctuation} \n".encode())] = True
+    cut[_LONE_LINE_BREAK, list(string.ascii_letters.encode())] = True
+    # No white space begins with one of these bytes.
+    cut[_LONE_LINE_BREAK, 0xC3:0xE0] = True
     cut[:, list(keeping.encode())] = False
     return cut.ravel()
