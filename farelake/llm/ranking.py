@@ -19,11 +19,11 @@ def with_total_before(
     """Add the sum of `amount` over the earlier rows of each row's group. For 1, that is its rank.
 
     The first term of `order` must be an integer that is spread evenly over `order_bits` bits, such
-    as a hash. Its top bits cut each group into more stretches than there are tasks. One window
-    adds up the stretches' totals and another runs inside each stretch, so no task sorts a whole
-    group. `rows` is read twice and `group` must not be null.
+    as a hash. Its top bits cut each group into about as many stretches as there are tasks. One
+    window adds up the stretches' totals and another runs inside each stretch, so no task sorts a
+    whole group. `rows` is read twice and `group` must not be null.
     """
-    stretch_bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
+    stretch_bits = shuffle_partitions(rows.sparkSession).bit_length()
     stretch = F.shiftright(order[0], max(order_bits - stretch_bits, 0))
     rows = rows.withColumns({"_stretch": stretch, "_amount": amount})
     key = [*group, "_stretch"]
