@@ -106,7 +106,7 @@ _NAMED = {
 # Naming a licence grants it only in a sentence that also has one of these wordings.
 _GRANTS = (
     r"^(?=.*?(\blicensed\b|\bit under\b|\bsubject to\b|\bgoverned by\b|\blicense identifier\b"
-    r"|^license\b|^cc|^(\S+ ){0,3}license( \d+)*$)).*?"
+    r"|^license\b|^cc|^(\S+ ){0,3}license( \d+){0,4}$)).*?"
 )
 
 # Sentence identifiers with their patterns. A sentence takes the first that it matches.
