@@ -65,7 +65,7 @@ class KeySet(NamedTuple):
 
     @classmethod
     def of_counted(cls, rows: DataFrame, key: Sequence[str], row_count: int) -> "KeySet":
-        """The same without a job, for stored rows whose number is known."""
+        """The same without a job, for stored rows of which there are at most so many."""
         hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
         return cls(key, Lookup(hashes, row_count * _BYTES_PER_VALUE))
 

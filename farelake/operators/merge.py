@@ -138,6 +138,12 @@ def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> Da
     return unmatched.unionByName(repeat_rows(further, "copies"))
 
 
+def merged(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The whole result in one plan, for a small target and a source that has no key twice."""
+    once_per_match = source.join(target.select(*key), list(key), "left")
+    return target.join(source, list(key), "left_anti").unionByName(once_per_match)
+
+
 def merge_conflicts(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that several source rows share, with `source_rows` and what a merge would do.
 

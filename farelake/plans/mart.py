@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.models.growth import GROWTH_VIEW, GROWTH_VIEW_SQL
-from farelake.operators.frames import from_records
+from farelake.operators.frames import from_records, union_all
 from farelake.plans.core import build_core, merge_core
 from farelake.plans.ingest import IngestReport, ingest, stamp_load_time
 from farelake.plans.staging import build_staging, merge_staging
 from farelake.plans.star import Refresh, build_star_table, refresh_star, stored_star
-from farelake.quality.checks import Check
+from farelake.quality.checks import Check, run_checks
 from farelake.quality.suite import QUALITY_REPORT, SUITE, suite_report
 from farelake.schemas import INT, LONG, MONEY_SUM, TEXT, TIME, schema
 from farelake.session import run_together
@@ -174,8 +174,7 @@ def load_and_clean(
 
 def check_warehouse(warehouse: Warehouse, suite: Iterable[Check] = SUITE) -> DataFrame:
     """Run the declared checks on the stored tables, and store and return their report."""
-    trips = (warehouse.read(STAGING), warehouse.read(CORE))
-    return warehouse.save(QUALITY_REPORT, suite_report(*trips, stored_star(warehouse), suite))
+    return warehouse.save(QUALITY_REPORT, _checked(warehouse, suite))
 
 
 def run_cycle(
@@ -191,6 +190,19 @@ def run_cycle(
     Failed checks are written to the quality report and do not stop the cycle.
     """
     load_and_clean(warehouse, landing, run_time, inventory, strict=strict)
-    refresh_star(warehouse)
-    check_warehouse(warehouse)
+    trips = {spec.name: warehouse.read(spec) for spec in (STAGING, CORE)}
+
+    def refresh_and_check_star() -> DataFrame:
+        refresh_star(warehouse)
+        return _checked(warehouse, [check for check in SUITE if check.table not in trips])
+
+    # Staging and core are final by now, so their checks need not wait for the star schema.
+    check_trips = partial(run_checks, trips, [check for check in SUITE if check.table in trips])
+    reports = run_together(warehouse.spark, refresh_and_check_star, check_trips)
+    warehouse.save(QUALITY_REPORT, union_all(reports))
     return growth_view(warehouse)
+
+
+def _checked(warehouse: Warehouse, suite: Iterable[Check]) -> DataFrame:
+    trips = (warehouse.read(STAGING), warehouse.read(CORE))
+    return suite_report(*trips, stored_star(warehouse), suite)

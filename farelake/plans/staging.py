@@ -12,7 +12,6 @@ from farelake.models.repair import passenger_fill
 from farelake.models.staging import latest_and_unreadable
 from farelake.plans.upsert import merge_written
 from farelake.schemas import LOAD_TIME, RAW_TRIP, schema
-from farelake.session import run_together
 from farelake.sources.catalog import RAW, STAGING, UNREADABLE
 from farelake.sources.table import Folders, Table, folders_among
 from farelake.sources.warehouse import Warehouse
@@ -72,20 +71,14 @@ def write_and_quarantine(
     rows then replace what the quarantine has `of_these_loads`, so a repeated run adds nothing, or
     with `strict` raise UnreadableValueError. Both happen before staging's mark can pass them.
     """
-    both = warehouse.open(_STAGING_WITH_UNREADABLE)
-    written = both.write(rows)
+    written = staging.write(rows, layout=_STAGING_WITH_UNREADABLE)
     set_aside = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
-    trips = {folder: part for folder, part in written.items() if part != _SET_ASIDE}
+    both = warehouse.open(_STAGING_WITH_UNREADABLE)
     unreadable = both.read_folders(set_aside).select("unreadable.*")
     if strict:
         fail_if_any(unreadable)
-    # Staging has to count its new folders before it commits them, and can do so meanwhile.
-    run_together(
-        warehouse.spark,
-        lambda: _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads),
-        lambda: staging.row_count(trips),
-    )
-    return trips
+    _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads)
+    return {folder: part for folder, part in written.items() if folder not in set_aside}
 
 
 def _quarantine(quarantine: Table, unreadable: DataFrame, of_these_loads: Column) -> None:

@@ -14,6 +14,7 @@ from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
 from farelake.operators.materialize import cached
+from farelake.operators.merge import merged
 from farelake.operators.versions import latest_per_key
 from farelake.plans.upsert import upsert
 from farelake.schemas import LOAD_TIME
@@ -99,14 +100,20 @@ def refresh_star(
             build_star_table(warehouse, spec, source)
         elif trips.may_have_newer(mark):
             own = newer.where(F.col(LOAD_TIME) > time_literal(mark)) if mark else trips.read()
-            rows = STAR_MODELS[spec.name](own)
-            upsert(warehouse.open(spec), latest_facts(rows) if spec is FACT else rows)
+            _merge_into(warehouse.open(spec), STAR_MODELS[spec.name](own))
         return Refresh(before, warehouse.open(spec))
 
     with cached(newer) if len(lagging) > 1 else nullcontext():
         return run_together(warehouse.spark, *(partial(refresh, table) for table in befores))
 
 
+def _merge_into(table: Table, rows: DataFrame) -> None:
+    if table.spec in catalog.SMALL_DIMENSIONS:
+        table.replace(merged(table.read(), rows, table.spec.key).coalesce(1))
+    else:
+        upsert(table, latest_facts(rows) if table.spec is FACT else rows)
+
+
 def stored_star(warehouse: Warehouse) -> Star:
     """The five stored tables."""
     return Star(**{spec.name: warehouse.read(spec) for spec in STAR})

@@ -42,8 +42,8 @@ def merge_written(table: Table, incoming: Folders) -> None:
         return
     spec, source = table.spec, table.read_folders(incoming)
     stored = table.read_placed(set(incoming.values()) if spec.key_fixes_partition else None)
-    keys = KeySet.of_counted(source, spec.key, table.row_count(incoming))
-    if keys.hashes.is_small and spec.partition:
+    keys = KeySet.of_counted(source, spec.key, table.rows_at_most(incoming))
+    if keys.hashes.is_small:
         stored = keys.among(stored)
     matches = find_matches(stored, source, spec.key, F.col("part"), F.col("write"))
     rest = {}

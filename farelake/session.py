@@ -32,6 +32,10 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # The JVM only interprets longer methods, so Spark should split them instead.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # A table is some dozen folders, which take less time to list than a job takes to start.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+            # A cycle uses several hundred generated classes, many of them more than once.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

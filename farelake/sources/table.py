@@ -4,18 +4,19 @@ A plain Parquet folder cannot be overwritten while it is read, and a stop during
 leaves a mix. So Spark writes every change to a new folder, and a small numbered JSON file then
 lists the folders that make up the table. Nothing is ever overwritten or deleted.
 
-Beside each folder the list notes its rows and its latest load. A filter on a zone-free time skips
-no Parquet data, so this is what lets an incremental job open only the folders with new rows.
+Beside each folder the list notes its latest load. A filter on a zone-free time skips no Parquet
+data, so this is what lets an incremental job open only the folders with new rows.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,9 @@ PLACE = schema(write=LONG, part=LONG)
 # Each partition of adopted data counts as a folder of this write, although there is no such folder.
 _ADOPTED = 0
 
+# The list of folders says which writes are whole, so they need no marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class MissingTableError(FileNotFoundError):
     """A job's input has never been written."""
@@ -81,12 +85,12 @@ class TableSpec:
         return F.expr(f"coalesce({self.partition or 0}, {NULL_PARTITION})")
 
 
-class _Extent(NamedTuple):
-    """What a folder holds. `latest` is the greatest load time, in ISO form."""
+class _Loads(NamedTuple):
+    """No row of a folder is newer than `latest`, in ISO form. One is that new if `is_exact`."""
 
-    rows: int
-    unstamped_rows: int
     latest: str
+    is_exact: bool
+    may_be_unstamped: bool
 
     @property
     def mark(self) -> datetime:
@@ -100,7 +104,7 @@ class _Version:
     number: int = 0
     folders: Folders | None = field(default_factory=dict)
     adopted: str | None = None
-    extents: dict[str, list] = field(default_factory=dict)
+    loads: dict[str, list] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     @property
@@ -137,7 +141,8 @@ class Table:
         self._root = Folder(spark, path)
         self._on_commit = on_commit
         self._version = _Version.newest(self._root)
-        self._extents = {folder: _Extent(*held) for folder, held in self._version.extents.items()}
+        self._loads = {folder: _Loads(*held) for folder, held in self._version.loads.items()}
+        self._rows_written: dict[str, int] = {}
 
     @property
     def version_number(self) -> int:
@@ -159,7 +164,7 @@ class Table:
     def folders(self, partitions: Collection[int] | None = None) -> Folders:
         """The folders of all partitions or some."""
         if self._version.folders is None:
-            self._version = replace(self._version, folders=self._measure(self._read_adopted()))
+            self._version = replace(self._version, folders=self._survey(self._read_adopted()))
         return {
             folder: partition
             for folder, partition in self._version.folders.items()
@@ -207,14 +212,15 @@ class Table:
 
     def mark(self) -> datetime | None:
         """The greatest load time: None if there are no rows, `datetime.min` if none is stamped."""
-        return max((self._extents[folder].mark for folder in self.folders()), default=None)
+        loads = {folder: self._loads[folder] for folder in self.folders()}
+        known = max((held.latest for held in loads.values() if held.is_exact), default="")
+        if unsure := {f: part for f, part in self.folders().items() if loads[f].latest > known}:
+            self._survey(self._read_placed(unsure))
+        return max((self._loads[folder].mark for folder in loads), default=None)
 
-    def row_count(self, folders: Folders | None = None) -> int:
-        """The rows of the table or of some folders. Each folder is counted only once."""
-        folders = self.folders() if folders is None else folders
-        if unknown := {name: part for name, part in folders.items() if name not in self._extents}:
-            self._measure(self._read_placed(unknown))
-        return sum(self._extents[folder].rows for folder in folders)
+    def rows_at_most(self, written: Folders) -> int:
+        """A bound on the rows of folders that were written through this object."""
+        return sum(map(self._rows_written.get, {*map(posixpath.dirname, written)}))
 
     def unused_folders(self) -> list[str]:
         """The paths of the folders that only earlier versions or stopped writes have a use for."""
@@ -222,24 +228,36 @@ class Table:
         written = {folder for folders in writes for folder in folders}
         return sorted(map(self._root.path_of, written - set(self._version.folders or ())))
 
-    def write(self, rows: DataFrame, *, grouped: bool = False) -> Folders:
+    def write(
+        self, rows: DataFrame, *, grouped: bool = False, layout: TableSpec | None = None
+    ) -> Folders:
         """Write rows to new folders, which become part of the table only with `commit`.
 
         Where many tasks would each leave a file in every partition, the rows are first gathered
         by partition. Pass `grouped` if each task already holds rows of only a few partitions.
+        A `layout` may have more columns and partitions than the table, for rows to be set aside.
         """
+        spec, seen = layout or self.spec, Observation()
         columns = (
             f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in self.spec.stored_schema
+            for column in spec.stored_schema
         )
-        rows = rows.selectExpr(*columns).withColumn("part", self.spec.partition_of_row())
+        rows = rows.selectExpr(*columns).withColumn("part", spec.partition_of_row())
         is_wide = shuffle_partitions(self.spark) > FILES_PER_PARTITION
-        if self.spec.partition and is_wide and not grouped:
+        if spec.partition and is_wide and not grouped:
             # Unlike repartition, rebalance splits a hot partition over as many tasks as it needs.
             rows = rows.hint("rebalance", "part")
+        if is_observed := bool(spec.load_time or spec.key):
+            newest_part = F.max(F.struct(spec.load_time or F.lit(0), "part"))["part"]
+            rows = rows.observe(seen, *self._load_totals(), newest_part)
         write = f"data/write={uuid.uuid4().int >> 65}"
-        rows.write.partitionBy("part").parquet(self._root.path_of(write))
-        return self._folders_of(write)
+        rows.write.options(**_NO_MARKER).partitionBy("part").parquet(self._root.path_of(write))
+        written = self._folders_of(write)
+        if is_observed and written:
+            self._rows_written[write], unstamped, latest, newest = seen.get.values()
+            for folder, part in written.items():
+                self._loads[folder] = _Loads(latest, part == newest, unstamped > 0)
+        return written
 
     def commit(
         self,
@@ -256,11 +274,8 @@ class Table:
 
     def commit_whole(self, folders: Folders, *, notes: dict | None = None) -> None:
         """Make some folders the whole table."""
-        extents = {}
-        if self.spec.load_time:
-            self.row_count(folders)
-            extents = {folder: list(self._extents[folder]) for folder in folders}
-        self._publish(folders=folders, extents=extents, notes=self._version.notes | (notes or {}))
+        loads = {folder: self._loads[folder] for folder in folders} if self.spec.load_time else {}
+        self._publish(folders=folders, loads=loads, notes=self._version.notes | (notes or {}))
 
     def append(self, rows: DataFrame, *, notes: dict | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -288,20 +303,24 @@ class Table:
         self._version = version
         self._on_commit(self)
 
-    def _measure(self, placed: DataFrame) -> Folders:
-        """Note the extents of the folders that some rows lie in, and return those folders."""
+    def _load_totals(self) -> list[Column]:
+        """Aggregates: the rows, those without a load time, and the latest load as text."""
         load_time = F.expr(self.spec.load_time or "CAST(NULL AS TIMESTAMP_NTZ)")
-        totals = placed.groupBy(PLACE.names).agg(F.count("*"), F.count(load_time), F.max(load_time))
-        folders = {}
-        for write, part, rows, stamped, latest in totals.collect():
+        latest = F.coalesce(F.max(load_time), time_literal(datetime.min)).cast("string")
+        return [F.count("*"), F.count_if(load_time.isNull()), latest]
+
+    def _survey(self, placed: DataFrame) -> Folders:
+        """Note the exact loads of the folders that some rows lie in, and return those folders."""
+        totals, folders = placed.groupBy(PLACE.names).agg(*self._load_totals()), {}
+        for write, part, _, unstamped, latest in totals.collect():
             folders[folder := folder_name(write, part)] = part
-            self._extents[folder] = _Extent(rows, rows - stamped, str(latest or datetime.min))
+            self._loads[folder] = _Loads(latest, True, unstamped > 0)
         return folders
 
     def _newer_folders(self, mark: datetime, or_unstamped: bool) -> Folders:
         def is_wanted(folder: str) -> bool:
-            extent = self._extents[folder]
-            return extent.mark > mark or (or_unstamped and extent.unstamped_rows > 0)
+            held = self._loads[folder]
+            return held.mark > mark or (or_unstamped and held.may_be_unstamped)
 
         return {name: part for name, part in self.folders().items() if is_wanted(name)}
 

@@ -98,7 +98,7 @@ def test_only_rows_strictly_after_a_mark_are_read(warehouse):
 def test_the_mark_falls_when_the_newest_rows_are_replaced(warehouse):
     store(warehouse, CORE, [trip_in(1), trip_in(2, load=LOADS[1])])
     warehouse.open(CORE).commit({}, replacing={201602})
-    assert (warehouse.open(CORE).mark(), warehouse.open(CORE).row_count()) == (LOADS[0], 1)
+    assert warehouse.open(CORE).mark() == LOADS[0]
 
 
 def test_a_wide_shuffle_does_not_leave_a_file_per_task_and_month(spark, warehouse, monkeypatch):
