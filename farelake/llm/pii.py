@@ -124,11 +124,12 @@ def fit_pii_model(
 
 
 def redact_documents(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows and columns, with `text` redacted and `n_chars`, if there is one, counted anew."""
-    redacted = docs.withColumn("text", model.redacted("text"))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All rows and columns, with `text` redacted. Any `n_chars` follows a text that changes."""
+    changes = {"text": (text := model.redacted("text"))}
+    if "n_chars" in docs.columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(text != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def _suspects(texts: pa.Array) -> dict[int, str]:

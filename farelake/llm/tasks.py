@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from farelake.functions.columns import as_column
 from farelake.llm.arrays import slices
 from farelake.session import ship_package
 
@@ -77,7 +78,7 @@ def of_text(text: Column | str, work: Callable[[pa.Array], object], kind: str) -
         made = (pa.array(work(texts[rows]), result) for rows in _chunks(texts, CHUNK_BYTES))
         return pa.chunked_array(list(made), result).combine_chunks()
 
-    return from_text(text)
+    return from_text(as_column(text).cast("string"))
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:

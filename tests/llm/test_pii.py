@@ -12,7 +12,7 @@ from farelake.llm.boosting import BoostedTrees
 from farelake.llm.pii import default_pii_model, fit_pii_model, redact_documents
 from farelake.llm.pii_examples import made_up_examples
 from farelake.llm.pii_formats import CERTAIN_KINDS, certain_spans
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.samples import ODD_TEXTS, documents
 
 PLAIN_PATTERNS = {
@@ -111,7 +111,8 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_all_else(spark):
     docs = documents(spark, [(None, text, 0) for text in texts] * 2, ", n_chars long")
     redacted = redact_documents(docs, default_pii_model())
     assert redacted.dtypes == docs.dtypes
-    expected = [(text, None if text is None else len(text), "clash") for text in texts.values()]
+    assert physical_plan(redacted).count("from_text(") == 1
+    expected = [(new, 0 if new == old else len(new), "clash") for old, new in texts.items()]
     assert_same_rows(redacted.select("text", "n_chars", "spans").collect(), expected * 2)
     assert redact_documents(docs.limit(0), default_pii_model()).collect() == []
 
