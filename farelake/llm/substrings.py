@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import (
@@ -44,6 +44,9 @@ BUCKET_BYTES = 2**20
 # Anchors are sought for this many suffixes at a time, so that the work stays in the CPU's cache.
 _SCAN_SUFFIXES = 2**15
 
+# Excerpts overlap, in the worst case `min_bytes`-fold, so they are cut from less text at a time.
+_CUT_CHUNK_BYTES = 2**18
+
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # `version` is a hash of the text, which tells apart rows that share an id.
@@ -71,34 +74,38 @@ def remove_repeated_passages(
     with workspace(docs.sparkSession) as store:
         crowd = max(bucket_bytes // (4 * min_bytes), 1)
         shared = _shared_runs(texts.where(F.isnotnull("doc_id")), min_bytes, crowd, store)
-        wanted = _listed_by_document(shared, "start", "suffixes", "anchor")
-        cut = partial(_excerpts, min_bytes)
-        excerpts = store(_earliest(map_texts(texts.join(wanted, _DOCUMENT), cut, _EXCERPT, 2**18)))
+        excerpts = _distinct_excerpts(texts.join(shared, _DOCUMENT), min_bytes, store)
         buckets = _in_buckets(excerpts, min_bytes, bucket_bytes)
         firsts = map_groups(buckets, ["bucket"], partial(_sort_bucket, min_bytes), _SUFFIXES)
-        marks = shared.drop("anchor").withColumn("sign", F.lit(1))
-        marks = marks.unionByName(firsts.withColumn("sign", F.lit(-1)))
-        repeats = scratch_table(_listed_by_document(_changes(marks), "start"))
+        repeats = scratch_table(_changes(shared, _listed_by_document(firsts, "start", "suffixes")))
     marked = texts.join(repeats, _DOCUMENT, "left")
     return map_texts(marked, partial(_without_repeats, min_bytes), _RESULT)
 
 
 def _shared_runs(texts: DataFrame, min_bytes: int, crowd: int, store: Store) -> DataFrame:
-    """The runs of suffixes whose anchor occurs again. A crowded anchor is given as null."""
+    """Each document's runs of suffixes whose anchor occurs again. A crowded anchor is null."""
     with workspace(texts.sparkSession) as briefly:
         runs = briefly(map_texts(texts, partial(_runs, min_bytes), f"{_SUFFIXES}, anchor long"))
         counts = briefly(runs.groupBy("anchor").count().where("count > 1"))
         anchor = F.when(F.col("count") <= crowd, F.col("anchor"))
-        return store(runs.join(counts, "anchor").withColumn("anchor", anchor).drop("count"))
+        shared = runs.join(counts, "anchor").withColumn("anchor", anchor)
+        return store(_listed_by_document(shared, "start", "suffixes", "anchor"))
 
 
 def _listed_by_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per document, with a list for each column, ordered by the first."""
-    listed = F.sort_array(F.collect_list(F.struct(*columns))).alias("listed")
+    """One row per document, with its distinct rows as a list for each column, in order."""
+    listed = F.sort_array(F.collect_set(F.struct(*columns))).alias("listed")
     lists = (F.col("listed")[name].alias(name) for name in columns)
     return rows.groupBy(*_DOCUMENT).agg(listed).select(*_DOCUMENT, *lists)
 
 
+def _distinct_excerpts(texts_with_runs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """The text of the runs. A table in between keeps two large shuffles from being held at once."""
+    with workspace(texts_with_runs.sparkSession) as briefly:
+        cut = map_texts(texts_with_runs, partial(_excerpts, min_bytes), _EXCERPT, _CUT_CHUNK_BYTES)
+        return store(_earliest(briefly(cut)))
+
+
 def _earliest(excerpts: DataFrame) -> DataFrame:
     place = F.min(F.struct(*_DOCUMENT, "start")).alias("place")
     return excerpts.groupBy("anchor", "excerpt").agg(place).select("anchor", "excerpt", "place.*")
@@ -120,13 +127,21 @@ def _in_buckets(excerpts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataF
     return spread.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))).drop("anchor")
 
 
-def _changes(marks: DataFrame) -> DataFrame:
-    """Where suffixes turn into repeats or cease to be, given shared runs less first occurrences."""
-    ends = marks.selectExpr(
-        *_DOCUMENT, "stack(2, start, sign, start + suffixes, -sign) AS (start, change)"
+def _changes(shared: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Where each document's suffixes turn into repeats or cease to be.
+
+    Repeats are the shared runs less the first occurrences in them, so two borders that meet cancel.
+    """
+
+    def in_just_one(left: Column | str, right: Column | str) -> Column:
+        return F.concat(F.array_except(left, right), F.array_except(right, left))
+
+    borders = in_just_one("start", F.zip_with("start", "suffixes", lambda start, n: start + n))
+    both = shared.select(*_DOCUMENT, borders.alias("of_shared")).join(
+        firsts.select(*_DOCUMENT, borders.alias("of_firsts")), _DOCUMENT, "left"
     )
-    net = ends.groupBy(*_DOCUMENT, "start").agg(F.sum("change").alias("change"))
-    return net.where("change != 0")
+    changes = in_just_one("of_shared", F.coalesce("of_firsts", F.array()))
+    return both.select(*_DOCUMENT, F.sort_array(changes).alias("changes"))
 
 
 def _runs(min_bytes: int, chunk: pa.RecordBatch) -> Columns:
@@ -197,9 +212,9 @@ def _sort_bucket(min_bytes: int, bucket: pa.Table) -> Columns:
 
 
 def _without_repeats(min_bytes: int, chunk: pa.RecordBatch) -> Columns:
-    """Cut texts whose list `start` has in turn the first of some repeats and the one after them."""
+    """Cut texts whose `changes` are in turn the first of some repeats and the one after them."""
     content, offsets = text_bytes(chunk["text"])
-    changes, listed = list_values(chunk["start"])
+    changes, listed = list_values(chunk["changes"])
     row = row_numbers(np.diff(listed) // 2)
     start, end = changes[::2].astype(np.int64), changes[1::2].astype(np.int64) + min_bytes - 1
     opens = run_heads(row) | (start > np.roll(end, 1))
