@@ -30,6 +30,7 @@ RAW = TableSpec(
     schemas.RAW_TRIP,
     partition=by_month(LOAD_TIME),
     load_time=LOAD_TIME,
+    partition_of_load=month_partition,
     bookkeeping=schema(filename=schemas.TEXT, batch_id=schemas.LONG),
 )
 

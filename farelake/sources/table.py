@@ -64,6 +64,7 @@ class TableSpec:
         key_fixes_partition: whether rows with equal keys always share a partition. If they need
             not, an upsert needs the table to hold no null-free key twice.
         load_time: the column whose greatest value is the table's mark.
+        partition_of_load: for a table laid out by load time, the partition that a load lies in.
         bookkeeping: further stored columns, which readers see only if they ask.
     """
 
@@ -73,6 +74,7 @@ class TableSpec:
     partition: str | None = None
     key_fixes_partition: bool = True
     load_time: str | None = None
+    partition_of_load: Callable[[datetime], int] | None = None
     bookkeeping: StructType = field(default_factory=StructType)
 
     @property
@@ -318,11 +320,13 @@ class Table:
         return folders
 
     def _newer_folders(self, mark: datetime, or_unstamped: bool) -> Folders:
-        def is_wanted(folder: str) -> bool:
+        def is_wanted(folder: str, part: int) -> bool:
+            if self.spec.partition_of_load and 0 <= part < self.spec.partition_of_load(mark):
+                return False
             held = self._loads[folder]
             return held.mark > mark or (or_unstamped and held.may_be_unstamped)
 
-        return {name: part for name, part in self.folders().items() if is_wanted(name)}
+        return {name: part for name, part in self.folders().items() if is_wanted(name, part)}
 
     def _read_placed(self, folders: Folders) -> DataFrame:
         columns, adopted = StructType([*self.spec.stored_schema, *PLACE]), _adopted_among(folders)
