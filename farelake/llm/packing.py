@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from farelake.llm.arrays import binary_array, offsets_of, ranges, row_numbers
 from farelake.llm.packing_plan import Pattern, plan_packing
 from farelake.llm.ranking import with_total_before
-from farelake.llm.tasks import Columns, ids_and_texts, map_texts
+from farelake.llm.tasks import Columns, ids_and_texts, map_texts, small_batches
 from farelake.llm.tokenizing import ENCODING_CHUNK_BYTES, TOKEN, DocumentEncoder
 from farelake.operators.frames import from_records
 from farelake.operators.materialize import scratch_table
@@ -59,7 +59,8 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     and the plan that is broadcast has a size that the window bounds. No rows give no rows.
     """
     whole_rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
-    pieces = scratch_table(whole_rows.withColumn("draw", F.xxhash64("piece")))
+    with small_batches(pieces.sparkSession):
+        pieces = scratch_table(whole_rows.withColumn("draw", F.xxhash64("piece")))
     length = F.col("length")
     histogram = np.zeros(window + 1, np.int64)
     for size, count in pieces.groupBy(F.when(length.between(1, window), length)).count().collect():

@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from farelake.functions.columns import as_column
 from farelake.llm.arrays import slices
-from farelake.session import ship_package
+from farelake.session import setting, ship_package
 
 # Array code needs some tens of bytes for each byte of text. A text is never split to meet this.
 CHUNK_BYTES = 2**20
@@ -81,5 +82,13 @@ def of_text(text: Column | str, work: Callable[[pa.Array], object], kind: str) -
     return from_text(as_column(text).cast("string"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block whose jobs send Python little at a time, for workers that hold much themselves."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(8 * CHUNK_BYTES))
+
+
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)
+    for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes):
+        yield rows
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
