@@ -11,6 +11,7 @@ Every block of queries meets every shard, so nothing is broadcast and neither si
 Sparse or peaked vectors let a query stop early; on dense, even ones it reads most postings.
 """
 
+from io import BytesIO
 from itertools import pairwise
 
 import numpy as np
@@ -18,15 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import (
-    list_array,
-    list_values,
-    offsets_of,
-    ranges,
-    row_numbers,
-    row_sums,
-    run_heads,
-)
+from farelake.llm.arrays import list_values, offsets_of, ranges, row_numbers, row_sums, run_heads
 from farelake.llm.tasks import Columns, map_groups
 from farelake.llm.vectors import ids_and_vectors
 from farelake.operators.materialize import scratch_table
@@ -48,10 +41,9 @@ _CHECKS = (1 / 16, 1 / 4, 1 / 2, 5 / 8, 3 / 4, 7 / 8)
 # Reading goes on while more than this share of a shard would have to be scored exactly.
 _RESCORED_SHARE = 1 / 16
 
-_INDEX = (
-    "shard long, vec_ids array<long>, lengths array<int>, components array<long>, error double, "
-    "postings array<int>, dimensions array<int>, impacts array<double>, sizes array<int>"
-)
+# A shard's arrays are kept in NumPy's own format, which takes a third of the memory of lists.
+_ARRAYS = ("vec_ids", "lengths", "components", "postings", "dimensions", "levels", "sizes")
+_INDEX = "shard long, step double, error double, " + ", ".join(f"{a} binary" for a in _ARRAYS)
 _HIT = schema(query_id=LONG, vec_id=LONG, score=LONG)
 
 
@@ -100,16 +92,15 @@ class Shard:
     """One row of the index, ready to be searched. `postings_read` counts the work done."""
 
     def __init__(self, row: pa.Table):
-        lists = (column.name for column in row.schema if pa.types.is_list(column.type))
-        stored = {name: list_values(row[name])[0] for name in lists}
+        stored = {name: np.load(BytesIO(row[name][0].as_py())).astype(np.int64) for name in _ARRAYS}
         self._vec_ids, self._components = stored["vec_ids"], stored["components"]
         self._lengths, self._offsets = stored["lengths"], offsets_of(stored["lengths"])
-        self._postings = stored["postings"].astype(np.intp)
-        self._dimensions, self._impacts = stored["dimensions"].astype(np.intp), stored["impacts"]
-        self._sizes, self._starts = stored["sizes"].astype(np.intp), offsets_of(stored["sizes"])
+        self._postings, self._dimensions = stored["postings"], stored["dimensions"]
+        self._impacts = stored["levels"] * row["step"][0].as_py()
+        self._sizes, self._starts = stored["sizes"], offsets_of(stored["sizes"])
         self._first_segments = np.flatnonzero(run_heads(self._dimensions))
         self._error, self._width = row["error"][0].as_py(), int(self._lengths.max())
-        self.postings_read = 0
+        self.postings_held, self.postings_read = len(self._postings), 0
 
     def top_k(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best k vectors with another id."""
@@ -172,22 +163,30 @@ def _index(shard: pa.Table) -> Columns:
     posted = np.flatnonzero(level)
     posted = posted[np.lexsort((-level[posted], dimension[posted]))]
     heads = np.flatnonzero(run_heads(dimension[posted]) | run_heads(level[posted]))
-    lists = {
+    arrays = {
         "vec_ids": shard["vec_id"].to_numpy(),
         "lengths": lengths,
         "components": components,
         "postings": row[posted],
         "dimensions": dimension[posted[heads]],
-        "impacts": level[posted[heads]] * step,
+        "levels": level[posted[heads]],
         "sizes": np.diff(heads, append=len(posted)),
     }
     return {
         "shard": shard["shard"][:1],
+        "step": [step],
         "error": [np.sqrt(np.bincount(row, misses**2, len(shard)).max())],
-        **{name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()},
+        **{name: [_packed(values)] for name, values in arrays.items()},
     }
 
 
+def _packed(integers: np.ndarray) -> bytes:
+    """An array in the narrowest signed type that holds it."""
+    narrowest = np.min_scalar_type(min(integers.min(initial=0), ~integers.max(initial=0)))
+    np.save(content := BytesIO(), integers.astype(narrowest))
+    return content.getvalue()
+
+
 def _search(k: int, stored: pa.Table, queries: pa.Table) -> pa.Table:
     hits = [np.empty((len(_HIT), 0), np.int64)]
     if len(stored) and len(queries):

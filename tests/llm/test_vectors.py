@@ -61,11 +61,10 @@ def test_few_vectors_give_few_hits(spark, count):
 
 def test_a_search_of_peaked_vectors_stops_early_and_is_still_exact(spark):
     rows = list(enumerate((np.random.default_rng(2).exponential(size=(3000, 16)) ** 2).tolist()))
-    index = build_impact_index(integer_vectors(embeddings(spark, rows))).toArrow()
-    shard = Shard(index)
+    shard = Shard(build_impact_index(integer_vectors(embeddings(spark, rows))).toArrow())
     vec_ids, _ = shard.top_k(0, np.floor(np.array(rows[0][1]) * 1024).astype(np.int64), 10)
     assert vec_ids.tolist() == [hit[2] for hit in plain_top_k(rows, [0], 10)]
-    assert 0 < shard.postings_read < len(index["postings"][0]) / 2
+    assert 0 < shard.postings_read < shard.postings_held / 2
 
 
 def test_collisions_count_the_windows_centred_on_the_query():
