@@ -11,7 +11,8 @@ and scalable processing of string similarity join", 2013).
 3. The sets of each token are first tried against its most central one. After that, only
    candidates in different groups are tried, so a large group costs about one pair per member.
 
-No link that would join two groups is missed. Shingles are compared as 64-bit hashes.
+No link that would join two groups is missed. `jaccard_join` verifies all candidates instead of
+step 3, and so also returns the links inside groups. Shingles are compared as 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -44,13 +45,13 @@ _SET = "doc_id long, digest binary, size long, shingles array<long>"
 
 
 class NearDuplicates(NamedTuple):
-    """The result of `find_near_duplicates`.
+    """The result of `find_near_duplicates` or `jaccard_join`.
 
     Attributes:
         documents: one row per input row: doc_id, n_shingles, component_id (the least doc_id
             reachable by links) and copy_of (the least doc_id with the same set).
         links: verified pairs `a`, `b` of such least ids, with their `similarity`. They connect
-            every group; pairs inside a group that is connected already are left out.
+            every group. Without `every_link`, pairs that add nothing to that may be left out.
     """
 
     documents: DataFrame
@@ -62,6 +63,8 @@ def find_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     orders: int = ORDERS,
+    *,
+    every_link: bool = False,
 ) -> NearDuplicates:
     """Link the documents whose `shingle_sets` have at least that Jaccard similarity.
 
@@ -76,7 +79,7 @@ def find_near_duplicates(
         members, open_ids = _screen(texts, shingle_words, threshold, store)
         sets = _sets(texts.join(open_ids, "doc_id", "left_semi"), shingle_words, Fraction(1))
         sets = _with_prefixes(sets, threshold, orders, store)
-        links = scratch_table(_links(sets, threshold, store))
+        links = scratch_table(_links(sets, threshold, every_link, store))
     copies = members.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     components = connected_components(copies.unionByName(links.select("a", "b")))
     documents = with_component(members, "doc_id", components)
@@ -84,6 +87,25 @@ def find_near_duplicates(
     return NearDuplicates(documents, links)
 
 
+def jaccard_join(docs: DataFrame, **settings) -> NearDuplicates:
+    """Every link between different sets, and each row's `n_links`: the other rows that it links.
+
+    Settings and odd rows are as in `find_near_duplicates`. Rows with the same `copy_of` link each
+    other and share their links. Copies are only counted, but n near copies have n² links to list.
+    """
+    documents, links = find_near_duplicates(docs, every_link=True, **settings)
+    has_words = F.col("n_shingles") > 0
+    copies = documents.where(has_words).groupBy(F.col("copy_of").alias("b")).count()
+    pairs = links.where("a != b").select("a", "b").distinct()
+    others = pairs.union(pairs.select("b", "a")).join(copies, "b").select("a", "count")
+    linked = others.union(copies.selectExpr("b", "count - 1")).groupBy(F.col("a").alias("copy_of"))
+    totals = scratch_table(linked.agg(F.sum("count").alias("n_links")))
+    counted = documents.join(totals, "copy_of", "left").select(
+        *documents.columns, F.zeroifnull(F.when(has_words, F.col("n_links"))).alias("n_links")
+    )
+    return NearDuplicates(counted, links)
+
+
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """All columns of the rows with the least id of their group, and of the rows without an id.
 
@@ -154,14 +176,17 @@ def _with_prefixes(sets: DataFrame, threshold: Fraction, orders: int, store: Sto
         return store(sized.where(length > 0).withColumn("prefixes", prefixes))
 
 
-def _links(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Enough verified pairs to connect every group."""
+def _links(sets: DataFrame, threshold: Fraction, every_link: bool, store: Store) -> DataFrame:
+    """All verified pairs, or enough of them to connect every group."""
     # `rest` is the most that a set can share with one whose first common token this is.
     postings = store(
         sets.withColumn("n_shared", F.size("shared"))
         .select("*", F.posexplode(F.col("prefixes")[0]).alias("position", "token"))
         .selectExpr("token", "set_no", "doc_id", "size", "n_shared - position AS rest")
     )
+    if every_link:
+        alone = postings.withColumn("component_id", F.col("set_no"))
+        return _verified(_across_groups(alone, threshold, store), sets, threshold)
     first = store(_verified(_with_centres(postings, threshold, store), sets, threshold))
     grouped = store(with_component(postings, "doc_id", connected_components(first)))
     return first.unionByName(_verified(_across_groups(grouped, threshold, store), sets, threshold))

@@ -1,6 +1,7 @@
 """Near-duplicate groups and connected components, against all pairs."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
@@ -9,7 +10,7 @@ import pytest
 
 from farelake.llm import jaccard
 from farelake.llm.components import connected_components
-from farelake.llm.jaccard import drop_near_duplicates, find_near_duplicates
+from farelake.llm.jaccard import drop_near_duplicates, find_near_duplicates, jaccard_join
 from tests.comparison import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, words
 from tests.plain_graphs import plain_components
@@ -68,6 +69,29 @@ def test_small_sets_of_few_words_link_in_every_way(spark, monkeypatch, threshold
     assert assert_groups_equal_all_pairs(spark, rows, 1, threshold)
 
 
+def test_the_whole_join_has_every_link_and_counts_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_LOT_SETS", 8)
+    random = Random(4)
+    original = words(random, 150)
+    texts = [" ".join(edited(random, original, random.randrange(4))) for _ in range(60)]
+    rows = list(enumerate([*texts, *texts[:9], *ODD_TEXTS, *ODD_TEXTS]))
+    sets = {doc_id: own for doc_id, text in rows if (own := shingles(text, 5))}
+    links = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    copies = {b for a, b in links if sets[a] == sets[b]}
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    rows += [(None, texts[0]), (999, None), (999, "")]
+
+    found = jaccard_join(documents(spark, rows))
+
+    assert_same_rows(found.links.select("a", "b").collect(), list(filter(copies.isdisjoint, links)))
+    expected = [(doc_id, n_links[doc_id]) for doc_id, _ in rows]
+    assert_same_rows(found.documents.select("doc_id", "n_links").collect(), expected)
+
+
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     rows = [(2, "a b"), (1, "A b"), (1, "A b"), (None, "a b"), (3, None), (4, None), (5, "c")]
     docs = documents(spark, [*rows, (6, "c"), (6, "d"), (7, "d"), (8, "e"), (8, "f")])
@@ -76,8 +100,9 @@ def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [*rows[2:], (8, "e"), (8, "f")])
 
 
-def test_no_documents_give_no_rows(spark):
-    found = find_near_duplicates(documents(spark, []))
+@pytest.mark.parametrize("join", [find_near_duplicates, jaccard_join])
+def test_no_documents_give_no_rows(spark, join):
+    found = join(documents(spark, []))
     assert found.documents.collect() == found.links.collect() == []
 
 
