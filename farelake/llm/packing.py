@@ -1,17 +1,19 @@
 """Packing tokenized documents into training sequences of one length, with little padding.
 
 A document is cut only where it is longer than the window. Spark counts the pieces of each length,
-`packing_plan` turns that histogram into patterns, and the n-th piece of a length takes the n-th
-place that the patterns have for it.
+`packing_plan` turns that histogram into patterns, and the pieces of a length are dealt out over the
+places that the patterns have for it.
 """
 
+import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -28,6 +30,8 @@ WINDOW = 1024
 # There are about window**2 / 12 combinations of three. Use 2 for windows beyond a few thousand.
 DEPTH = 3
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 _PLACES = "length long, first_rank long, end_rank long, copies long, sequence_id long, offset long"
 
@@ -55,8 +59,11 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. Other columns are
     kept, unless they have one of those two names. Pieces of equal length are ranked by a hash of
-    the row, which mixes documents and makes reruns agree. Only the histogram reaches the planner,
-    and the plan that is broadcast has a size that the window bounds. No rows give no rows.
+    the row, which mixes documents and makes reruns agree. Ranks and sequence numbers are then
+    scattered, so that a trainer meets neither a row's repeats nor a pattern's sequences in a run.
+
+    Only the histogram reaches the planner, and the plan that is broadcast has a size that the
+    window bounds. No rows give no rows.
     """
     whole_rows = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
     with small_batches(pieces.sparkSession):
@@ -67,18 +74,22 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
         if size is None:
             raise ValueError(f"{count} pieces have no length from 1 to {window}")
         histogram[size] = count
-    plan = _places(plan_packing(histogram, depth))
-    places = from_records(pieces.sparkSession, plan, DataType.fromDDL(_PLACES))
+    patterns = plan_packing(histogram, depth)
+    places = from_records(pieces.sparkSession, _places(patterns), DataType.fromDDL(_PLACES))
+    sequences = int(sum(repeats for _, repeats in patterns))
+    counts, strides = F.lit(histogram), F.lit(np.array(list(map(_stride, histogram.tolist()))))
 
     ranked = with_total_before(pieces, "rank", F.lit(1), ["length"], ["draw"])
     return (
-        ranked.join(F.broadcast(places), "length")
+        ranked.withColumn("rank", _scattered("rank", counts[length], strides[length]))
+        .join(F.broadcast(places), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
             "piece.*",
             "sequence_id + (rank - first_rank) DIV copies AS sequence_id",
             "offset + (rank - first_rank) % copies * length AS offset",
         )
+        .withColumn("sequence_id", _scattered("sequence_id", max(sequences, 1), _stride(sequences)))
     )
 
 
@@ -119,6 +130,17 @@ def _cut(encoder: DocumentEncoder, window: int, chunk: pa.RecordBatch) -> Column
     }
 
 
+def _scattered(number: str, count: Column | int, stride: Column | int) -> Column:
+    """A permutation of the numbers below `count`. Their products can exceed 64 bits."""
+    return (F.col(number).cast("decimal(19, 0)") * stride % count).cast("long")
+
+
+def _stride(count: int) -> int:
+    """A step that visits every number below `count`, and keeps neighbours far apart."""
+    steps = itertools.count(round(count * _GOLDEN_SECTION))
+    return next(step for step in steps if math.gcd(step, count) == 1)
+
+
 def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the ranks that it takes and where the first of them goes."""
     placed, sequence_id = Counter(), 0

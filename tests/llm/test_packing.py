@@ -88,6 +88,20 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark):
     assert_same_rows(again.collect(), pieces)
 
 
+def test_repeats_of_a_row_lie_apart_and_patterns_take_turns(spark):
+    once = spark.range(600).selectExpr("id", "IF(id < 200, 8L, 4L) AS length")
+    placed = place_pieces(once.union(once), window=8).collect()
+
+    sequences_of = defaultdict(list)
+    for piece in placed:
+        sequences_of[piece.id].append(piece.sequence_id)
+    distances = [abs(first - second) for first, second in sequences_of.values()]
+    assert min(distances) > 0
+    assert np.median(distances) > 50
+    whole_in_each_forty = Counter(piece.sequence_id // 40 for piece in placed if piece.length == 8)
+    assert all(18 <= count <= 22 for count in whole_in_each_forty.values())
+
+
 def test_placing_keeps_columns_of_any_name_and_refuses_impossible_lengths(spark):
     pieces = spark.sql("SELECT 3L AS length, 'r' AS rank, 'd' AS draw, 99 AS offset")
     assert place_pieces(pieces, window=4).collect() == [(3, "r", "d", 0, 0)]
