@@ -18,6 +18,8 @@ KEYWORDS = (
     "permission",
     "redistribut",
     "warrant",
+    "advertising materials",
+    "misrepresented",
     "public domain",
     "creative commons",
     "creativecommons",
@@ -42,6 +44,7 @@ EQUIVALENTS = (
     (r"\b(gnu )?affero general public license\b", "agpl"),
     (r"\b(gnu )?(lesser|library) general public license\b", "lgpl"),
     (r"\b(gnu )?general public license\b", "gpl"),
+    (r"\b(gnu )?free documentation license\b", "gfdl"),
     (r"\bmozilla public license\b", "mpl"),
     (r"\beclipse public license\b", "epl"),
     (r"\bcreative ?commons( org licenses)?\b", "cc"),
@@ -57,14 +60,29 @@ EQUIVALENTS = (
 
 
 class Rule(NamedTuple):
-    """A licence, and a regular expression on identifiers for the sentences that state it."""
+    """A licence, the identifiers of the sentences that state it, and others its text `mentions`."""
 
     licence: str
     category: str
     sentences: tuple[str, ...]
-
-
-_GNU_VERSIONS = (("AGPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("GPL", "2.0"), ("GPL", "3.0"))
+    mentions: tuple[str, ...] = ()
+
+
+# In a rule this stands for the CLAUSES and mentions between two landmarks of a long licence.
+GAP = "..."
+
+# The GNU licences by family and version, with the date that their titles carry.
+_GNU_VERSIONS = {
+    ("AGPL", "3.0"): "19 november 2007",
+    ("LGPL", "3.0"): "29 june 2007",
+    ("LGPL", "2.1"): "february 1999",
+    ("LGPL", "2.0"): "june 1991",
+    ("GPL", "3.0"): "29 june 2007",
+    ("GPL", "2.0"): "june 1991",
+    ("GPL", "1.0"): "february 1989",
+    ("GFDL", "1.3"): "3 november 2008",
+    ("GFDL", "1.2"): "november 2002",
+}
 _CC_TERMS = ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-ND", "BY-SA", "BY")
 _CC_CATEGORIES = {"BY": "permissive", "BY-SA": "copyleft"}
 _CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
@@ -100,25 +118,47 @@ _NAMED = {
     "BSD-3-Clause": ("permissive", r"\bbsd 3 clause\b|\b(3 clause|new|modified) bsd\b"),
     "BSD-2-Clause": ("permissive", r"\bbsd 2 clause\b|\b(2 clause|simplified) bsd\b"),
     "MPL-2.0": ("copyleft", r"\bmpl 2\b"),
+    "MPL-1.1": ("copyleft", r"\bmpl 1 1\b"),
     "EPL-2.0": ("copyleft", r"\bepl 2\b"),
 }
 
 # Naming a licence grants it only in a sentence that also has one of these wordings.
 _GRANTS = (
-    r"^(?=.*?(\blicensed\b|\bit under\b|\bsubject to\b|\bgoverned by\b|\blicense identifier\b"
-    r"|^license\b|^cc|^(\S+ ){0,3}license( \d+){0,4}$)).*?"
+    r"^(?=.*?(\blicensed\b|\b(it|document) under\b|\bsubject to\b|\bgoverned by\b"
+    r"|\blicense identifier\b|^license\b|^cc|^(\S+ ){0,3}license( \d+){0,4}$)).*?"
 )
 
 # Sentence identifiers with their patterns. A sentence takes the first that it matches.
 SENTENCES = {
     "Denial": r"\b(not|never|no longer|isn t) (be |been )?licensed under\b",
     **{licence: f"{_GRANTS}({name})" for licence, (_, name) in _NAMED.items()},
+    **{
+        f"{family}-{version}-Title": rf"\b{family.lower()} {_number(version)} {date}\b"
+        for (family, version), date in _GNU_VERSIONS.items()
+    },
+    "GnuVerbatim": r"everyone is permitted to copy and distribute verbatim copies",
+    "MplTitle": r"^mpl \d \d$",
+    "MplGrant": r"hereby grants you world wide royalty free non exclusive license",
+    "ApacheTerms": r"license shall mean terms and conditions for use reproduction and distribution",
+    "ApacheGrant": r"each contributor hereby grants to you perpetual .{0,80}copyright license",
+    "ApachePatents": r"each contributor hereby grants to you perpetual .{0,120}patent license",
+    "ApacheIndemnity": r"by reason of your accepting any such warranty or additional liability",
+    "Cc0Grant": r"affirmer hereby grants to each affected person royalty free",
+    "PsfParties": r"license agreement is between python software foundation",
+    "PsfGrant": r"psf hereby grants licensee nonexclusive royalty free world wide license",
+    "BoostGrant": r"permission is hereby granted free of charge to any person or organization",
+    "BoostNotice": r"copyright notices in software and this entire statement",
+    "ZlibGrant": r"permission is granted to anyone to use this software for any purpose including",
+    "ZlibOrigin": r"origin of this software must not be misrepresented",
+    "ZlibAltered": r"altered source versions must be plainly marked",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining copy",
     "MitNotice": r"above copyright notice and this permission notice .{0,40}shall be included",
+    "ZeroBsdGrant": r"this software for any purpose with or without fee is hereby granted$",
     "IscGrant": r"permission to use copy modify and (or )?distribute this software for any purpose",
     "BsdGrant": r"redistribution and use in source and binary forms .{0,40}permitted",
     "BsdSource": r"redistributions? of source code must retain",
     "BsdBinary": r"redistributions? in binary form must reproduce",
+    "BsdAdvertising": r"all advertising materials mentioning features or use of this software",
     "BsdNames": r"to endorse or promote products derived from this software",
     "UnlicenseGrant": r"free and unencumbered software released into public domain",
     "Dedication": r"\b(dedicated to|released into|placed in(to)?|work is in) public domain\b",
@@ -128,20 +168,49 @@ SENTENCES = {
         r"|\btodos los derechos reservados\b"
     ),
     "Copyright": r"\bcopyright (c )?\d{4}\b",
-    "OtherGrant": r"\blicensed under\b|\blicense identifier\b",
+    "OtherGrant": (
+        r"\blicensed under\b|\blicense identifier\b|\bhereby grants\b.{0,120}\blicense\b"
+        r"|\bpermission (is (hereby )?granted )?to (use copy|copy distribute)\b|\bverbatim copies\b"
+    ),
 }
 
 # The identifier of a sentence that has a keyword but matches no pattern.
 UNRECOGNISED = "Unrecognised"
 
+# Sentences that name no licence, so that a gap which passes over them hides none.
+CLAUSES = (UNRECOGNISED, "Copyright", "Denial", "NoWarranty", "OtherGrant")
+
+_GNU_MENTIONS = {"GFDL-1.3": ("CC-BY-SA-3.0",)}
+_APACHE = ("ApacheTerms", GAP, "ApacheGrant", GAP, "ApachePatents", GAP, "ApacheIndemnity")
+_MPL = ("MplTitle", GAP, "MplGrant", GAP)
 _BSD = ("BsdGrant", "BsdSource", "BsdBinary")
 
 # Each rule uses up the sentences that it matches, so a longer rule comes before one it contains.
 RULES = (
+    # A whole GNU licence ends in a sample notice, which grants nothing, or else in its disclaimer.
+    *(
+        Rule(
+            f"{name}-only",
+            "copyleft",
+            (f"{name}-Title", GAP, "GnuVerbatim", *ending),
+            _GNU_MENTIONS.get(name, ()),
+        )
+        for name in map("-".join, _GNU_VERSIONS)
+        for ending in ((GAP, f"{name}-or-later"), (GAP, "NoWarranty"), ())
+    ),
+    Rule("MPL-2.0", "copyleft", (*_MPL, "MPL-2.0")),
+    Rule("MPL-1.1", "copyleft", (*_MPL, "MPL-1.1", GAP, "AllRights"), ("MplGrant",)),
+    Rule("Apache-2.0", "permissive", _APACHE),
+    Rule("CC0-1.0", "public_domain", ("Cc0Grant",)),
+    Rule("PSF-2.0", "permissive", ("PsfParties", "PsfGrant")),
+    Rule("BSL-1.0", "permissive", ("BoostGrant", "BoostNotice")),
+    Rule("Zlib", "permissive", ("NoWarranty", "ZlibGrant", "ZlibOrigin", "ZlibAltered")),
+    Rule("BSD-4-Clause", "permissive", (*_BSD, "BsdAdvertising", "BsdNames")),
     Rule("BSD-3-Clause", "permissive", (*_BSD, "BsdNames")),
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", ("MitGrant", "MitNotice")),
     Rule("MIT-0", "permissive", ("MitGrant", "NoWarranty")),
+    Rule("0BSD", "permissive", ("ZeroBsdGrant", "NoWarranty")),
     Rule("ISC", "permissive", ("IscGrant", "NoWarranty")),
     Rule("Unlicense", "public_domain", ("UnlicenseGrant",)),
     *(Rule(licence, category, (licence,)) for licence, (category, _) in _NAMED.items()),

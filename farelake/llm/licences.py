@@ -7,6 +7,7 @@ It is all done by DataFrame functions on each row, without a shuffle.
 """
 
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,9 @@ from farelake.llm import licence_rules as known
 # Such lines end without a full stop, and yet are sentences of their own.
 _NOTICE_LINE = r"(?m)^[^\w\n]{0,20}+(spdx-license-identifier|copyright [(©\d]|licen[cs]e:).*$"
 
-# A sentence ends at a stop, at a colon that ends a line, or at a line without a word.
-_SENTENCE_END = r"[.!?][\"')]*+\s|:[ \t\r]*+\n|\n[^\p{L}\p{N}\n]*+\n"
+# A sentence ends at a stop other than that of "v. 2.0", at a colon that ends a line, or at a line
+# without a word.
+_SENTENCE_END = r"[.!?](?<!\sv\.|\sver\.)[\"')]*+\s|:[ \t\r]*+\n|\n[^\p{L}\p{N}\n]*+\n"
 
 # Notices repeat their preamble once for each holder. More than so many stand for themselves.
 _LONGEST_PREAMBLE = 50
@@ -65,12 +67,20 @@ def _licences(sentences: Column) -> Column:
     sequence = F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">"))
     preamble = f"(<({'|'.join(known.PREAMBLE)})>){{0,{_LONGEST_PREAMBLE}}}"
     for rule in known.RULES:
-        pattern = "".join(f"<{identifier}>" for identifier in rule.sentences)
-        sequence = F.regexp_replace(sequence, preamble + pattern, f"[{rule.licence}]")
+        sequence = F.regexp_replace(sequence, preamble + _pattern(rule), f"[{rule.licence}]")
     found = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]")))
     return F.when(F.size(sentences) > 0, found).otherwise(F.array())
 
 
+def _pattern(rule: known.Rule) -> str:
+    """A gap runs up to the rule's next sentence. It never gives back, so it takes no stack."""
+    clause = "|".join((*known.CLAUSES, *rule.mentions))
+    return "".join(
+        f"(?:(?!<{following}>)<(?:{clause})>)*+" if one == known.GAP else f"<{one}>"
+        for one, following in pairwise((*rule.sentences, None))
+    )
+
+
 def _category(licences: Column) -> Column:
     def has(category: str) -> Column:
         members = sorted({rule.licence for rule in known.RULES if rule.category == category})

@@ -28,8 +28,44 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 """
 GNU = """This program is free software; you can redistribute it and/or modify it under the terms
 of the GNU {} Public License as published by the Free Software Foundation; {}."""
+BSD_ADVERTISING = " * All advertising materials mentioning features or use of this software.\n"
+
+# Long licences, cut down to their landmarks with made-up clauses in between.
+CLAUSES = "Works are distributed under this License. You may offer a warranty for a fee.\n" * 150
+GNU_TEXT = """   GNU {} PUBLIC LICENSE
+   Version 3, 29 June 2007
+
+Copyright (C) 2007 Roe, Inc. Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed.
+"""
+GPL_TEXT = GNU_TEXT.format("GENERAL") + CLAUSES + GNU.format("General", "version 3 or any later")
+APACHE_GRANTS = """License shall mean terms and conditions for use, reproduction, and distribution.
+The Work is what is made available under the License.
+Each Contributor hereby grants to You a perpetual, worldwide copyright license.
+Grant of Patent License. Each Contributor hereby grants to You a perpetual patent license.
+"""
+APACHE_END = "Claims by reason of your accepting any such warranty or additional liability.\n"
 
 NOTICES = {
+    GPL_TEXT: ("GPL-3.0-only", "copyleft"),
+    GNU_TEXT.format("LESSER GENERAL") + MIT + GPL_TEXT: (
+        "LGPL-3.0-only MIT GPL-3.0-only",
+        "copyleft",
+    ),
+    APACHE_GRANTS + CLAUSES * 20 + APACHE_END: ("Apache-2.0", "permissive"),
+    APACHE_END + CLAUSES + APACHE_GRANTS: ("LicenseRef-Unknown", "unknown"),
+    APACHE_GRANTS + APACHE_END + "The logo: all rights reserved.": (
+        "Apache-2.0 LicenseRef-All-Rights-Reserved",
+        "proprietary",
+    ),
+    "This Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If not, ask.": (
+        "MPL-2.0",
+        "copyleft",
+    ),
+    BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES: (
+        "BSD-4-Clause",
+        "permissive",
+    ),
     PREAMBLE + BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_NAMES: ("BSD-3-Clause", "permissive"),
     PREAMBLE + BSD_GRANT + BSD_SOURCE + BSD_BINARY: ("BSD-2-Clause", "permissive"),
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: ("LicenseRef-Unknown", "unknown"),
@@ -80,7 +116,8 @@ def test_notices_are_recognised_by_their_sentences_in_order(scanned, number):
 
 
 def test_the_sentences_behind_a_result_are_reported(scanned):
-    assert scanned[1][0] == ["Copyright", "AllRights", "BsdGrant", "BsdSource", "BsdBinary"]
+    sentences, *_ = scanned[list(NOTICES).index(PREAMBLE + BSD_GRANT + BSD_SOURCE + BSD_BINARY)]
+    assert sentences == ["Copyright", "AllRights", "BsdGrant", "BsdSource", "BsdBinary"]
 
 
 def test_odd_texts_have_no_licence_and_long_ones_are_read_to_their_end(scanned):
