@@ -20,6 +20,7 @@ KEYWORDS = (
     "warrant",
     "advertising materials",
     "misrepresented",
+    "verbatim copies",
     "public domain",
     "creative commons",
     "creativecommons",
