@@ -27,7 +27,12 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     work.jobs = len(jobs)
-    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+    stage_ids = {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}
+    # A long session forgets stages, and first of all the skipped ones, which have done no work.
+    remembered = list(filter(tracker.getStageInfo, stage_ids))
+    skipped = sum(context.statusStore().job(job).numSkippedStages() for job in jobs)
+    assert len(remembered) + skipped >= len(stage_ids), "stages that ran have been forgotten"
+    for stage_id in remembered:
         stage = context.statusStore().lastStageAttempt(stage_id)
         work.input_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
