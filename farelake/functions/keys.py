@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present
-from farelake.functions.times import millisecond_text
+from farelake.functions.columns import ColumnOrName, all_present
+from farelake.functions.times import millisecond_parts, millisecond_text
 from farelake.schemas import COORDINATES, PICKUP, TRIP_KEY
 
 
@@ -13,6 +13,11 @@ def trip_id() -> Column:
     return _hashed_id(TRIP_KEY)
 
 
+def trip_id_parts() -> list[ColumnOrName]:
+    """The values that a `trip_id` stands for, to compare trips by it without computing it."""
+    return [*(name for name in TRIP_KEY if name != PICKUP), *millisecond_parts(PICKUP)]
+
+
 def location_id() -> Column:
     """MD5 of the pickup and drop-off coordinates; null if any of the four is."""
     return _hashed_id(COORDINATES)

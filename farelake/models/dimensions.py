@@ -7,6 +7,7 @@ from farelake.functions.columns import all_present
 from farelake.functions.keys import location_id
 from farelake.functions.labels import payment_type_name, vendor_name
 from farelake.functions.times import date_key, iso_year, week_end, week_start
+from farelake.operators.sieve import Sieve
 from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP
 
 
@@ -25,21 +26,31 @@ def dim_date(trips: DataFrame) -> DataFrame:
     )
 
 
-def dim_location(trips: DataFrame) -> DataFrame:
+def dim_location(trips: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """The routes in use, under a hashed id.
 
     Routes are grouped first, so each is hashed once. Those with a missing coordinate have no id,
-    and the one last used stands for them all.
+    and the one last used stands for them all. Given the `repeated_routes`, no other is shuffled.
     """
-    has_id = all_present(*COORDINATES)
+    has_id, used = all_present(*COORDINATES), F.col(LOAD_TIME).alias("updated_ts")
     without_id = (
         trips.where(~has_id)
-        .select(*COORDINATES, F.col(LOAD_TIME).alias("updated_ts"))
+        .select(*COORDINATES, used)
         .orderBy(F.desc("updated_ts"), *map(F.asc_nulls_last, COORDINATES))
         .limit(1)
     )
-    routes = _last_use(trips.where(has_id), *COORDINATES).unionByName(without_id)
-    return routes.select(location_id().alias("location_id"), "*")
+    with_id = trips.where(has_id)
+    if repeated is None:
+        routes = _last_use(with_id, *COORDINATES)
+    else:
+        used_once = repeated.besides(with_id).select(*COORDINATES, used)
+        routes = used_once.unionByName(_last_use(repeated.among(with_id), *COORDINATES))
+    return routes.unionByName(without_id).select(location_id().alias("location_id"), "*")
+
+
+def repeated_routes(trips: DataFrame) -> Sieve:
+    """A sieve for the routes that several trips take."""
+    return Sieve.of_repeated(trips, COORDINATES)
 
 
 def dim_payment_type(trips: DataFrame) -> DataFrame:

@@ -48,6 +48,15 @@ def read_numbers(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_unchecked(raw: DataFrame) -> DataFrame:
+    """The values of `read_numbers` alone, so that columns which go unused are not even read."""
+    values = {
+        value_of(name): to_number(name, kind, f"(contains({name}, 'E') OR contains({name}, 'e'))")
+        for name, kind in NUMBER_COLUMNS.items()
+    }
+    return raw.withColumns(values)
+
+
 def as_typed(numbers: DataFrame, *keep: str) -> DataFrame:
     """The rows of `read_numbers` as typed trips, followed by the columns named in `keep`."""
     typed = (f"{value_of(_RAW_NAMES.get(name, name))} AS {name}" for name in CLEAN_TRIP.names)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.models.parsing import as_typed, read_numbers, type_trips
+from farelake.models.parsing import as_typed, read_numbers, read_unchecked, type_trips
 from farelake.models.repair import has_location, repair_trips
 from farelake.operators.frames import filter_in_place
+from farelake.operators.sieve import Sieve
 from farelake.operators.versions import latest_per_key
 from farelake.schemas import CLEAN_TRIP, LOAD_TIME, RAW_TRIP, TRIP_KEY
 
@@ -41,6 +42,27 @@ def latest_and_unreadable(
     return latest_trips(rows, own_key=own_key, **apart).drop("readable")
 
 
+def repeated_deliveries(raw: DataFrame) -> Sieve:
+    """A sieve for the trip keys that several raw rows have after repair. Parses only the keys."""
+    return Sieve.of_repeated(repair_trips(as_typed(read_unchecked(raw))), TRIP_KEY)
+
+
+def sole_and_unsettled(
+    raw: DataFrame, repeated: Sieve, fill: Column | float | None = None
+) -> DataFrame:
+    """The `clean_trips` that are not `repeated_deliveries`, which need no shuffle to be the latest.
+
+    The repeated and the unreadable raw rows are left for `latest_and_unreadable`. They are whole
+    and unchanged in the column `unsettled`, which is null for the trips.
+    """
+    kept = {f"raw_{name}": F.col(name) for name in RAW_TRIP.names}
+    typed = as_typed(read_numbers(raw).withColumns(kept), "readable", *kept)
+    rows = repair_trips(filter_in_place(typed, ~F.col("readable") | has_location()), fill)
+    original = F.struct(*(F.col(f"raw_{name}").alias(name) for name in RAW_TRIP.names))
+    unsettled = F.when(F.col("is_repeated") | ~F.col("readable"), original).alias("unsettled")
+    return repeated.flagged(rows, "is_repeated").select(*CLEAN_TRIP.names, unsettled)
+
+
 def one_per_load(trips: DataFrame) -> DataFrame:
     """Of each trip, the delivery that would win if its load were cleaned alone."""
     ties = [name for name in TRIP_CONTENT if name in trips.columns]

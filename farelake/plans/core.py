@@ -1,11 +1,15 @@
 """The jobs that carry staging into the core table."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import all_present
 from farelake.models.staging import latest_trips
 from farelake.operators.joins import KeySet, Lookup
+from farelake.operators.sieve import Sieve
 from farelake.operators.versions import latest_per_complete_key
-from farelake.plans.upsert import rework, upsert
+from farelake.plans.upsert import rework, upsert_latest
 from farelake.schemas import LOAD_TIME, TRIP_KEY
 from farelake.sources.catalog import CORE, STAGING
 from farelake.sources.warehouse import Warehouse
@@ -25,7 +29,10 @@ def merge_core(warehouse: Warehouse) -> None:
     """
     core, staging = warehouse.open(CORE), warehouse.existing(STAGING)
     if staging.may_have_newer(core.mark()) or not core.exists():
-        upsert(core, latest_per_complete_key(staging.read_newer(core.mark()), TRIP_KEY, LOAD_TIME))
+        newer = staging.read_newer(core.mark())
+        repeated = Sieve.of_repeated(newer.where(all_present(*TRIP_KEY)), TRIP_KEY)
+        latest = partial(latest_per_complete_key, key=TRIP_KEY, version=LOAD_TIME)
+        upsert_latest(core, newer, repeated, latest, grouped=staging.is_partitioned())
 
 
 def merge_core_null_safe(warehouse: Warehouse) -> None:

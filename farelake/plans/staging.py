@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 from farelake.functions.times import time_literal
 from farelake.models.parsing import fail_if_any
 from farelake.models.repair import passenger_fill
-from farelake.models.staging import latest_and_unreadable
+from farelake.models.staging import latest_and_unreadable, repeated_deliveries, sole_and_unsettled
 from farelake.plans.upsert import merge_written
 from farelake.schemas import LOAD_TIME, RAW_TRIP, schema
 from farelake.sources.catalog import RAW, STAGING, UNREADABLE
 from farelake.sources.table import Folders, Table, folders_among
 from farelake.sources.warehouse import Warehouse
 
-# Staging as it is written, with the unreadable rows in one more partition that is never committed.
+# Staging is written with one more partition, for raw rows, that is never committed.
 _SET_ASIDE = -2
-_STAGING_WITH_UNREADABLE = replace(
-    STAGING,
-    partition=f"IF(unreadable IS NULL, {STAGING.partition}, {_SET_ASIDE})",
-    bookkeeping=schema(unreadable=RAW_TRIP),
-)
 
 
 def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -30,8 +25,8 @@ def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
 
     There is no history to take a passenger count from, so zero passengers become null.
     """
-    staging, rows = warehouse.open(STAGING), latest_and_unreadable(warehouse.read(RAW))
-    staging.commit_whole(write_and_quarantine(warehouse, staging, rows, F.lit(True), strict=strict))
+    staging = warehouse.open(STAGING)
+    staging.commit_whole(_write_latest(warehouse, staging, mark=None, fill=None, strict=strict))
 
 
 def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -45,11 +40,8 @@ def merge_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
     mark = staging.mark()
     if staging.exists() and not raw.may_have_newer(mark, or_unstamped=True):
         return
-    rows = latest_and_unreadable(raw_since(warehouse, mark), passenger_fill(staging.read()))
-    if mark is not None:
-        rows = rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull("unreadable"))
-    incoming = write_and_quarantine(warehouse, staging, rows, _since(mark), strict=strict)
-    merge_written(staging, incoming)
+    fill = passenger_fill(staging.read())
+    merge_written(staging, _write_latest(warehouse, staging, mark=mark, fill=fill, strict=strict))
 
 
 def raw_since(warehouse: Warehouse, mark: datetime | None) -> DataFrame:
@@ -67,18 +59,46 @@ def write_and_quarantine(
 ) -> Folders:
     """Write the result of `latest_and_unreadable`, and return the folders that staging is to take.
 
-    One write takes both kinds of rows, so the raw table is read and parsed only once. Unreadable
+    One write takes both kinds of rows, so finding the unreadable ones takes no scan of its own. Those
     rows then replace what the quarantine has `of_these_loads`, so a repeated run adds nothing, or
     with `strict` raise UnreadableValueError. Both happen before staging's mark can pass them.
     """
-    written = staging.write(rows, layout=_STAGING_WITH_UNREADABLE)
-    set_aside = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
-    both = warehouse.open(_STAGING_WITH_UNREADABLE)
-    unreadable = both.read_folders(set_aside).select("unreadable.*")
+    trips, unreadable = _write_apart(warehouse, staging, rows, "unreadable")
     if strict:
         fail_if_any(unreadable)
     _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads)
-    return {folder: part for folder, part in written.items() if folder not in set_aside}
+    return trips
+
+
+def _write_latest(
+    warehouse: Warehouse, staging: Table, *, mark: datetime | None, fill: float | None, strict: bool
+) -> Folders:
+    """Write the latest version of each trip since a mark. Only repeated trips are shuffled."""
+
+    def due(rows: DataFrame, set_aside: str) -> DataFrame:
+        return rows if mark is None else rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull(set_aside))
+
+    raw = raw_since(warehouse, mark)
+    sifted = due(sole_and_unsettled(raw, repeated_deliveries(raw), fill), "unsettled")
+    # Raw rows lie in the order of their loads, so a task holds trips of only a few months.
+    sole, unsettled = _write_apart(warehouse, staging, sifted, "unsettled", grouped=True)
+    rows = due(latest_and_unreadable(unsettled, fill), "unreadable")
+    return sole | write_and_quarantine(warehouse, staging, rows, _since(mark), strict=strict)
+
+
+def _write_apart(
+    warehouse: Warehouse, staging: Table, rows: DataFrame, set_aside: str, *, grouped: bool = False
+) -> tuple[Folders, DataFrame]:
+    """Write rows, and return the trips' folders and the raw rows of the column `set_aside`."""
+    layout = replace(
+        STAGING,
+        partition=f"IF({set_aside} IS NULL, {STAGING.partition}, {_SET_ASIDE})",
+        bookkeeping=schema(**{set_aside: RAW_TRIP}),
+    )
+    written = staging.write(rows, grouped=grouped, layout=layout)
+    trips = {folder: part for folder, part in written.items() if part != _SET_ASIDE}
+    others = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
+    return trips, warehouse.open(layout).read_folders(others).select(f"{set_aside}.*")
 
 
 def _quarantine(quarantine: Table, unreadable: DataFrame, of_these_loads: Column) -> None:

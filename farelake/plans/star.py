@@ -8,16 +8,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import all_present
+from farelake.functions.keys import trip_id_parts
 from farelake.functions.times import time_literal
-from farelake.models.dimensions import dim_date, dim_location, dim_payment_type, dim_vendor
+from farelake.models.dimensions import (
+    dim_date,
+    dim_location,
+    dim_payment_type,
+    dim_vendor,
+    repeated_routes,
+)
 from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
 from farelake.operators.materialize import cached
 from farelake.operators.merge import merged
+from farelake.operators.sieve import Sieve
 from farelake.operators.versions import latest_per_key
-from farelake.plans.upsert import upsert
-from farelake.schemas import LOAD_TIME
+from farelake.plans.upsert import upsert, upsert_latest
+from farelake.schemas import LOAD_TIME, TRIP_KEY
 from farelake.session import run_together
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, STAR
@@ -77,7 +86,7 @@ def latest_members(dimension: TableSpec, rows: DataFrame) -> DataFrame:
 def build_star_table(warehouse: Warehouse, spec: TableSpec, source: TableSpec = CORE) -> None:
     """Replace one table of the star schema by its model over all trips of the source."""
     trips = warehouse.existing(source)
-    rows = STAR_MODELS[spec.name](trips.read())
+    rows = _modelled(spec, trips.read())
     # Facts leave their scan grouped by pickup month already, as the trips are stored that way.
     warehouse.open(spec).replace(rows, grouped=spec is FACT and trips.is_partitioned())
 
@@ -100,18 +109,27 @@ def refresh_star(
             build_star_table(warehouse, spec, source)
         elif trips.may_have_newer(mark):
             own = newer.where(F.col(LOAD_TIME) > time_literal(mark)) if mark else trips.read()
-            _merge_into(warehouse.open(spec), STAR_MODELS[spec.name](own))
+            _merge_into(warehouse.open(spec), own, grouped=trips.is_partitioned())
         return Refresh(before, warehouse.open(spec))
 
     with cached(newer) if len(lagging) > 1 else nullcontext():
         return run_together(warehouse.spark, *(partial(refresh, table) for table in befores))
 
 
-def _merge_into(table: Table, rows: DataFrame) -> None:
+def _modelled(spec: TableSpec, trips: DataFrame) -> DataFrame:
+    model = STAR_MODELS[spec.name]
+    return model(trips, repeated_routes(trips)) if spec is catalog.DIM_LOCATION else model(trips)
+
+
+def _merge_into(table: Table, trips: DataFrame, *, grouped: bool) -> None:
+    model = partial(_modelled, table.spec)
     if table.spec in catalog.SMALL_DIMENSIONS:
-        table.replace(merged(table.read(), rows, table.spec.key).coalesce(1))
+        table.replace(merged(table.read(), model(trips), table.spec.key).coalesce(1))
+    elif table.spec is FACT:
+        repeated = Sieve.of_repeated(trips.where(all_present(*TRIP_KEY)), trip_id_parts())
+        upsert_latest(table, trips, repeated, latest_facts, model, grouped=grouped)
     else:
-        upsert(table, latest_facts(rows) if table.spec is FACT else rows)
+        upsert(table, model(trips))
 
 
 def stored_star(warehouse: Warehouse) -> Star:

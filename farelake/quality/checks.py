@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_present, named
 from farelake.operators.frames import from_records
+from farelake.operators.sieve import Sieve
 from farelake.schemas import CHECK_OUTCOME
-from farelake.session import run_together
+from farelake.session import run_together, table_job
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +76,12 @@ class _Unique(Check):
     nulls_equal: bool
 
     def offenders(self, tables: Tables) -> DataFrame:
-        rows = tables[self.table]
+        rows = tables[self.table].select(*self.key)
         if not self.nulls_equal:
             rows = rows.where(all_present(*self.key))
+        # Maps have no hash, and texts that a collation takes for equal have different ones.
+        if not any("map<" in kind or " collate " in kind for _, kind in rows.dtypes):
+            rows = Sieve.of_repeated(rows, self.key).among(rows)
         counts = rows.groupBy(*self.key).agg(F.count("*").alias("row_count"))
         return counts.where(F.col("row_count") > 1)
 
@@ -189,8 +193,9 @@ def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     groups = defaultdict(list)
     for check in checks:
         groups[(check.table, type(check)) if _shares_a_scan(check) else check].append(check)
-    counted = run_together(spark, *(partial(_count, tables, group) for group in groups.values()))
-    failures = ChainMap(*counted)
+    jobs = (partial(_count, tables, group) for group in groups.values())
+    with table_job(spark):
+        failures = ChainMap(*run_together(spark, *jobs))
     outcomes = [(c.table, c.name, c.column, failures[c], failures[c] == 0) for c in checks]
     return from_records(spark, outcomes, CHECK_OUTCOME).coalesce(1)
 
@@ -235,12 +240,17 @@ def _count(tables: Tables, group: Sequence[Check]) -> dict[Check, int | None]:
 def _orphan_counts(tables: Tables, group: Sequence[_Relationship]) -> DataFrame:
     """One row with the failures of each relationship, whose values get a column of their own."""
     values = [f"value_{number}" for number in range(len(group))]
+    child = tables[group[0].table]
+    are_texts = {
+        own: _is_text(child, one.column) and _is_text(tables[one.parent], one.field)
+        for own, one in zip(values, group)
+    }
 
     def only(own: str, column: str) -> list[str]:
-        return [f"`{column}` AS {name}" if name == own else f"NULL AS {name}" for name in values]
+        value = _packed(column) if are_texts[own] else f"`{column}`"
+        return [f"{value if name == own else 'NULL'} AS {name}" for name in values]
 
     uses = (f"struct({', '.join(only(own, one.column))})" for own, one in zip(values, group))
-    child = tables[group[0].table]
     rows = child.selectExpr(f"inline(array({', '.join(uses)}))", "false AS is_known")
     for own, one in zip(values, group):
         rows = rows.union(tables[one.parent].selectExpr(*only(own, one.field), "true"))
@@ -252,6 +262,16 @@ def _orphan_counts(tables: Tables, group: Sequence[_Relationship]) -> DataFrame:
     )
 
 
+def _is_text(rows: DataFrame, column: str) -> bool:
+    return (column, "string") in rows.dtypes
+
+
+def _packed(column: str) -> str:
+    """SQL for bytes that are equal just where the texts are. A hashed id takes half the room."""
+    is_digest = rf"`{column}` RLIKE r'^[0-9a-f]{{32}}\z'"
+    return f"IF({is_digest}, concat(unhex(`{column}`), X'00'), concat(binary(`{column}`), X'01'))"
+
+
 def _literal(value: str | float) -> str:
     if not isinstance(value, str):
         return str(value)

@@ -15,6 +15,8 @@ class Work:
     input_rows: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
 
 
 @contextmanager
@@ -37,3 +39,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.input_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.written_rows += stage.outputRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.written_bytes += stage.outputBytes()
