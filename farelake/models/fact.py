@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import location_id, trip_id
-from farelake.functions.numbers import round_half_away
+from farelake.functions.numbers import round_many_half_away
 from farelake.functions.times import date_key, minutes_crossed
 from farelake.operators.versions import latest_per_complete_key
 from farelake.schemas import (
@@ -29,7 +29,7 @@ def speed_mph(distance: str, minutes: str) -> Column:
     """Miles per hour to two decimals, from hours kept to six; null unless minutes are positive."""
     # Sixtieths never lie halfway between two millionths, so the cheap rint rounds them right.
     hours = F.rint(F.col(minutes) * 1e6 / 60) / 1e6
-    return F.when(F.col(minutes) > 0, round_half_away(F.try_divide(distance, hours), 2))
+    return F.when(F.col(minutes) > 0, round_many_half_away(F.try_divide(distance, hours), 2))
 
 
 def fact_trips(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -28,18 +28,23 @@ def latest_trips(trips: DataFrame, **apart: Column) -> DataFrame:
     return latest_per_key(keyed, (*TRIP_KEY, *apart), LOAD_TIME, ties=TRIP_CONTENT).drop(*apart)
 
 
-def latest_and_unreadable(
-    raw: DataFrame, fill: Column | float | None = None, **apart: Column
-) -> DataFrame:
-    """The `latest_trips` of the `clean_trips` and, from the same scan, the unreadable raw rows.
+def clean_and_unreadable(raw: DataFrame, fill: Column | float | None = None) -> DataFrame:
+    """The `clean_trips` and, from the same scan, the unreadable raw rows.
 
     Those are whole and unchanged in the column `unreadable`, which is null for the trips.
     """
     original = F.when(~F.col("readable"), F.expr(f"struct({', '.join(RAW_TRIP.names)})"))
     typed = as_typed(read_numbers(raw).withColumn("unreadable", original), "readable", "unreadable")
-    rows = repair_trips(filter_in_place(typed, ~F.col("readable") | has_location()), fill)
-    own_key = F.when(~F.col("readable"), F.monotonically_increasing_id())
-    return latest_trips(rows, own_key=own_key, **apart).drop("readable")
+    # A filter that names `readable` is not moved below the parsing.
+    return repair_trips(typed.where(~F.col("readable") | has_location()), fill).drop("readable")
+
+
+def latest_and_unreadable(
+    raw: DataFrame, fill: Column | float | None = None, **apart: Column
+) -> DataFrame:
+    """Like `clean_and_unreadable`, with only the `latest_trips`."""
+    own_key = F.when(F.isnotnull("unreadable"), F.monotonically_increasing_id())
+    return latest_trips(clean_and_unreadable(raw, fill), own_key=own_key, **apart)
 
 
 def repeated_deliveries(raw: DataFrame) -> Sieve:
@@ -47,22 +52,6 @@ def repeated_deliveries(raw: DataFrame) -> Sieve:
     return Sieve.of_repeated(repair_trips(as_typed(read_unchecked(raw))), TRIP_KEY)
 
 
-def sole_and_unsettled(
-    raw: DataFrame, repeated: Sieve, fill: Column | float | None = None
-) -> DataFrame:
-    """The `clean_trips` that are not `repeated_deliveries`, which need no shuffle to be the latest.
-
-    The repeated and the unreadable raw rows are left for `latest_and_unreadable`. They are whole
-    and unchanged in the column `unsettled`, which is null for the trips.
-    """
-    kept = {f"raw_{name}": F.col(name) for name in RAW_TRIP.names}
-    typed = as_typed(read_numbers(raw).withColumns(kept), "readable", *kept)
-    rows = repair_trips(filter_in_place(typed, ~F.col("readable") | has_location()), fill)
-    original = F.struct(*(F.col(f"raw_{name}").alias(name) for name in RAW_TRIP.names))
-    unsettled = F.when(F.col("is_repeated") | ~F.col("readable"), original).alias("unsettled")
-    return repeated.flagged(rows, "is_repeated").select(*CLEAN_TRIP.names, unsettled)
-
-
 def one_per_load(trips: DataFrame) -> DataFrame:
     """Of each trip, the delivery that would win if its load were cleaned alone."""
     ties = [name for name in TRIP_CONTENT if name in trips.columns]

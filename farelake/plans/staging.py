@@ -9,15 +9,30 @@ from pyspark.sql import functions as F
 from farelake.functions.times import time_literal
 from farelake.models.parsing import fail_if_any
 from farelake.models.repair import passenger_fill
-from farelake.models.staging import latest_and_unreadable, repeated_deliveries, sole_and_unsettled
+from farelake.models.staging import clean_and_unreadable, latest_trips, repeated_deliveries
 from farelake.plans.upsert import merge_written
-from farelake.schemas import LOAD_TIME, RAW_TRIP, schema
+from farelake.schemas import FLAG, LOAD_TIME, RAW_TRIP, schema
 from farelake.sources.catalog import RAW, STAGING, UNREADABLE
 from farelake.sources.table import Folders, Table, folders_among
 from farelake.sources.warehouse import Warehouse
 
-# Staging is written with one more partition, for raw rows, that is never committed.
+# Staging as it is written, with the unreadable rows in one more partition that is never committed.
 _SET_ASIDE = -2
+_STAGING_WITH_UNREADABLE = replace(
+    STAGING,
+    partition=f"IF(unreadable IS NULL, {STAGING.partition}, {_SET_ASIDE})",
+    bookkeeping=schema(unreadable=RAW_TRIP),
+)
+
+# The same with another such partition, for the deliveries that may not be their trip's latest.
+_REPEATED = -3
+_STAGING_WITH_REPEATS = replace(
+    STAGING,
+    partition=(
+        f"IF(is_repeated AND unreadable IS NULL, {_REPEATED}, {_STAGING_WITH_UNREADABLE.partition})"
+    ),
+    bookkeeping=schema(unreadable=RAW_TRIP, is_repeated=FLAG),
+)
 
 
 def build_staging(warehouse: Warehouse, *, strict: bool = False) -> None:
@@ -59,46 +74,40 @@ def write_and_quarantine(
 ) -> Folders:
     """Write the result of `latest_and_unreadable`, and return the folders that staging is to take.
 
-    One write takes both kinds of rows, so finding the unreadable ones takes no scan of its own. Those
+    One write takes both kinds of rows, so the raw table is read and parsed only once. Unreadable
     rows then replace what the quarantine has `of_these_loads`, so a repeated run adds nothing, or
     with `strict` raise UnreadableValueError. Both happen before staging's mark can pass them.
     """
-    trips, unreadable = _write_apart(warehouse, staging, rows, "unreadable")
-    if strict:
-        fail_if_any(unreadable)
-    _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads)
-    return trips
+    written = staging.write(rows, layout=_STAGING_WITH_UNREADABLE)
+    return _without_unreadable(warehouse, written, of_these_loads, strict=strict)
 
 
 def _write_latest(
     warehouse: Warehouse, staging: Table, *, mark: datetime | None, fill: float | None, strict: bool
 ) -> Folders:
     """Write the latest version of each trip since a mark. Only repeated trips are shuffled."""
-
-    def due(rows: DataFrame, set_aside: str) -> DataFrame:
-        return rows if mark is None else rows.where(F.isnotnull(LOAD_TIME) | F.isnotnull(set_aside))
-
     raw = raw_since(warehouse, mark)
-    sifted = due(sole_and_unsettled(raw, repeated_deliveries(raw), fill), "unsettled")
+    is_due = F.lit(True) if mark is None else F.isnotnull(LOAD_TIME)
+    rows = repeated_deliveries(raw).flagged(clean_and_unreadable(raw, fill), "is_repeated")
+    rows = rows.where(is_due | F.col("is_repeated") | F.isnotnull("unreadable"))
     # Raw rows lie in the order of their loads, so a task holds trips of only a few months.
-    sole, unsettled = _write_apart(warehouse, staging, sifted, "unsettled", grouped=True)
-    rows = due(latest_and_unreadable(unsettled, fill), "unreadable")
-    return sole | write_and_quarantine(warehouse, staging, rows, _since(mark), strict=strict)
-
-
-def _write_apart(
-    warehouse: Warehouse, staging: Table, rows: DataFrame, set_aside: str, *, grouped: bool = False
-) -> tuple[Folders, DataFrame]:
-    """Write rows, and return the trips' folders and the raw rows of the column `set_aside`."""
-    layout = replace(
-        STAGING,
-        partition=f"IF({set_aside} IS NULL, {STAGING.partition}, {_SET_ASIDE})",
-        bookkeeping=schema(**{set_aside: RAW_TRIP}),
-    )
-    written = staging.write(rows, grouped=grouped, layout=layout)
-    trips = {folder: part for folder, part in written.items() if part != _SET_ASIDE}
-    others = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
-    return trips, warehouse.open(layout).read_folders(others).select(f"{set_aside}.*")
+    written = staging.write(rows, grouped=True, layout=_STAGING_WITH_REPEATS)
+    trips = _without_unreadable(warehouse, written, _since(mark), strict=strict)
+    if repeated := {folder: part for folder, part in trips.items() if part == _REPEATED}:
+        trips |= staging.write(latest_trips(staging.read_folders(repeated)).where(is_due))
+    return {folder: part for folder, part in trips.items() if folder not in repeated}
+
+
+def _without_unreadable(
+    warehouse: Warehouse, written: Folders, of_these_loads: Column, *, strict: bool
+) -> Folders:
+    set_aside = {folder: part for folder, part in written.items() if part == _SET_ASIDE}
+    both = warehouse.open(_STAGING_WITH_UNREADABLE)
+    unreadable = both.read_folders(set_aside).select("unreadable.*")
+    if strict:
+        fail_if_any(unreadable)
+    _quarantine(warehouse.open(UNREADABLE), unreadable, of_these_loads)
+    return {folder: part for folder, part in written.items() if folder not in set_aside}
 
 
 def _quarantine(quarantine: Table, unreadable: DataFrame, of_these_loads: Column) -> None:

@@ -1,7 +1,6 @@
 """The job that keeps the star schema's five tables up with the core table."""
 
 from collections.abc import Iterable
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,12 +20,11 @@ from farelake.models.dimensions import (
 from farelake.models.fact import TIE_COLUMNS, fact_trips, latest_facts
 from farelake.models.star import Star
 from farelake.operators.frames import union_labelled
-from farelake.operators.materialize import cached
 from farelake.operators.merge import merged
 from farelake.operators.sieve import Sieve
 from farelake.operators.versions import latest_per_key
 from farelake.plans.upsert import upsert, upsert_latest
-from farelake.schemas import LOAD_TIME, TRIP_KEY
+from farelake.schemas import TRIP_KEY
 from farelake.session import run_together
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, STAR
@@ -97,23 +95,20 @@ def refresh_star(
     """Build the tables that are absent, and upsert into the others the trips after their marks.
 
     The tables are worked side by side, and the job fails if any of them does. Each goes by its own
-    mark, so a restart brings only the lagging ones up. The new trips are read once for all.
+    mark, so a restart brings only the lagging ones up. Each reads just its own columns of the new
+    trips, which costs less than caching them for all.
     """
     trips, befores = warehouse.existing(source), [warehouse.open(spec) for spec in tables]
-    lagging = [mark for table in befores if (mark := table.mark()) and trips.may_have_newer(mark)]
-    newer = trips.read_newer(min(lagging)) if lagging else None
 
     def refresh(before: Table) -> Refresh:
         spec, mark = before.spec, before.mark()
         if not before.exists():
             build_star_table(warehouse, spec, source)
         elif trips.may_have_newer(mark):
-            own = newer.where(F.col(LOAD_TIME) > time_literal(mark)) if mark else trips.read()
-            _merge_into(warehouse.open(spec), own, grouped=trips.is_partitioned())
+            _merge_into(warehouse.open(spec), trips.read_newer(mark), grouped=trips.is_partitioned())
         return Refresh(before, warehouse.open(spec))
 
-    with cached(newer) if len(lagging) > 1 else nullcontext():
-        return run_together(warehouse.spark, *(partial(refresh, table) for table in befores))
+    return run_together(warehouse.spark, *(partial(refresh, table) for table in befores))
 
 
 def _modelled(spec: TableSpec, trips: DataFrame) -> DataFrame:

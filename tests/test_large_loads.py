@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import round_half_away, round_many_half_away
 from farelake.models.staging import clean_trips, latest_trips
 from farelake.operators import joins, sieve
 from farelake.plans import upsert
@@ -102,3 +103,23 @@ def test_table_jobs_keep_the_sessions_own_settings_and_leave_none_behind(spark):
         assert session.conf.get(split_size) == "32m"
         assert session.conf.get("spark.sql.files.openCostInBytes") == "1m"
     assert session.conf.get(split_size, None) is None
+
+
+def test_a_refresh_keeps_no_copy_of_the_new_trips(spark, warehouse, monkeypatch):
+    store(warehouse, CORE, [clean_trip()])
+    refresh_star(warehouse)
+    store(warehouse, CORE, [clean_trip(load=LOADS[1], vendor_id=1)])
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("trips are cached"))
+    refresh_star(warehouse)
+    assert values(warehouse.read(FACT), "vendor_id") == [1, 2]
+
+
+def test_rounding_many_values_agrees_with_rounding_by_decimals(spark):
+    steps = spark.range(-20_000, 20_000).select((F.col("id") / 200).alias("step"))
+    odd = "double('nan'), double('inf'), 1e300, -1e-9, NULL"
+    near = f"step, step - 1e-12, step - 1e-9, step / 7, step * 1e5 + 0.005, step * 1e12, {odd}"
+    both = steps.selectExpr(f"explode(array({near})) AS value").select(
+        round_half_away("value", 2).cast("string").alias("slow"),
+        round_many_half_away("value", 2).cast("string").alias("fast"),
+    )
+    assert both.where("NOT slow <=> fast").collect() == []
