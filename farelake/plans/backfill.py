@@ -59,10 +59,14 @@ def backfill_star(warehouse: Warehouse, month: date) -> None:
     run_together(warehouse.spark, *(partial(rebuild, spec) for spec in STAR))
 
 
+def pickup_may_move() -> Column:
+    """Whether a repair may give a raw row another pickup time. Parses no number."""
+    return F.isnull(PICKUP) | (F.col(PICKUP) > F.col(DROPOFF))
+
+
 def may_be_picked_up_in(months: Collection[int]) -> Column:
     """Whether a raw row's pickup may lie in some months once it is repaired. Parses no number."""
-    may_move = F.isnull(PICKUP) | (F.col(PICKUP) > F.col(DROPOFF))
-    return may_move | STAGING.partition_of_row().isin(list(months))
+    return pickup_may_move() | STAGING.partition_of_row().isin(list(months))
 
 
 def passed_by(table: Table, rows: DataFrame) -> DataFrame:

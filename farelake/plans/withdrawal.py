@@ -16,11 +16,12 @@ from farelake.functions.keys import location_id
 from farelake.models.staging import clean_trips, latest_trips
 from farelake.operators.joins import KeySet
 from farelake.operators.materialize import checkpoint
-from farelake.plans.backfill import may_be_picked_up_in, passed_by
+from farelake.operators.sieve import Sieve
+from farelake.plans.backfill import may_be_picked_up_in, passed_by, pickup_may_move
 from farelake.plans.star import STAR_MODELS, refresh_star
 from farelake.plans.upsert import partitions_of, rework
-from farelake.schemas import LOAD_TIME, TRIP_KEY
-from farelake.session import run_together
+from farelake.schemas import LOAD_TIME, PICKUP, TRIP_KEY
+from farelake.session import run_together, table_job
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, RAW, STAGING, UNREADABLE, WITHDRAWN
 from farelake.sources.table import Table, TableSpec, folders_among
@@ -37,19 +38,20 @@ def withdraw_load(warehouse: Warehouse, day: date) -> DataFrame:
     Restored trips are cleaned as in a full build, and come only from loads that a mark has passed.
     """
     withdrawn = _loaded_on(warehouse.existing(CORE), day)
-    _move_to_quarantine(warehouse, day)
-    _forget_unreadable(warehouse.open(UNREADABLE), day)
-    _restore_trips(warehouse, STAGING, day)
-    _restore_trips(warehouse, CORE, day)
-    # With every star table at core's mark, rebuilding some rows cannot move a mark past others.
-    refresh_star(warehouse)
-    restored = _surviving_trips(warehouse, day)
-    run_together(
-        warehouse.spark,
-        partial(_restore_facts, warehouse, day),
-        *(partial(_restore_members, warehouse, spec, day, restored) for spec in catalog.DIMENSIONS),
-    )
-    return _outcomes(withdrawn, warehouse.existing(CORE))
+    with table_job(warehouse.spark):
+        _move_to_quarantine(warehouse, day)
+        _forget_unreadable(warehouse.open(UNREADABLE), day)
+        _restore_trips(warehouse, STAGING, day)
+        _restore_trips(warehouse, CORE, day)
+        # With every star table at core's mark, rebuilding some rows cannot move a mark past others.
+        refresh_star(warehouse)
+        *_, outcomes = run_together(
+            warehouse.spark,
+            partial(_restore_facts, warehouse, day),
+            partial(_restore_dimensions, warehouse, day),
+            partial(_outcomes, withdrawn, warehouse.existing(CORE)),
+        )
+    return outcomes
 
 
 def finish_last_move(warehouse: Warehouse) -> None:
@@ -89,7 +91,8 @@ def _restore_trips(warehouse: Warehouse, spec: TableSpec, day: date) -> None:
     if not (months := partitions_of(table, affected)):
         return
     if spec is STAGING:
-        versions = clean_trips(warehouse.read(RAW).where(may_be_picked_up_in(months)))
+        raw = warehouse.read(RAW).where(may_be_picked_up_in(months))
+        versions = clean_trips(_may_be_versions_of(affected, raw))
     else:
         versions = warehouse.existing(STAGING).read(months)
     keys = KeySet.of(affected, TRIP_KEY)
@@ -101,6 +104,12 @@ def _restore_trips(warehouse: Warehouse, spec: TableSpec, day: date) -> None:
     rework(table, keys, restored, months)
 
 
+def _may_be_versions_of(trips: DataFrame, raw: DataFrame) -> DataFrame:
+    """The raw rows that may share a pickup time with some trips, so that no others are parsed."""
+    flagged = Sieve.of(trips, [PICKUP]).flagged(raw, "shares_pickup")
+    return flagged.where(F.col("shares_pickup") | pickup_may_move()).drop("shares_pickup")
+
+
 def _restore_facts(warehouse: Warehouse, day: date) -> None:
     fact = warehouse.existing(FACT)
     affected = _loaded_on(fact, day)
@@ -110,6 +119,14 @@ def _restore_facts(warehouse: Warehouse, day: date) -> None:
         rework(fact, ids, lambda _: rebuilt, months)
 
 
+def _restore_dimensions(warehouse: Warehouse, day: date) -> None:
+    restored = _surviving_trips(warehouse, day)
+    run_together(
+        warehouse.spark,
+        *(partial(_restore_members, warehouse, spec, day, restored) for spec in catalog.DIMENSIONS),
+    )
+
+
 def _surviving_trips(warehouse: Warehouse, day: date) -> DataFrame:
     """The core rows of all trips that the withdrawn load had, among them all restored ones."""
     core, month = warehouse.existing(CORE), catalog.month_partition(day)
@@ -121,15 +138,21 @@ def _surviving_trips(warehouse: Warehouse, day: date) -> DataFrame:
 def _restore_members(warehouse: Warehouse, spec: TableSpec, day: date, restored: DataFrame) -> None:
     """Rebuild from core the ids last used on that day, and those that restored trips use."""
     table, core, model = warehouse.existing(spec), warehouse.read(CORE), STAR_MODELS[spec.name]
-    ids = KeySet.of(_loaded_on(table, day).unionByName(model(restored)), spec.key)
+    outdated = _loaded_on(table, day)
+    ids = KeySet.of(outdated.unionByName(model(restored)), spec.key)
     if spec is catalog.DIM_LOCATION:
         # This dimension is nearly as large as core, so trips are picked before they are grouped.
         core = ids.among(core.withColumn("location_id", location_id()))
-    rebuilt, stored = checkpoint(ids.among(model(core))), checkpoint(ids.among(table.read()))
-    if not rebuilt.exceptAll(stored).unionByName(stored.exceptAll(rebuilt)).isEmpty():
+    rebuilt = checkpoint(ids.among(model(core)))
+    # Core has no row of that day any more, so a member that still bears it is sure to change.
+    if not outdated.isEmpty() or _differ(rebuilt, checkpoint(ids.among(table.read()))):
         rework(table, ids, lambda _: rebuilt)
 
 
+def _differ(some: DataFrame, others: DataFrame) -> bool:
+    return not some.exceptAll(others).unionByName(others.exceptAll(some)).isEmpty()
+
+
 def _outcomes(withdrawn: DataFrame, core: Table) -> DataFrame:
     stored = KeySet.of(withdrawn, TRIP_KEY).among(core.read(partitions_of(core, withdrawn)))
     before, now = withdrawn.alias("before"), stored.alias("now")

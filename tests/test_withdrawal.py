@@ -1,15 +1,19 @@
 """Withdrawing a load. The junk value here is made up for the test."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from farelake.models.staging import clean_trips
+from farelake.operators import joins
+from farelake.plans import withdrawal
 from farelake.plans.mart import rebuild
 from farelake.plans.withdrawal import withdraw_load
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, RAW, STAGING, STAR, TABLES, UNREADABLE, WITHDRAWN
 from farelake.sources.warehouse import Warehouse
 from tests.builders import LOADS, raw_trip, store
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, values
 from tests.stops import stopped_at
+from tests.work import measured
 
 
 def test_a_withdrawal_stopped_at_every_step_ends_as_a_rebuild_without_the_load(spark, warehouse):
@@ -42,3 +46,31 @@ def test_a_withdrawal_stopped_at_every_step_ends_as_a_rebuild_without_the_load(s
     versions = [warehouse.open(spec).version_number for spec in TABLES]
     assert withdraw_load(warehouse, day).collect() == []
     assert [warehouse.open(spec).version_number for spec in TABLES] == versions
+
+
+def test_only_raw_rows_that_may_be_versions_of_withdrawn_trips_are_parsed(warehouse, monkeypatch):
+    pickup = datetime(2016, 3, 1, 12)
+    others = [raw_trip(pickup + timedelta(seconds=second)) for second in range(1, 500)]
+    times = {"tpep_pickup_datetime": None, "tpep_dropoff_datetime": pickup + timedelta(minutes=5)}
+    estimated = raw_trip(pickup, trip_distance="1") | times
+    store(warehouse, RAW, [*others, estimated, raw_trip(pickup, load=LOADS[1])])
+    rebuild(warehouse, LOADS[2])
+    parsed = []
+    monkeypatch.setattr(
+        withdrawal, "clean_trips", lambda raw: parsed.append(raw.count()) or clean_trips(raw)
+    )
+
+    outcomes = withdraw_load(warehouse, LOADS[1].date())
+
+    assert outcomes.select("action", "restored_timestamp").collect() == [("restored", LOADS[0])]
+    assert max(parsed) < 20
+
+
+def test_keys_too_many_to_broadcast_leave_other_rows_unshuffled(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys, rows = joins.KeySet.of(spark.range(100), ["id"]), spark.range(20_000)
+    with measured(spark) as work:
+        assert values(keys.among(rows), "id") == list(range(100))
+        assert values(keys.besides(rows), "id") == list(range(100, 20_000))
+    assert work.shuffled_rows < 4000
