@@ -123,19 +123,19 @@ def find_matches(
     return Matches(key, keys.drop("write", "negated_write"), totals)
 
 
-def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> DataFrame:
-    """What the merged table holds besides the source.
+def remaining_rows(target: DataFrame, source: DataFrame, matches: Matches) -> list[DataFrame]:
+    """What the merged table holds besides the source, with old rows and new ones apart.
 
     That is the target's unmatched rows and, where the target repeats a key, further copies of the
     source row that overwrites them all.
     """
     unmatched = join_lookup(target, matches.lookup(), matches.key, "left_anti")
     if all(total.target_rows == total.key_count for total in matches.totals):
-        return unmatched
+        return [unmatched]
     repeated = matches.lookup().where(F.col("target_rows") > 1)
     updates = join_lookup(source, repeated, matches.key, "inner")
     further = updates.select(*source.columns, (F.col("target_rows") - 1).alias("copies"))
-    return unmatched.unionByName(repeat_rows(further, "copies"))
+    return [unmatched, repeat_rows(further, "copies")]
 
 
 def merged(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

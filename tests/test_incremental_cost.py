@@ -58,6 +58,18 @@ def test_a_key_that_several_folders_repeat_is_overwritten_in_all(spark, warehous
     assert values(warehouse.read(CORE), "tip_amount") == [9, 9, 9]
 
 
+def test_overwriting_a_repeated_key_does_not_make_the_history_look_new(spark, warehouse):
+    store(warehouse, CORE, map(clean_trip, [JANUARY[0], *JANUARY]))
+    corrected = clean_trip(JANUARY[0], load=LOADS[1], tip_amount="9")
+    upsert(warehouse.open(CORE), frame(spark, CLEAN_TRIP, [corrected]))
+
+    with measured(spark) as work:
+        assert values(warehouse.open(CORE).read_newer(LOADS[0]), "tip_amount") == [9, 9]
+
+    assert work.input_rows == 2
+    assert warehouse.read(CORE).count() == HISTORY + 1
+
+
 def test_collapsing_leaves_months_without_a_repeated_key_alone(warehouse):
     store(warehouse, CORE, [clean_trip(JANUARY[0]), *[clean_trip(pickup_latitude=None)] * 2])
     store(warehouse, STAGING, [clean_trip(JANUARY[1], load=LOADS[1])])
