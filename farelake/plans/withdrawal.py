@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, named
-from farelake.functions.keys import location_id
+from farelake.functions.columns import all_of, all_present, named
+from farelake.functions.times import millisecond_parts
 from farelake.models.staging import clean_trips, latest_trips
 from farelake.operators.joins import KeySet
 from farelake.operators.materialize import checkpoint
@@ -20,7 +20,7 @@ from farelake.operators.sieve import Sieve
 from farelake.plans.backfill import may_be_picked_up_in, passed_by, pickup_may_move
 from farelake.plans.star import STAR_MODELS, refresh_star
 from farelake.plans.upsert import partitions_of, rework
-from farelake.schemas import LOAD_TIME, PICKUP, TRIP_KEY
+from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP, TRIP_KEY
 from farelake.session import run_together, table_job
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, RAW, STAGING, UNREADABLE, WITHDRAWN
@@ -106,8 +106,11 @@ def _restore_trips(warehouse: Warehouse, spec: TableSpec, day: date) -> None:
 
 def _may_be_versions_of(trips: DataFrame, raw: DataFrame) -> DataFrame:
     """The raw rows that may share a pickup time with some trips, so that no others are parsed."""
-    flagged = Sieve.of(trips, [PICKUP]).flagged(raw, "shares_pickup")
-    return flagged.where(F.col("shares_pickup") | pickup_may_move()).drop("shares_pickup")
+    return _caught_or(Sieve.of(trips, [PICKUP]), raw, pickup_may_move())
+
+
+def _caught_or(sieve: Sieve, rows: DataFrame, condition: Column) -> DataFrame:
+    return sieve.flagged(rows, "is_caught").where(F.col("is_caught") | condition).drop("is_caught")
 
 
 def _restore_facts(warehouse: Warehouse, day: date) -> None:
@@ -115,10 +118,21 @@ def _restore_facts(warehouse: Warehouse, day: date) -> None:
     affected = _loaded_on(fact, day)
     if months := partitions_of(fact, affected):
         ids = KeySet.of(affected, FACT.key)
-        rebuilt = ids.among(STAR_MODELS[FACT.name](warehouse.existing(CORE).read(months)))
+        facts = fact.read(months, bookkeeping=True).where(_is_on(FACT.load_time, day))
+        trips = _may_be_trips_of(facts, warehouse.existing(CORE).read(months))
+        rebuilt = ids.among(STAR_MODELS[FACT.name](trips))
         rework(fact, ids, lambda _: rebuilt, months)
 
 
+def _may_be_trips_of(facts: DataFrame, trips: DataFrame) -> DataFrame:
+    """The trips that have no id or may have that of some facts, so that no others are hashed."""
+    # Adopted facts do not keep their pickup time.
+    if facts.agg(F.bool_or(F.isnull(PICKUP) & F.isnotnull("trip_id"))).first()[0]:
+        return trips
+    pickups = Sieve.of(facts, ["vendor_id", *millisecond_parts(PICKUP)])
+    return _caught_or(pickups, trips, ~all_present(*TRIP_KEY))
+
+
 def _restore_dimensions(warehouse: Warehouse, day: date) -> None:
     restored = _surviving_trips(warehouse, day)
     run_together(
@@ -139,18 +153,21 @@ def _restore_members(warehouse: Warehouse, spec: TableSpec, day: date, restored:
     """Rebuild from core the ids last used on that day, and those that restored trips use."""
     table, core, model = warehouse.existing(spec), warehouse.read(CORE), STAR_MODELS[spec.name]
     outdated = _loaded_on(table, day)
-    ids = KeySet.of(outdated.unionByName(model(restored)), spec.key)
+    members = outdated.unionByName(model(restored))
+    ids = KeySet.of(members, spec.key)
     if spec is catalog.DIM_LOCATION:
-        # This dimension is nearly as large as core, so trips are picked before they are grouped.
-        core = ids.among(core.withColumn("location_id", location_id()))
+        # This dimension is nearly as large as core, so trips are picked before they are hashed.
+        core = _caught_or(Sieve.of(members, COORDINATES), core, ~all_present(*COORDINATES))
     rebuilt = checkpoint(ids.among(model(core)))
     # Core has no row of that day any more, so a member that still bears it is sure to change.
-    if not outdated.isEmpty() or _differ(rebuilt, checkpoint(ids.among(table.read()))):
-        rework(table, ids, lambda _: rebuilt)
+    others = checkpoint(ids.among(table.read().where(~_is_on(spec.load_time, day))))
+    changing = KeySet.of(outdated.unionByName(_differences(rebuilt, others)), spec.key)
+    if changing.hashes.size:
+        rework(table, changing, lambda _: changing.among(rebuilt))
 
 
-def _differ(some: DataFrame, others: DataFrame) -> bool:
-    return not some.exceptAll(others).unionByName(others.exceptAll(some)).isEmpty()
+def _differences(some: DataFrame, others: DataFrame) -> DataFrame:
+    return some.exceptAll(others).unionByName(others.exceptAll(some))
 
 
 def _outcomes(withdrawn: DataFrame, core: Table) -> DataFrame:
@@ -170,6 +187,8 @@ def _outcomes(withdrawn: DataFrame, core: Table) -> DataFrame:
 
 
 def _loaded_on(table: Table, day: date) -> DataFrame:
+    if partition_of_load := table.spec.partition_of_load:
+        return table.read({partition_of_load(day)}).where(_is_on(table.spec.load_time, day))
     just_before = datetime.combine(day, time.min) - timedelta(microseconds=1)
     return table.read_newer(just_before).where(_is_on(table.spec.load_time, day))
 

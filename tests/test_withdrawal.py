@@ -2,15 +2,20 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from farelake.models.staging import clean_trips
 from farelake.operators import joins
 from farelake.plans import withdrawal
 from farelake.plans.mart import rebuild
+from farelake.plans.star import STAR_MODELS
 from farelake.plans.withdrawal import withdraw_load
+from farelake.schemas import PICKUP, TIME
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, RAW, STAGING, STAR, TABLES, UNREADABLE, WITHDRAWN
 from farelake.sources.warehouse import Warehouse
-from tests.builders import LOADS, raw_trip, store
+from tests.builders import LOADS, clean_trip, frame, raw_trip, store
 from tests.comparison import assert_same_rows, values
 from tests.stops import stopped_at
 from tests.work import measured
@@ -66,6 +71,43 @@ def test_only_raw_rows_that_may_be_versions_of_withdrawn_trips_are_parsed(wareho
     assert max(parsed) < 20
 
 
+def test_a_withdrawal_hashes_few_trips_and_keeps_months_of_unchanged_routes(warehouse, monkeypatch):
+    pickup = datetime(2016, 3, 1, 9)
+    others = [
+        raw_trip(pickup + timedelta(seconds=second), dropoff_latitude=f"38.7{second:03d}")
+        for second in range(1, 500)
+    ]
+    same_route = [raw_trip(pickup), raw_trip(pickup, load=LOADS[1]), raw_trip(load=LOADS[2])]
+    own_route = raw_trip(pickup, load=LOADS[1], pickup_latitude="38.5")
+    store(warehouse, RAW, [*others, *same_route, own_route])
+    rebuild(warehouse, LOADS[3])
+    unchanged = warehouse.open(catalog.DIM_LOCATION).folders({201603, 201605})
+    modelled = []
+
+    def counting(model):
+        return lambda trips: modelled.append(trips.count()) or model(trips)
+
+    for spec in (catalog.FACT, catalog.DIM_LOCATION):
+        monkeypatch.setitem(STAR_MODELS, spec.name, counting(STAR_MODELS[spec.name]))
+
+    withdraw_load(warehouse, LOADS[1].date())
+
+    assert values(warehouse.read(catalog.FACT), "updated_ts") == [LOADS[0]] * 500 + [LOADS[2]]
+    assert warehouse.open(catalog.DIM_LOCATION).folders() == unchanged
+    assert max(modelled) < 20
+
+
+@pytest.mark.parametrize("fact_knows_pickup", [True, False])
+def test_every_trip_with_the_id_of_a_withdrawn_fact_is_picked(spark, fact_knows_pickup):
+    pickup = datetime(2016, 3, 13, 2, 30, 0, 999_001)
+    rows = [clean_trip(pickup), clean_trip(pickup + timedelta(microseconds=998))]
+    trips = frame(spark, CORE.schema, [*rows, clean_trip(pickup_latitude=None)])
+    facts = STAR_MODELS[catalog.FACT.name](frame(spark, CORE.schema, rows[:1]))
+    if not fact_knows_pickup:
+        facts = facts.withColumn(PICKUP, F.lit(None).cast(TIME))
+    assert withdrawal._may_be_trips_of(facts, trips).count() == 3
+
+
 def test_keys_too_many_to_broadcast_leave_other_rows_unshuffled(spark, monkeypatch, configure):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
