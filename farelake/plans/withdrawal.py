@@ -20,7 +20,7 @@ from farelake.operators.sieve import Sieve
 from farelake.plans.backfill import may_be_picked_up_in, passed_by, pickup_may_move
 from farelake.plans.star import STAR_MODELS, refresh_star
 from farelake.plans.upsert import partitions_of, rework
-from farelake.schemas import COORDINATES, LOAD_TIME, PICKUP, TRIP_KEY
+from farelake.schemas import COORDINATES, DROPOFF, LOAD_TIME, PICKUP, TRIP_KEY
 from farelake.session import run_together, table_job
 from farelake.sources import catalog
 from farelake.sources.catalog import CORE, FACT, RAW, STAGING, UNREADABLE, WITHDRAWN
@@ -105,8 +105,13 @@ def _restore_trips(warehouse: Warehouse, spec: TableSpec, day: date) -> None:
 
 
 def _may_be_versions_of(trips: DataFrame, raw: DataFrame) -> DataFrame:
-    """The raw rows that may share a pickup time with some trips, so that no others are parsed."""
-    return _caught_or(Sieve.of(trips, [PICKUP]), raw, pickup_may_move())
+    """The raw rows that may share a pickup time with some trips, so that no others are parsed.
+
+    Copies come once, and so do rows that differ only in a pickup which the repair replaces.
+    """
+    caught = _caught_or(Sieve.of(trips, [PICKUP]), raw, pickup_may_move())
+    is_replaced = (F.col(PICKUP) > F.col(DROPOFF)) & F.isnotnull("trip_distance")
+    return caught.withColumn(PICKUP, F.when(is_replaced, None).otherwise(F.col(PICKUP))).distinct()
 
 
 def _caught_or(sieve: Sieve, rows: DataFrame, condition: Column) -> DataFrame:
